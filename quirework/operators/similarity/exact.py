@@ -1,0 +1,202 @@
+"""Results that depend on the cosine of every pair that shares a term, however small it is.
+
+Joining postings on the term would shuffle one row for each pair and shared term, and put all
+pairs of a common term in one task. Here the sparse matrix product is cut into tiles instead:
+vectors are hashed into blocks of bounded size, and each task multiplies two blocks and reduces
+the outcome before it returns. Terms and copies cannot skew a hash of the id, and no pair leaves
+a task unless it is part of the answer. The arithmetic still grows with the square of the corpus;
+``threshold`` and ``approximate`` are the ways to avoid that.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quirework.operators.ranking import top_per_group
+from quirework.operators.similarity.tile import Tile, in_steps
+from quirework.operators.similarity.vectors import (
+    COSINE_DECIMALS,
+    VectorSet,
+    closest_first,
+    in_name_order,
+)
+from quirework.settings import VECTORS_PER_BLOCK
+
+NEIGHBOURS = 5
+
+# Smaller blocks spend more on starting their tasks than they gain from running side by side.
+MIN_VECTORS_PER_BLOCK = 700
+MAX_TASKS = 200_000
+
+LEFT, BOTH, RIGHT = -1, 0, 1
+Reducer = Callable[[Tile], Iterable[pa.Table]]
+
+
+def _block_count(vectors: DataFrame, size: int, to_fill_cluster: int) -> int:
+    needed = math.ceil(size / VECTORS_PER_BLOCK.of(vectors.sparkSession))
+    return max(1, needed, min(to_fill_cluster, math.ceil(size / MIN_VECTORS_PER_BLOCK)))
+
+
+def _reduce_tiles(placed: DataFrame, tiles: int, reducer: Reducer, schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        left, both, right = (rows.filter(pc.equal(rows["side"], s)) for s in (LEFT, BOTH, RIGHT))
+        for result in reducer(Tile(both) if both.num_rows else Tile(left, right)):
+            yield from result.combine_chunks().to_batches()
+
+    spread = placed.repartitionById(min(tiles, MAX_TASKS), "tile")
+    return spread.groupBy("tile").applyInArrow(run, schema)
+
+
+def over_own_pairs(vectors: DataFrame, size: int, reducer: Reducer, schema: str) -> DataFrame:
+    """Reduce the upper triangle of tiles of ``size`` vectors against themselves."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = _block_count(vectors, size, math.isqrt(4 * cores))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    placed = (
+        vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select(
+            *vectors.columns,
+            F.signum(F.col("block") - F.col("partner")).cast("int").alias("side"),
+            (high * (high + 1) / 2 + low).cast("int").alias("tile"),
+        )
+    )
+    return _reduce_tiles(placed, blocks * (blocks + 1) // 2, reducer, schema)
+
+
+def ranked_neighbours(candidates: DataFrame, k: int, key: str = "id") -> DataFrame:
+    """The ``k`` closest of each key's distinct candidates."""
+    ranked = top_per_group(candidates, [key], k, closest_first("other"))
+    return ranked.select(key, "place", "other", "cosine_similarity")
+
+
+def nearest_neighbours(vectors: VectorSet, k: int = NEIGHBOURS) -> DataFrame:
+    """For each ``id``, the ``k`` ``other`` vectors with the highest positive cosine."""
+
+    def best_of(tile: Tile) -> list[pa.Table]:
+        return [tile.nearest(k, both_ways=not tile.is_square)]
+
+    def search(among: VectorSet) -> DataFrame:
+        table = among.table.select("id", "terms", "weights")
+        schema = "id string, other string, cosine_similarity double"
+        return ranked_neighbours(over_own_pairs(table, among.size, best_of, schema), k)
+
+    return vectors.neighbours_by(search, k)
+
+
+def _grid(sided: DataFrame) -> pa.Table:
+    """For each ``pool``: its blocks ``down`` the left and ``across`` the right, and its tiles."""
+    on_left = F.col("side") == LEFT
+    sizes = sided.groupBy("pool").agg(F.count_if(on_left), F.count_if(~on_left)).collect()
+    sizes = [(pool, left, right) for pool, left, right in sizes if left and right]
+    cores = max(1, sided.sparkSession.sparkContext.defaultParallelism // max(1, len(sizes)))
+    pools, tiles = [], 0
+    for pool, left, right in sizes:
+        down = _block_count(sided, left, math.isqrt(cores))
+        across = _block_count(sided, right, math.ceil(cores / down))
+        tiles += down * across
+        pools.append({"pool": pool, "down": down, "across": across, "tiles_so_far": tiles})
+    fields = [(name, pa.int32()) for name in ("pool", "down", "across", "tiles_so_far")]
+    return pa.Table.from_pylist(pools, pa.schema(fields))
+
+
+def nearest_to(
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int = NEIGHBOURS,
+    key: str = "id",
+    same_year: str | None = None,
+) -> DataFrame:
+    """For each ``key`` of ``queries``, the ``k`` nearest vectors of ``corpus`` with another id.
+
+    Both inputs are read twice and should be stored. ``same_year`` names a column of four-digit
+    years in which partners must agree; the tiles are then laid out year by year.
+    """
+    pool = (F.lit(0) if same_year is None else F.col(same_year)).alias("pool")
+    vector = ["id", "terms", "weights", pool]
+    asking = queries.select(*vector, F.col(key).alias("query"), F.lit(LEFT).alias("side"))
+    offered = corpus.select(*vector, F.lit(RIGHT).alias("side"))
+    sided = asking.unionByName(offered, allowMissingColumns=True)
+    grid = _grid(sided)
+
+    def spanned(own_side: int, name: str, blocks: str) -> Column:
+        own_block = F.array(F.pmod(F.xxhash64(name), blocks).cast("int"))
+        every_block = F.sequence(F.lit(0), F.col(blocks) - 1)
+        return F.explode(F.when(F.col("side") == own_side, own_block).otherwise(every_block))
+
+    tile = F.col("tiles_so_far") - 1 - F.col("row") * F.col("across") - F.col("column")
+    placed = (
+        sided.join(F.broadcast(sided.sparkSession.createDataFrame(grid)), "pool")
+        .withColumn("row", spanned(LEFT, "query", "down"))
+        .withColumn("column", spanned(RIGHT, "id", "across"))
+        .select("query", "id", "terms", "weights", "side", tile.alias("tile"))
+    )
+    candidates = _reduce_tiles(
+        placed,
+        pc.max(grid["tiles_so_far"]).as_py() or 1,
+        lambda tile: [tile.nearest(k, "query")],
+        f"query {dict(queries.dtypes)[key]}, other string, cosine_similarity double",
+    )
+    return ranked_neighbours(candidates.withColumnRenamed("query", key), k, key)
+
+
+def all_pairs(vectors: VectorSet) -> DataFrame:
+    """``dot_product`` and cosine of every pair that shares a term, ``id`` before ``other``."""
+
+    def listed(tile: Tile) -> Iterator[pa.Table]:
+        left_norm, right_norm = tile.left["norm"].to_numpy(), tile.right["norm"].to_numpy()
+        for rows, columns, cosines in tile.pairs():
+            yield pa.table(
+                {
+                    "id": tile.left["id"].take(rows),
+                    "other": tile.right["id"].take(columns),
+                    "dot_product": cosines * left_norm[rows] * right_norm[columns],
+                    "cosine_similarity": cosines,
+                }
+            )
+
+    table = vectors.table.select("id", "terms", "weights", "norm")
+    schema = "id string, other string, dot_product double, cosine_similarity double"
+    return in_name_order(over_own_pairs(table, vectors.size, listed, schema))
+
+
+def cosine_histogram(vectors: VectorSet, labels: DataFrame, bins: int = 20) -> DataFrame:
+    """Pairs per equal range of cosine, and how many of them have the same non-null ``label``.
+
+    Each tile returns only its counts. Pairs without a shared term belong to the first bin.
+    """
+
+    def counted(tile: Tile) -> Iterator[pa.Table]:
+        known = pc.unique(tile.left["label"]).drop_null()
+        left_label = pc.index_in(tile.left["label"], known).fill_null(-1).to_numpy()
+        right_label = pc.index_in(tile.right["label"], known).fill_null(-2).to_numpy()
+        pairs, alike = np.zeros((2, bins + 1), dtype=np.int64)
+        for top, slab in tile.slabs():
+            # Bins are shifted by one, which leaves 0 for the cells that are not pairs.
+            shifted = np.minimum(in_steps(slab) * np.int64(bins) // 10**COSINE_DECIMALS + 1, bins)
+            if tile.is_square:
+                shifted = np.triu(shifted, top + 1)
+            same = left_label[top : top + len(slab), None] == right_label
+            pairs += np.bincount(shifted.ravel(), minlength=bins + 1)
+            alike += np.bincount(shifted[same], minlength=bins + 1)
+        yield pa.table(
+            {"bin_no": np.arange(bins), "pair_count": pairs[1:], "same_label_pairs": alike[1:]}
+        )
+
+    labelled = vectors.table.select("id", "terms", "weights").join(labels, "id", "left")
+    schema = "bin_no bigint, pair_count bigint, same_label_pairs bigint"
+    every_bin = labels.sparkSession.range(bins, numPartitions=1).toDF("bin_no")
+    return (
+        over_own_pairs(labelled, vectors.size, counted, schema)
+        .unionByName(every_bin, allowMissingColumns=True)
+        .groupBy(F.col("bin_no").cast("int").alias("bin_no"))
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("pair_count", "same_label_pairs")])
+    )
