@@ -6,6 +6,7 @@ iteration is stored after a few steps, so a lost executor costs only the steps s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import count
 
@@ -17,6 +18,10 @@ from quirework.scratch import materialize
 
 STEPS_PER_STORE = 5
 
+# PageRank's lasting errors shrink by about this much of the damping factor in each step. See
+# Haveliwala and others, "Computing PageRank using Power Extrapolation" (2003).
+SLOW_DECAY = 0.94
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge once in either direction."""
@@ -37,10 +42,11 @@ class _Post:
         routes = edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True)
         self._routes = materialize(routes.repartition("id"), "routes")
         self._hubs = HotKeys.of(self._routes, ["id"])
+        self.receiver = F.col("other").alias("id")
 
     def deliver(self, state: DataFrame) -> DataFrame:
-        """The senders' state columns and the edge's own, under the ``id`` of the receiver."""
-        return self._hubs.join(self._routes, state).drop("id").withColumnRenamed("other", "id")
+        """One row per edge with its sender's ``id`` and state, to be grouped by ``receiver``."""
+        return self._hubs.join(self._routes, state)
 
 
 def _advance(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
@@ -60,36 +66,43 @@ def pagerank(
     """
     post = _Post(vertices, edges.select("id", "other", "share"))
     jump = 1 - damping
-    received = F.zeroifnull(F.sum(F.col("share") * F.col("score")))
+    score, own = F.col("score"), F.col("own")
     updated = [
-        (jump + damping * received).alias("score"),
-        F.max(F.when(F.col("own"), F.col("score"))).alias("before"),
+        (jump + damping * F.zeroifnull(F.sum(F.col("share") * score))).alias("score"),
+        F.max(F.when(own, score)).alias("one_back"),
+        F.max(F.when(own, F.col("one_back"))).alias("two_back"),
     ]
-    moved = (F.col("score") - F.col("before")) / jump
+    moved = (score - F.col("one_back")) / jump
     error = F.greatest(F.max(moved), F.lit(0.0)) - F.least(F.min(moved), F.lit(0.0))
+    decay = (SLOW_DECAY * damping) ** 2
+    extrapolated = (score - decay * F.col("two_back")) / (1 - decay)
 
     def step(state: DataFrame) -> DataFrame:
-        return post.deliver(state).groupBy("id").agg(*updated)
+        return post.deliver(state).groupBy(post.receiver).agg(*updated)
 
-    scores = vertices.select("id", F.lit(1.0).alias("score"))
+    scores = vertices.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("one_back"))
+    least_error = math.inf
     while True:
-        scores = _advance(scores, step, STEPS_PER_STORE)
-        uncertainty, total = scores.agg(error, F.sum("score")).first()
-        if uncertainty <= tolerance * (1 - tolerance):
-            return scores.select("id", (F.col("score") / (total or 1.0)).alias("score"))
+        scores = _advance(scores, step, 2 * STEPS_PER_STORE)
+        current_error, total = scores.agg(error, F.sum("score")).first()
+        if current_error <= tolerance * (1 - tolerance):
+            return scores.select("id", (score / (total or 1.0)).alias("score"))
+        # Leaping ahead can hurt on graphs with long cycles, so it is done only while it pays.
+        if current_error < least_error / 2:
+            scores, least_error = scores.withColumn("score", extrapolated), current_error
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """``hops`` from ``source`` to each vertex it reaches, and the least ``previous`` one."""
     post = _Post(vertices, edges)
-    onward = F.struct((F.col("hops") + 1).alias("hops"), F.col("sender").alias("previous"))
+    onward = F.struct((F.col("hops") + 1).alias("hops"), F.col("id").alias("previous"))
     best = F.min(F.when(F.col("own"), F.struct("hops", "previous")).otherwise(onward))
 
     def step(state: DataFrame) -> DataFrame:
         return (
-            post.deliver(state.withColumn("sender", F.col("id")))
-            .where(F.col("own") | F.col("is_new"))
-            .groupBy("id")
+            post.deliver(state)
+            .where("own OR is_new")
+            .groupBy(post.receiver)
             .agg(best.alias("path"), (~F.max("own")).alias("is_new"))
             .select("id", "path.*", "is_new")
         )
@@ -115,7 +128,8 @@ def propagate_labels(vertices: DataFrame, edges: DataFrame, steps: int = 10) ->
     winner = F.min(F.struct((-F.col("count")).alias("rarity"), "label"))["label"].alias("label")
 
     def step(state: DataFrame) -> DataFrame:
-        return post.deliver(state).groupBy("id", "label").count().groupBy("id").agg(winner)
+        votes = post.deliver(state).groupBy(post.receiver, "label").count()
+        return votes.groupBy("id").agg(winner)
 
     labels = vertices.select("id", F.col("id").alias("label"))
     for done in range(0, steps, STEPS_PER_STORE):

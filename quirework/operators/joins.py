@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType
 
-from quirework.scratch import materialize
+from quirework.scratch import materialize_measured
 from quirework.settings import BROADCAST_BYTES, PAIR_ROWS_PER_KEY, ROWS_PER_KEY
 
 # Only the largest keys are split. Any other key holds less than one part in this many.
@@ -25,12 +24,18 @@ class HotKeys:
     to all of them. Both steps do nothing when no key is hot.
     """
 
-    def __init__(
-        self, counts: DataFrame, on: Sequence[str], rows: str, rows_per_piece: int | None = None
-    ) -> None:
-        """Read the hot keys off ``counts``, which gives the number of ``rows`` for each key."""
+    def __init__(self, on: Sequence[str], pieces: DataFrame | None = None, name: str = "") -> None:
+        self._on = list(on)
+        self._pieces = pieces
+        self.salts = [] if pieces is None else [f"_salt_{name}"]
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, on: Sequence[str], rows: str, limit: int | None = None
+    ) -> HotKeys:
+        """The keys whose number of ``rows`` in ``counts`` is above ``limit``."""
         spark = counts.sparkSession
-        limit = rows_per_piece or ROWS_PER_KEY.of(spark)
+        limit = limit or ROWS_PER_KEY.of(spark)
         hot = (
             counts.where(F.col(rows) > limit)
             .select(F.xxhash64(*on).alias("_key"), F.ceil(F.col(rows) / limit).alias("_pieces"))
@@ -40,14 +45,16 @@ class HotKeys:
             .agg(F.max("_pieces").alias("_pieces"))
             .toArrow()
         )
-        self._on = list(on)
-        self._pieces = spark.createDataFrame(hot) if hot.num_rows else None
-        self.salts = [f"_salt_{rows}"] if hot.num_rows else []
+        return cls(on, spark.createDataFrame(hot) if hot.num_rows else None, rows)
 
     @classmethod
-    def of(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
-        """Find the hot keys of ``rows`` by counting them."""
-        return cls(rows.groupBy(*on).count(), on, "count")
+    def of(
+        cls, rows: DataFrame, on: Sequence[str], at_most: float = math.inf, limit: int | None = None
+    ) -> HotKeys:
+        """Count the rows of each key, unless having ``at_most`` so many makes none of them hot."""
+        if at_most <= (limit or ROWS_PER_KEY.of(rows.sparkSession)):
+            return cls(on)
+        return cls.from_counts(rows.groupBy(*on).count(), on, "count", limit)
 
     def split(self, rows: DataFrame) -> DataFrame:
         # A retried task must pick the same piece, so doubles, whose sums may vary, are left out.
@@ -82,27 +89,18 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], uses: str | None = None) -> None:
-        self.table = materialize(table, "lookup")
+        self.table, size = materialize_measured(table, "lookup")
+        self.fits_broadcast = size <= BROADCAST_BYTES.of(table.sparkSession)
         self._on = list(on)
         self._uses = uses
 
-    @cached_property
-    def fits_broadcast(self) -> bool:
-        schema = self.table.schema
-        if not all(isinstance(field.dataType, AtomicType) for field in schema):
-            return False
-        texts = [F.zeroifnull(F.octet_length(f.name)) for f in schema if f.dataType == StringType()]
-        row_bytes = sum(texts, F.lit(8 + 8 * len(schema)))
-        measured = self.table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-        return measured <= BROADCAST_BYTES.of(self.table.sparkSession)
-
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, to the table."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self._on, how)
         if self._uses is None:
             return HotKeys.of(rows, self._on).join(rows, self.table, how)
-        return HotKeys(self.table, self._on, self._uses).join(rows, self.table, how)
+        return HotKeys.from_counts(self.table, self._on, self._uses).join(rows, self.table, how)
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -125,7 +123,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     salts = []
     limit = PAIR_ROWS_PER_KEY.of(spark)
     if (largest or 0) > limit:
-        down, across = HotKeys(sizes, on, "left", limit), HotKeys(sizes, on, "right", limit)
+        down, across = (HotKeys.from_counts(sizes, on, side, limit) for side in ("left", "right"))
         left, right = across.replicate(down.split(left)), down.replicate(across.split(right))
         salts = down.salts + across.salts
 

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirework.operators.learning.cosine_matrix import CosineMatrix, array_of
+from quirework.operators.learning.cosine_matrix import CosineMatrix
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.scratch import materialize
 
@@ -24,13 +24,13 @@ def cluster_vectors(vectors: VectorSet, k: int = 20, unsettled: float = 0.08) ->
     """
     matrix = CosineMatrix(vectors)
     drawn = matrix.rows.orderBy(F.xxhash64("id"), "id").limit(k).collect()
-    seeds = F.lit([row["number"] for row in drawn]).cast("array<bigint>")
-    seed_no = F.array_position(seeds, F.col("number")) - 1
-    membership = array_of(k, "double(cluster_no = {i})").alias("factor")
+    seeds = F.lit([row["id"] for row in drawn]).cast("array<string>")
+    seed_no = F.array_position(seeds, F.col("id")) - 1
+    membership = F.expr(f"transform(sequence(0, {k - 1}), i -> double(i = cluster_no)) AS factor")
 
     def with_centre_products(assigned: DataFrame) -> DataFrame:
         members = assigned.select(*matrix.rows.columns, "cluster_no", membership)
-        return materialize(matrix.times(members, k).drop("factor"), "clusters")
+        return materialize(matrix.times(members).drop("factor"), "clusters")
 
     seeded = with_centre_products(matrix.rows.withColumn("cluster_no", seed_no))
     nearest_seed = F.array_position("product", F.array_max("product")) - 1

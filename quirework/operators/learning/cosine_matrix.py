@@ -1,65 +1,135 @@
 """Products with the matrix of all cosines, which is never built.
 
 With the unit vectors as the rows of a sparse matrix A, the cosines are A Aᵀ. Multiplying that by
-a few dense columns takes one aggregation by term and one by vector, so the cost is linear in the
-entries of A, and neither the vocabulary nor the corpus has to fit on any one machine.
+a few dense columns takes three steps. Each block of vectors sums the columns by term; each shard
+of the terms adds up the blocks' sums and sends every block the totals of its own terms; and each
+block sums those by vector. The cost is linear in the entries of A, a term held by every vector
+is still only one sum per block, and no task sees the whole vocabulary or the whole corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirework.operators.joins import HotKeys
+from quirework.operators.similarity.exact import block_count
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.scratch import materialize
+from quirework.shipping import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def array_of(width: int, element: str) -> Column:
-    """An array of ``width`` SQL expressions, in each of which ``{i}`` is its index."""
-    return F.expr(f"array({', '.join(element.format(i=i) for i in range(width))})")
+MESSAGE_SCHEMA = "block int, shard int, terms binary, sums binary"
 
 
 class CosineMatrix:
     """The cosines between the different vectors of a set.
 
-    ``rows`` has one row for each, with its ``number``, its ``id`` and its count of ``copies``.
+    ``rows`` has one row for each, with its ``id`` and its number of ``copies``.
     """
 
     def __init__(self, vectors: VectorSet) -> None:
-        columns = ["number", "id", "copies", "terms", "weights", "unshared"]
-        self._vectors = materialize(vectors.leaders.select(columns), "matrix")
-        self.rows = self._vectors.select("number", "id", "copies")
-        self._common_terms = HotKeys.of(self._entries(self._vectors), ["term"])
-
-    @staticmethod
-    def _entries(vectors: DataFrame, *keep: str) -> DataFrame:
-        shared = F.slice(F.arrays_zip("terms", "weights"), F.col("unshared") + 1, F.size("terms"))
-        return vectors.select("number", *keep, F.inline(shared).alias("term", "weight"))
-
-    def times(self, factors: DataFrame, width: int) -> DataFrame:
-        """Add a ``product`` to ``factors``, which gives every row a ``factor`` of ``width``.
-
-        A row's product is the sum of all factors, each times its copies and its cosine with the
-        row. ``factors`` is read twice. Terms that no other vector has only meet themselves, so
-        they stay out of the shuffles.
-        """
-        vectors = self._vectors.drop("id", "copies")
-        by_term = (
-            self._entries(vectors.join(factors, "number"), "copies", "factor")
-            .groupBy("term")
-            .agg(array_of(width, "sum(weight * copies * factor[{i}])").alias("total"))
-        )
-        through_shared = (
-            self._common_terms.join(self._entries(vectors), by_term)
-            .groupBy("number")
-            .agg(array_of(width, "sum(weight * total[{i}])").alias("shared"))
+        spark = vectors.table.sparkSession
+        self._blocks = block_count(spark, vectors.size, spark.sparkContext.defaultParallelism)
+        dealt = vectors.leaders.select(
+            "id",
+            "copies",
+            F.pmod(F.xxhash64("id"), F.lit(self._blocks)).cast("int").alias("block"),
+            F.transform("terms", lambda term: F.xxhash64(term)).alias("terms"),
+            "weights",
         )
-        own_weights = F.slice("weights", 1, F.col("unshared"))
-        own_part = F.aggregate(own_weights, F.lit(0.0), lambda total, one: total + one * one)
-        product = array_of(width, "coalesce(shared[{i}], 0) + own_part * copies * factor[{i}]")
-        return (
-            factors.join(vectors.select("number", own_part.alias("own_part")), "number")
-            .join(through_shared, "number", "left")
-            .select(*factors.columns, product.alias("product"))
+        self._vectors = materialize(dealt, "matrix")
+        self.rows = self._vectors.select("id", "copies")
+
+    def times(self, factors: DataFrame) -> DataFrame:
+        """Add a ``product`` to ``factors``, which is ``rows`` with an array ``factor`` for each.
+
+        A row's product is the sum of all factors, each times its copies and its cosine with
+        that row.
+        """
+        shards, kept = self._blocks, factors.columns
+
+        def sum_by_term(block: pa.Table) -> pa.Table:
+            return _sum_by_term(block, shards)
+
+        def sum_by_vector(block: pa.Table, totals: pa.Table) -> pa.Table:
+            return block.select(kept).append_column("product", _sum_by_vector(block, totals))
+
+        blocks = self._vectors.drop("copies").join(factors, "id").repartitionById(shards, "block")
+        totals = (
+            blocks.groupBy("block")
+            .applyInArrow(sum_by_term, MESSAGE_SCHEMA)
+            .repartitionById(shards, "shard")
+            .groupBy("shard")
+            .applyInArrow(_add_up, MESSAGE_SCHEMA)
+            .repartitionById(shards, "block")
         )
+        schema = ", ".join(f"{name} {kind}" for name, kind in factors.dtypes)
+        paired = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+        return paired.applyInArrow(sum_by_vector, f"{schema}, product array<double>")
+
+
+def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The block's sorted term hashes, and each entry's row, place among those, and weight."""
+    terms, weights = (block[name].combine_chunks() for name in ("terms", "weights"))
+    distinct, column = np.unique(terms.flatten().to_numpy(), return_inverse=True)
+    return distinct, pc.list_parent_indices(terms).to_numpy(), column, weights.flatten().to_numpy()
+
+
+def _sparse_times(
+    row: np.ndarray, column: np.ndarray, weight: np.ndarray, height: int, dense: np.ndarray
+) -> np.ndarray:
+    sums = [np.bincount(row, weight * values[column], height) for values in dense.T.copy()]
+    return np.array(sums).T.copy()
+
+
+def _messages(
+    blocks: Sequence[int], shards: Sequence[int], terms: list[np.ndarray], sums: list[np.ndarray]
+) -> pa.Table:
+    return pa.table(
+        {
+            "block": pa.array(blocks, pa.int32()),
+            "shard": pa.array(shards, pa.int32()),
+            "terms": [part.tobytes() for part in terms],
+            "sums": [part.tobytes() for part in sums],
+        }
+    )
+
+
+def _opened(messages: pa.Table, name: str, dtype: type) -> list[np.ndarray]:
+    return [np.frombuffer(packed.as_buffer(), dtype) for packed in messages[name]]
+
+
+def _sum_by_term(block: pa.Table, shards: int) -> pa.Table:
+    terms, row, column, weight = _entries(block)
+    factors = block["factor"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
+    counted = factors * block["copies"].to_numpy()[:, None]
+    sums = _sparse_times(column, row, weight, len(terms), counted)
+    # Hashes are spread evenly, so equal ranges of them make equal shards.
+    cuts = np.searchsorted(terms, [2**64 * shard // shards - 2**63 for shard in range(1, shards)])
+    sender = [block["block"][0].as_py()] * shards
+    return _messages(sender, range(shards), np.split(terms, cuts), np.split(sums, cuts))
+
+
+def _add_up(shard: pa.Table) -> pa.Table:
+    shard = shard.sort_by("block")
+    terms, sums = _opened(shard, "terms", np.int64), _opened(shard, "sums", np.float64)
+    distinct, places = np.unique(np.concatenate(terms), return_inverse=True)
+    totals = np.zeros((len(distinct), sum(map(len, sums)) // max(len(places), 1)))
+    per_block = np.split(places, np.cumsum([len(part) for part in terms])[:-1])
+    for own, part in zip(per_block, sums):
+        totals[own] += part.reshape(len(own), totals.shape[1])
+    answers = [totals[own] for own in per_block]
+    return _messages(shard["block"].to_pylist(), shard["shard"].to_pylist(), terms, answers)
+
+
+def _sum_by_vector(block: pa.Table, totals: pa.Table) -> pa.Array:
+    terms, row, column, weight = _entries(block)
+    by_term = np.concatenate(_opened(totals.sort_by("shard"), "sums", np.float64))
+    products = _sparse_times(row, column, weight, block.num_rows, by_term.reshape(len(terms), -1))
+    return pa.array(list(products))

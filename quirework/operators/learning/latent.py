@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quirework.operators.learning.cosine_matrix import CosineMatrix, array_of
+from quirework.operators.learning.cosine_matrix import CosineMatrix
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.scratch import materialize
 
@@ -84,12 +84,12 @@ def latent_coordinates(
     matrix = CosineMatrix(vectors)
     block = 2 * dimensions
     nothing = F.array().cast("array<double>")
-    noise = array_of(block, "xxhash64({i}, id) / pow(2, 63)")
+    noise = F.expr(f"transform(sequence(1, {block}), i -> xxhash64(i, id) / pow(2, 63))")
     state = matrix.rows.withColumns({"trial": nothing, "image": nothing, "factor": noise})
 
     known = np.zeros(dimensions)
     for products in range(1, MAX_PRODUCTS + 1):
-        widened = matrix.times(state, block).select(
+        widened = matrix.times(state).select(
             *matrix.rows.columns,
             F.concat("trial", "factor").alias("trial"),
             F.concat("image", "product").alias("image"),

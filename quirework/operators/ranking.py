@@ -44,21 +44,21 @@ def running_totals(
     ranged = frame.repartitionByRange(*group, *order).withColumn("_run", F.spark_partition_id())
     rows = materialize(ranged, "runs")
 
+    within_run = Window.partitionBy(*group, "_run").orderBy(*order)
+    within_run = within_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(amount).over(within_run) for name, amount in amounts.items()}
+    if len(rows.inputFiles()) > 1:
+        rows = rows.join(F.broadcast(_carries(rows, group, amounts)), [*group, "_run"], "left")
+        totals = {name: total + F.zeroifnull(f"_{name}") for name, total in totals.items()}
+    return rows.select(*frame.columns, *[total.alias(name) for name, total in totals.items()])
+
+
+def _carries(rows: DataFrame, group: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+    """What each group that continues into a ``_run`` has gathered in the runs before it."""
     earlier_runs = Window.partitionBy(*group).orderBy("_run")
     earlier_runs = earlier_runs.rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        rows.groupBy(*group, "_run")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            *group, "_run", *[F.sum(name).over(earlier_runs).alias(f"_{name}") for name in amounts]
-        )
-        .dropna(how="all", subset=[f"_{name}" for name in amounts])
+    per_run = rows.groupBy(*group, "_run").agg(
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
-
-    within_run = Window.partitionBy(*group, "_run").orderBy(*order)
-    within_run = within_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [
-        (F.sum(amount).over(within_run) + F.zeroifnull(f"_{name}")).alias(name)
-        for name, amount in amounts.items()
-    ]
-    return rows.join(F.broadcast(carries), [*group, "_run"], "left").select(*frame.columns, *totals)
+    carried = {f"_{name}": F.sum(name).over(earlier_runs) for name in amounts}
+    return per_run.withColumns(carried).drop(*amounts).dropna(how="all", subset=list(carried))

@@ -23,28 +23,28 @@ POSTINGS_PER_BLOCK = 1_000
 TOKENS_PER_PASSAGE = 64
 
 
+def _posting_runs(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Deal the books into shards of consecutive names, and list each term's postings per shard."""
+    ranged = books.repartitionByRange("file_name").withColumn("shard", F.spark_partition_id())
+    return (
+        term_counts(ranged, tokenizer, ["file_name", "shard"])
+        .groupBy("word", "shard")
+        .agg(
+            F.count("*").alias("length"),
+            F.sort_array(F.collect_list(F.struct("file_name", "word_freq"))).alias("run"),
+        )
+    )
+
+
 def inverted_index(
     books: DataFrame, tokenizer: Tokenizer, block_size: int = POSTINGS_PER_BLOCK
 ) -> DataFrame:
-    """Every term's postings in name order, cut into numbered blocks of ``block_size``.
+    """Every term's postings in name order, in numbered blocks of ``block_size``, sorted by word.
 
-    Books are dealt into shards of consecutive names, and each shard lists a term's postings as
-    one run. The lengths of the earlier runs tell where a run starts, so it can be cut at the
-    block boundaries although no task ever sees all postings of the term.
+    No task sees all postings of a term. For a term that needs several blocks, the lengths of its
+    earlier runs tell where a run starts, and so where it has to be cut.
     """
-    ranged = books.repartitionByRange("file_name").withColumn("shard", F.spark_partition_id())
-    counts = (
-        tokenize_terms(ranged, tokenizer, "file_name", "shard")
-        .groupBy("file_name", "shard", "word")
-        .agg(F.count("*").alias("word_freq"))
-    )
-    runs = materialize(
-        counts.groupBy("word", "shard").agg(
-            F.count("*").alias("length"),
-            F.sort_array(F.collect_list(F.struct("file_name", "word_freq"))).alias("run"),
-        ),
-        "posting-runs",
-    )
+    runs = materialize(_posting_runs(books, tokenizer), "posting-runs")
     term = Window.partitionBy("word")
     extents = runs.select(
         "word",
@@ -52,8 +52,10 @@ def inverted_index(
         (F.sum("length").over(term.orderBy("shard")) - F.col("length")).alias("start"),
         F.sum("length").over(term).alias("doc_freq"),
     )
+    long_terms = Lookup(extents.where(F.col("doc_freq") > block_size), ["word", "shard"])
 
-    start = F.col("start")
+    start = F.zeroifnull("start")
+    last = start + F.col("length") - 1
 
     def piece(block_no: Column) -> Column:
         skipped = F.greatest(block_no * block_size - start, F.lit(0))
@@ -61,15 +63,18 @@ def inverted_index(
         postings = F.slice("run", skipped.cast("int") + 1, room.cast("int"))
         return F.struct(block_no.cast("int").alias("block_no"), postings.alias("piece"))
 
-    blocks = F.sequence(
-        F.floor(start / block_size), F.floor((start + F.col("length") - 1) / block_size)
-    )
+    blocks = F.sequence(F.floor(start / block_size), F.floor(last / block_size))
     pieces_in_order = F.sort_array(F.collect_list(F.struct("shard", "piece")))["piece"]
     return (
-        runs.join(extents, ["word", "shard"])
+        long_terms.attach(runs, "left")
         .select("word", "shard", "doc_freq", F.inline(F.transform(blocks, piece)))
-        .groupBy("word", "block_no", "doc_freq")
-        .agg(F.flatten(pieces_in_order).alias("postings"))
+        .repartitionByRange("word", "block_no")
+        .groupBy("word", "block_no")
+        .agg(
+            F.coalesce(F.max("doc_freq"), F.sum(F.size("piece"))).alias("doc_freq"),
+            F.flatten(pieces_in_order).alias("postings"),
+        )
+        .sortWithinPartitions("word", "block_no")
     )
 
 

@@ -39,8 +39,9 @@ LEFT, BOTH, RIGHT = -1, 0, 1
 Reducer = Callable[[Tile], Iterable[pa.Table]]
 
 
-def _block_count(vectors: DataFrame, size: int, to_fill_cluster: int) -> int:
-    needed = math.ceil(size / VECTORS_PER_BLOCK.of(vectors.sparkSession))
+def block_count(spark: SparkSession, size: int, to_fill_cluster: int) -> int:
+    """Enough blocks for ``size`` vectors to respect the limit and, if worthwhile, busy all cores."""
+    needed = math.ceil(size / VECTORS_PER_BLOCK.of(spark))
     return max(1, needed, min(to_fill_cluster, math.ceil(size / MIN_VECTORS_PER_BLOCK)))
 
 
@@ -57,8 +58,8 @@ def _reduce_tiles(placed: DataFrame, tiles: int, reducer: Reducer, schema: str)
 
 def over_own_pairs(vectors: DataFrame, size: int, reducer: Reducer, schema: str) -> DataFrame:
     """Reduce the upper triangle of tiles of ``size`` vectors against themselves."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = _block_count(vectors, size, math.isqrt(4 * cores))
+    spark = vectors.sparkSession
+    blocks = block_count(spark, size, math.isqrt(4 * spark.sparkContext.defaultParallelism))
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     placed = (
         vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
@@ -97,11 +98,12 @@ def _grid(sided: DataFrame) -> pa.Table:
     on_left = F.col("side") == LEFT
     sizes = sided.groupBy("pool").agg(F.count_if(on_left), F.count_if(~on_left)).collect()
     sizes = [(pool, left, right) for pool, left, right in sizes if left and right]
-    cores = max(1, sided.sparkSession.sparkContext.defaultParallelism // max(1, len(sizes)))
+    spark = sided.sparkSession
+    cores = max(1, spark.sparkContext.defaultParallelism // max(1, len(sizes)))
     pools, tiles = [], 0
     for pool, left, right in sizes:
-        down = _block_count(sided, left, math.isqrt(cores))
-        across = _block_count(sided, right, math.ceil(cores / down))
+        down = block_count(spark, left, math.isqrt(cores))
+        across = block_count(spark, right, math.ceil(cores / down))
         tiles += down * across
         pools.append({"pool": pool, "down": down, "across": across, "tiles_so_far": tiles})
     fields = [(name, pa.int32()) for name in ("pool", "down", "across", "tiles_so_far")]

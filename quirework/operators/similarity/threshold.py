@@ -26,6 +26,7 @@ from quirework.operators.similarity.vectors import (
     in_name_order,
     reaches,
     score_pairs,
+    shareable_entries,
 )
 from quirework.scratch import materialize
 
@@ -38,22 +39,13 @@ GATHERED_SHARE = 0.15
 
 def _prefixes(vectors: DataFrame, bound: float) -> DataFrame:
     """The entries that other vectors may share and whose ``tail`` is at least ``bound``."""
-    from_here_on = Window.partitionBy("number").orderBy(F.desc("position"))
+    from_here_on = Window.partitionBy("number").orderBy(F.desc("doc_freq"), F.desc("word"))
     from_here_on = from_here_on.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    entries = F.posexplode(F.arrays_zip("terms", "weights")).alias("position", "entry")
+    tail = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(from_here_on))
     return (
-        vectors.repartition("number")
-        .select("number", "unshared", entries)
-        .where(F.col("position") >= F.col("unshared"))
-        .select(
-            "number",
-            "position",
-            F.xxhash64("entry.terms").alias("term"),
-            F.col("entry.weights").alias("weight"),
-        )
-        .withColumn("tail", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(from_here_on)))
+        shareable_entries(vectors.repartition("number"), "number")
+        .select("number", F.xxhash64("word").alias("term"), "weight", tail.alias("tail"))
         .where(F.col("tail") >= bound)
-        .drop("position")
     )
 
 
@@ -73,7 +65,7 @@ def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
     candidates = (
         pair_join(longer, shorter, ["term"])
         .where(F.col("tail") * F.col("other_tail") >= bound)
-        .where(F.struct("tail", "number") > F.struct("other_tail", "other_number"))
+        .where("tail > other_tail OR (tail = other_tail AND number > other_number)")
         .groupBy(
             F.least("number", "other_number").alias("number"),
             F.greatest("number", "other_number").alias("other_number"),
@@ -85,8 +77,8 @@ def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
 
 
 def pairs_above(vectors: VectorSet, threshold: float = RELATED) -> DataFrame:
-    """Every pair at or above ``threshold``. Identical vectors are searched for only once."""
-    return vectors.pairs_for_all_copies(links_above(vectors.leaders, threshold))
+    """Every pair of the set whose cosine reaches ``threshold``, with its ``shared_terms``."""
+    return vectors.pairs_by(lambda rows: links_above(rows, threshold))
 
 
 def closest_pairs(

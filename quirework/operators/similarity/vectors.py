@@ -19,28 +19,20 @@ COSINE_DECIMALS = 6
 # Groups of identical vectors up to this size cost less to process than to set aside.
 HARMLESS_COPIES = 32
 
+# From rows of a VectorSet to pairs of them, in the columns that score_pairs gives.
+PairSearch = Callable[[DataFrame], DataFrame]
 
-def unit_vectors(top_terms: DataFrame, key: str, *keep: str) -> DataFrame:
-    """Pack ``word``, ``tfidf`` and ``doc_freq`` rows into one row per ``key``, renamed ``id``.
 
-    ``terms`` and ``weights`` run from the rarest term to the commonest, in an order that all
-    vectors share. The first ``unshared`` of them occur in no other document. ``norm`` is the
-    length by which the weights were divided.
-    """
-    packed = top_terms.groupBy(key, *keep).agg(
-        F.sort_array(F.collect_list(F.struct("doc_freq", "word", "tfidf"))).alias("entries"),
-        F.count_if(F.col("doc_freq") <= 1).alias("unshared"),
-    )
-    # Summing in entry order gives equal documents equal weights down to the last bit.
-    squares = F.aggregate("entries.tfidf", F.lit(0.0), lambda total, one: total + one * one)
-    return packed.withColumn("norm", F.sqrt(squares)).select(
-        F.col(key).alias("id"),
-        *keep,
-        F.col("entries.word").alias("terms"),
-        F.transform("entries.tfidf", lambda weight: weight / F.col("norm")).alias("weights"),
-        "norm",
-        "unshared",
-    )
+def unit_vectors(sparse_vectors: DataFrame, key: str = "file_name") -> DataFrame:
+    """Vectors with ``key`` renamed ``id`` and their weights divided by their norm."""
+    scaled = F.transform("weights", lambda weight: weight / F.col("norm"))
+    return sparse_vectors.withColumnRenamed(key, "id").withColumn("weights", scaled)
+
+
+def shareable_entries(vectors: DataFrame, *keep: str) -> DataFrame:
+    """A ``word``, ``weight`` and ``doc_freq`` row for each term that other documents hold too."""
+    entries = F.inline(F.arrays_zip("terms", "weights", "doc_freqs"))
+    return vectors.select(*keep, entries.alias("word", "weight", "doc_freq")).where("doc_freq > 1")
 
 
 def closest_first(*names: str) -> list[Column | str]:
@@ -74,8 +66,8 @@ class VectorSet:
         )
 
     @classmethod
-    def of(cls, top_terms: DataFrame, key: str = "file_name") -> VectorSet:
-        return cls(unit_vectors(top_terms, key))
+    def of(cls, sparse_vectors: DataFrame, key: str = "file_name") -> VectorSet:
+        return cls(unit_vectors(sparse_vectors, key))
 
     @cached_property
     def _census(self) -> Row:
@@ -113,26 +105,31 @@ class VectorSet:
         values = Lookup(of_leaders.withColumnRenamed("id", "leader"), ["leader"])
         return values.attach(members).drop("leader")
 
-    def pairs_for_all_copies(self, of_leaders: DataFrame) -> DataFrame:
-        """Turn scored pairs of leaders into the pairs of their copies, and add those among copies."""
+    def links_by(self, search: PairSearch) -> DataFrame:
+        """Enough of a search's pairs to connect the same vectors: a copy links to its leader only."""
+        if not self.has_crowds:
+            return search(self.table).select("id", "other")
+        copies = self.with_leaders.where(F.col("id") != F.col("leader")).select("id", "leader")
+        return search(self.leaders).select("id", "other").union(copies)
+
+    def pairs_by(self, search: PairSearch) -> DataFrame:
+        """A search's pairs, ``id`` before ``other``. Crowds of copies are searched for only once."""
+        if not self.has_crowds:
+            return in_name_order(search(self.table))
         among_copies = self.leaders.where(F.col("copies") > 1).select(
             "id",
             F.col("id").alias("other"),
             F.lit(1.0).alias("cosine_similarity"),
             F.size("terms").alias("shared_terms"),
         )
-        pairs = of_leaders.unionByName(among_copies)
+        pairs = search(self.leaders).unionByName(among_copies)
         pairs = pairs.withColumn("mirrored", F.col("id") == F.col("other"))
         for end in ("id", "other"):
             members = self.with_leaders.select("leader", F.col("id").alias(end))
-            pairs = pairs.withColumnRenamed(end, "leader")
-            if self.has_crowds:
-                pairs = pair_join(materialize(pairs, "pairs"), members, ["leader"])
-            else:
-                pairs = pairs.join(members, "leader")
-            pairs = pairs.drop("leader")
+            of_leader = materialize(pairs.withColumnRenamed(end, "leader"), "pairs")
+            pairs = pair_join(of_leader, members, ["leader"]).drop("leader")
         once = pairs.where(~F.col("mirrored") | (F.col("id") < F.col("other")))
-        return in_name_order(once).select(*of_leaders.columns)
+        return in_name_order(once).select(among_copies.columns)
 
     def first_copies(self, n: int) -> VectorSet:
         """The set without the copies that come after the first ``n`` of their vector."""
@@ -163,17 +160,20 @@ def score_pairs(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
             *[F.col(column).alias(prefix + column) for column in ("number", "terms", "weights")],
         )
 
-    products = F.map_zip_with(
-        F.map_from_arrays("terms", "weights"),
-        F.map_from_arrays("other_terms", "other_weights"),
-        lambda _, weight, other_weight: weight * other_weight,
+    def weight_of(term: Column, prefix: str) -> Column:
+        position = F.array_position(f"{prefix}terms", term).cast("int")
+        return F.element_at(f"{prefix}weights", position)
+
+    # The candidates are few bytes and much work, so adaptive execution would give them one task.
+    spread = candidates.repartition(vectors.sparkSession.sparkContext.defaultParallelism, "number")
+    paired = spread.join(end("", "id"), "number").join(end("other_", "other"), "other_number")
+    cosine = F.aggregate(
+        "shared", F.lit(0.0), lambda dot, term: dot + weight_of(term, "") * weight_of(term, "other_")
     )
-    paired = candidates.join(end("", "id"), "number").join(end("other_", "other"), "other_number")
-    shared = select_once(paired, "id", "other", products=F.array_compact(F.map_values(products)))
-    cosine = F.aggregate("products", F.lit(0.0), lambda total, product: total + product)
-    return shared.select(
+    return select_once(
+        paired.withColumn("shared", F.array_intersect("terms", "other_terms")),
         "id",
         "other",
-        F.least(cosine, F.lit(1.0)).alias("cosine_similarity"),
-        F.size("products").alias("shared_terms"),
+        cosine_similarity=F.least(cosine, F.lit(1.0)),
+        shared_terms=F.size("shared"),
     )

@@ -1,8 +1,7 @@
 """From whole books to TF-IDF weights.
 
-The corpus is read twice. The first pass learns the vocabulary and shuffles only partial counts
-per term. The second places each book in one task, where it is counted, weighted and cut to its
-heaviest terms. Nothing of the corpus's size is stored in between.
+The corpus is read twice, and its texts are never shuffled or stored. The first pass learns the
+vocabulary from partial counts per term. The second counts each book within its row and weights it.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from quirework.functions.numbers import in_steps
 from quirework.functions.text import Tokenizer, normalized, without_stop_words
 from quirework.operators.catalogue import header_fields
 from quirework.operators.joins import Lookup
+from quirework.operators.projection import select_once
 from quirework.operators.ranking import place_within, top, top_per_group
 from quirework.scratch import materialize
 
@@ -43,23 +43,36 @@ def tokenize_terms(books: DataFrame, tokenizer: Tokenizer, *keep: str) -> DataFr
     return books.select(*keep, F.explode(tokenizer.terms(F.col("text"))).alias("word"))
 
 
-def term_counts(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str] = BOOK_KEY) -> DataFrame:
-    """Per book and ``word``, its occurrences ``word_freq`` and their share ``tf`` of the book.
+def _bags(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str]) -> DataFrame:
+    """Count each book within its row: its sorted ``words``, and the ``bounds`` of their runs."""
+    ordered = select_once(books, *key, terms=F.sort_array(tokenizer.terms(F.col("text"))))
+    changes = "filter(sequence(0, size(terms)), i -> NOT get(terms, i - 1) <=> get(terms, i))"
+    return ordered.where(F.size("terms") > 0).select(
+        *key, F.array_distinct("terms").alias("words"), F.expr(changes).alias("bounds")
+    )
 
-    The result is partitioned by ``key``, so further work per book needs no shuffle.
-    """
+
+def _counts(bags: DataFrame, key: Sequence[str]) -> DataFrame:
+    runs = "arrays_zip(words, slice(bounds, 1, size(words)), slice(bounds, 2, size(words)))"
+    word_freq = (F.col("end") - F.col("start")).cast("bigint")
     return (
-        books.repartition(*key)
-        .select(*key, tokenizer.terms(F.col("text")).alias("terms"))
-        .withColumn("length", F.size("terms"))
-        .select(*key, "length", F.explode_outer("terms").alias("word"))
-        .where(F.col("word").isNotNull())
-        .groupBy(*key, "length", "word")
-        .agg(F.count("*").alias("word_freq"))
-        .select(*key, "word", "word_freq", (F.col("word_freq") / F.col("length")).alias("tf"))
+        bags.withColumn("length", F.element_at("bounds", -1))
+        .select(*key, "length", F.inline(F.expr(runs)).alias("word", "start", "end"))
+        .withColumns({"word_freq": word_freq, "tf": word_freq / F.col("length")})
+        .drop("length", "start", "end")
     )
 
 
+def term_counts(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str] = BOOK_KEY) -> DataFrame:
+    """Per book and ``word``, its occurrences ``word_freq`` and their share ``tf``. No shuffle."""
+    return _counts(_bags(books, tokenizer, key), key)
+
+
+def _counts_by_key(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str]) -> DataFrame:
+    """``term_counts`` partitioned for work per book, which is cheapest while a book is one row."""
+    return _counts(_bags(books, tokenizer, key).repartition(key[0]), key)
+
+
 def book_lengths(counts: DataFrame) -> DataFrame:
     """From ``term_counts``, each book's occurrences, different terms and terms used once."""
     return counts.groupBy("file_name").agg(
@@ -107,20 +120,30 @@ class TfIdf:
 
     def weights(self) -> DataFrame:
         """The rows of ``term_counts`` with the term's ``doc_freq``, ``idf`` and ``tfidf``."""
-        counted = self._lookup.attach(term_counts(self.books, self.tokenizer))
-        return counted.withColumn("tfidf", F.col("tf") * F.col("idf"))
+        return _weighted(self._lookup.attach(term_counts(self.books, self.tokenizer)))
 
-    def weights_of(self, others: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Like ``weights`` for texts outside the corpus, whose new terms have a ``doc_freq`` of 0."""
-        unseen = smoothed_idf(corpus_size(self.books).scalar(), F.lit(0))
-        counted = self._lookup.attach(term_counts(others, self.tokenizer, key), "left")
-        return counted.withColumns(
-            {"doc_freq": F.zeroifnull("doc_freq"), "idf": F.coalesce("idf", unseen)}
-        ).withColumn("tfidf", F.col("tf") * F.col("idf"))
+    def weights_by_book(self) -> DataFrame:
+        """``weights``, partitioned by book."""
+        return _weighted(self._lookup.attach(_counts_by_key(self.books, self.tokenizer, BOOK_KEY)))
 
     def top_terms(self, n: int = TERMS_PER_VECTOR) -> DataFrame:
-        """Each book's vector: its ``n`` heaviest weights with their ``place``."""
-        return heaviest_terms(self.weights(), BOOK_KEY, n)
+        """Each book's ``n`` heaviest weights as rows with their ``place``."""
+        return heaviest_terms(self.weights_by_book(), BOOK_KEY, n)
+
+    def vectors(self, n: int = TERMS_PER_VECTOR) -> DataFrame:
+        """Each book's ``n`` heaviest weights as one of the ``sparse_vectors``."""
+        return sparse_vectors(self.weights_by_book(), BOOK_KEY, n)
+
+    def vectors_of(self, others: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``vectors`` for texts outside the corpus. A term that it lacks has a ``doc_freq`` of 0."""
+        unseen = smoothed_idf(corpus_size(self.books).scalar(), F.lit(0))
+        counted = self._lookup.attach(_counts_by_key(others, self.tokenizer, key), "left")
+        completed = {"doc_freq": F.zeroifnull("doc_freq"), "idf": F.coalesce("idf", unseen)}
+        return sparse_vectors(_weighted(counted.withColumns(completed)), key)
+
+
+def _weighted(counts_with_idf: DataFrame) -> DataFrame:
+    return counts_with_idf.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
 def heaviest_terms(weights: DataFrame, key: Sequence[str], n: int) -> DataFrame:
@@ -128,15 +151,35 @@ def heaviest_terms(weights: DataFrame, key: Sequence[str], n: int) -> DataFrame:
     return top_per_group(weights, key, n, [F.desc("tfidf"), "word"])
 
 
-def book_vectors(top_terms: DataFrame) -> DataFrame:
-    """One row per book with its kept terms, heaviest first, and their Euclidean ``norm``."""
-    entries = F.sort_array(F.collect_list(F.struct("place", "tfidf", "word")))
-    return top_terms.groupBy("file_name").agg(
-        F.transform(entries, lambda entry: entry.dropFields("place")).alias("tfidf_vector"),
-        F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"),
+def sparse_vectors(weights: DataFrame, key: Sequence[str], n: int = TERMS_PER_VECTOR) -> DataFrame:
+    """The same terms as ``heaviest_terms``, as one row per ``key`` with their Euclidean ``norm``.
+
+    ``terms``, ``weights`` and ``doc_freqs`` are parallel arrays, heaviest term first. All rows of
+    a key are gathered before the cut, which is no more than a book's text takes in its own row;
+    larger documents should pass through ``heaviest_terms`` first.
+    """
+    entries = F.collect_list(F.struct((-F.col("tfidf")).alias("lightness"), "word", "doc_freq"))
+    # Summing in this order gives equal documents equal norms down to the last bit.
+    squares = F.aggregate("kept.lightness", F.lit(0.0), lambda total, one: total + one * one)
+    return (
+        weights.groupBy(*key)
+        .agg(F.slice(F.sort_array(entries), 1, n).alias("kept"))
+        .select(
+            *key,
+            F.col("kept.word").alias("terms"),
+            F.transform("kept.lightness", lambda lightness: -lightness).alias("weights"),
+            F.col("kept.doc_freq").alias("doc_freqs"),
+            F.sqrt(squares).alias("norm"),
+        )
     )
 
 
+def book_vectors(vectors: DataFrame) -> DataFrame:
+    """Books' ``sparse_vectors`` as a ``tfidf_vector`` of weight and word, and its ``norm``."""
+    entries = F.arrays_zip("weights", "terms").cast("array<struct<tfidf: double, word: string>>")
+    return vectors.select("file_name", entries.alias("tfidf_vector"), "norm")
+
+
 def vector_of(top_terms: DataFrame, file_name: str) -> DataFrame:
     """One book's kept terms. The name reaches the scan, so no other book is weighted."""
     chosen = top_terms.where(F.col("file_name") == file_name)
@@ -154,7 +197,7 @@ def weight_board(rows: DataFrame, measure: str, n: int | None = None) -> DataFra
 def weight_leaders(model: TfIdf) -> DataFrame:
     """All three boards in one table; the rarest terms belong to no book and have no name."""
     # Either board's leaders lead within their own books too, which leaves few rows to store.
-    contenders = model.weights()
+    contenders = model.weights_by_book()
     for measure in ("tf", "tfidf"):
         order = [in_steps(measure, SCORE_DECIMALS).desc(), "word"]
         contenders = contenders.withColumn(f"{measure}_place", place_within(BOOK_KEY, order))
@@ -187,11 +230,8 @@ def keywords_within_groups(
         "corpus", "word", "doc_freq", smoothed_idf(F.col("size"), F.col("doc_freq")).alias("idf")
     )
     identity = [key, group, "corpus"]
-    weights = (
-        Lookup(vocabulary, ["corpus", "word"], uses="doc_freq")
-        .attach(term_counts(documents, tokenizer, identity))
-        .withColumn("tfidf", F.col("tf") * F.col("idf"))
-    )
+    lookup = Lookup(vocabulary, ["corpus", "word"], uses="doc_freq")
+    weights = _weighted(lookup.attach(_counts_by_key(documents, tokenizer, identity)))
     return heaviest_terms(weights, identity, n).select(key, "place", group, "word", "tfidf")
 
 

@@ -48,7 +48,7 @@ def similarity_reports(
     """The leading weights, the closest pairs, and the vector and nearest books of ``book``."""
     model = weighting.TfIdf(books, tokenizer)
     top_terms = materialize(model.top_terms(terms_per_vector), "top-terms")
-    vectors = VectorSet.of(top_terms)
+    vectors = VectorSet.of(weighting.sparse_vectors(top_terms, ["file_name"], terms_per_vector))
     with_vector = weighting.corpus_size(vectors.table).scalar()
     return {
         "books_loaded": weighting.corpus_size(books).withColumn("books_with_vector", with_vector),

@@ -8,7 +8,7 @@ from quirework.operators import network, recommendations
 from quirework.operators.catalogue import header_fields
 from quirework.operators.similarity import approximate, exact, single, threshold
 from quirework.operators.similarity.vectors import VectorSet, unit_vectors
-from quirework.operators.weighting import TERMS_PER_VECTOR, TfIdf, author_top_terms
+from quirework.operators.weighting import TERMS_PER_VECTOR, TfIdf, author_top_terms, sparse_vectors
 from quirework.plans.reports import AS_BOOK_PAIR, DEFAULT_BOOK
 from quirework.queries.sql_fragments import (
     AUTHOR_VECTORS,
@@ -31,12 +31,12 @@ def _top_terms(archive: Archive, n: int = TERMS_PER_VECTOR) -> DataFrame:
 
 
 def _book_vectors(archive: Archive) -> VectorSet:
-    return VectorSet.of(_top_terms(archive))
+    return VectorSet.of(TfIdf(archive.books, archive.tokenizer).vectors())
 
 
 def _author_vectors(archive: Archive) -> DataFrame:
     top_terms = author_top_terms(archive.books, archive.tokenizer, TERMS_PER_VECTOR)
-    return unit_vectors(top_terms, "author")
+    return unit_vectors(sparse_vectors(top_terms, ["author"]), "author")
 
 
 def similar_books(

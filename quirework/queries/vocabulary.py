@@ -8,7 +8,7 @@ from quirework.operators import search, vocabulary
 from quirework.queries.sql_fragments import HEADERS, TERMS, WEIGHTS, place
 from quirework.scratch import scratch_path
 from quirework.sources.archive import Archive
-from quirework.sources.sinks import publish_index
+from quirework.sources.sinks import publish_table
 
 
 def term_collocations(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def inverted_index(spark: SparkSession, folder: str, target: str | None = None)
     """The index from every term to the books that hold it, stored at ``target``."""
     archive = Archive(spark, folder)
     index = search.inverted_index(archive.books, archive.tokenizer)
-    return publish_index(index, target or scratch_path(spark, "inverted-index"))
+    return publish_table(index, target or scratch_path(spark, "inverted-index"))
 
 
 INVERTED_INDEX_SQL = f"""

@@ -156,7 +156,7 @@ TOP_TERMS_PER_BOOK_SQL = f"WITH {VECTORS} SELECT file_name, word, place, tfidf F
 
 def book_vectors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each book as one sparse vector with its norm, stored at ``target`` for later jobs."""
-    vectors = weighting.book_vectors(_model(spark, folder).top_terms())
+    vectors = weighting.book_vectors(_model(spark, folder).vectors())
     return publish_table(vectors, target or scratch_path(spark, "book-vectors"))
 
 
@@ -170,7 +170,7 @@ FROM vectors GROUP BY file_name
 
 def vector_norms(spark: SparkSession, folder: str) -> DataFrame:
     """The Euclidean length of each book's vector."""
-    return weighting.book_vectors(_model(spark, folder).top_terms()).drop("tfidf_vector")
+    return weighting.book_vectors(_model(spark, folder).vectors()).drop("tfidf_vector")
 
 
 VECTOR_NORMS_SQL = f"SELECT file_name, norm FROM ({BOOK_VECTORS_SQL})"

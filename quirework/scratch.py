@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quirework import filesystem
 
+PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "v1",
+}
+
 _RUN_FOLDER = f"quirework-{uuid.uuid4().hex}"
 
 
@@ -34,10 +40,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now and return a scan of the stored rows."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_path(frame.sparkSession, label), {})
+
+
+def materialize_measured(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the size of the rows in bytes.
+
+    They are stored without compression or dictionaries, so the files are as large as the values.
+    """
+    path = scratch_path(frame.sparkSession, label)
+    stored = _store(frame, path, PLAIN_PARQUET)
+    system, location = filesystem.resolve(frame.sparkSession, path)
+    return stored, system.getContentSummary(location).getLength()
+
+
+def _store(frame: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def remove_scratch(spark: SparkSession) -> None:

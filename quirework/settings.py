@@ -23,7 +23,7 @@ class Limit:
 
 
 # The largest measured table that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Limit("spark.quirework.broadcastBytes", 128 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.quirework.broadcastBytes", 96 * 1024 * 1024)
 
 # Rows with one key that a task may receive in a many-to-one join.
 ROWS_PER_KEY = Limit("spark.quirework.rowsPerKey", 1_000_000)

@@ -30,12 +30,7 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def publish_index(index: DataFrame, path: str) -> DataFrame:
-    """Store an inverted index sorted by word, so that a search skips all but a few pages."""
-    return publish_table(index.orderBy("word", "block_no"), path)
-
-
 def read_postings(spark: SparkSession, path: str, *words: str) -> DataFrame:
-    """``word``, ``file_name`` and ``word_freq`` of the given words in a stored index."""
+    """``word``, ``file_name`` and ``word_freq`` of some words, from the few index pages with them."""
     blocks = spark.read.parquet(path).where(F.col("word").isin(*words))
     return blocks.select("word", F.inline("postings"))

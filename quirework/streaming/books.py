@@ -13,7 +13,7 @@ from quirework.operators import network
 from quirework.operators.catalogue import CATALOGUE_FIELDS, book_catalogue, or_missing
 from quirework.operators.similarity.exact import NEIGHBOURS, nearest_to
 from quirework.operators.similarity.vectors import VectorSet, unit_vectors
-from quirework.operators.weighting import TERMS_PER_VECTOR, TfIdf, heaviest_terms
+from quirework.operators.weighting import TfIdf
 from quirework.plans.maintenance import CATALOGUE_SCHEMA, BookTable
 from quirework.scratch import materialize
 from quirework.sources.keyed_table import KeyedTable
@@ -142,7 +142,7 @@ class SimilarArrivals(StreamingJob):
         super().__init__(spark, folder)
         self._k = k
         self._model = TfIdf(books, tokenizer)
-        self._corpus = VectorSet.of(self._model.top_terms())
+        self._corpus = VectorSet.of(self._model.vectors())
         schema = "delivery_id bigint, place int, other_book string, cosine_similarity double"
         self._matches = KeyedTable(spark, f"{folder}/matches", schema, ["delivery_id", "place"])
 
@@ -151,9 +151,8 @@ class SimilarArrivals(StreamingJob):
         return delivered.dropDuplicates(["delivery_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["delivery_id", "file_name"]
-        top_terms = heaviest_terms(self._model.weights_of(batch, key), key, TERMS_PER_VECTOR)
-        arrived = materialize(unit_vectors(top_terms, "file_name", "delivery_id"), "arrived")
+        vectors = self._model.vectors_of(batch, ["delivery_id", "file_name"])
+        arrived = materialize(unit_vectors(vectors), "arrived")
         matches = nearest_to(arrived, self._corpus.table, self._k, key="delivery_id")
         self._matches.upsert(matches.withColumnRenamed("other", "other_book"))
 
