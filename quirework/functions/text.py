@@ -59,7 +59,7 @@ def without_stop_words(normalized_text: Column, stop_words: Collection[str]) ->
     """Normalized text in which each stop word has merged into the space around it."""
     blanked = F.transform(
         F.split(normalized_text, " "),
-        lambda word: F.when(is_one_of(word, stop_words), "").otherwise(word),
+        lambda word: F.when(is_one_of(word, stop_words), " ").otherwise(word),
     )
     return F.regexp_replace(F.array_join(blanked, " "), " {2,}", " ")
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirework.operators.learning.cosine_matrix import CosineMatrix
+from quirework.operators.projection import select_once
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.scratch import materialize
 
@@ -106,5 +107,9 @@ def latent_coordinates(
     else:
         raise RuntimeError(f"The eigenvalues did not settle within {MAX_PRODUCTS} products")
 
-    coordinates = _times(F.col("image"), mix[:, :dimensions]).alias("coordinates")
-    return vectors.for_all_copies(state.select("id", coordinates))
+    # A vector that lies wholly within the directions can come out a few bits longer than 1.
+    squares = F.aggregate("raw", F.lit(1e-14), lambda total, one: total + one * one)
+    projected = state.withColumn("raw", _times(F.col("image"), mix[:, :dimensions]))
+    measured = select_once(projected, "id", "raw", excess=F.sqrt(F.greatest(squares, F.lit(1.0))))
+    coordinates = F.transform("raw", lambda one: one / F.col("excess"))
+    return vectors.for_all_copies(measured.select("id", coordinates.alias("coordinates")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quirework import filesystem
-from quirework.operators.ranking import top_per_group
+from quirework.operators.ranking import place_within
 from quirework.sources.sinks import publish_table
 
 LOADS_PER_SNAPSHOT = 24
@@ -70,6 +70,7 @@ class KeyedTable:
 
         later = [f"{self.path}/load={number}" for number in range(folded + 1, last + 1)]
         changes = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*later)
-        newest = top_per_group(changes, self.key, 1, [F.desc("load")])
+        age = place_within(self.key, [F.desc("load")])
+        newest = changes if len(later) == 1 else changes.withColumn("_age", age).where("_age = 1")
         unchanged = base.join(changes.select(self.key), self.key, "anti")
         return unchanged.select(base.columns).unionByName(newest.select(base.columns))
