@@ -17,16 +17,27 @@ from quirework.plans import gap_filling, reports
 from quirework.plans.corpus_report import publish_corpus_report
 from quirework.plans.ingest import Intake
 from quirework.plans.reports import Reports
-from quirework.queries.index import QUERIES
+from quirework.queries.index import QUERIES, summary_of
 from quirework.scratch import remove_scratch
 from quirework.session import build_session
 from quirework.sources.archive import read_stop_words
 from quirework.sources.folders import read_books, read_drop_folder
 from quirework.sources.sinks import publish_table
+from quirework.streaming.books import (
+    ArrivalsByLanguage,
+    LiveAuthorDegrees,
+    LiveCatalogue,
+    SimilarArrivals,
+)
+from quirework.streaming.job import StreamingJob
+from quirework.streaming.lines import DailyTopWords, RunningWordCount
 
 SHOWN_ROWS = 60
 SHOWN_WIDTH = 70
 
+STREAMS_FROM_BOOKS = ("catalogue", "author-degrees", "similar-books")
+STREAMS = ("word-count", "daily-top-words", "arrivals", *STREAMS_FROM_BOOKS)
+
 Job = Callable[[SparkSession, argparse.Namespace], Reports]
 
 
@@ -78,10 +89,35 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> Reports:
     return {"files": intake.manifest().groupBy("status").count(), "quarantine": intake.quarantine()}
 
 
+def _streaming_job(spark: SparkSession, args: argparse.Namespace) -> StreamingJob:
+    def books() -> DataFrame:
+        return read_books(spark, args.books)
+
+    match args.name:
+        case "word-count":
+            return RunningWordCount(spark, args.target)
+        case "daily-top-words":
+            return DailyTopWords(spark, args.target, _tokenizer(spark, args).stop_words)
+        case "arrivals":
+            return ArrivalsByLanguage(spark, args.target)
+        case "catalogue":
+            return LiveCatalogue(spark, args.target, books())
+        case "author-degrees":
+            return LiveAuthorDegrees(spark, args.target, books())
+        case _:
+            return SimilarArrivals(spark, args.target, books(), _tokenizer(spark, args))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Keep a stored result current from the Parquet files that land in a folder."""
+    job = _streaming_job(spark, args)
+    job.start(args.source, every=args.every).awaitTermination()
+    return {args.name: job.result()}
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Run a named query over a folder of Parquet tables."""
-    stored_at = {"target": args.target} if args.target else {}
-    return {args.name: QUERIES[args.name](spark, args.source, **stored_at)}
+    return {args.name: QUERIES[args.name](spark, args.source, **args.parameters)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,20 +149,47 @@ def _parser() -> argparse.ArgumentParser:
     command("fill-gaps", _fill_gaps, terms=True).add_argument("field", choices=gap_filling.MODELS)
     command("ingest", _ingest).add_argument("target", help="the stored corpus")
 
+    stream = command("stream", _stream, terms=True)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("target", help="the job's checkpoint and tables")
+    stream.add_argument("--books", help="the folder of books that the deliveries change")
+    stream.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--target", help="where a query that keeps tables keeps them")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="such as window=10"
+    )
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
+    query.epilog = "\n".join(f"{name}: {summary_of(name)}" for name in QUERIES)
     return parser
 
 
+def _query_parameters(args: argparse.Namespace) -> dict[str, str | int]:
+    """The keyword arguments that ``--target`` and ``--set`` give to a query."""
+    _, _, *optional = inspect.signature(QUERIES[args.name]).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if args.target and "target" not in defaults:
+        raise ValueError(f"{args.name} keeps no tables; use --output to save its result")
+    given = {"target": args.target} if args.target else {}
+    for name, _, value in (setting.partition("=") for setting in args.set):
+        if name not in defaults:
+            raise ValueError(f"{args.name} takes {', '.join(defaults) or 'nothing'}, not {name}")
+        given[name] = int(value) if isinstance(defaults[name], int) else value
+    return given
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job is _query and args.target:
-        if "target" not in inspect.signature(QUERIES[args.name]).parameters:
-            parser.error(f"{args.name} keeps no tables; use --output to save its result")
+    if args.job is _stream and args.name in STREAMS_FROM_BOOKS and not args.books:
+        parser.error(f"the {args.name} stream needs --books to start from")
+    if args.job is _query:
+        try:
+            args.parameters = _query_parameters(args)
+        except ValueError as mistake:
+            parser.error(str(mistake))
     return args
 
 

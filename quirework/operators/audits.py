@@ -12,7 +12,6 @@ from quirework.functions.names import name_key
 from quirework.functions.text import END_MARKER, START_MARKER, after_start_marker
 from quirework.operators.catalogue import header_fields, or_missing
 from quirework.operators.joins import Lookup
-from quirework.operators.projection import select_once
 from quirework.scratch import materialize
 
 AUDITED_PATTERNS = {

@@ -133,17 +133,17 @@ def reader_catalogue(
     }
     precision = F.coalesce(*[F.when(start.isNotNull(), name) for name, start in periods.items()])
     encoding_alias = F.regexp_replace(F.upper("encoding"), "[^A-Z0-9]", "")
+    authors = F.transform(F.split("authors", "(?i),? (?:and|&) | ?; ?"), _person)
+    languages = F.transform(F.split("languages", "(?i),? and | ?[,;/] ?"), _language)
     return dated.select(
         "file_name",
         "title",
         "subtitle",
-        _items(F.transform(F.split("authors", "(?i),? (?:and|&) | ?; ?"), _person)).alias("authors"),
+        _items(authors).alias("authors"),
         F.coalesce(*periods.values()).alias("release_date"),
         precision.alias("date_precision"),
         "release_year",
-        _items(F.transform(F.split("languages", "(?i),? and | ?[,;/] ?"), _language)).alias(
-            "languages"
-        ),
+        _items(languages).alias("languages"),
         _renamed(encoding_alias, ENCODING_NAMES, F.upper("encoding")).alias("encoding"),
         _number(F.col("released"), r"#(\d+)").alias("ebook_no"),
     )

@@ -30,7 +30,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(there, back))).distinct()
 
 
-class _Post:
+class _Messenger:
     """Carries each vertex's state along its edges, and to the vertex itself as an ``own`` row.
 
     With that loop a step reads the previous state only once, so steps chain into one plan. The
@@ -42,11 +42,13 @@ class _Post:
         routes = edges.withColumn("own", F.lit(False)).unionByName(loops, allowMissingColumns=True)
         self._routes = materialize(routes.repartition("id"), "routes")
         self._hubs = HotKeys.of(self._routes, ["id"])
+        self.vertices = self._routes.where("own").select("id")
         self.receiver = F.col("other").alias("id")
 
     def deliver(self, state: DataFrame) -> DataFrame:
         """One row per edge with its sender's ``id`` and state, to be grouped by ``receiver``."""
-        return self._hubs.join(self._routes, state)
+        # Both sides are partitioned by id already, so merging them needs no further exchange.
+        return self._hubs.join(self._routes, state.hint("merge"))
 
 
 def _advance(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
@@ -64,7 +66,7 @@ def pagerank(
     spread theirs evenly, like the random jump, which only scales the solution. A step that moves
     every score by at most some fraction of the jump bounds the relative error by that fraction.
     """
-    post = _Post(vertices, edges.select("id", "other", "share"))
+    messenger = _Messenger(vertices, edges.select("id", "other", "share"))
     jump = 1 - damping
     score, own = F.col("score"), F.col("own")
     updated = [
@@ -78,9 +80,9 @@ def pagerank(
     extrapolated = (score - decay * F.col("two_back")) / (1 - decay)
 
     def step(state: DataFrame) -> DataFrame:
-        return post.deliver(state).groupBy(post.receiver).agg(*updated)
+        return messenger.deliver(state).groupBy(messenger.receiver).agg(*updated)
 
-    scores = vertices.select("id", F.lit(1.0).alias("score"), F.lit(1.0).alias("one_back"))
+    scores = messenger.vertices.withColumns({"score": F.lit(1.0), "one_back": F.lit(1.0)})
     least_error = math.inf
     while True:
         scores = _advance(scores, step, 2 * STEPS_PER_STORE)
@@ -94,20 +96,20 @@ def pagerank(
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """``hops`` from ``source`` to each vertex it reaches, and the least ``previous`` one."""
-    post = _Post(vertices, edges)
+    messenger = _Messenger(vertices, edges)
     onward = F.struct((F.col("hops") + 1).alias("hops"), F.col("id").alias("previous"))
     best = F.min(F.when(F.col("own"), F.struct("hops", "previous")).otherwise(onward))
 
     def step(state: DataFrame) -> DataFrame:
         return (
-            post.deliver(state)
+            messenger.deliver(state)
             .where("own OR is_new")
-            .groupBy(post.receiver)
+            .groupBy(messenger.receiver)
             .agg(best.alias("path"), (~F.max("own")).alias("is_new"))
             .select("id", "path.*", "is_new")
         )
 
-    reached = vertices.where(F.col("id") == source).select(
+    reached = messenger.vertices.where(F.col("id") == source).select(
         "id",
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("previous"),
@@ -124,14 +126,14 @@ def propagate_labels(vertices: DataFrame, edges: DataFrame, steps: int = 10) ->
 
     Vertices start with their own id, and a tie goes to the smaller label.
     """
-    post = _Post(vertices, edges)
+    messenger = _Messenger(vertices, edges)
     winner = F.min(F.struct((-F.col("count")).alias("rarity"), "label"))["label"].alias("label")
 
     def step(state: DataFrame) -> DataFrame:
-        votes = post.deliver(state).groupBy(post.receiver, "label").count()
+        votes = messenger.deliver(state).groupBy(messenger.receiver, "label").count()
         return votes.groupBy("id").agg(winner)
 
-    labels = vertices.select("id", F.col("id").alias("label"))
+    labels = messenger.vertices.withColumn("label", F.col("id"))
     for done in range(0, steps, STEPS_PER_STORE):
         labels = _advance(labels, step, min(STEPS_PER_STORE, steps - done))
     return labels

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from quirework.scratch import materialize_measured
+from quirework.scratch import materialize, materialize_measured
 from quirework.settings import BROADCAST_BYTES, PAIR_ROWS_PER_KEY, ROWS_PER_KEY
 
 # Only the largest keys are split. Any other key holds less than one part in this many.
 MAX_HOT_KEYS = 100_000
 JOINED_ROWS_PER_TASK = 8_000_000
 
+# A part of a table is picked to fill this much of the broadcast limit, as its rows may be longer.
+BROADCAST_FILL = 0.7
+
 
 class HotKeys:
     """The keys that have too many rows for one task, and how many pieces each is cut into.
@@ -90,17 +94,42 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: Sequence[str], uses: str | None = None) -> None:
         self.table, size = materialize_measured(table, "lookup")
-        self.fits_broadcast = size <= BROADCAST_BYTES.of(table.sparkSession)
+        self._share_that_fits = BROADCAST_BYTES.of(table.sparkSession) / size
+        self.fits_broadcast = self._share_that_fits >= 1
         self._on = list(on)
         self._uses = uses
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, on the left, to the table."""
+        """An inner or left join of ``rows`` to the table."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self._on, how)
-        if self._uses is None:
-            return HotKeys.of(rows, self._on).join(rows, self.table, how)
-        return HotKeys.from_counts(self.table, self._on, self._uses).join(rows, self.table, how)
+        hot_keys = HotKeys.of(rows, self._on) if self._uses is None else self._hot_by_uses
+        return hot_keys.join(rows, self.table, how)
+
+    def attach_to_stored(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``attach`` for rows that are cheap to read twice, which saves most of the shuffle.
+
+        Of a table that is too large, the most used keys are still broadcast. In a vocabulary
+        those answer for nearly all rows, and only the rows of the rare words have to travel.
+        """
+        if self.fits_broadcast or self._most_used is None:
+            return self.attach(rows, how)
+        rest = rows.join(F.broadcast(self._most_used.table), self._on, "anti")
+        return self._most_used.attach(rows).unionByName(self.attach(rest, how))
+
+    @cached_property
+    def _hot_by_uses(self) -> HotKeys:
+        return HotKeys.from_counts(self.table, self._on, self._uses)
+
+    @cached_property
+    def _most_used(self) -> Lookup | None:
+        """The rows with the highest ``uses``, provided that they measure within the limit."""
+        if self._uses is None or not self._share_that_fits:
+            return None
+        cut = F.percentile_approx(self._uses, 1 - BROADCAST_FILL * self._share_that_fits)
+        busy = self.table.where(F.col(self._uses) > self.table.agg(cut).scalar())
+        lookup = Lookup(busy, self._on)
+        return lookup if lookup.fits_broadcast else None
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -123,10 +152,12 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     salts = []
     limit = PAIR_ROWS_PER_KEY.of(spark)
     if (largest or 0) > limit:
-        down, across = (HotKeys.from_counts(sizes, on, side, limit) for side in ("left", "right"))
+        hot = materialize(sizes.where(F.greatest("left", "right") > limit), "hot-keys")
+        down, across = (HotKeys.from_counts(hot, on, side, limit) for side in ("left", "right"))
         left, right = across.replicate(down.split(left)), down.replicate(across.split(right))
         salts = down.salts + across.salts
 
     cell = [*on, *salts]
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((work or 0) / JOINED_ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((work or 0) / JOINED_ROWS_PER_TASK))
     return left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).drop(*salts)

@@ -10,13 +10,7 @@ from quirework.functions.text import Tokenizer, letter_runs
 from quirework.operators.joins import Lookup, pair_join
 from quirework.operators.projection import select_once
 from quirework.operators.ranking import top_per_group
-from quirework.operators.weighting import (
-    SCORE_DECIMALS,
-    corpus_size,
-    smoothed_idf,
-    term_counts,
-    tokenize_terms,
-)
+from quirework.operators.weighting import SCORE_DECIMALS, corpus_size, smoothed_idf, term_counts
 from quirework.scratch import materialize
 
 POSTINGS_PER_BLOCK = 1_000

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quirework.operators.ranking import top_per_group
@@ -40,7 +40,7 @@ Reducer = Callable[[Tile], Iterable[pa.Table]]
 
 
 def block_count(spark: SparkSession, size: int, to_fill_cluster: int) -> int:
-    """Enough blocks for ``size`` vectors to respect the limit and, if worthwhile, busy all cores."""
+    """Enough blocks for ``size`` vectors to keep the limit and, if it pays, to use all cores."""
     needed = math.ceil(size / VECTORS_PER_BLOCK.of(spark))
     return max(1, needed, min(to_fill_cluster, math.ceil(size / MIN_VECTORS_PER_BLOCK)))
 
@@ -150,12 +150,15 @@ def nearest_to(
     return ranked_neighbours(candidates.withColumnRenamed("query", key), k, key)
 
 
-def all_pairs(vectors: VectorSet) -> DataFrame:
-    """``dot_product`` and cosine of every pair that shares a term, ``id`` before ``other``."""
+def all_pairs(vectors: VectorSet, leading: int | None = None) -> DataFrame:
+    """``dot_product`` and cosine of every pair that shares a term, ``id`` before ``other``.
+
+    With ``leading``, tiles leave out pairs that they have seen outranked by that many others.
+    """
 
     def listed(tile: Tile) -> Iterator[pa.Table]:
         left_norm, right_norm = tile.left["norm"].to_numpy(), tile.right["norm"].to_numpy()
-        for rows, columns, cosines in tile.pairs():
+        for rows, columns, cosines in tile.pairs(leading=leading):
             yield pa.table(
                 {
                     "id": tile.left["id"].take(rows),
@@ -196,9 +199,10 @@ def cosine_histogram(vectors: VectorSet, labels: DataFrame, bins: int = 20) -> D
     labelled = vectors.table.select("id", "terms", "weights").join(labels, "id", "left")
     schema = "bin_no bigint, pair_count bigint, same_label_pairs bigint"
     every_bin = labels.sparkSession.range(bins, numPartitions=1).toDF("bin_no")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("pair_count", "same_label_pairs")]
     return (
         over_own_pairs(labelled, vectors.size, counted, schema)
         .unionByName(every_bin, allowMissingColumns=True)
         .groupBy(F.col("bin_no").cast("int").alias("bin_no"))
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("pair_count", "same_label_pairs")])
+        .agg(*sums)
     )

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quirework.functions.numbers import in_steps
 from quirework.operators.ranking import top_per_group
 from quirework.operators.similarity.exact import NEIGHBOURS
 from quirework.operators.similarity.vectors import closest_first
-from quirework.operators.weighting import TERMS_PER_VECTOR
+from quirework.operators.weighting import SCORE_DECIMALS, TERMS_PER_VECTOR
 
 SWEEP_CUTS = (25, 50, 100, 200, 400)
 
@@ -43,6 +44,27 @@ def similar_books(
     return _nearest_per_cut(top_terms, book, [terms_kept], k).drop("terms_kept")
 
 
+def leading_shared_terms(
+    top_terms: DataFrame, book: str, k: int = NEIGHBOURS, n: int = 10
+) -> DataFrame:
+    """Why each of the ``similar_books`` is near: the ``n`` terms that add most to its cosine.
+
+    A pair's ``contribution`` over all of its shared terms sums to its cosine.
+    """
+    nearest = [row["other_book"] for row in similar_books(top_terms, book, k=k).collect()]
+    squares = F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy("file_name"))
+    units = top_terms.where(F.col("place") <= TERMS_PER_VECTOR).select(
+        "file_name", "word", (F.col("tfidf") / F.sqrt(squares)).alias("weight")
+    )
+    own = units.where(F.col("file_name") == book).toDF("book", "word", "own_weight")
+    others = units.where(F.col("file_name").isin(nearest)).toDF("other_book", "word", "weight")
+    contribution = F.col("own_weight") * F.col("weight")
+    shared = others.join(own, "word").withColumn("contribution", contribution)
+    largest_first = [in_steps("contribution", SCORE_DECIMALS).desc(), "word"]
+    ranked = top_per_group(shared, ["other_book"], n, largest_first)
+    return ranked.select("other_book", "place", "word", "contribution")
+
+
 def truncation_sweep(
     top_terms: DataFrame,
     book: str,

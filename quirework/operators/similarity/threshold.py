@@ -11,16 +11,19 @@ Pairs Similarity Search" (2007), and Anastasiu and Karypis, "L2AP" (2014).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quirework.operators.joins import pair_join
 from quirework.operators.ranking import top
-from quirework.operators.similarity.exact import nearest_neighbours
+from quirework.operators.similarity.exact import all_pairs, over_own_pairs
+from quirework.operators.similarity.tile import Tile
 from quirework.operators.similarity.vectors import (
     COSINE_DECIMALS,
+    PairSearch,
     VectorSet,
     closest_first,
     in_name_order,
@@ -29,6 +32,7 @@ from quirework.operators.similarity.vectors import (
     shareable_entries,
 )
 from quirework.scratch import materialize
+from quirework.settings import VECTORS_WITHOUT_INDEX
 
 RELATED = 0.5
 
@@ -49,11 +53,7 @@ def _prefixes(vectors: DataFrame, bound: float) -> DataFrame:
     )
 
 
-def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of these ``VectorSet`` rows whose cosine reaches a positive ``threshold``."""
-    if threshold <= 0:
-        raise ValueError("threshold must be positive; exact.all_pairs lists every pair")
-    lowest = threshold - 10**-COSINE_DECIMALS
+def _indexed_candidates(vectors: DataFrame, lowest: float) -> DataFrame:
     bound = lowest * (1 - GATHERED_SHARE)
     prefixes = materialize(_prefixes(vectors, bound), "prefixes")
 
@@ -62,7 +62,7 @@ def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
     shorter = prefixes.withColumnsRenamed(
         {name: f"other_{name}" for name in ("number", "weight", "tail")}
     )
-    candidates = (
+    return (
         pair_join(longer, shorter, ["term"])
         .where(F.col("tail") * F.col("other_tail") >= bound)
         .where("tail > other_tail OR (tail = other_tail AND number > other_number)")
@@ -73,12 +73,45 @@ def links_above(vectors: DataFrame, threshold: float) -> DataFrame:
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("gathered"))
         .where(F.col("gathered") >= lowest - bound)
     )
-    return in_name_order(score_pairs(candidates, vectors).where(reaches(threshold)))
+
+
+def _multiplied_candidates(vectors: DataFrame, size: int, lowest: float) -> DataFrame:
+    def listed(tile: Tile) -> Iterator[pa.Table]:
+        for rows, columns, _ in tile.pairs(lowest):
+            ends = [tile.left["number"].take(rows), tile.right["number"].take(columns)]
+            yield pa.table(ends, names=["number", "other_number"])
+
+    table = vectors.select("id", "number", "terms", "weights")
+    return over_own_pairs(table, size, listed, "number bigint, other_number bigint")
+
+
+def _worth_indexing(vectors: VectorSet) -> bool:
+    return vectors.size > VECTORS_WITHOUT_INDEX.of(vectors.table.sparkSession)
+
+
+def _search(vectors: VectorSet, threshold: float) -> PairSearch:
+    if threshold <= 0:
+        raise ValueError("threshold must be positive; exact.all_pairs lists every pair")
+    lowest = threshold - 10**-COSINE_DECIMALS
+
+    def search(rows: DataFrame) -> DataFrame:
+        if _worth_indexing(vectors):
+            candidates = _indexed_candidates(rows, lowest)
+        else:
+            candidates = _multiplied_candidates(rows, vectors.size, lowest)
+        return score_pairs(candidates, rows).where(reaches(threshold))
+
+    return search
+
+
+def links_above(vectors: VectorSet, threshold: float = RELATED) -> DataFrame:
+    """Enough of ``pairs_above`` to connect the same vectors, without all pairs among copies."""
+    return vectors.links_by(_search(vectors, threshold))
 
 
 def pairs_above(vectors: VectorSet, threshold: float = RELATED) -> DataFrame:
     """Every pair of the set whose cosine reaches ``threshold``, with its ``shared_terms``."""
-    return vectors.pairs_by(lambda rows: links_above(rows, threshold))
+    return vectors.pairs_by(_search(vectors, threshold))
 
 
 def closest_pairs(
@@ -87,7 +120,7 @@ def closest_pairs(
     """The ``n`` most similar pairs with their ``place``.
 
     The first of the falling ``thresholds`` that ``n`` pairs reach settles it. Failing all of
-    them, the pairs are taken from every vector's ``n`` nearest.
+    them, the whole matrix is multiplied and each tile names its own best.
     """
     if vectors.has_crowds:
         # Ties go to the smaller names, so later copies cannot be among the first n pairs.
@@ -97,8 +130,9 @@ def closest_pairs(
         leaders = top(pairs, n, closest_first("id", "other"))
         return leaders.select("place", "id", "other", "cosine_similarity")
 
-    for threshold in thresholds:
-        found = materialize(leading(links_above(vectors.table, threshold)), "closest-pairs")
+    for threshold in thresholds if _worth_indexing(vectors) else ():
+        pairs = in_name_order(_search(vectors, threshold)(vectors.table))
+        found = materialize(leading(pairs), "closest-pairs")
         if found.count() == n:
             return found
-    return leading(nearest_neighbours(vectors, n).where(F.col("id") < F.col("other")))
+    return leading(all_pairs(vectors, leading=n))

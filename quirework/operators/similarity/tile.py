@@ -60,15 +60,26 @@ class Tile:
             slab += np.bincount(cell, products, slab.size).reshape(slab.shape)
             yield top, np.minimum(slab, 1.0, out=slab)
 
-    def pairs(self, floor: float = 0.0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Left row, right row and cosine of each pair above ``floor``, every pair once."""
+    def pairs(
+        self, floor: float = 0.0, leading: int | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Left row, right row and cosine of each pair above ``floor``, every pair once.
+
+        With ``leading``, the floor rises to just below the lowest of that many best so far.
+        """
         for top, slab in self.slabs():
             chosen = slab > floor
-            rows, columns = np.nonzero(np.triu(chosen, top + 1) if self.is_square else chosen)
+            if self.is_square:
+                chosen = np.triu(chosen, top + 1)
+            if leading and np.count_nonzero(chosen) > leading:
+                lowest = np.partition(slab[chosen], -leading)[-leading]
+                floor = max(floor, lowest - 2 * 10**-COSINE_DECIMALS)
+                chosen &= slab > floor
+            rows, columns = np.nonzero(chosen)
             yield rows + top, columns, slab[rows, columns]
 
     def nearest(self, k: int, key: str = "id", both_ways: bool = False) -> pa.Table:
-        """Each left row's ``k`` best partners with another ``id``; if asked, each right row's too."""
+        """Each left row's ``k`` best partners with another ``id``; if asked, each right row's."""
         itself = pc.index_in(self.left["id"], self.right["id"].combine_chunks())
         itself = itself.fill_null(-1).to_numpy()
         found = []

@@ -106,14 +106,14 @@ class VectorSet:
         return values.attach(members).drop("leader")
 
     def links_by(self, search: PairSearch) -> DataFrame:
-        """Enough of a search's pairs to connect the same vectors: a copy links to its leader only."""
+        """Enough of a search's pairs to connect the same vectors: copies link to their leader."""
         if not self.has_crowds:
             return search(self.table).select("id", "other")
         copies = self.with_leaders.where(F.col("id") != F.col("leader")).select("id", "leader")
         return search(self.leaders).select("id", "other").union(copies)
 
     def pairs_by(self, search: PairSearch) -> DataFrame:
-        """A search's pairs, ``id`` before ``other``. Crowds of copies are searched for only once."""
+        """A search's pairs, ``id`` before ``other``. A crowd of copies is searched for once."""
         if not self.has_crowds:
             return in_name_order(search(self.table))
         among_copies = self.leaders.where(F.col("copies") > 1).select(
@@ -146,9 +146,10 @@ class VectorSet:
         kept = self.first_copies(k + 1)
         found = materialize(search(kept), "neighbours")
         stand_ins = kept.table.where(F.col("place") == k + 1).select("id", "fingerprint")
-        lent = Lookup(stand_ins.join(found, "id").withColumnRenamed("id", "lender"), ["fingerprint"])
-        borrowed = lent.attach(self.table.select("id", "fingerprint"))
-        return found.unionByName(borrowed.where(F.col("id") > F.col("lender")).select(found.columns))
+        lent = stand_ins.join(found, "id").withColumnRenamed("id", "lender")
+        offered = Lookup(lent, ["fingerprint"]).attach(self.table.select("id", "fingerprint"))
+        borrowed = offered.where(F.col("id") > F.col("lender"))
+        return found.unionByName(borrowed.select(found.columns))
 
 
 def score_pairs(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -160,20 +161,19 @@ def score_pairs(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
             *[F.col(column).alias(prefix + column) for column in ("number", "terms", "weights")],
         )
 
-    def weight_of(term: Column, prefix: str) -> Column:
-        position = F.array_position(f"{prefix}terms", term).cast("int")
-        return F.element_at(f"{prefix}weights", position)
-
     # The candidates are few bytes and much work, so adaptive execution would give them one task.
     spread = candidates.repartition(vectors.sparkSession.sparkContext.defaultParallelism, "number")
     paired = spread.join(end("", "id"), "number").join(end("other_", "other"), "other_number")
-    cosine = F.aggregate(
-        "shared", F.lit(0.0), lambda dot, term: dot + weight_of(term, "") * weight_of(term, "other_")
+    by_term = F.map_zip_with(
+        F.map_from_arrays("terms", "weights"),
+        F.map_from_arrays("other_terms", "other_weights"),
+        lambda _, weight, other_weight: weight * other_weight,
     )
+    cosine = F.aggregate("products", F.lit(0.0), lambda total, product: total + product)
     return select_once(
-        paired.withColumn("shared", F.array_intersect("terms", "other_terms")),
+        paired.withColumn("products", F.array_compact(F.map_values(by_term))),
         "id",
         "other",
         cosine_similarity=F.least(cosine, F.lit(1.0)),
-        shared_terms=F.size("shared"),
+        shared_terms=F.size("products"),
     )

@@ -11,7 +11,7 @@ from quirework.functions.text import Tokenizer, adjacent_pairs
 from quirework.operators.catalogue import EVERY, header_fields, or_missing
 from quirework.operators.joins import Lookup
 from quirework.operators.projection import select_once
-from quirework.operators.weighting import document_frequency, tokenize_terms
+from quirework.operators.weighting import document_frequency, term_counts, tokenize_terms
 from quirework.scratch import materialize
 
 LENGTH_PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -60,17 +60,10 @@ def term_collocations(books: DataFrame, tokenizer: Tokenizer, min_count: int = 5
 
 def term_trends(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per release year and term: occurrences, books, and rate per million terms of that year."""
-    dated = select_once(_texts_by_year(books), "release_year", terms=tokenizer.terms(F.col("text")))
-    # A book lists its terms and then its distinct terms, so one aggregation counts both.
-    listed = F.posexplode(F.concat("terms", F.array_distinct("terms")))
     usage = materialize(
-        dated.withColumn("length", F.size("terms"))
-        .select("release_year", "length", listed.alias("position", "word"))
+        term_counts(_texts_by_year(books), tokenizer, ["release_year"])
         .groupBy("release_year", "word")
-        .agg(
-            F.count_if(F.col("position") < F.col("length")).alias("occurrences"),
-            F.count_if(F.col("position") >= F.col("length")).alias("book_count"),
-        ),
+        .agg(F.sum("word_freq").alias("occurrences"), F.count("*").alias("book_count")),
         "term-usage",
     )
     # One row per four-digit year.
@@ -83,27 +76,27 @@ def term_trends(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def vocabulary_growth(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """For each release year, the terms first seen in it and the totals up to its end."""
-    dated = _texts_by_year(books)
-    length = F.size(tokenizer.terms(F.col("text")))
-    volumes = dated.groupBy("release_year").agg(F.sum(length).alias("occurrences"))
-    debuts = (
-        tokenize_terms(dated, tokenizer, "release_year")
-        .groupBy("word")
-        .agg(F.min("release_year").alias("release_year"))
+    dated = select_once(_texts_by_year(books), "release_year", terms=tokenizer.terms(F.col("text")))
+    # Each book also lists a blank word that stands for its length, so one pass gives both figures.
+    listed = F.explode(F.array_append("terms", "")).alias("word")
+    is_length = F.col("word") == ""
+    years = (
+        dated.select("release_year", F.size("terms").alias("length"), listed)
+        .groupBy("word", F.when(is_length, F.col("release_year")))
+        .agg(F.min("release_year").alias("release_year"), F.sum("length").alias("length"))
         .groupBy("release_year")
-        .agg(F.count("*").alias("new_terms"))
+        .agg(
+            F.count_if(~is_length).alias("new_terms"),
+            F.sum(F.when(is_length, F.col("length"))).alias("occurrences"),
+        )
     )
     # One row per four-digit year.
     so_far = Window.orderBy("release_year")
-    return (
-        volumes.join(debuts, "release_year", "left")
-        .fillna({"new_terms": 0})
-        .select(
-            "release_year",
-            "new_terms",
-            F.sum("new_terms").over(so_far).alias("known_terms"),
-            F.sum("occurrences").over(so_far).alias("occurrences_so_far"),
-        )
+    return years.select(
+        "release_year",
+        "new_terms",
+        F.sum("new_terms").over(so_far).alias("known_terms"),
+        F.sum("occurrences").over(so_far).alias("occurrences_so_far"),
     )
 
 

@@ -1,7 +1,7 @@
 """From whole books to TF-IDF weights.
 
-The corpus is read twice, and its texts are never shuffled or stored. The first pass learns the
-vocabulary from partial counts per term. The second counts each book within its row and weights it.
+Texts are read once and never shuffled. Each book is counted within its own row into a *bag*, a
+fraction of its size, and both the vocabulary and the weights are worked out from the stored bags.
 """
 
 from __future__ import annotations
@@ -43,42 +43,51 @@ def tokenize_terms(books: DataFrame, tokenizer: Tokenizer, *keep: str) -> DataFr
     return books.select(*keep, F.explode(tokenizer.terms(F.col("text"))).alias("word"))
 
 
-def _bags(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str]) -> DataFrame:
-    """Count each book within its row: its sorted ``words``, and the ``bounds`` of their runs."""
-    ordered = select_once(books, *key, terms=F.sort_array(tokenizer.terms(F.col("text"))))
-    changes = "filter(sequence(0, size(terms)), i -> NOT get(terms, i - 1) <=> get(terms, i))"
-    return ordered.where(F.size("terms") > 0).select(
-        *key, F.array_distinct("terms").alias("words"), F.expr(changes).alias("bounds")
+def term_bags(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str] = BOOK_KEY) -> DataFrame:
+    """One row per book: its ``length`` in terms, its different ``words`` and their ``counts``."""
+    # Equal terms stand together once sorted, so a count is the distance between two run ends.
+    terms, ends = F.col("terms"), F.col("ends")
+    run_ends = F.filter(
+        F.sequence(F.lit(0), F.size(terms)),
+        lambda end: (end > 0) & ~F.get(terms, end - 1).eqNullSafe(F.get(terms, end)),
+    )
+    counts = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+    ordered = books.select(*key, F.sort_array(tokenizer.terms(F.col("text"))).alias("terms"))
+    return select_once(
+        ordered.withColumn("ends", run_ends),
+        *key,
+        length=F.size(terms),
+        words=F.transform(ends, lambda end: terms[end - 1]),
+        counts=counts,
     )
 
 
 def _counts(bags: DataFrame, key: Sequence[str]) -> DataFrame:
-    runs = "arrays_zip(words, slice(bounds, 1, size(words)), slice(bounds, 2, size(words)))"
-    word_freq = (F.col("end") - F.col("start")).cast("bigint")
-    return (
-        bags.withColumn("length", F.element_at("bounds", -1))
-        .select(*key, "length", F.inline(F.expr(runs)).alias("word", "start", "end"))
-        .withColumns({"word_freq": word_freq, "tf": word_freq / F.col("length")})
-        .drop("length", "start", "end")
+    entries = F.inline(F.arrays_zip("words", "counts")).alias("word", "count")
+    return bags.select(*key, "length", entries).select(
+        *key,
+        "word",
+        F.col("count").cast("bigint").alias("word_freq"),
+        (F.col("count") / F.col("length")).alias("tf"),
     )
 
 
 def term_counts(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str] = BOOK_KEY) -> DataFrame:
     """Per book and ``word``, its occurrences ``word_freq`` and their share ``tf``. No shuffle."""
-    return _counts(_bags(books, tokenizer, key), key)
-
+    return _counts(term_bags(books, tokenizer, key), key)
 
-def _counts_by_key(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str]) -> DataFrame:
-    """``term_counts`` partitioned for work per book, which is cheapest while a book is one row."""
-    return _counts(_bags(books, tokenizer, key).repartition(key[0]), key)
 
-
-def book_lengths(counts: DataFrame) -> DataFrame:
-    """From ``term_counts``, each book's occurrences, different terms and terms used once."""
-    return counts.groupBy("file_name").agg(
-        F.sum("word_freq").alias("total_words"),
-        F.count("*").alias("distinct_words"),
-        F.count_if(F.col("word_freq") == 1).alias("single_use_words"),
+def book_lengths(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """For each book with terms: its occurrences, different terms and terms used once."""
+    figures = {
+        "total_words": F.col("length"),
+        "distinct_words": F.size("counts"),
+        "single_use_words": F.size(F.filter("counts", lambda count: count == 1)),
+    }
+    return (
+        term_bags(books, tokenizer)
+        .where(F.col("length") > 0)
+        .select("file_name", *[value.cast("bigint").alias(name) for name, value in figures.items()])
     )
 
 
@@ -87,11 +96,14 @@ def corpus_size(books: DataFrame) -> DataFrame:
     return books.agg(F.count("*").alias("total_books"))
 
 
+def _holders(rows: DataFrame, words: Column | str, *within: str) -> DataFrame:
+    holdings = rows.select(*within, F.explode(words).alias("word"))
+    return holdings.groupBy(*within, "word").agg(F.count("*").alias("doc_freq"))
+
+
 def document_frequency(books: DataFrame, tokenizer: Tokenizer, *within: str) -> DataFrame:
     """``doc_freq``, the number of books that hold each ``word``, per value of ``within``."""
-    held = F.explode(F.array_distinct(tokenizer.terms(F.col("text"))))
-    holdings = books.select(*within, held.alias("word"))
-    return holdings.groupBy(*within, "word").agg(F.count("*").alias("doc_freq"))
+    return _holders(books, F.array_distinct(tokenizer.terms(F.col("text"))), *within)
 
 
 def smoothed_idf(documents: Column, doc_freq: Column) -> Column:
@@ -106,25 +118,29 @@ def term_idf(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 class TfIdf:
-    """The vocabulary of a corpus, learned once, and the weights that follow from it."""
+    """The bags and vocabulary of a corpus, stored once, and the weights that follow from them."""
 
     def __init__(self, books: DataFrame, tokenizer: Tokenizer) -> None:
-        self.books = books
         self.tokenizer = tokenizer
-        self._lookup = Lookup(term_idf(books, tokenizer), ["word"], uses="doc_freq")
+        self.bags = materialize(term_bags(books, tokenizer), "bags")
+        vocabulary = _holders(self.bags, "words").withColumn("idf", self._idf(F.col("doc_freq")))
+        self._lookup = Lookup(vocabulary, ["word"], uses="doc_freq")
+
+    def _idf(self, doc_freq: Column) -> Column:
+        return smoothed_idf(corpus_size(self.bags).scalar(), doc_freq)
 
     @property
     def vocabulary(self) -> DataFrame:
-        """The stored result of ``term_idf``."""
+        """Every term's ``doc_freq`` and ``idf``."""
         return self._lookup.table
 
     def weights(self) -> DataFrame:
         """The rows of ``term_counts`` with the term's ``doc_freq``, ``idf`` and ``tfidf``."""
-        return _weighted(self._lookup.attach(term_counts(self.books, self.tokenizer)))
+        return _weighted(self._lookup.attach_to_stored(_counts(self.bags, BOOK_KEY)))
 
     def weights_by_book(self) -> DataFrame:
-        """``weights``, partitioned by book."""
-        return _weighted(self._lookup.attach(_counts_by_key(self.books, self.tokenizer, BOOK_KEY)))
+        """``weights``, laid out for ranking or grouping each book's rows."""
+        return _weighted(_with_vocabulary(self.bags, BOOK_KEY, self._lookup))
 
     def top_terms(self, n: int = TERMS_PER_VECTOR) -> DataFrame:
         """Each book's ``n`` heaviest weights as rows with their ``place``."""
@@ -132,14 +148,28 @@ class TfIdf:
 
     def vectors(self, n: int = TERMS_PER_VECTOR) -> DataFrame:
         """Each book's ``n`` heaviest weights as one of the ``sparse_vectors``."""
-        return sparse_vectors(self.weights_by_book(), BOOK_KEY, n)
+        # Rows that a shuffled join has scattered are cut down before they travel back.
+        weights = self.weights_by_book() if self._lookup.fits_broadcast else self.top_terms(n)
+        return sparse_vectors(weights, BOOK_KEY, n)
 
     def vectors_of(self, others: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``vectors`` for texts outside the corpus. A term that it lacks has a ``doc_freq`` of 0."""
-        unseen = smoothed_idf(corpus_size(self.books).scalar(), F.lit(0))
-        counted = self._lookup.attach(_counts_by_key(others, self.tokenizer, key), "left")
-        completed = {"doc_freq": F.zeroifnull("doc_freq"), "idf": F.coalesce("idf", unseen)}
-        return sparse_vectors(_weighted(counted.withColumns(completed)), key)
+        """``vectors`` for texts outside the corpus, whose new terms have a ``doc_freq`` of 0."""
+        bags = materialize(term_bags(others, self.tokenizer, key), "bags")
+        known = _with_vocabulary(bags, key, self._lookup, "left")
+        completed = known.withColumns(
+            {"doc_freq": F.zeroifnull("doc_freq"), "idf": F.coalesce("idf", self._idf(F.lit(0)))}
+        )
+        return sparse_vectors(_weighted(completed), key)
+
+
+def _with_vocabulary(
+    bags: DataFrame, key: Sequence[str], vocabulary: Lookup, how: str = "inner"
+) -> DataFrame:
+    """The counts of stored bags, joined to their terms' rows, for work on one ``key`` at a time."""
+    if vocabulary.fits_broadcast:
+        # The join will leave the rows in place, so they are shuffled while a book is still one row.
+        bags = bags.repartition(key[0])
+    return vocabulary.attach_to_stored(_counts(bags, key), how)
 
 
 def _weighted(counts_with_idf: DataFrame) -> DataFrame:
@@ -151,23 +181,27 @@ def heaviest_terms(weights: DataFrame, key: Sequence[str], n: int) -> DataFrame:
     return top_per_group(weights, key, n, [F.desc("tfidf"), "word"])
 
 
-def sparse_vectors(weights: DataFrame, key: Sequence[str], n: int = TERMS_PER_VECTOR) -> DataFrame:
+def sparse_vectors(
+    weights: DataFrame, key: Sequence[str], n: int | None = TERMS_PER_VECTOR
+) -> DataFrame:
     """The same terms as ``heaviest_terms``, as one row per ``key`` with their Euclidean ``norm``.
 
     ``terms``, ``weights`` and ``doc_freqs`` are parallel arrays, heaviest term first. All rows of
     a key are gathered before the cut, which is no more than a book's text takes in its own row;
-    larger documents should pass through ``heaviest_terms`` first.
+    larger documents should pass through ``heaviest_terms`` first. ``n=None`` cuts nothing.
     """
-    entries = F.collect_list(F.struct((-F.col("tfidf")).alias("lightness"), "word", "doc_freq"))
+    entry = F.struct((-F.col("tfidf")).alias("negated"), "word", "doc_freq")
+    heaviest_first = F.sort_array(F.collect_list(entry))
+    kept = heaviest_first if n is None else F.slice(heaviest_first, 1, n)
     # Summing in this order gives equal documents equal norms down to the last bit.
-    squares = F.aggregate("kept.lightness", F.lit(0.0), lambda total, one: total + one * one)
+    squares = F.aggregate("kept.negated", F.lit(0.0), lambda total, one: total + one * one)
     return (
         weights.groupBy(*key)
-        .agg(F.slice(F.sort_array(entries), 1, n).alias("kept"))
+        .agg(kept.alias("kept"))
         .select(
             *key,
             F.col("kept.word").alias("terms"),
-            F.transform("kept.lightness", lambda lightness: -lightness).alias("weights"),
+            F.transform("kept.negated", lambda negated: -negated).alias("weights"),
             F.col("kept.doc_freq").alias("doc_freqs"),
             F.sqrt(squares).alias("norm"),
         )
@@ -180,6 +214,17 @@ def book_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("file_name", entries.alias("tfidf_vector"), "norm")
 
 
+def from_book_vectors(stored: DataFrame) -> DataFrame:
+    """A stored table of ``book_vectors`` as ``sparse_vectors`` again, without reading any text.
+
+    Searches use ``doc_freqs`` only to tell rare terms from common ones, so here they count the
+    vectors that hold a term.
+    """
+    vocabulary = Lookup(_holders(stored, "tfidf_vector.word"), ["word"], uses="doc_freq")
+    entries = stored.select("file_name", F.inline("tfidf_vector"))
+    return sparse_vectors(vocabulary.attach_to_stored(entries), BOOK_KEY, n=None)
+
+
 def vector_of(top_terms: DataFrame, file_name: str) -> DataFrame:
     """One book's kept terms. The name reaches the scan, so no other book is weighted."""
     chosen = top_terms.where(F.col("file_name") == file_name)
@@ -224,15 +269,16 @@ def keywords_within_groups(
     """Each document's ``n`` heaviest terms, where every ``group``, null too, is its own corpus."""
     # A null key would find no partner in a join, so the corpus is named by a non-null string.
     corpus = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    documents = documents.select(key, group, "text", corpus.alias("corpus"))
-    sizes = Lookup(documents.groupBy("corpus").agg(F.count("*").alias("size")), ["corpus"], "size")
-    vocabulary = sizes.attach(document_frequency(documents, tokenizer, "corpus")).select(
+    identity = [key, group, "corpus"]
+    named = documents.withColumn("corpus", corpus)
+    bags = materialize(term_bags(named, tokenizer, identity), "bags")
+    sizes = Lookup(bags.groupBy("corpus").agg(F.count("*").alias("size")), ["corpus"], uses="size")
+    vocabulary = sizes.attach(_holders(bags, "words", "corpus")).select(
         "corpus", "word", "doc_freq", smoothed_idf(F.col("size"), F.col("doc_freq")).alias("idf")
     )
-    identity = [key, group, "corpus"]
     lookup = Lookup(vocabulary, ["corpus", "word"], uses="doc_freq")
-    weights = _weighted(lookup.attach(_counts_by_key(documents, tokenizer, identity)))
-    return heaviest_terms(weights, identity, n).select(key, "place", group, "word", "tfidf")
+    weights = _weighted(_with_vocabulary(bags, identity, lookup))
+    return heaviest_terms(weights, [key], n).select(key, "place", group, "word", "tfidf")
 
 
 def author_top_terms(books: DataFrame, tokenizer: Tokenizer, n: int) -> DataFrame:
@@ -257,7 +303,7 @@ def author_top_terms(books: DataFrame, tokenizer: Tokenizer, n: int) -> DataFram
         .agg(F.count("*").alias("doc_freq"))
         .withColumn("idf", smoothed_idf(corpus_size(lengths).scalar(), F.col("doc_freq")))
     )
-    unscaled = Lookup(vocabulary, ["word"], uses="doc_freq").attach(used)
+    unscaled = Lookup(vocabulary, ["word"], uses="doc_freq").attach_to_stored(used)
     unscaled = unscaled.withColumn("tfidf", F.col("occurrences") * F.col("idf"))
     return (
         heaviest_terms(unscaled, ["author"], n)

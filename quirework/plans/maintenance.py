@@ -72,7 +72,7 @@ class CatalogueHistory:
         self._events.upsert(version_periods(events))
 
     def versions(self) -> DataFrame:
-        """One row per version. The current one has no ``valid_to``, the original no ``valid_from``."""
+        """One row per version. The current has no ``valid_to``, the original no ``valid_from``."""
         stored = self._events.read().where(~F.col("withdrawn"))
         return stored.withColumnRenamed("changed_at", "valid_from").select(
             "file_name", "version_no", "delivery_id", "valid_from", "valid_to", *CATALOGUE_FIELDS

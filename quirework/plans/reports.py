@@ -21,7 +21,7 @@ Reports = dict[str, DataFrame]
 
 
 def count_words_in_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Count the words of the text files in ``source``, write them to ``target`` and read it back."""
+    """Count the words of the files in ``source`` into ``target``, and return what it holds."""
     write_word_counts(word_count(read_lines(spark, source)), target)
     return read_word_counts(spark, target)
 
@@ -49,9 +49,10 @@ def similarity_reports(
     model = weighting.TfIdf(books, tokenizer)
     top_terms = materialize(model.top_terms(terms_per_vector), "top-terms")
     vectors = VectorSet.of(weighting.sparse_vectors(top_terms, ["file_name"], terms_per_vector))
+    loaded = weighting.corpus_size(model.bags)
     with_vector = weighting.corpus_size(vectors.table).scalar()
     return {
-        "books_loaded": weighting.corpus_size(books).withColumn("books_with_vector", with_vector),
+        "books_loaded": loaded.withColumn("books_with_vector", with_vector),
         "weight_leaders": weighting.weight_leaders(model),
         "book_vector": weighting.vector_of(top_terms, book).orderBy("place"),
         "top_similar_pairs": closest_pairs(vectors).withColumnsRenamed(AS_BOOK_PAIR),

@@ -14,7 +14,10 @@ def _fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
 
 
 def book_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Title, release date, language, encoding and release year of every book."""
+    """Title, release date, language, encoding and release year of every book.
+
+    ``plans.reports.catalogue_reports`` is the whole job, with its reports on gaps and years.
+    """
     return catalogue.book_catalogue(Archive(spark, folder).table("ebooks"))
 
 
@@ -80,8 +83,8 @@ METADATA_MISSING_SQL = f"""
 WITH {HEADERS}
 SELECT *, {hundredths("100 * missing", "total_books")} AS missing_pct
 FROM (SELECT unnest(['title', 'release_date', 'language', 'encoding']) AS field,
-             count(*) - unnest([count(title), count(release_date), count(language), count(encoding)])
-             AS missing,
+             count(*) - unnest([count(title), count(release_date),
+                                count(language), count(encoding)]) AS missing,
              count(*) AS total_books
       FROM headers)
 """
@@ -176,6 +179,21 @@ FROM headers WHERE title IS NOT NULL AND author IS NOT NULL GROUP BY ALL HAVING
 """
 
 
+def redundant_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that repeat a work, each with the latest release that could stand for it."""
+    return catalogue.redundant_files(Archive(spark, folder).table("ebooks"))
+
+
+REDUNDANT_FILES_SQL = f"""
+WITH {HEADERS}
+SELECT file_name, lower(title) AS title_key, lower(author) AS author_key,
+       first(file_name) OVER (PARTITION BY title_key, author_key
+                              ORDER BY lenient_year DESC NULLS LAST, file_name) AS kept_file,
+       count(*) OVER (PARTITION BY title_key, author_key) AS file_count
+FROM headers WHERE title IS NOT NULL AND author IS NOT NULL QUALIFY file_name <> kept_file
+"""
+
+
 def header_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue values that were read from a doubtful place."""
     return audits.header_audit(Archive(spark, folder).books)
@@ -216,8 +234,8 @@ AUTHOR_NAME_VARIANTS_SQL = rf"""
 WITH {HEADERS}
 SELECT *, count(*) OVER (PARTITION BY name_key) AS variants
 FROM (SELECT author,
-             array_to_string(list_sort(regexp_extract_all(lower(strip_accents(author)), '\pL+')), ' ')
-             AS name_key,
+             array_to_string(list_sort(regexp_extract_all(lower(strip_accents(author)), '\pL+')),
+                             ' ') AS name_key,
              count(*) AS book_count
       FROM headers GROUP BY author)
 WHERE name_key <> '' QUALIFY variants > 1

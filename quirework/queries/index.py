@@ -39,6 +39,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def summary_of(name: str) -> str:
+    """One line on what the query returns."""
+    return inspect.getdoc(QUERIES[name]).splitlines()[0]
+
+
 def statement_of(name: str) -> str | None:
     """The DuckDB SQL that states the query's result, if SQL can state it."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)

@@ -41,14 +41,15 @@ def encoding_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_report_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Publish word counts, catalogue, top terms and author degrees, and describe the four tables."""
+    """Publish word counts, catalogue, top terms and author degrees, and describe the tables."""
     archive = Archive(spark, folder)
     target = target or scratch_path(spark, "report")
     return publish_corpus_report(archive.books, archive.tokenizer, target)
 
 
 CORPUS_REPORT_RUN_SQL = f"""
-WITH text_lines AS (SELECT file_name, 0 AS byte_offset, text AS line, NULL AS loaded_at FROM ebooks),
+WITH text_lines AS (
+    SELECT file_name, 0 AS byte_offset, text AS line, NULL AS loaded_at FROM ebooks),
 {WORDS}, {NETWORK}, {VECTORS}
 SELECT 'word_counts' AS table_name, count(DISTINCT word) AS row_count, count(*) AS control_total
 FROM words

@@ -50,7 +50,10 @@ AUTHOR_FIRST_YEAR_SQL = f"WITH {NETWORK} SELECT * FROM authors"
 
 
 def author_degrees(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Every author's numbers of outgoing and incoming edges."""
+    """Every author's numbers of outgoing and incoming edges.
+
+    ``plans.reports.network_reports`` is the whole job, with its reports on edges and leaders.
+    """
     return network.degree_table(author_first_year(spark, folder), window)
 
 

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quirework.operators import network, recommendations
 from quirework.operators.catalogue import header_fields
 from quirework.operators.similarity import approximate, exact, single, threshold
-from quirework.operators.similarity.vectors import VectorSet, unit_vectors
-from quirework.operators.weighting import TERMS_PER_VECTOR, TfIdf, author_top_terms, sparse_vectors
+from quirework.operators.similarity.vectors import VectorSet
+from quirework.operators.weighting import TERMS_PER_VECTOR, book_lengths
 from quirework.plans.reports import AS_BOOK_PAIR, DEFAULT_BOOK
+from quirework.queries.inputs import author_vectors_of, book_vectors_of, tfidf_of
 from quirework.queries.sql_fragments import (
     AUTHOR_VECTORS,
     CLOSEST_FIRST,
     COSINES,
     HEADERS,
+    VECTORS,
     WEIGHTS,
     cosines_of,
     place,
@@ -26,27 +28,17 @@ from quirework.sources.sinks import publish_table
 AS_NEAREST_BOOK = {"id": "file_name", "other": "other_book"}
 
 
-def _top_terms(archive: Archive, n: int = TERMS_PER_VECTOR) -> DataFrame:
-    return TfIdf(archive.books, archive.tokenizer).top_terms(n)
-
-
-def _book_vectors(archive: Archive) -> VectorSet:
-    return VectorSet.of(TfIdf(archive.books, archive.tokenizer).vectors())
-
-
-def _author_vectors(archive: Archive) -> DataFrame:
-    top_terms = author_top_terms(archive.books, archive.tokenizer, TERMS_PER_VECTOR)
-    return unit_vectors(sparse_vectors(top_terms, ["author"]), "author")
-
-
 def similar_books(
     spark: SparkSession,
     folder: str,
     book: str = DEFAULT_BOOK,
     terms_per_vector: int = TERMS_PER_VECTOR,
 ) -> DataFrame:
-    """The five books most like a given one."""
-    top_terms = _top_terms(Archive(spark, folder), terms_per_vector)
+    """The five books most like a given one.
+
+    ``plans.reports.similarity_reports`` is the whole job, with its reports on weights and pairs.
+    """
+    top_terms = tfidf_of(Archive(spark, folder)).top_terms(terms_per_vector)
     return single.similar_books(top_terms, book, terms_per_vector)
 
 
@@ -57,9 +49,23 @@ FROM cosines WHERE book = '{DEFAULT_BOOK}' AND other_book <> book QUALIFY place
 """
 
 
+def similarity_reasons(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK) -> DataFrame:
+    """For each of the five books most like a given one, the ten terms that most make it so."""
+    return single.leading_shared_terms(tfidf_of(Archive(spark, folder)).top_terms(), book)
+
+
+SIMILARITY_REASONS_SQL = f"""
+WITH {VECTORS}
+SELECT other_book, {place("round(contribution, 9) DESC, word", "other_book")}, word, contribution
+FROM (SELECT b.file_name AS other_book, word, a.tfidf * b.tfidf / (a.norm * b.norm) AS contribution
+      FROM vectors a JOIN vectors b USING (word) WHERE a.file_name = '{DEFAULT_BOOK}')
+SEMI JOIN ({SIMILAR_BOOKS_SQL}) USING (other_book) QUALIFY place <= 10
+"""
+
+
 def truncation_sweep(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK) -> DataFrame:
     """How the five books nearest to a given one change with the number of terms kept."""
-    top_terms = _top_terms(Archive(spark, folder), max(single.SWEEP_CUTS))
+    top_terms = tfidf_of(Archive(spark, folder)).top_terms(max(single.SWEEP_CUTS))
     return single.truncation_sweep(top_terms, book)
 
 
@@ -73,7 +79,8 @@ cut AS (
 nearest AS (
     SELECT terms_kept, {place(f"{CLOSEST_FIRST}, other_book", "terms_kept")}, other_book,
            cosine_similarity
-    FROM (SELECT terms_kept, b.file_name AS other_book, sum(a.weight * b.weight) AS cosine_similarity
+    FROM (SELECT terms_kept, b.file_name AS other_book,
+                 sum(a.weight * b.weight) AS cosine_similarity
           FROM cut a JOIN cut b USING (terms_kept, word)
           WHERE a.file_name = '{DEFAULT_BOOK}' AND b.file_name <> a.file_name GROUP BY ALL)
     QUALIFY place <= 5)
@@ -84,7 +91,7 @@ FROM nearest
 
 def all_pairs_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """Dot product and cosine of every pair of books that share a kept term."""
-    return exact.all_pairs(_book_vectors(Archive(spark, folder))).withColumnsRenamed(AS_BOOK_PAIR)
+    return exact.all_pairs(book_vectors_of(Archive(spark, folder))).withColumnsRenamed(AS_BOOK_PAIR)
 
 
 ALL_PAIRS_COSINE_SQL = f"""
@@ -94,9 +101,17 @@ FROM cosines WHERE book < other_book
 """
 
 
+def pair_dot_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The summed products of the weights of every pair of books that share a kept term."""
+    return all_pairs_cosine(spark, folder).drop("cosine_similarity")
+
+
+PAIR_DOT_PRODUCTS_SQL = f"SELECT book_a, book_b, dot_product FROM ({ALL_PAIRS_COSINE_SQL})"
+
+
 def top_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most similar pairs of books."""
-    closest = threshold.closest_pairs(_book_vectors(Archive(spark, folder)))
+    closest = threshold.closest_pairs(book_vectors_of(Archive(spark, folder)))
     return closest.withColumnsRenamed(AS_BOOK_PAIR)
 
 
@@ -108,7 +123,7 @@ FROM ({ALL_PAIRS_COSINE_SQL}) QUALIFY place <= 20
 
 def similar_pairs_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of closely related books, such as editions and sequels: cosine 0.5 or more."""
-    related = threshold.pairs_above(_book_vectors(Archive(spark, folder)))
+    related = threshold.pairs_above(book_vectors_of(Archive(spark, folder)))
     return related.withColumnsRenamed(AS_BOOK_PAIR)
 
 
@@ -121,13 +136,13 @@ FROM cosines WHERE book < other_book AND round(cosine_similarity, 6) >= 0.5
 
 def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all pairs with a cosine of 0.5 or more, found by hashing."""
-    likely = approximate.likely_pairs_above(_book_vectors(Archive(spark, folder)))
+    likely = approximate.likely_pairs_above(book_vectors_of(Archive(spark, folder)))
     return likely.withColumnsRenamed(AS_BOOK_PAIR)
 
 
 def nearest_books_for_all(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The "more like this" table of every book's five nearest, stored at ``target``."""
-    nearest = exact.nearest_neighbours(_book_vectors(Archive(spark, folder)))
+    nearest = exact.nearest_neighbours(book_vectors_of(Archive(spark, folder)))
     named = nearest.withColumnsRenamed(AS_NEAREST_BOOK)
     return publish_table(named, target or scratch_path(spark, "nearest-books"))
 
@@ -142,7 +157,7 @@ FROM cosines WHERE other_book <> book QUALIFY place <= 5
 
 def approx_nearest_books(spark: SparkSession, folder: str) -> DataFrame:
     """Five near books for every book, in a corpus too large for comparing all pairs."""
-    near = approximate.near_neighbours(_book_vectors(Archive(spark, folder)))
+    near = approximate.near_neighbours(book_vectors_of(Archive(spark, folder)))
     ordered = near.select("id", "other", "place", "cosine_similarity")
     return ordered.withColumnsRenamed(AS_NEAREST_BOOK)
 
@@ -150,7 +165,7 @@ def approx_nearest_books(spark: SparkSession, folder: str) -> DataFrame:
 def similar_books_for_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest books for each request in ``book_lookups`` that names a book."""
     archive = Archive(spark, folder)
-    return recommendations.answer_lookups(_book_vectors(archive), archive.table("book_lookups"))
+    return recommendations.answer_lookups(book_vectors_of(archive), archive.table("book_lookups"))
 
 
 SIMILAR_BOOKS_FOR_LOOKUPS_SQL = f"""
@@ -161,10 +176,10 @@ JOIN ({NEAREST_BOOKS_FOR_ALL_SQL}) USING (file_name)
 
 
 def similarity_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """The distribution of cosines over all pairs and over one author's, for choosing a threshold."""
+    """The distribution of cosines over all pairs and over one author's, to choose a threshold."""
     archive = Archive(spark, folder)
     authors = header_fields(archive.books, "author").toDF("id", "label")
-    counts = exact.cosine_histogram(_book_vectors(archive), authors)
+    counts = exact.cosine_histogram(book_vectors_of(archive), authors)
     return counts.withColumnRenamed("same_label_pairs", "same_author_pairs")
 
 
@@ -184,7 +199,7 @@ FROM range(20) bins(bin_no) LEFT JOIN pairs ON pairs.bin_no = bins.bin_no GROUP
 
 def similar_authors(spark: SparkSession, folder: str) -> DataFrame:
     """For every author, the five whose collected writing is most alike."""
-    nearest = exact.nearest_neighbours(VectorSet(_author_vectors(Archive(spark, folder))))
+    nearest = exact.nearest_neighbours(VectorSet(author_vectors_of(Archive(spark, folder))))
     return nearest.withColumnsRenamed({"id": "author", "other": "other_author"})
 
 
@@ -200,7 +215,7 @@ def closest_influencers(spark: SparkSession, folder: str) -> DataFrame:
     """For every author, the three predecessors in the network whose writing is most alike."""
     archive = Archive(spark, folder)
     authors = network.author_first_year(network.authorship(archive.books))
-    return recommendations.closest_influencers(_author_vectors(archive), authors)
+    return recommendations.closest_influencers(author_vectors_of(archive), authors)
 
 
 CLOSEST_INFLUENCERS_SQL = f"""
@@ -214,7 +229,7 @@ FROM edges JOIN cosines ON book = influenced AND other_book = influencer QUALIFY
 def book_families(spark: SparkSession, folder: str) -> DataFrame:
     """Families of editions and sequels, linked by chains of cosines of 0.5 or more."""
     archive = Archive(spark, folder)
-    return recommendations.book_families(archive.table("ebooks"), _book_vectors(archive))
+    return recommendations.book_families(archive.table("ebooks"), book_vectors_of(archive))
 
 
 BOOK_FAMILIES_SQL = f"""
@@ -227,20 +242,36 @@ SELECT file_name, min(relative) AS family, count(*) AS family_size FROM kin GROU
 """
 
 
-def book_centrality(spark: SparkSession, folder: str) -> DataFrame:
+def _nearest_book_graph(archive: Archive, neighbours: str | None) -> tuple[DataFrame, DataFrame]:
+    """The books that have a vector, and their links to their nearest.
+
+    ``neighbours`` may name the stored result of ``nearest_books_for_all`` or, for a corpus too
+    large for that, of ``approx_nearest_books``. Without it the exact search runs first.
+    """
+    if neighbours is None:
+        vectors = book_vectors_of(archive)
+        return vectors.table.select("id"), exact.nearest_neighbours(vectors)
+    with_terms = book_lengths(archive.books, archive.tokenizer).select("file_name").toDF("id")
+    stored = archive.spark.read.parquet(neighbours)
+    return with_terms, stored.withColumnsRenamed({"file_name": "id", "other_book": "other"})
+
+
+def book_centrality(spark: SparkSession, folder: str, neighbours: str | None = None) -> DataFrame:
     """How often a reader who follows "more like this" links would reach each book."""
-    vectors = _book_vectors(Archive(spark, folder))
-    return recommendations.book_centrality(vectors, exact.nearest_neighbours(vectors))
+    vertices, links = _nearest_book_graph(Archive(spark, folder), neighbours)
+    return recommendations.book_centrality(vertices, links)
 
 
-def reading_paths(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK) -> DataFrame:
+def reading_paths(
+    spark: SparkSession, folder: str, book: str = DEFAULT_BOOK, neighbours: str | None = None
+) -> DataFrame:
     """The shortest chain of similar books from a given one to every book that it leads to."""
     archive = Archive(spark, folder)
-    nearest = exact.nearest_neighbours(_book_vectors(archive))
-    return recommendations.reading_paths(archive.table("ebooks"), nearest, book)
+    _, links = _nearest_book_graph(archive, neighbours)
+    return recommendations.reading_paths(archive.table("ebooks"), links, book)
 
 
-def book_communities(spark: SparkSession, folder: str) -> DataFrame:
+def book_communities(spark: SparkSession, folder: str, neighbours: str | None = None) -> DataFrame:
     """Shelves of related books, from ten steps of label propagation over the nearest books."""
-    vectors = _book_vectors(Archive(spark, folder))
-    return recommendations.book_communities(vectors, exact.nearest_neighbours(vectors))
+    vertices, links = _nearest_book_graph(Archive(spark, folder), neighbours)
+    return recommendations.book_communities(vertices, links)

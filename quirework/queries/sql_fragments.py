@@ -153,7 +153,8 @@ pooled_weights AS (
 
 MERGED = """deciding AS (
     SELECT * FROM book_deliveries
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY changed_at DESC, delivery_id DESC) = 1),
+    QUALIFY row_number() OVER (PARTITION BY file_name
+                               ORDER BY changed_at DESC, delivery_id DESC) = 1),
 merged AS (
     SELECT file_name, text, delivery_id, changed_at FROM deciding WHERE NOT withdrawn
     UNION ALL

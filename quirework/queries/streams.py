@@ -99,7 +99,8 @@ STREAM_ARRIVALS_BY_LANGUAGE_SQL = f"""
 WITH {_ARRIVED}, {headers_of("arrived")}
 SELECT window_start, coalesce(language, '(none)') AS language, count(*) AS deliveries,
        count(*) FILTER (epoch_us(received_at) - epoch_us(changed_at) > 86400e6) AS late_deliveries
-FROM (SELECT *, make_timestamp(epoch_us(changed_at))::DATE - unnest(range(7))::INTEGER AS window_start
+FROM (SELECT *,
+             make_timestamp(epoch_us(changed_at))::DATE - unnest(range(7))::INTEGER AS window_start
       FROM headers)
 GROUP BY ALL
 """

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quirework.functions.text import Tokenizer
+from quirework.functions.text import END_MARKER, START_MARKER, Tokenizer
 from quirework.operators import weighting
 from quirework.plans.reports import DEFAULT_BOOK
+from quirework.queries.inputs import tfidf_of
 from quirework.queries.sql_fragments import (
     AUTHOR_VECTORS,
     TERMS,
@@ -22,8 +23,7 @@ from quirework.sources.sinks import publish_table
 
 
 def _model(spark: SparkSession, folder: str) -> weighting.TfIdf:
-    archive = Archive(spark, folder)
-    return weighting.TfIdf(archive.books, archive.tokenizer)
+    return tfidf_of(Archive(spark, folder))
 
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +34,17 @@ def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
 CORPUS_SIZE_SQL = "SELECT count(*) AS total_books FROM ebooks"
 
 
-def strip_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+def strip_boilerplate(
+    spark: SparkSession, folder: str, start_marker: str = START_MARKER, end_marker: str = END_MARKER
+) -> DataFrame:
     """Every book's body, without the archive's header and footer."""
-    return weighting.strip_boilerplate(Archive(spark, folder).table("ebooks"), Tokenizer())
+    rules = Tokenizer(start_marker=start_marker, end_marker=end_marker)
+    return weighting.strip_boilerplate(Archive(spark, folder).table("ebooks"), rules)
 
 
-STRIP_BOILERPLATE_SQL = f"WITH {bodies_of('ebooks')} SELECT file_name, body AS clean_text FROM bodies"
+STRIP_BOILERPLATE_SQL = f"""
+WITH {bodies_of("ebooks")} SELECT file_name, body AS clean_text FROM bodies
+"""
 
 
 def clean_book_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +59,8 @@ SELECT file_name, normalized_text,
        regexp_replace(regexp_replace(normalized_text, stop_word, ' ', 'g'), ' +', ' ', 'g')
        AS stopless_text
 FROM (SELECT file_name,
-             regexp_replace(lower(replace(body, 'İ', 'i ')), '[^a-z]+', ' ', 'g') AS normalized_text,
+             regexp_replace(lower(replace(body, 'İ', 'i ')), '[^a-z]+', ' ', 'g')
+             AS normalized_text,
              (SELECT coalesce('\b(?:' || string_agg(word, '|') || ')\b', ' ') FROM stop_words)
              AS stop_word
       FROM bodies)
@@ -109,7 +115,8 @@ TERM_FREQUENCY_SQL = f"WITH {TERMS} SELECT file_name, word, tf FROM counts"
 
 def book_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's length and vocabulary, in terms."""
-    return weighting.book_lengths(term_counts(spark, folder))
+    archive = Archive(spark, folder)
+    return weighting.book_lengths(archive.books, archive.tokenizer)
 
 
 BOOK_LENGTHS_SQL = f"""
@@ -249,7 +256,8 @@ def document_keywords_by_language(spark: SparkSession, folder: str) -> DataFrame
 
 DOCUMENT_KEYWORDS_BY_LANGUAGE_SQL = f"""
 WITH sized AS (
-    SELECT doc_id AS file_name, text, lang, count(*) OVER (PARTITION BY lang) AS size FROM documents),
+    SELECT doc_id AS file_name, text, lang, count(*) OVER (PARTITION BY lang) AS size
+    FROM documents),
 {terms_of("sized")}
 SELECT file_name AS doc_id, {place("tfidf DESC, word", "file_name")}, lang, word, tfidf
 FROM (SELECT file_name, lang, word,

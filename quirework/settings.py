@@ -23,7 +23,7 @@ class Limit:
 
 
 # The largest measured table that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Limit("spark.quirework.broadcastBytes", 96 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.quirework.broadcastBytes", 64 * 1024 * 1024)
 
 # Rows with one key that a task may receive in a many-to-one join.
 ROWS_PER_KEY = Limit("spark.quirework.rowsPerKey", 1_000_000)
@@ -33,3 +33,6 @@ PAIR_ROWS_PER_KEY = Limit("spark.quirework.pairRowsPerKey", 1_000)
 
 # Sparse vectors on each side of one tile of a matrix product.
 VECTORS_PER_BLOCK = Limit("spark.quirework.vectorsPerBlock", 16_000)
+
+# Up to this many vectors, multiplying them all finds the close pairs sooner than an index does.
+VECTORS_WITHOUT_INDEX = Limit("spark.quirework.vectorsWithoutIndex", 32_000)

@@ -1,8 +1,7 @@
 """From the bytes of stored files to text.
 
-``files`` has ``file_path``, relative to its folder, and ``file_bytes``. Plain, valid UTF-8 never
-leaves the JVM. Python sees only what Spark has no function for: gzip, which has to be checked to
-its end, and replacing ill-formed bytes the way Unicode recommends.
+``files`` has ``file_path``, relative to its folder, and ``file_bytes``. Only gzip files are handed
+to Python, because they have to be checked to their end and Spark has no function for that.
 """
 
 from __future__ import annotations
@@ -50,35 +49,24 @@ def _open(stored: bytes, compressed: bool) -> io.BufferedIOBase:
     return gzip.GzipFile(fileobj=io.BytesIO(stored)) if compressed else io.BytesIO(stored)
 
 
-def _unpack_one(stored: bytes | None, compressed: bool) -> tuple:
+def _gunzip_one(stored: bytes | None) -> tuple[bytes | None, str | None]:
     if stored is None:
-        return None, None, None, None
+        return None, None
     try:
-        content = _open(stored, compressed).read()
+        return _open(stored, compressed=True).read(), None
     except GZIP_ERRORS as error:
-        return None, None, None, f"Damaged gzip: {error}"
-    try:
-        return content.decode(), len(content), False, None
-    except UnicodeDecodeError:
-        return content.decode(errors="replace"), len(content), True, None
+        return None, f"Damaged gzip: {error}"
 
 
-def _unpack(stored: pd.Series, compressed: pd.Series) -> pd.DataFrame:
-    unpacked = list(map(_unpack_one, stored, compressed))
-    return pd.DataFrame(unpacked, columns=["text", "size", "repaired", "problem"], dtype=object)
+def _gunzip_batch(stored: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_gunzip_one, stored), columns=["content", "problem"], dtype=object)
 
 
-def _unpacked(stored: Column, compressed: Column) -> Column:
-    """What Python makes of the bytes, with every field null where the JVM can do the work."""
-    needs_python = compressed | ~F.is_valid_utf8(stored.cast("string"))
-    unpack = F.pandas_udf(_unpack, "text string, size bigint, repaired boolean, problem string")
+def _gunzip(stored: Column) -> Column:
+    """The decompressed ``content``, or the ``problem`` that prevents it."""
+    gunzip = F.pandas_udf(_gunzip_batch, "content binary, problem string")
     # Without this mark, a later filter on the result would decompress every file a second time.
-    return unpack.asNondeterministic()(F.when(needs_python, stored), compressed)
-
-
-def repaired(text: Column) -> Column:
-    """A string as the line reader gives it, with U+FFFD for each ill-formed piece."""
-    return F.coalesce(_unpacked(text.cast("binary"), F.lit(False))["text"], text)
+    return gunzip.asNondeterministic()(stored)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -90,27 +78,28 @@ def decode_files(files: DataFrame) -> DataFrame:
     """
     path, stored, unpacked = F.col("file_path"), F.col("file_bytes"), F.col("unpacked")
     nested = path.contains("/")
-    wanted = F.when(~nested & ~is_hidden(path), stored)
-    size = F.coalesce(unpacked["size"], F.octet_length(stored))
+    packed = F.when(~nested & ~is_hidden(path) & path.endswith(GZIP_SUFFIX), stored)
+    content = F.coalesce(unpacked["content"], stored).cast("string")
+    size = F.octet_length(content).cast("bigint")
     reason = F.when(stored.isNull(), "The file could not be read").otherwise(unpacked["problem"])
     status = (
         F.when(nested, "nested")
         .when(is_hidden(path), "hidden")
         .when(reason.isNotNull(), "unreadable")
         .when(size == 0, "empty")
-        .when(unpacked["repaired"], "repaired")
+        .when(~F.is_valid_utf8(content), "repaired")
         .otherwise("loaded")
     )
     accepted = F.col("status").isin(*ACCEPTED)
     return (
-        files.withColumn("unpacked", _unpacked(wanted, path.endswith(GZIP_SUFFIX)))
+        files.withColumn("unpacked", _gunzip(packed))
         .withColumn("status", status)
         .withColumns(
             {
                 "reason": F.when(F.col("status") == "unreadable", reason),
                 "content_bytes": F.when(accepted, size),
                 "file_name": F.when(accepted, uri_name(path)),
-                "text": F.when(accepted, F.coalesce(unpacked["text"], stored.cast("string"))),
+                "text": F.when(accepted, F.make_valid_utf8(content)),
             }
         )
         .drop("file_bytes", "unpacked")

@@ -1,7 +1,8 @@
 """Folders of plain and gzip-compressed text files, read as books or as lines.
 
 Subfolders, names that start with ``.`` or ``_``, empty files and damaged files give no rows and
-do not stop a load. A path may also name a single file.
+do not stop a load. A fault of the storage itself fails the task, which Spark then retries, so it
+never passes for the end of a file. A path may also name a single file.
 """
 
 from __future__ import annotations
@@ -9,36 +10,45 @@ from __future__ import annotations
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quirework import filesystem
 from quirework.scratch import scratch_path
-from quirework.sources.decoding import accepted_files, decode_lines, is_hidden, repaired, uri_name
+from quirework.sources.decoding import accepted_files, decode_lines, is_hidden, uri_name
 
 # Spark's line reader would decompress these by itself, without checking them first.
-CODEC_SUFFIX_PATTERN = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+CODEC_EXTENSION_PATTERN = r"(?i)^(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 NAMES_PER_PAGE = 200_000
 
 
-def _scan(reader: DataFrameReader, spark: SparkSession, path: str) -> DataFrame:
-    """The reader's rows from the visible files directly in ``path``, with their ``file_path``."""
+def _scan(spark: SparkSession, file_format: str, path: str) -> DataFrame:
+    """The rows of the visible files directly in ``path``, with the file's ``quoted_name``.
+
+    Conditions on that name leave files out before they are opened. Spark checks them again for
+    every row, so they have to be cheap.
+    """
     _, root = filesystem.resolve(spark, path)
-    rows = reader.options(
-        recursiveFileLookup=True, ignoreMissingFiles=True, ignoreCorruptFiles=True
-    ).load(path)
+    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    rows = reader.load(path, file_format).withColumn("quoted_name", F.col("_metadata.file_name"))
+
+    location = F.substring_index("_metadata.file_path", "://", -1)
+    parts = root.toUri().getPath().rstrip("/").count("/") + 2
+    at_top_level = F.substring_index(location, "/", parts) == location
+    return rows.where(at_top_level & ~is_hidden(F.col("quoted_name")))
+
+
+def _unquoted(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
 
-    # Conditions on _metadata alone leave files out before they are opened.
-    uri_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-    depth = root.toUri().getPath().rstrip("/").count("/") + 1
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    visible = rows.where((F.regexp_count(uri_path, F.lit("/")) <= depth) & ~is_hidden(name))
-    return visible.withColumn("file_path", name)
+def _as_files(binary_rows: DataFrame) -> DataFrame:
+    name = _unquoted(F.col("quoted_name"))
+    return binary_rows.select(name.alias("file_path"), F.col("content").alias("file_bytes"))
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    files = _scan(spark.read.format("binaryFile"), spark, path)
-    return files.select("file_path", F.col("content").alias("file_bytes"))
+    return _as_files(_scan(spark, "binaryFile", path))
 
 
 def read_books(spark: SparkSession, path: str) -> DataFrame:
@@ -52,12 +62,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Plain files of any size are split over tasks. A compressed file is checked to its end before
     its first line is given, so a damaged one contributes nothing.
     """
-    packed = F.col("file_path").rlike(CODEC_SUFFIX_PATTERN)
-    plain = _scan(spark.read.format("text"), spark, path).where(~packed)
-    plain_lines = plain.select(
-        uri_name(F.col("file_path")).alias("file_name"), repaired(F.col("value")).alias("line")
+    name = F.col("quoted_name")
+    packed = F.substring_index(name, ".", -1).rlike(CODEC_EXTENSION_PATTERN)
+    file_name = F.when(name.rlike(r"^[\w.-]*\z"), name).otherwise(uri_name(_unquoted(name)))
+    plain_lines = (
+        _scan(spark, "text", path)
+        .where(~packed)
+        .select(file_name.alias("file_name"), F.make_valid_utf8("value").alias("line"))
     )
-    return plain_lines.unionByName(decode_lines(_whole_files(spark, path).where(packed)))
+    packed_files = _as_files(_scan(spark, "binaryFile", path).where(packed))
+    return plain_lines.unionByName(decode_lines(packed_files))
 
 
 def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:

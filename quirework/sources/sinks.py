@@ -31,6 +31,6 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_postings(spark: SparkSession, path: str, *words: str) -> DataFrame:
-    """``word``, ``file_name`` and ``word_freq`` of some words, from the few index pages with them."""
+    """``word``, ``file_name`` and ``word_freq`` of some words, from a stored inverted index."""
     blocks = spark.read.parquet(path).where(F.col("word").isin(*words))
     return blocks.select("word", F.inline("postings"))

@@ -21,6 +21,7 @@ from quirework.sources.sinks import publish_table
 from quirework.streaming.job import StreamingJob
 
 WINDOW_DAYS = 7
+MATCH_SCHEMA = "delivery_id bigint, place int, other_book string, cosine_similarity double"
 
 
 class LiveCatalogue(StreamingJob):
@@ -126,7 +127,7 @@ class SimilarArrivals(StreamingJob):
     """For each arriving book, the ``k`` nearest of the unchanging ``books`` by another name.
 
     Arrivals are weighted with the standing corpus's vocabulary, so their matches do not depend
-    on what else has arrived.
+    on what else has arrived. Each batch appends one folder to the ``matches`` table, once.
     """
 
     input_table = "book_deliveries"
@@ -143,18 +144,24 @@ class SimilarArrivals(StreamingJob):
         self._k = k
         self._model = TfIdf(books, tokenizer)
         self._corpus = VectorSet.of(self._model.vectors())
-        schema = "delivery_id bigint, place int, other_book string, cosine_similarity double"
-        self._matches = KeyedTable(spark, f"{folder}/matches", schema, ["delivery_id", "place"])
+        self._matches = f"{folder}/matches"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         delivered = arrivals.where(~F.col("withdrawn")).select("delivery_id", "file_name", "text")
         return delivered.dropDuplicates(["delivery_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        path = f"{self._matches}/batch={batch_id}"
+        if filesystem.exists(self.spark, path):
+            # The batch is a repeat. It still has to be read, or its ids would not be remembered.
+            batch.count()
+            return
         vectors = self._model.vectors_of(batch, ["delivery_id", "file_name"])
         arrived = materialize(unit_vectors(vectors), "arrived")
         matches = nearest_to(arrived, self._corpus.table, self._k, key="delivery_id")
-        self._matches.upsert(matches.withColumnRenamed("other", "other_book"))
+        publish_table(matches.withColumnRenamed("other", "other_book"), path)
 
     def result(self) -> DataFrame:
-        return self._matches.read()
+        if not filesystem.exists(self.spark, self._matches):
+            return self.spark.createDataFrame([], MATCH_SCHEMA)
+        return self.spark.read.schema(MATCH_SCHEMA).parquet(self._matches).drop("batch")

@@ -64,7 +64,8 @@ class DailyTopWords(StreamingJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         dated = arrivals.withColumn("load_day", utc_date(F.col("loaded_at")))
-        return content_words(dated, self._stop_words, "load_day").groupBy("load_day", "word").count()
+        words = content_words(dated, self._stop_words, "load_day")
+        return words.groupBy("load_day", "word").count()
 
     def _leading(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["load_day"], self._n, [F.desc("count"), "word"])

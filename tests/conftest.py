@@ -5,12 +5,20 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from quirework import settings
 from quirework.scratch import remove_scratch
 from quirework.session import build_session
 from tests import archives
+from tests.plans import plan_of
+
+SIZED_FOR_TESTS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 # Limits so low that a few dozen rows take the paths meant for data that outgrows one task.
 TIGHT_LIMITS = {
@@ -18,6 +26,7 @@ TIGHT_LIMITS = {
     settings.ROWS_PER_KEY.key: "8",
     settings.PAIR_ROWS_PER_KEY.key: "6",
     settings.VECTORS_PER_BLOCK.key: "24",
+    settings.VECTORS_WITHOUT_INDEX.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200",
     # No result may depend on the session's time zone either.
@@ -27,8 +36,7 @@ TIGHT_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    sized_for_tests = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    with build_session("quirework-tests", "local[*]", sized_for_tests) as session:
+    with build_session("quirework-tests", "local[*]", SIZED_FOR_TESTS) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
         remove_scratch(session)
@@ -57,6 +65,20 @@ def tight_limits(configure: Callable[[dict[str, str]], None]) -> None:
     configure(TIGHT_LIMITS)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of every table that is written during a test."""
+    plans = []
+    create = DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, frame) -> None:
+        plans.append(plan_of(frame))
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 
 from quirework import cli
-from tests.archives import book
+from quirework.queries.index import QUERIES
+from tests.archives import at, book, write_rows
 from tests.comparing import assert_rows
 
 BOOKS = {
@@ -40,8 +41,9 @@ def reports_of(spark, tmp_path):
 
 
 def test_the_word_count_runs_as_a_program_and_refuses_to_overwrite(tmp_path):
-    (tmp_path / "in.txt").write_text("b a\nB a!\n")
-    command = [sys.executable, "-m", "quirework", "word-count", tmp_path / "in.txt", tmp_path / "out"]
+    lines = tmp_path / "in.txt"
+    lines.write_text("b a\nB a!\n")
+    command = [sys.executable, "-m", "quirework", "word-count", lines, tmp_path / "out"]
     for status in (0, 1):
         run = subprocess.run(command, cwd=Path(cli.__file__).parents[1], check=False, timeout=300)
         assert run.returncode == status
@@ -60,8 +62,9 @@ def test_catalogue(reports_of, source):
 
 
 def test_similarity(reports_of, source, tmp_path):
-    (tmp_path / "stop.txt").write_text("banana\n")
-    reports = reports_of("similarity", source, "--book", "1.txt", "--stop-words", tmp_path / "stop.txt")
+    stop_list = tmp_path / "stop.txt"
+    stop_list.write_text("banana\n")
+    reports = reports_of("similarity", source, "--book", "1.txt", "--stop-words", stop_list)
     assert_rows(reports["books_loaded"], [(3, 3)])
     assert_rows(reports["book_vector"].select("word"), [("apple",)])
     assert_rows(reports["similar_books"], [(1, "2.txt", math.sqrt(0.5))])
@@ -72,9 +75,8 @@ def test_similarity(reports_of, source, tmp_path):
 def test_network(reports_of, source):
     reports = reports_of("network", source, "--window", 8)
     assert_rows(reports["author_coverage"], [(3, 3, 0, 0, 0)])
-    assert_rows(
-        reports["earliest_edges"], [(1, "Ann", "Bob", 2000, 2002, 2), (2, "Bob", "Cy", 2002, 2010, 8)]
-    )
+    edges = [(1, "Ann", "Bob", 2000, 2002, 2), (2, "Bob", "Cy", 2002, 2010, 8)]
+    assert_rows(reports["earliest_edges"], edges)
     assert_rows(reports["degree_summary"], [(3, 2, 2 / 3, 2 / 3, 1, 1)])
     assert_rows(reports["window_sweep"].select("edges"), [(0,), (1,), (1,), (3,), (3,)])
     assert reports["degree_leaders"].count() == 3 * reports["author_degrees"].count() == 9
@@ -98,7 +100,38 @@ def test_a_named_query_is_shown(spark, odd_archive, capsys):
     assert "English" in capsys.readouterr().out
 
 
-def test_only_queries_that_keep_tables_take_a_target(capsys):
+def test_a_named_query_takes_parameters(reports_of, odd_archive):
+    edges = reports_of("query", odd_archive, "influence_edges", "--set", "window=1")
+    assert_rows(edges["influence_edges"].select("year_gap").distinct(), [(1,)])
+
+
+def test_a_stream_starts_from_a_folder_of_books(reports_of, source, tmp_path):
+    landing = tmp_path / "landing"
+    deliveries = [(1, "1.txt", at(0), at(1), True, None)]
+    deliveries += [(2, "3.txt", at(0), at(1), False, book("", Title="New"))]
+    write_rows(landing / "0.parquet", "book_deliveries", deliveries)
+    reports = reports_of("stream", landing, "catalogue", tmp_path / "job", "--books", source)
+    titles = reports["catalogue"].select("file_name", "title")
+    assert_rows(titles, [("2.txt", "Pie"), ("3.txt", "New"), ("10.txt", None)])
+
+
+def test_the_help_lists_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["query", "--help"])
+    listed = capsys.readouterr().out
+    assert all(f"\n{name}: " in listed for name in QUERIES)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("query tables corpus_size --target somewhere", "keeps no tables"),
+        ("query tables author_degrees --set years=3", "takes window, not years"),
+        ("query tables author_degrees --set window=wide", "'wide'"),
+        ("stream landing catalogue job", "needs --books"),
+    ],
+)
+def test_mistakes_are_refused_before_spark_starts(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.parse_arguments(["query", "tables", "corpus_size", "--target", "somewhere"])
-    assert "keeps no tables" in capsys.readouterr().err
+        cli.parse_arguments(arguments.split())
+    assert complaint in capsys.readouterr().err

@@ -8,7 +8,12 @@ from itertools import pairwise
 import pytest
 
 from quirework.operators import graphs
-from quirework.queries.similarity import book_centrality, book_communities, reading_paths
+from quirework.queries.similarity import (
+    book_centrality,
+    book_communities,
+    nearest_books_for_all,
+    reading_paths,
+)
 from tests import brute_force
 from tests.archives import frame
 from tests.comparing import assert_rows
@@ -71,6 +76,16 @@ def test_a_termless_book_leads_only_to_itself(spark, odd_archive):
     assert_rows(reading_paths(spark, odd_archive, termless), [(termless, 0, None)])
 
 
+def test_stored_neighbours_give_the_same_graph(spark, odd_archive, tmp_path):
+    path = str(tmp_path / "nearest")
+    nearest_books_for_all(spark, odd_archive, path)
+    corpus = brute_force.corpus(odd_archive)
+    links = {(a, b): corpus.cosine(a, b) for a in corpus.names for b in corpus.nearest(a)}
+    scores = book_centrality(spark, odd_archive, neighbours=path).select("file_name", "score")
+    expected = brute_force.pagerank(corpus.names, links)
+    assert dict(scores.collect()) == pytest.approx(expected, rel=0.01)
+
+
 def test_communities_follow_ten_simultaneous_votes(spark, archive):
     corpus = brute_force.corpus(archive)
     links = corpus.nearest_links()

@@ -12,6 +12,7 @@ from quirework.operators.joins import Lookup, pair_join
 from quirework.operators.ranking import running_totals, top, top_per_group
 from tests.archives import frame
 from tests.comparing import assert_rows, rows_of
+from tests.plans import plan_of
 
 ROWS = [("hot" if n < 300 else f"cold{n % 9}", n) for n in range(330)] + [(None, 330)]
 
@@ -33,6 +34,19 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, how, uses):
     assert busiest_task_share(lookup.attach(rows, how)) < 0.4
 
 
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_most_used_part_of_a_large_lookup_is_still_broadcast(spark, configure, how):
+    configure({"spark.quirework.broadcastBytes": "4000", "spark.quirework.rowsPerKey": "1000"})
+    rows = frame(spark, "key string, n int", ROWS + [(f"rare{n}", n) for n in range(900)])
+    table = rows.where("key <> 'cold1'").groupBy("key").count()
+    lookup = Lookup(table.coalesce(1), ["key"], "count")
+    joined = lookup.attach_to_stored(rows, how)
+    assert not lookup.fits_broadcast
+    assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+    assert_rows(joined, rows_of(rows.join(table, "key", how)))
+
+
 def test_a_lookup_is_measured_in_uncompressed_bytes(spark, configure):
     configure({"spark.quirework.broadcastBytes": "100000"})
     keys = spark.range(100)

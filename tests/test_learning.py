@@ -77,7 +77,8 @@ def test_held_out_labels_play_no_part_in_training(spark):
 def test_without_training_books_nothing_is_predicted(spark):
     text = sized(book("oak", Language="Dutch", Release_Date=1999), held_out=True)
     books = frame(spark, "ebooks", [("a", text), ("b", book("elm", Release_Date=2915))])
-    assert_rows(gaps.predict_languages(books, Tokenizer()), [("a", "dutch", None), ("b", None, None)])
+    languages = gaps.predict_languages(books, Tokenizer())
+    assert_rows(languages, [("a", "dutch", None), ("b", None, None)])
     assert_rows(gaps.estimate_years(books, Tokenizer()), [("a", 1999, None), ("b", None, None)])
 
 

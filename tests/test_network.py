@@ -16,7 +16,8 @@ from tests.comparing import assert_rows
 
 SCHEMA = "author string, first_year int"
 SIX = [("Ann", 2000), ("Bob", 2000), ("Cy", 2001), ("Dee", 2005), ("Eve", 2006), ("Fay", 2030)]
-YEARS = [0, 0, 1234, 1971, 1976, 1982, 1982, 9999, *random.Random(1).choices(range(1990, 2025), k=30)]
+YEARS = [0, 0, 1234, 1971, 1976, 1982, 1982, 9999]
+YEARS += random.Random(1).choices(range(1990, 2025), k=30)
 DEBUTS = {f"author {7 * number % 41}": year for number, year in enumerate(YEARS)}
 WINDOWS = [-1, 0, 1, 5, 50_000]
 

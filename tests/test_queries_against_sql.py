@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from quirework.queries.index import QUERIES, statement_of
+from quirework.settings import BROADCAST_BYTES
 from tests.comparing import assert_same_table, run_sql
+from tests.plans import JOINS_WITHOUT_A_KEY, plan_of, steps_among
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
@@ -19,10 +21,19 @@ def test_on_an_ordinary_archive(spark, small_archive, name):
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.usefixtures("tight_limits")
-def test_on_odd_rows_and_hot_keys(spark, odd_archive, name):
+def test_on_odd_rows_and_hot_keys(spark, odd_archive, written_plans, name):
     expected = run_sql(statement_of(name), odd_archive)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, odd_archive), expected)
+    result = QUERIES[name](spark, odd_archive)
+    assert steps_among(JOINS_WITHOUT_A_KEY, [*written_plans, plan_of(result)]) == []
+    assert_same_table(result, expected)
+
+
+@pytest.mark.parametrize("name", ["book_vectors", "author_signature_terms", "stream_similar_books"])
+def test_with_a_vocabulary_that_is_only_partly_broadcast(spark, small_archive, configure, name):
+    configure({BROADCAST_BYTES.key: "100000"})
+    expected = run_sql(statement_of(name), small_archive)
+    assert_same_table(QUERIES[name](spark, small_archive), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -130,7 +130,8 @@ def test_a_stream_survives_a_stop_between_storing_and_committing(
         QUERIES[name](spark, folder, target)
 
     write_rows(landing / "2.parquet", job.input_table, later[1])
-    assert_same_table(QUERIES[name](spark, folder, target), run_sql(statement_of(name), odd_archive))
+    expected = run_sql(statement_of(name), odd_archive)
+    assert_same_table(QUERIES[name](spark, folder, target), expected)
 
 
 def test_a_running_stream_takes_files_as_they_land(spark, odd_archive, tmp_path):
@@ -145,4 +146,5 @@ def test_a_running_stream_takes_files_as_they_land(spark, odd_archive, tmp_path)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_table(job.catch_up(str(landing)), run_sql(statement_of("stream_word_count"), odd_archive))
+    expected = run_sql(statement_of("stream_word_count"), odd_archive)
+    assert_same_table(job.catch_up(str(landing)), expected)

@@ -90,7 +90,8 @@ def test_dates_are_parsed_as_precisely_as_they_are_written(spark):
         "[EBook #1999]": (None, None, 1999),
     }
     texts = [book("", Release_Date=line) for line in cases]
-    assert tidied(spark, texts, "release_date", "date_precision", "ebook_no") == list(cases.values())
+    parsed = tidied(spark, texts, "release_date", "date_precision", "ebook_no")
+    assert parsed == list(cases.values())
 
 
 def test_languages_and_encodings_get_standard_names(spark):

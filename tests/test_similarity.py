@@ -11,8 +11,14 @@ import pytest
 from quirework.functions.text import Tokenizer
 from quirework.operators.similarity import approximate, exact, single, threshold, tile
 from quirework.operators.similarity.vectors import VectorSet
-from quirework.operators.weighting import TfIdf
-from quirework.queries.similarity import approx_nearest_books, approx_similar_pairs
+from quirework.operators.weighting import TfIdf, from_book_vectors
+from quirework.queries.similarity import (
+    approx_nearest_books,
+    approx_similar_pairs,
+    similar_pairs_above_threshold,
+)
+from quirework.queries.weighting import book_vectors
+from quirework.settings import VECTORS_WITHOUT_INDEX
 from quirework.sources.archive import Archive
 from tests import brute_force
 from tests.archives import frame
@@ -39,6 +45,12 @@ def odd_vectors(spark, odd_archive):
     return VectorSet.of(TfIdf(archive.books, archive.tokenizer).vectors())
 
 
+@pytest.fixture(params=["indexed", "multiplied"])
+def either_method(request, configure):
+    if request.param == "indexed":
+        configure({VECTORS_WITHOUT_INDEX.key: "0"})
+
+
 def pairs_reaching(corpus: brute_force.Corpus, least: float) -> list[tuple]:
     rows, columns = np.nonzero(np.triu(corpus.cosines.round(6) >= least, 1))
     pairs = [(corpus.names[row], corpus.names[column]) for row, column in zip(rows, columns)]
@@ -58,9 +70,8 @@ def test_pairs_are_in_name_order_and_use_the_cut_vectors(fruit):
     def pairs(terms_kept: int):
         return exact.all_pairs(VectorSet.of(fruit.vectors(terms_kept))).drop("dot_product")
 
-    assert_rows(
-        pairs(200), [("1.txt", "10.txt", 0.2), ("1.txt", "2.txt", CLOSE), ("10.txt", "2.txt", CLOSE)]
-    )
+    whole = [("1.txt", "10.txt", 0.2), ("1.txt", "2.txt", CLOSE), ("10.txt", "2.txt", CLOSE)]
+    assert_rows(pairs(200), whole)
     assert_rows(pairs(1), [("1.txt", "2.txt", 1.0)])
 
 
@@ -79,7 +90,9 @@ def test_books_nearest_to_one(fruit, book, expected):
 
 
 @pytest.mark.parametrize("dense_share", [0.0, 0.02, 2.0])
-def test_a_tile_is_the_same_in_any_slabs_and_by_either_method(odd_archive, monkeypatch, dense_share):
+def test_a_tile_is_the_same_in_any_slabs_and_by_either_method(
+    odd_archive, monkeypatch, dense_share
+):
     monkeypatch.setattr(tile, "CELLS_PER_SLAB", 200)
     monkeypatch.setattr(tile, "DENSE_SHARE", dense_share)
     corpus = brute_force.corpus(odd_archive)
@@ -91,7 +104,8 @@ def test_a_tile_is_the_same_in_any_slabs_and_by_either_method(odd_archive, monke
         return pa.table({"id": names, "terms": list(map(list, vectors)), "weights": weights})
 
     product = tile.Tile(block(left[::-1]), block(right[::-1]))
-    assert np.vstack([slab for _, slab in product.slabs()]) == pytest.approx(corpus.cosines[::2, 1::2])
+    matrix = np.vstack([slab for _, slab in product.slabs()])
+    assert matrix == pytest.approx(corpus.cosines[::2, 1::2])
 
     expected = [
         (name, other, corpus.cosine(name, other))
@@ -102,12 +116,14 @@ def test_a_tile_is_the_same_in_any_slabs_and_by_either_method(odd_archive, monke
     assert_rows(product.nearest(3, both_ways=True), expected)
 
 
+@pytest.mark.usefixtures("either_method")
 @pytest.mark.parametrize("least", [0.05, 0.3, 0.66, 1.0])
-def test_prefix_filtering_misses_no_pair_at_any_threshold(odd_archive, odd_vectors, least):
+def test_no_pair_is_missed_at_any_threshold(odd_archive, odd_vectors, least):
     expected = pairs_reaching(brute_force.corpus(odd_archive), least)
     assert_rows(threshold.pairs_above(odd_vectors, least).drop("shared_terms"), expected)
 
 
+@pytest.mark.usefixtures("either_method")
 def test_a_pair_exactly_at_the_threshold_counts(spark):
     books = frame(spark, "ebooks", [("a", "oak elm"), ("b", "elm ash"), ("c", "ash oak")])
     vectors = VectorSet.of(TfIdf(books, Tokenizer()).vectors())
@@ -115,6 +131,29 @@ def test_a_pair_exactly_at_the_threshold_counts(spark):
     assert_rows(threshold.pairs_above(vectors, 0.5), expected)
 
 
+def test_the_index_finds_every_related_pair_of_an_ordinary_archive(spark, small_archive, configure):
+    configure({VECTORS_WITHOUT_INDEX.key: "0"})
+    expected = pairs_reaching(brute_force.corpus(small_archive), 0.5)
+    assert_rows(similar_pairs_above_threshold(spark, small_archive).drop("shared_terms"), expected)
+
+
+@pytest.mark.usefixtures("either_method")
+@pytest.mark.parametrize("n", [1, 3])
+def test_the_closest_pairs_may_lie_below_every_threshold(fruit, n):
+    ranking = [(1, "1.txt", "2.txt", CLOSE), (2, "10.txt", "2.txt", CLOSE)]
+    ranking += [(3, "1.txt", "10.txt", 0.2)]
+    assert_rows(threshold.closest_pairs(VectorSet.of(fruit.vectors()), n), ranking[:n])
+
+
+@pytest.mark.usefixtures("either_method")
+def test_stored_vectors_serve_a_later_search(spark, odd_archive, tmp_path):
+    path = str(tmp_path / "vectors")
+    book_vectors(spark, odd_archive, path)
+    vectors = VectorSet.of(from_book_vectors(spark.read.parquet(path)))
+    expected = pairs_reaching(brute_force.corpus(odd_archive), 0.5)
+    assert_rows(threshold.pairs_above(vectors).drop("shared_terms"), expected)
+
+
 def test_a_threshold_must_be_positive(odd_vectors):
     with pytest.raises(ValueError, match="positive"):
         threshold.pairs_above(odd_vectors, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from pathlib import Path
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from quirework import filesystem, scratch
 from quirework.plans.ingest import Intake
 from quirework.queries.maintenance import encoding_audit, ingest_book_files
-from quirework.sources import archive, folders, sinks
+from quirework.sources import archive, decoding, folders, sinks
 from quirework.sources.keyed_table import KeyedTable
-from tests.archives import BOM, frame, odd_files
+from tests.archives import BOM, at, frame, odd_files
 from tests.comparing import assert_rows
 
 LOST = "\N{REPLACEMENT CHARACTER}"
@@ -66,6 +67,17 @@ def test_lines_come_from_the_same_files_even_when_those_are_split(spark, drop_fo
     assert_rows(folders.read_lines(spark, str(drop_folder)), expected)
 
 
+def test_ill_formed_bytes_are_replaced_as_unicode_recommends(spark):
+    # Made-up contents, drawn from the bytes at which the rules of UTF-8 change.
+    edges = bytes.fromhex("41 7f 80 8f 90 9f a0 bf c0 c1 c2 df e0 e1 ed ef f0 f1 f4 f5 ff")
+    rng = random.Random(2)
+    contents = [bytes(rng.choices(edges, k=rng.randint(1, 7))) for _ in range(5_000)]
+    files = [(str(number), at(0), content) for number, content in enumerate(contents)]
+    decoded = decoding.accepted_files(frame(spark, "raw_files", files))
+    expected = [(name, content.decode(errors="replace")) for name, _, content in files]
+    assert_rows(decoded.select("file_name", "text"), expected)
+
+
 def test_a_path_may_name_one_file(spark, drop_folder):
     lines = folders.read_lines(spark, str(drop_folder / "a b.txt"))
     assert_rows(lines.select("line"), [("one",), ("two",), ("three",)])
