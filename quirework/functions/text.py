@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 START_MARKER = "*** START OF THE PROJECT"
 END_MARKER = "*** END OF THE PROJECT"
 
+WORD_CHARACTER = r"[\p{Alnum}\x0B]"
+
 # English function words that carry no subject matter.
 ENGLISH_STOP_WORDS = frozenset(
     """
@@ -31,7 +33,11 @@ ENGLISH_STOP_WORDS = frozenset(
 def words(text: Column) -> Column:
     """The words of ``text`` in order. A vertical tab is neither deleted nor a separator."""
     unpunctuated = F.regexp_replace(text, r"[^\p{Alnum}\s]+", "")
-    return F.regexp_extract_all(unpunctuated, F.lit(r"[\p{Alnum}\x0B]+"), 0)
+    return F.regexp_extract_all(unpunctuated, F.lit(f"{WORD_CHARACTER}+"), 0)
+
+
+def has_words(text: Column) -> Column:
+    return text.rlike(WORD_CHARACTER)
 
 
 def letter_runs(text: Column, min_length: int = 1) -> Column:
@@ -69,11 +75,10 @@ def is_one_of(word: Column, choices: Collection[str]) -> Column:
     return word.isin(sorted(choices))
 
 
-def adjacent_pairs(items: Column, before: Column | None = None) -> Column:
-    """Each item as ``second_word`` beside its predecessor, ``before`` or null for the first."""
-    opening = F.lit(None).cast("string") if before is None else before
-    shifted = F.concat(F.array(opening), items)
-    pairs = F.slice(F.arrays_zip(shifted, items), 1, F.size(items))
+def adjacent_pairs(items: Column) -> Column:
+    """Each item but the last as ``first_word``, beside the ``second_word`` that follows it."""
+    count = F.greatest(F.size(items) - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice(items, 1, count), F.slice(items, 2, count))
     return pairs.cast("array<struct<first_word: string, second_word: string>>")
 
 

@@ -10,7 +10,14 @@ from quirework.functions.text import Tokenizer, letter_runs
 from quirework.operators.joins import Lookup, pair_join
 from quirework.operators.projection import select_once
 from quirework.operators.ranking import top_per_group
-from quirework.operators.weighting import SCORE_DECIMALS, corpus_size, smoothed_idf, term_counts
+from quirework.operators.weighting import (
+    SCORE_DECIMALS,
+    bag_entries,
+    corpus_size,
+    smoothed_idf,
+    term_bags,
+    term_counts,
+)
 from quirework.scratch import materialize
 
 POSTINGS_PER_BLOCK = 1_000
@@ -19,9 +26,10 @@ TOKENS_PER_PASSAGE = 64
 
 def _posting_runs(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Deal the books into shards of consecutive names, and list each term's postings per shard."""
-    ranged = books.repartitionByRange("file_name").withColumn("shard", F.spark_partition_id())
+    bags = materialize(term_bags(books, tokenizer), "bags")
+    ranged = bags.repartitionByRange("file_name").withColumn("shard", F.spark_partition_id())
     return (
-        term_counts(ranged, tokenizer, ["file_name", "shard"])
+        bag_entries(ranged, ["file_name", "shard"])
         .groupBy("word", "shard")
         .agg(
             F.count("*").alias("length"),

@@ -1,6 +1,6 @@
 """Cosine similarity between sparse term vectors.
 
-``vectors`` stores them. ``single`` answers for one book, ``threshold`` and ``approximate`` find
-close partners without looking at most pairs, and ``exact`` multiplies the whole matrix for the
-results that depend on every pair.
+The searches are ``single`` for one book, ``nearest`` for every book, ``threshold`` for close pairs
+and ``approximate`` for corpora beyond those. They work on stored ``vectors`` by two methods:
+``prefixes`` joins on rare terms only, and ``exact`` multiplies the matrix one ``tile`` at a time.
 """

@@ -5,7 +5,7 @@ pairs of a common term in one task. Here the sparse matrix product is cut into t
 vectors are hashed into blocks of bounded size, and each task multiplies two blocks and reduces
 the outcome before it returns. Terms and copies cannot skew a hash of the id, and no pair leaves
 a task unless it is part of the answer. The arithmetic still grows with the square of the corpus;
-``threshold`` and ``approximate`` are the ways to avoid that.
+``threshold``, ``nearest`` and ``approximate`` avoid that wherever they can.
 """
 
 from __future__ import annotations
@@ -79,18 +79,15 @@ def ranked_neighbours(candidates: DataFrame, k: int, key: str = "id") -> DataFra
     return ranked.select(key, "place", "other", "cosine_similarity")
 
 
-def nearest_neighbours(vectors: VectorSet, k: int = NEIGHBOURS) -> DataFrame:
-    """For each ``id``, the ``k`` ``other`` vectors with the highest positive cosine."""
+def nearest_within(vectors: VectorSet, k: int = NEIGHBOURS) -> DataFrame:
+    """For each ``id``, the ``k`` ``other`` vectors of the set with the highest positive cosine."""
 
     def best_of(tile: Tile) -> list[pa.Table]:
         return [tile.nearest(k, both_ways=not tile.is_square)]
 
-    def search(among: VectorSet) -> DataFrame:
-        table = among.table.select("id", "terms", "weights")
-        schema = "id string, other string, cosine_similarity double"
-        return ranked_neighbours(over_own_pairs(table, among.size, best_of, schema), k)
-
-    return vectors.neighbours_by(search, k)
+    table = vectors.table.select("id", "terms", "weights")
+    schema = "id string, other string, cosine_similarity double"
+    return ranked_neighbours(over_own_pairs(table, vectors.size, best_of, schema), k)
 
 
 def _grid(sided: DataFrame) -> pa.Table:

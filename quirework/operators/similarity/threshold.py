@@ -1,25 +1,18 @@
-"""All pairs above a cosine threshold, exactly, by prefix filtering.
-
-Walk two vectors from their rarest terms to their commonest. Whatever they share from some term
-on adds at most the product of their remaining lengths, their *tails* (Cauchy-Schwarz). So once
-that product has fallen below a bound, a pair can still reach the threshold only if it has
-already gathered the difference. Only those early, rare terms are indexed and joined; the common
-terms, which nearly every pair shares, never are. See Bayardo, Ma and Srikant, "Scaling Up All
-Pairs Similarity Search" (2007), and Anastasiu and Karypis, "L2AP" (2014).
+"""Exactly the pairs above a cosine threshold, and the closest pairs of all.
+
+Candidates come from prefix filtering, or from tiles while the set is too small to repay an index.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from quirework.operators.joins import pair_join
 from quirework.operators.ranking import top
 from quirework.operators.similarity.exact import all_pairs, over_own_pairs
+from quirework.operators.similarity.prefixes import candidate_pairs
 from quirework.operators.similarity.tile import Tile
 from quirework.operators.similarity.vectors import (
     COSINE_DECIMALS,
@@ -29,51 +22,12 @@ from quirework.operators.similarity.vectors import (
     in_name_order,
     reaches,
     score_pairs,
-    shareable_entries,
 )
 from quirework.scratch import materialize
-from quirework.settings import VECTORS_WITHOUT_INDEX
+from quirework.settings import PAIRS_WITHOUT_INDEX
 
 RELATED = 0.5
 
-# The part of the threshold that a pair must gather on indexed terms before it is scored in full.
-# More means a longer index and fewer pairs to score; the result is the same.
-GATHERED_SHARE = 0.15
-
-
-def _prefixes(vectors: DataFrame, bound: float) -> DataFrame:
-    """The entries that other vectors may share and whose ``tail`` is at least ``bound``."""
-    from_here_on = Window.partitionBy("number").orderBy(F.desc("doc_freq"), F.desc("word"))
-    from_here_on = from_here_on.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(from_here_on))
-    return (
-        shareable_entries(vectors.repartition("number"), "number")
-        .select("number", F.xxhash64("word").alias("term"), "weight", tail.alias("tail"))
-        .where(F.col("tail") >= bound)
-    )
-
-
-def _indexed_candidates(vectors: DataFrame, lowest: float) -> DataFrame:
-    bound = lowest * (1 - GATHERED_SHARE)
-    prefixes = materialize(_prefixes(vectors, bound), "prefixes")
-
-    # Of two tails whose product reaches the bound, the longer reaches its square root.
-    longer = prefixes.where(F.col("tail") >= math.sqrt(bound))
-    shorter = prefixes.withColumnsRenamed(
-        {name: f"other_{name}" for name in ("number", "weight", "tail")}
-    )
-    return (
-        pair_join(longer, shorter, ["term"])
-        .where(F.col("tail") * F.col("other_tail") >= bound)
-        .where("tail > other_tail OR (tail = other_tail AND number > other_number)")
-        .groupBy(
-            F.least("number", "other_number").alias("number"),
-            F.greatest("number", "other_number").alias("other_number"),
-        )
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("gathered"))
-        .where(F.col("gathered") >= lowest - bound)
-    )
-
 
 def _multiplied_candidates(vectors: DataFrame, size: int, lowest: float) -> DataFrame:
     def listed(tile: Tile) -> Iterator[pa.Table]:
@@ -86,7 +40,7 @@ def _multiplied_candidates(vectors: DataFrame, size: int, lowest: float) -> Data
 
 
 def _worth_indexing(vectors: VectorSet) -> bool:
-    return vectors.size > VECTORS_WITHOUT_INDEX.of(vectors.table.sparkSession)
+    return vectors.size > PAIRS_WITHOUT_INDEX.of(vectors.table.sparkSession)
 
 
 def _search(vectors: VectorSet, threshold: float) -> PairSearch:
@@ -96,7 +50,7 @@ def _search(vectors: VectorSet, threshold: float) -> PairSearch:
 
     def search(rows: DataFrame) -> DataFrame:
         if _worth_indexing(vectors):
-            candidates = _indexed_candidates(rows, lowest)
+            candidates = candidate_pairs(rows, lowest)
         else:
             candidates = _multiplied_candidates(rows, vectors.size, lowest)
         return score_pairs(candidates, rows).where(reaches(threshold))

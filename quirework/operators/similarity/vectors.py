@@ -29,12 +29,6 @@ def unit_vectors(sparse_vectors: DataFrame, key: str = "file_name") -> DataFrame
     return sparse_vectors.withColumnRenamed(key, "id").withColumn("weights", scaled)
 
 
-def shareable_entries(vectors: DataFrame, *keep: str) -> DataFrame:
-    """A ``word``, ``weight`` and ``doc_freq`` row for each term that other documents hold too."""
-    entries = F.inline(F.arrays_zip("terms", "weights", "doc_freqs"))
-    return vectors.select(*keep, entries.alias("word", "weight", "doc_freq")).where("doc_freq > 1")
-
-
 def closest_first(*names: str) -> list[Column | str]:
     """The order of every similarity ranking: cosine to six decimals, then the given names."""
     return [in_steps("cosine_similarity", COSINE_DECIMALS).desc(), *names]

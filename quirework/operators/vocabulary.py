@@ -46,7 +46,6 @@ def term_collocations(books: DataFrame, tokenizer: Tokenizer, min_count: int = 5
     all_pairs = lookup.table.agg(F.sum("opens").cast("double")).scalar()
     pairs = (
         terms.select(F.inline(adjacent_pairs(F.col("terms"))))
-        .where(F.col("first_word").isNotNull())
         .groupBy("first_word", "second_word")
         .agg(F.count("*").alias("pair_count"))
         .where(F.col("pair_count") >= min_count)
@@ -81,7 +80,8 @@ def vocabulary_growth(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     listed = F.explode(F.array_append("terms", "")).alias("word")
     is_length = F.col("word") == ""
     years = (
-        dated.select("release_year", F.size("terms").alias("length"), listed)
+        dated.withColumn("length", F.size("terms"))
+        .select("release_year", "length", listed)
         .groupBy("word", F.when(is_length, F.col("release_year")))
         .agg(F.min("release_year").alias("release_year"), F.sum("length").alias("length"))
         .groupBy("release_year")

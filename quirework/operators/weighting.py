@@ -62,7 +62,8 @@ def term_bags(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str] = BOOK_
     )
 
 
-def _counts(bags: DataFrame, key: Sequence[str]) -> DataFrame:
+def bag_entries(bags: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The bags as one row per ``key`` and ``word``, with its ``word_freq`` and ``tf``."""
     entries = F.inline(F.arrays_zip("words", "counts")).alias("word", "count")
     return bags.select(*key, "length", entries).select(
         *key,
@@ -74,7 +75,7 @@ def _counts(bags: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def term_counts(books: DataFrame, tokenizer: Tokenizer, key: Sequence[str] = BOOK_KEY) -> DataFrame:
     """Per book and ``word``, its occurrences ``word_freq`` and their share ``tf``. No shuffle."""
-    return _counts(term_bags(books, tokenizer, key), key)
+    return bag_entries(term_bags(books, tokenizer, key), key)
 
 
 def book_lengths(books: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -136,7 +137,7 @@ class TfIdf:
 
     def weights(self) -> DataFrame:
         """The rows of ``term_counts`` with the term's ``doc_freq``, ``idf`` and ``tfidf``."""
-        return _weighted(self._lookup.attach_to_stored(_counts(self.bags, BOOK_KEY)))
+        return _weighted(self._lookup.attach_to_stored(bag_entries(self.bags, BOOK_KEY)))
 
     def weights_by_book(self) -> DataFrame:
         """``weights``, laid out for ranking or grouping each book's rows."""
@@ -169,7 +170,7 @@ def _with_vocabulary(
     if vocabulary.fits_broadcast:
         # The join will leave the rows in place, so they are shuffled while a book is still one row.
         bags = bags.repartition(key[0])
-    return vocabulary.attach_to_stored(_counts(bags, key), how)
+    return vocabulary.attach_to_stored(bag_entries(bags, key), how)
 
 
 def _weighted(counts_with_idf: DataFrame) -> DataFrame:

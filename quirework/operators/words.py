@@ -11,12 +11,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quirework.functions.text import adjacent_pairs, is_one_of, words
-from quirework.operators.projection import select_once
+from quirework.functions.text import adjacent_pairs, has_words, is_one_of, words
 from quirework.operators.ranking import running_totals, top_per_group
 from quirework.scratch import materialize
 
-# Offsets are grouped by this many bits at a time, so a window sees at most 2 ** 22 rows.
+# A segment is the lines that start within the same 2 ** 21 bytes of a file.
 SEGMENT_BITS = 21
 SKETCH_MERGE_TASKS = 256
 
@@ -81,29 +80,36 @@ def top_words_per_file(lines: DataFrame, stop_words: Collection[str], n: int = 1
 
 
 def word_pairs(lines: DataFrame) -> DataFrame:
-    """How often, and in how many files, each word directly follows another, across lines too."""
-    worded = select_once(lines, "file_name", "byte_offset", words=words(F.col("line")))
+    """How often, and in how many files, each word directly follows another, across lines too.
+
+    A file of any size is put in reading order one segment of offsets at a time. The few pairs
+    that span two segments are found from each segment's first and last line.
+    """
     segmented = (
-        worded.where(F.size("words") > 0)
+        lines.where(has_words(F.col("line")))
         .withColumn("segment", F.shiftright("byte_offset", SEGMENT_BITS))
-        .repartition("file_name", "segment")
+        .select("file_name", "segment", "byte_offset", "line")
     )
-    reading_order = Window.partitionBy("file_name", "segment").orderBy("byte_offset")
-    within_segments = segmented.withColumn(
-        "before", F.lag(F.element_at("words", -1)).over(reading_order)
-    ).select("file_name", F.inline(adjacent_pairs(F.col("words"), F.col("before"))))
+    in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "line")))["line"]
+    passages = segmented.groupBy("file_name", "segment").agg(
+        words(F.array_join(in_order, " ")).alias("words")
+    )
+    within_segments = passages.select("file_name", F.inline(adjacent_pairs(F.col("words"))))
     return (
         within_segments.unionByName(_pairs_between_segments(segmented))
-        .where(F.col("first_word").isNotNull())
         .groupBy("first_word", "second_word")
         .agg(F.count("*").alias("count"), F.count_distinct("file_name").alias("file_count"))
     )
 
 
 def _pairs_between_segments(segmented: DataFrame) -> DataFrame:
-    """Pair the last word of each segment with the first of the next, two levels of a tree up."""
+    """Pair the last word of each segment with the first of the next.
 
-    def outer_words(parts: DataFrame, whole: str, position: str) -> DataFrame:
+    Segments are grouped into stretches in the same way, so no window sees more than 2 ** 22 rows
+    however far apart the offsets lie.
+    """
+
+    def outer_lines(parts: DataFrame, whole: str, position: str) -> DataFrame:
         return parts.groupBy("file_name", whole).agg(
             F.min_by("opening", position).alias("opening"),
             F.max_by("closing", position).alias("closing"),
@@ -113,17 +119,15 @@ def _pairs_between_segments(segmented: DataFrame) -> DataFrame:
         reading_order = Window.partitionBy("file_name", *whole).orderBy(position)
         return parts.select(
             "file_name",
-            F.lag("closing").over(reading_order).alias("first_word"),
-            F.col("opening").alias("second_word"),
-        )
+            F.element_at(words(F.lag("closing").over(reading_order)), -1).alias("first_word"),
+            F.element_at(words(F.col("opening")), 1).alias("second_word"),
+        ).dropna(subset="first_word")
 
-    line_ends = segmented.withColumns(
-        {"opening": F.element_at("words", 1), "closing": F.element_at("words", -1)}
-    )
-    segments = outer_words(line_ends, "segment", "byte_offset").withColumn(
+    lines = segmented.withColumns({"opening": F.col("line"), "closing": F.col("line")})
+    segments = outer_lines(lines, "segment", "byte_offset").withColumn(
         "stretch", F.shiftright("segment", SEGMENT_BITS)
     )
-    stretches = outer_words(segments, "stretch", "segment")
+    stretches = outer_lines(segments, "stretch", "segment")
     return seams(segments, "segment", "stretch").unionByName(seams(stretches, "stretch"))
 
 

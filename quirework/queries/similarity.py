@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quirework.operators import network, recommendations
 from quirework.operators.catalogue import header_fields
 from quirework.operators.similarity import approximate, exact, single, threshold
+from quirework.operators.similarity.nearest import nearest_neighbours
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.operators.weighting import TERMS_PER_VECTOR, book_lengths
 from quirework.plans.reports import AS_BOOK_PAIR, DEFAULT_BOOK
@@ -142,7 +143,7 @@ def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_books_for_all(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The "more like this" table of every book's five nearest, stored at ``target``."""
-    nearest = exact.nearest_neighbours(book_vectors_of(Archive(spark, folder)))
+    nearest = nearest_neighbours(book_vectors_of(Archive(spark, folder)))
     named = nearest.withColumnsRenamed(AS_NEAREST_BOOK)
     return publish_table(named, target or scratch_path(spark, "nearest-books"))
 
@@ -199,7 +200,7 @@ FROM range(20) bins(bin_no) LEFT JOIN pairs ON pairs.bin_no = bins.bin_no GROUP
 
 def similar_authors(spark: SparkSession, folder: str) -> DataFrame:
     """For every author, the five whose collected writing is most alike."""
-    nearest = exact.nearest_neighbours(VectorSet(author_vectors_of(Archive(spark, folder))))
+    nearest = nearest_neighbours(VectorSet(author_vectors_of(Archive(spark, folder))))
     return nearest.withColumnsRenamed({"id": "author", "other": "other_author"})
 
 
@@ -250,7 +251,7 @@ def _nearest_book_graph(archive: Archive, neighbours: str | None) -> tuple[DataF
     """
     if neighbours is None:
         vectors = book_vectors_of(archive)
-        return vectors.table.select("id"), exact.nearest_neighbours(vectors)
+        return vectors.table.select("id"), nearest_neighbours(vectors)
     with_terms = book_lengths(archive.books, archive.tokenizer).select("file_name").toDF("id")
     stored = archive.spark.read.parquet(neighbours)
     return with_terms, stored.withColumnsRenamed({"file_name": "id", "other_book": "other"})

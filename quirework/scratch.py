@@ -19,7 +19,8 @@ PLAIN_PARQUET = {
     "parquet.writer.version": "v1",
 }
 
-_RUN_FOLDER = f"quirework-{uuid.uuid4().hex}"
+_RUN_NAME = f"quirework-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -35,7 +36,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path inside this run's own folder under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    run_folder = f"{_shared_folder(spark)}/{_RUN_NAME}"
+    _run_folders.add(run_folder)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -60,6 +63,7 @@ def _store(frame: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
 
 
 def remove_scratch(spark: SparkSession) -> None:
-    """Delete the folder that this run made. Results that were not saved become unreadable."""
-    system, location = filesystem.resolve(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
-    system.delete(location, True)
+    """Delete the folder that this run made, if any. Unsaved results become unreadable."""
+    while _run_folders:
+        system, location = filesystem.resolve(spark, _run_folders.pop())
+        system.delete(location, True)

@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A row may be a whole book, and the default batch of 4,096 of them can take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Iterative jobs repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.

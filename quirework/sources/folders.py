@@ -43,8 +43,11 @@ def _unquoted(name: Column) -> Column:
 
 
 def _as_files(binary_rows: DataFrame) -> DataFrame:
-    name = _unquoted(F.col("quoted_name"))
-    return binary_rows.select(name.alias("file_path"), F.col("content").alias("file_bytes"))
+    return binary_rows.select(
+        _unquoted(F.col("quoted_name")).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +81,7 @@ def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``modified_at`` and ``file_bytes`` of every file below ``path``.
 
     Spark's readers pass over hidden and empty files in silence, so the folder is also listed, a
-    page of names at a time. Bytes are null for nested, hidden and unreadable files.
+    page of names at a time. Bytes are null for nested and hidden files, which are not read.
     """
     schema = "file_path string, modified_ms bigint, size bigint"
     listing = scratch_path(spark, "listing")
@@ -87,14 +90,11 @@ def read_drop_folder(spark: SparkSession, path: str) -> DataFrame:
         names = pa.table(list(zip(*page)), names=["file_path", "modified_ms", "size"])
         spark.createDataFrame(names).write.mode("append").parquet(listing)
 
-    no_bytes = F.when(F.col("size") == 0, F.lit(b""))
-    return (
-        spark.read.schema(schema)
-        .parquet(listing)
-        .join(_whole_files(spark, path), "file_path", "left")
-        .select(
-            "file_path",
-            F.timestamp_millis("modified_ms").alias("modified_at"),
-            F.coalesce("file_bytes", no_bytes).alias("file_bytes"),
-        )
+    listed = spark.read.schema(schema).parquet(listing)
+    readable = _whole_files(spark, path)
+    passed_over = listed.join(readable, "file_path", "anti").select(
+        "file_path",
+        F.timestamp_millis("modified_ms").alias("modified_at"),
+        F.when(F.col("size") == 0, F.lit(b"")).alias("file_bytes"),
     )
+    return readable.unionByName(passed_over)

@@ -9,16 +9,17 @@ import pyarrow as pa
 import pytest
 
 from quirework.functions.text import Tokenizer
-from quirework.operators.similarity import approximate, exact, single, threshold, tile
+from quirework.operators.similarity import approximate, exact, nearest, single, threshold, tile
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.operators.weighting import TfIdf, from_book_vectors
 from quirework.queries.similarity import (
     approx_nearest_books,
     approx_similar_pairs,
+    nearest_books_for_all,
     similar_pairs_above_threshold,
 )
 from quirework.queries.weighting import book_vectors
-from quirework.settings import VECTORS_WITHOUT_INDEX
+from quirework.settings import NEIGHBOURS_WITHOUT_INDEX, PAIRS_WITHOUT_INDEX
 from quirework.sources.archive import Archive
 from tests import brute_force
 from tests.archives import frame
@@ -48,7 +49,7 @@ def odd_vectors(spark, odd_archive):
 @pytest.fixture(params=["indexed", "multiplied"])
 def either_method(request, configure):
     if request.param == "indexed":
-        configure({VECTORS_WITHOUT_INDEX.key: "0"})
+        configure({PAIRS_WITHOUT_INDEX.key: "0"})
 
 
 def pairs_reaching(corpus: brute_force.Corpus, least: float) -> list[tuple]:
@@ -132,7 +133,7 @@ def test_a_pair_exactly_at_the_threshold_counts(spark):
 
 
 def test_the_index_finds_every_related_pair_of_an_ordinary_archive(spark, small_archive, configure):
-    configure({VECTORS_WITHOUT_INDEX.key: "0"})
+    configure({PAIRS_WITHOUT_INDEX.key: "0"})
     expected = pairs_reaching(brute_force.corpus(small_archive), 0.5)
     assert_rows(similar_pairs_above_threshold(spark, small_archive).drop("shared_terms"), expected)
 
@@ -159,12 +160,37 @@ def test_a_threshold_must_be_positive(odd_vectors):
         threshold.pairs_above(odd_vectors, 0)
 
 
+@pytest.mark.parametrize(
+    ("archive", "cells_per_posting", "index_is_used"),
+    [("small_archive", 0, True), ("odd_archive", 0.08, True), ("odd_archive", 0.15, False)],
+)
+def test_the_nearest_are_the_same_however_the_work_is_divided(
+    spark, request, configure, monkeypatch, caplog, archive, cells_per_posting, index_is_used
+):
+    folder = request.getfixturevalue(archive)
+    configure({NEIGHBOURS_WITHOUT_INDEX.key: "0"})
+    monkeypatch.setattr(nearest, "CELLS_PER_POSTING", cells_per_posting)
+    with caplog.at_level("INFO", nearest.LOG.name):
+        found = nearest_books_for_all(spark, folder)
+    served, size = caplog.records[0].args
+    assert (2 * served > size) == index_is_used
+    assert served < size or not cells_per_posting
+
+    corpus = brute_force.corpus(folder)
+    expected = [
+        (name, place, other, corpus.cosine(name, other))
+        for name in corpus.names
+        for place, other in enumerate(corpus.nearest(name), start=1)
+    ]
+    assert_rows(found, expected)
+
+
 def test_a_crowd_of_copies_reaches_a_search_only_a_few_times(odd_vectors):
     searched = []
 
     def search(among: VectorSet):
         searched.append(among.size)
-        return exact.nearest_neighbours(among, 2)
+        return exact.nearest_within(among, 2)
 
     odd_vectors.neighbours_by(search, 2)
     assert searched == [odd_vectors.size - 36 + 3]

@@ -186,13 +186,25 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert path.startswith(f"{shared}/")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+def test_a_cluster_without_a_shared_folder_is_refused_only_scratch(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(spark, "table")
 
+    monkeypatch.setattr(scratch, "_run_folders", set())
+    scratch.remove_scratch(spark)
+
+
+def test_removing_scratch_leaves_the_rest_of_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(scratch, "_run_folders", set())
+    (tmp_path / "quirework-of-another-run").mkdir()
+    assert scratch.materialize(spark.range(3), "table").count() == 3
+    scratch.remove_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["quirework-of-another-run"]
+
 
 def test_an_overlong_stop_list_is_refused(spark):
     words = spark.range(archive.MAX_STOP_WORDS + 1).select(F.col("id").cast("string"))
