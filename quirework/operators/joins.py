@@ -132,6 +132,15 @@ class Lookup:
         return lookup if lookup.fits_broadcast else None
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Store and measure the keys of a semi or anti join, so that the other side can stay in place.
+
+    Spark judges a few keys from a table of texts by the size of its files, and would shuffle both.
+    """
+    lookup = Lookup(keys, keys.columns)
+    return F.broadcast(lookup.table) if lookup.fits_broadcast else lookup.table
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner many-to-many join whose tasks are sized by the rows they emit.
 

@@ -15,8 +15,11 @@ from quirework.functions.text import adjacent_pairs, has_words, is_one_of, words
 from quirework.operators.ranking import running_totals, top_per_group
 from quirework.scratch import materialize
 
-# A segment is the lines that start within the same 2 ** 21 bytes of a file.
-SEGMENT_BITS = 21
+# A segment is the lines that start within the same 2 ** 16 bytes of a file, and a stretch is
+# 2 ** 20 consecutive segments.
+SEGMENT_BITS = 16
+STRETCH_BITS = 20
+
 SKETCH_MERGE_TASKS = 256
 
 
@@ -105,8 +108,8 @@ def word_pairs(lines: DataFrame) -> DataFrame:
 def _pairs_between_segments(segmented: DataFrame) -> DataFrame:
     """Pair the last word of each segment with the first of the next.
 
-    Segments are grouped into stretches in the same way, so no window sees more than 2 ** 22 rows
-    however far apart the offsets lie.
+    Segments are ordered within their stretch and stretches within their file, so that no window
+    has to hold all segments of a huge file.
     """
 
     def outer_lines(parts: DataFrame, whole: str, position: str) -> DataFrame:
@@ -125,7 +128,7 @@ def _pairs_between_segments(segmented: DataFrame) -> DataFrame:
 
     lines = segmented.withColumns({"opening": F.col("line"), "closing": F.col("line")})
     segments = outer_lines(lines, "segment", "byte_offset").withColumn(
-        "stretch", F.shiftright("segment", SEGMENT_BITS)
+        "stretch", F.shiftright("segment", STRETCH_BITS)
     )
     stretches = outer_lines(segments, "stretch", "segment")
     return seams(segments, "segment", "stretch").unionByName(seams(stretches, "stretch"))

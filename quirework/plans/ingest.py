@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quirework.operators.joins import broadcast_if_small
 from quirework.sources.decoding import ACCEPTED, decode_files
 from quirework.sources.keyed_table import KeyedTable
 
@@ -26,8 +27,11 @@ class Intake:
 
     def ingest(self, files: DataFrame) -> None:
         """Decode and store the files that are new, were modified or could not be read before."""
-        settled = self._files.read().where(F.col("status") != "unreadable")
-        self._files.upsert(decode_files(files.join(settled, ["file_path", "modified_at"], "anti")))
+        if self._files.last_load() >= 0:
+            settled = self._files.read().where(F.col("status") != "unreadable")
+            fresh = files.join(settled, ["file_path", "modified_at"], "anti").select("file_path")
+            files = files.join(broadcast_if_small(fresh), "file_path", "semi")
+        self._files.upsert(decode_files(files))
 
     def corpus(self) -> DataFrame:
         """``file_name`` and ``text`` of the accepted files."""

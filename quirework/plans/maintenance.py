@@ -13,6 +13,7 @@ from quirework import filesystem
 from quirework.functions.text import Tokenizer
 from quirework.operators.catalogue import CATALOGUE_FIELDS, header_fields
 from quirework.operators.deliveries import EVENT_SCHEMA, as_originals, newer_than, version_periods
+from quirework.operators.joins import broadcast_if_small
 from quirework.operators.weighting import smoothed_idf
 from quirework.sources.keyed_table import KeyedTable
 
@@ -127,12 +128,19 @@ class DocumentFrequencies:
         folders = filesystem.child_names(self._spark, f"{self._path}/totals")
         return sum(name.startswith("load=") for name in folders)
 
+    def _signed_terms(self, load: int) -> DataFrame:
+        """The ``terms`` of the books that a load adds, ``sign`` 1, and of those it replaces, -1."""
+        changed = self._books.load(load)
+        added = changed.where(~F.col("withdrawn")).select("terms", F.lit(1).alias("sign"))
+        if load == 0:
+            return added
+        names = broadcast_if_small(changed.select("file_name"))
+        replaced = self._books.current(as_of=load - 1).join(names, "file_name", "semi")
+        return added.union(replaced.select("terms", F.lit(-1)))
+
     def _catch_up(self) -> None:
         for load in range(self._totalled_loads(), self._books.last_load() + 1):
-            changed = self._books.load(load)
-            added = changed.where(~F.col("withdrawn")).select("terms", F.lit(1).alias("sign"))
-            replaced = self._books.current(as_of=load - 1).join(changed, "file_name", "semi")
-            signed = added.union(replaced.select("terms", F.lit(-1)))
+            signed = self._signed_terms(load)
             frequencies = (
                 self.frequencies(load - 1)
                 .union(signed.select(F.explode("terms"), "sign"))

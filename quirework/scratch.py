@@ -53,8 +53,7 @@ def materialize_measured(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
     """
     path = scratch_path(frame.sparkSession, label)
     stored = _store(frame, path, PLAIN_PARQUET)
-    system, location = filesystem.resolve(frame.sparkSession, path)
-    return stored, system.getContentSummary(location).getLength()
+    return stored, filesystem.size_of(frame.sparkSession, path)
 
 
 def _store(frame: DataFrame, path: str, options: dict[str, str]) -> DataFrame:

@@ -6,26 +6,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A row may be a whole book, and the default batch of 4,096 of them can take gigabytes.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Iterative jobs repeat more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to the cluster's own settings.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A row may be a whole book, and Spark's batch of 4,096 of them can take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def build_session(
     name: str = "quirework", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, default in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, default))
+    return spark

@@ -2,7 +2,8 @@
 
 Subfolders, names that start with ``.`` or ``_``, empty files and damaged files give no rows and
 do not stop a load. A fault of the storage itself fails the task, which Spark then retries, so it
-never passes for the end of a file. A path may also name a single file.
+never passes for the end of a file. So does a name with a colon, which Hadoop cannot open. A path
+may also name a single file.
 """
 
 from __future__ import annotations

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quirework import filesystem
+from quirework.operators.joins import broadcast_if_small
 from quirework.operators.ranking import place_within
+from quirework.settings import BROADCAST_BYTES
 from quirework.sources.sinks import publish_table
 
 LOADS_PER_SNAPSHOT = 24
@@ -63,8 +65,8 @@ class KeyedTable:
         if last < 0:
             return self.spark.createDataFrame([], self.schema).limit(0)
         folded = max((number for number in self._numbers("snapshot") if number <= last), default=0)
-        folder = f"snapshot={folded}" if folded else "load=0"
-        base = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+        base_path = f"{self.path}/snapshot={folded}" if folded else f"{self.path}/load=0"
+        base = self.spark.read.schema(self.schema).parquet(base_path)
         if folded == last:
             return base
 
@@ -72,5 +74,8 @@ class KeyedTable:
         changes = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*later)
         age = place_within(self.key, [F.desc("load")])
         newest = changes if len(later) == 1 else changes.withColumn("_age", age).where("_age = 1")
-        unchanged = base.join(changes.select(self.key), self.key, "anti")
+        replaced = changes.select(self.key)
+        if filesystem.size_of(self.spark, base_path) > BROADCAST_BYTES.of(self.spark):
+            replaced = broadcast_if_small(replaced)
+        unchanged = base.join(replaced, self.key, "anti")
         return unchanged.select(base.columns).unionByName(newest.select(base.columns))

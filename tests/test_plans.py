@@ -7,7 +7,9 @@ import pytest
 from quirework.functions.text import Tokenizer
 from quirework.operators import catalogue, network, weighting, words
 from quirework.queries.index import QUERIES
-from quirework.sources.archive import Archive
+from quirework.settings import BROADCAST_BYTES
+from quirework.sources.archive import SCHEMAS, Archive
+from quirework.sources.keyed_table import KeyedTable
 from quirework.sources.sinks import read_postings
 from tests.plans import PYTHON_STEPS, plan_of, steps_among
 
@@ -64,6 +66,14 @@ def test_with_a_shuffled_vocabulary_books_are_cut_before_they_are_gathered(books
     assert plan.index("Exchange hashpartitioning(file_name") < plan.index("200, Partial")
 
 
+def test_reading_a_changed_table_does_not_shuffle_its_texts(spark, books, configure, tmp_path):
+    configure({BROADCAST_BYTES.key: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), SCHEMAS["ebooks"], ["file_name"])
+    table.upsert(books)
+    table.upsert(books.where("file_name = '10.txt'"))
+    assert "Exchange hashpartitioning" not in plan_of(table.read())
+
+
 def test_looking_up_one_book_reads_only_its_bag(spark, odd_archive):
     plan = plan_of(QUERIES["book_vector_lookup"](spark, odd_archive), "formatted")
     assert "EqualTo(file_name,10.txt)" in plan
