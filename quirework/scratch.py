@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quirework import filesystem
 
-PLAIN_PARQUET = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.writer.version": "v1",
-}
+# Terms and weights are too varied to repay a dictionary in a table that is read only a few times.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
+PLAIN_PARQUET = QUICK_PARQUET | {"compression": "none", "parquet.writer.version": "v1"}
 
 _RUN_NAME = f"quirework-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_scratch")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,12 +40,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path inside this run's own folder under ``spark.checkpoint.dir``."""
     run_folder = f"{_shared_folder(spark)}/{_RUN_NAME}"
     _run_folders.add(run_folder)
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    _short_lived.get([]).append(path)
+    return path
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now and return a scan of the stored rows."""
-    return _store(frame, scratch_path(frame.sparkSession, label), {})
+    return _store(frame, scratch_path(frame.sparkSession, label), QUICK_PARQUET)
 
 
 def materialize_measured(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -61,8 +65,25 @@ def _store(frame: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _delete(spark: SparkSession, own_path: str) -> None:
+    system, location = filesystem.resolve(spark, own_path)
+    system.delete(location, True)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the tables that were stored within it."""
+    paths = []
+    token = _short_lived.set(paths)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in paths:
+            _delete(spark, path)
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Delete the folder that this run made, if any. Unsaved results become unreadable."""
     while _run_folders:
-        system, location = filesystem.resolve(spark, _run_folders.pop())
-        system.delete(location, True)
+        _delete(spark, _run_folders.pop())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quirework import filesystem
+from quirework.scratch import short_lived_scratch
 from quirework.sources.archive import SCHEMAS
 
 FILES_PER_BATCH = 1_000
@@ -46,12 +47,19 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch of the query's output."""
+        """Bring the stored tables up to date with one batch of the query's output.
+
+        Intermediate tables that are first made here last only as long as the batch.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.store(batch, batch_id)
+
     def start(
         self, landing: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
     ) -> StreamingQuery:
@@ -63,7 +71,7 @@ class StreamingJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .start()
         )
 

@@ -9,11 +9,14 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from quirework import filesystem
 from quirework.functions.text import Tokenizer
 from quirework.plans import corpus_report
 from quirework.plans.maintenance import BookTable, CatalogueHistory, DocumentFrequencies
 from quirework.queries import maintenance
 from quirework.queries.index import QUERIES, statement_of
+from quirework.scratch import scratch_path
+from quirework.settings import BROADCAST_BYTES
 from quirework.sources.archive import Archive
 from quirework.streaming import books, lines
 from tests.archives import frame, odd_tables, write_archive, write_rows
@@ -134,6 +137,19 @@ def test_a_stream_survives_a_stop_between_storing_and_committing(
     assert_same_table(QUERIES[name](spark, folder, target), expected)
 
 
+def test_batches_leave_no_scratch_behind(spark, odd_archive, originals, configure, tmp_path):
+    configure({BROADCAST_BYTES.key: "9000"})
+    for number, rows in enumerate(shuffled_parts("book_deliveries", 2)):
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "book_deliveries", rows)
+    job = books.SimilarArrivals(spark, str(tmp_path / "job"), originals, Tokenizer())
+    run_folder = scratch_path(spark, "unused").rpartition("/")[0]
+    standing = set(filesystem.child_names(spark, run_folder))
+
+    matches = job.catch_up(str(tmp_path / "landing"), files_per_batch=1)
+    assert set(filesystem.child_names(spark, run_folder)) == standing
+    assert_same_table(matches, run_sql(statement_of("stream_similar_books"), odd_archive))
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, odd_archive, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
