@@ -13,14 +13,19 @@ from pyspark.sql.types import IntegralType, StringType
 from quirework.scratch import materialize, materialize_measured
 from quirework.settings import BROADCAST_BYTES, PAIR_ROWS_PER_KEY, ROWS_PER_KEY
 
-# Only the largest keys are split. Any other key holds less than one part in this many.
-MAX_HOT_KEYS = 100_000
+# Hot keys are hashed into this many slots, which bounds their table however many they are. A key
+# is cut into as many pieces as the largest key of its slot needs.
+HOT_SLOTS = 1 << 18
 JOINED_ROWS_PER_TASK = 8_000_000
 
 # A part of a table is picked to fill this much of the broadcast limit, as its rows may be longer.
 BROADCAST_FILL = 0.7
 
 
+def _slot(on: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*on), F.lit(HOT_SLOTS))
+
+
 class HotKeys:
     """The keys that have too many rows for one task, and how many pieces each is cut into.
 
@@ -42,11 +47,8 @@ class HotKeys:
         limit = limit or ROWS_PER_KEY.of(spark)
         hot = (
             counts.where(F.col(rows) > limit)
-            .select(F.xxhash64(*on).alias("_key"), F.ceil(F.col(rows) / limit).alias("_pieces"))
-            .orderBy(F.desc("_pieces"))
-            .limit(MAX_HOT_KEYS)
-            .groupBy("_key")
-            .agg(F.max("_pieces").alias("_pieces"))
+            .groupBy(_slot(on).alias("_slot"))
+            .agg(F.ceil(F.max(rows) / limit).alias("_pieces"))
             .toArrow()
         )
         return cls(on, spark.createDataFrame(hot) if hot.num_rows else None, rows)
@@ -77,8 +79,8 @@ class HotKeys:
         if self._pieces is None:
             return rows
         return (
-            rows.withColumn("_key", F.xxhash64(*self._on))
-            .join(F.broadcast(self._pieces), "_key", "left")
+            rows.withColumn("_slot", _slot(self._on))
+            .join(F.broadcast(self._pieces), "_slot", "left")
             .fillna({"_pieces": 1})
             .select(*rows.columns, salt.alias(*self.salts))
         )
