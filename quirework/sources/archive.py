@@ -33,6 +33,12 @@ def read_stop_words(words: DataFrame) -> frozenset[str]:
     return frozenset(word for (word,) in rows if word)
 
 
+def for_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread a table by its key if it is stored in too few splits to occupy the cluster."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
+
+
 class Archive:
     """The tables of one archive, read with their declared schemas."""
 
@@ -46,23 +52,17 @@ class Archive:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def _for_all_cores(self, table: str, *key: str) -> DataFrame:
-        """Spread a table by its key if it is stored in too few splits to occupy the cluster."""
-        rows = self.table(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
-
     @cached_property
     def books(self) -> DataFrame:
-        return self._for_all_cores("ebooks", "file_name")
+        return for_all_cores(self.table("ebooks"), "file_name")
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._for_all_cores("text_lines", "byte_offset", "file_name")
+        return for_all_cores(self.table("text_lines"), "byte_offset", "file_name")
 
     @cached_property
     def documents(self) -> DataFrame:
-        return self._for_all_cores("documents", "doc_id")
+        return for_all_cores(self.table("documents"), "doc_id")
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
