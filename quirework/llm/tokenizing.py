@@ -69,13 +69,13 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     between an ASCII letter and any other kind of ASCII character.
     """
     cuts = np.zeros(len(data) + 1, bool)
-    letters = (data | 0x20) - np.uint8(ord("a")) < 26
-    cuts[1:-1] = letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
+    cuts[text_bounds] = True
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    blanks = blanks[_SURELY_NO_SPACE[data[blanks + 1]]]
+    blanks = blanks[_SURELY_NO_SPACE[data[blanks + 1]] & ~cuts[blanks + 1]]
     cuts[blanks] = True
     cuts[blanks[data[blanks] != ord(" ")] + 1] = True
-    cuts[text_bounds] = True
+    letters = (data | 0x20) - np.uint8(ord("a")) < 26
+    cuts[1:-1] |= letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
     return np.flatnonzero(cuts)
 
 
