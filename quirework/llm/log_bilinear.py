@@ -81,7 +81,7 @@ class LogBilinear:
         pull[real:] = push.reshape(-1, NOISE_SAMPLES)[real:] = 0
 
         backward = pull[:, None] * true + (push @ false).reshape(predicted.shape)
-        by_position = np.stack([_row_sums(before, backward, len(inputs)) for before in histories[:2]])
+        by_position = np.stack([_row_sums(row, backward, len(inputs)) for row in histories[:2]])
         slopes = (
             (by_position @ positions.transpose(0, 2, 1)).sum(axis=0),
             inputs.T @ by_position,

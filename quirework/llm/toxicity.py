@@ -84,7 +84,7 @@ def word_features(texts: pa.Array) -> SparseRows:
         owners.append(words.texts[longer])
         hashes.append(mix(words.prefixes(width)[longer]))
     rows, features, counts = count_features(np.concatenate(owners), np.concatenate(hashes))
-    return SparseRows(len(texts), rows, features, 2 * counts / (counts + 1))
+    return SparseRows(len(texts), rows, features, 1 + np.log(counts))
 
 
 @dataclass(frozen=True)
