@@ -44,6 +44,9 @@ PRIOR_LOGIT = -3.0
 MIN_EXCESS = 4.0
 MIN_EVIDENCE = 10.0
 
+# Using one cue more often than this makes no further difference.
+TELLING_USES = 3
+
 
 def labelled_examples(documents: DataFrame, labels: DataFrame, per_class: int = 5_000) -> DataFrame:
     """``doc_id``, ``text`` and ``toxic`` of at most ``per_class`` toxic and as many clean ids.
@@ -76,7 +79,7 @@ def with_categories(
 
 
 def word_features(texts: pa.Array) -> SparseRows:
-    """The damped counts of each text's words and of their stems."""
+    """The counts of each text's words and of their stems."""
     words = Words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
     owners, hashes = [words.texts], [words.hashes]
     for width in STEM_BYTES:
@@ -84,7 +87,40 @@ def word_features(texts: pa.Array) -> SparseRows:
         owners.append(words.texts[longer])
         hashes.append(mix(words.prefixes(width)[longer]))
     rows, features, counts = count_features(np.concatenate(owners), np.concatenate(hashes))
-    return SparseRows(len(texts), rows, features, 1 + np.log(counts))
+    return SparseRows(len(texts), rows, features, counts)
+
+
+@dataclass(frozen=True)
+class WordList:
+    """Some ``features``, and the share that each has of the features of harmless texts."""
+
+    features: pd.Index
+    harmless_rates: np.ndarray
+
+    @classmethod
+    def of(cls, counts: SparseRows, harmless: np.ndarray) -> WordList:
+        """The features that more than one row holds."""
+        codes, features = pd.factorize(counts.columns)
+        uses = np.bincount(codes, counts.values * harmless[counts.rows])
+        return cls(pd.Index(features), uses / max(uses.sum(), 1)).only(np.bincount(codes) > 1)
+
+    def __len__(self) -> int:
+        return len(self.features)
+
+    def only(self, chosen: np.ndarray) -> WordList:
+        return WordList(self.features[chosen], self.harmless_rates[chosen])
+
+    def excess(self, counts: SparseRows) -> SparseRows:
+        """By how many doublings each use exceeds what a harmless text as long might show.
+
+        A long text holds nearly every word now and then, and must not be flagged for its length.
+        """
+        lengths = np.bincount(counts.rows, counts.values, counts.height)
+        places = self.features.get_indexer(counts.columns)
+        known = replace(counts, columns=places).cells(places >= 0)
+        allowed = MIN_EXCESS * self.harmless_rates[known.columns] * lengths[known.rows]
+        ratio = np.clip((1 + known.values) / (1 + allowed), 1, 1 + TELLING_USES)
+        return replace(known, values=np.log2(ratio))
 
 
 @dataclass(frozen=True)
@@ -97,7 +133,7 @@ class ToxicityChain:
     """
 
     categories: tuple[str, ...]
-    cues: pd.Index
+    cues: WordList
     models: tuple[LinearModel, ...]
 
     @classmethod
@@ -124,15 +160,13 @@ class ToxicityChain:
         ).toArrow()
         fold = table["lot"].to_numpy() % folds
         labels = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
-        matrix = SparseRows.from_table(table)
-        features, holders = np.unique(matrix.columns, return_counts=True)
-        vocabulary = pd.Index(features[holders > 1])
-        matrix = _in_vocabulary(matrix, vocabulary)
-        models = _fit_chain(matrix, len(vocabulary), labels, fold)
+        counts = SparseRows.from_table(table)
+        vocabulary = WordList.of(counts, harmless=labels[:, -1] == 0)
+        models = _fit_chain(vocabulary.excess(counts), len(vocabulary), labels, fold)
         used = np.any([model.weights != 0 for model in models], axis=0)
         used[len(vocabulary) :] = True
         models = tuple(replace(model, weights=model.weights[used]) for model in models)
-        return cls(tuple(categories), vocabulary[used[: len(vocabulary)]], models)
+        return cls(tuple(categories), vocabulary.only(used[: len(vocabulary)]), models)
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Each ``doc_id`` with a probability ``p_<category>`` per category.
@@ -149,7 +183,7 @@ class ToxicityChain:
         return filter_texts(documents, lambda texts: self._predict(texts)[-1] < threshold)
 
     def _predict(self, texts: pa.Array) -> list[np.ndarray]:
-        matrix = _in_vocabulary(word_features(texts), self.cues)
+        matrix = self.cues.excess(word_features(texts))
         probabilities = []
         for column, model in enumerate(self.models, len(self.cues)):
             probabilities.append(model.probabilities(matrix))
@@ -157,11 +191,6 @@ class ToxicityChain:
         return probabilities
 
 
-def _in_vocabulary(matrix: SparseRows, vocabulary: pd.Index) -> SparseRows:
-    places = vocabulary.get_indexer(matrix.columns)
-    return replace(matrix, columns=places).cells(places >= 0)
-
-
 def _fit_chain(
     words: SparseRows, width: int, labels: np.ndarray, fold: np.ndarray
 ) -> list[LinearModel]:
