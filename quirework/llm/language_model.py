@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -197,7 +198,8 @@ def _averaged_pass(
             yield lexicon.histories(symbols, bounds)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy, seen = network.trained_on(histories(batches), learning_rate, seed=0)
+        seed = TaskContext.get().partitionId()
+        copy, seen = network.trained_on(histories(batches), learning_rate, seed)
         change = np.pad(copy.flat - network.flat, (0, -len(copy.flat) % PARAMETERS_PER_ROW))
         rows = np.arange(len(change) // PARAMETERS_PER_ROW + 1)
         columns = [rows[1:], np.full(rows[-1], seen), list_array(change, rows * PARAMETERS_PER_ROW)]
