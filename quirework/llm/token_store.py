@@ -102,7 +102,9 @@ class TokenStore:
 
 
 def _uri(spark: SparkSession, path: str) -> str:
-    return filesystem.resolve(spark, path)[1].toUri().toASCIIString()
+    """A Hadoop path as pyarrow spells it."""
+    qualified = filesystem.resolve(spark, path)[1].toUri().toASCIIString()
+    return qualified.replace("s3a://", "s3://", 1)
 
 
 def _encoded(
