@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from contextlib import nullcontext
 from itertools import accumulate
 
 import duckdb
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from quirework.llm import queries
+from quirework.llm import cli, queries
 from quirework.scratch import materialize
 from tests.archives import read_rows
 from tests.comparing import assert_rows, assert_same_table, rows_of
@@ -141,3 +142,9 @@ def test_the_pipeline_on_empty_tables(spark, small_archive, tmp_path):
         empty = pq.read_schema(f"{small_archive}/{table}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_publishes_a_result(spark, small_archive, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: nullcontext(spark))
+    cli.main([small_archive, str(tmp_path / "verdicts"), "url_verdicts"])
+    assert pq.read_table(tmp_path / "verdicts").num_rows == len(read_rows(small_archive, "pages"))
