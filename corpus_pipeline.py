@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quirework.llm import packing, queries
+from quirework.llm.cli import job_parser, run_job
 from quirework.llm.decontamination import Benchmark
 from quirework.llm.jaccard_join import JaccardJoin
 from quirework.llm.quality import QualityClassifier
@@ -53,3 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    run_job(run, job_parser(__doc__.splitlines()[0]).parse_args())
