@@ -1,6 +1,7 @@
 """Cosine similarity between sparse term vectors.
 
-The searches are ``single`` for one book, ``nearest`` for every book, ``threshold`` for close pairs
-and ``approximate`` for corpora beyond those. They work on stored ``vectors`` by two methods:
-``prefixes`` joins on rare terms only, and ``exact`` multiplies the matrix one ``tile`` at a time.
+The searches are ``single`` for one book, ``nearest`` for many, ``threshold`` for close pairs,
+``histogram`` for their distribution and ``approximate`` for corpora beyond those. They join stored
+``vectors`` on their terms, through ``postings`` or ``prefixes``, and leave out the terms that
+cannot matter. Only ``all_pairs``, whose result is every pair, multiplies the whole matrix.
 """

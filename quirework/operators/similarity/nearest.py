@@ -1,69 +1,69 @@
-"""Exactly the nearest neighbours of every vector, by the cheaper of two methods.
+"""Exactly the nearest neighbours of many vectors, by one plan at every size.
 
-A quick approximate search gives each vector ``k`` partners, and so a floor that its true nearest
-must reach. Where that floor is high, as for a book with several editions, prefix filtering finds
-everything above it from a few rare terms. The other vectors are multiplied with the whole set.
+Meeting only the heaviest holders of its terms gives each vector ``k`` partners at a linear cost,
+and so a floor that its true nearest must reach. The search proper then skips as many of the
+vector's common terms as that floor allows. A vector with close neighbours joins rare terms only;
+one without them still meets every vector that shares one of its weightier terms.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirework.operators.similarity import approximate, exact
-from quirework.operators.similarity.prefixes import (
-    candidate_partners,
-    entries_with_tails,
-    in_prefix,
-)
-from quirework.operators.similarity.vectors import COSINE_DECIMALS, VectorSet, score_pairs
+from quirework.operators.ranking import top_per_group
+from quirework.operators.similarity import postings
+from quirework.operators.similarity.vectors import VectorSet, closest_first
 from quirework.scratch import materialize
-from quirework.settings import NEIGHBOURS_WITHOUT_INDEX
 
-LOG = logging.getLogger(__name__)
+NEIGHBOURS = 5
+
+# Floors come from terms of at least this weight, of which a unit vector has at most 400.
+HEAVY_WEIGHT = 0.05
+
+
+def ranked_neighbours(candidates: DataFrame, k: int, key: str = "id") -> DataFrame:
+    """The ``k`` closest of each key's distinct candidates."""
+    ranked = top_per_group(candidates, [key], k, closest_first("other"))
+    return ranked.select(key, "place", "other", "cosine_similarity")
+
 
-# Joining one posting costs about as much as this many cells of a tile.
-CELLS_PER_POSTING = 8
+def lower_bounds(asking: DataFrame, offered: DataFrame, holders: int) -> DataFrame:
+    """Part of the cosine of each asker with the heaviest ``holders`` of each of its heavy terms."""
+    heavy = F.col("weight") >= HEAVY_WEIGHT
+    leading = postings.champions(offered.where(heavy), holders)
+    return postings.shared_products(asking.where(heavy), leading)
 
 
-def nearest_neighbours(vectors: VectorSet, k: int = exact.NEIGHBOURS) -> DataFrame:
+def nearest_beyond(known: DataFrame, asking: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """The true ``k`` nearest, given some ``known`` pairs whose cosines are not overstated."""
+    ranked = top_per_group(known, ["id"], k, [F.desc("cosine_similarity")])
+    floors = ranked.where(F.col("place") == k).selectExpr("id", "cosine_similarity AS floor")
+    with_floors = asking.join(floors, "id", "left").fillna({"floor": 0.0})
+    return ranked_neighbours(postings.cosines_above(with_floors, offered), k)
+
+
+def nearest_among(asking: DataFrame, offered: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """For each ``id`` of the asking entries, the ``k`` nearest of the stored, offered ones."""
+    return nearest_beyond(lower_bounds(asking, offered, 2 * k + 2), asking, offered, k)
+
+
+def nearest_neighbours(vectors: VectorSet, k: int = NEIGHBOURS) -> DataFrame:
     """For each ``id``, the ``k`` ``other`` vectors with the highest positive cosine."""
 
     def search(among: VectorSet) -> DataFrame:
-        if among.size <= NEIGHBOURS_WITHOUT_INDEX.of(among.table.sparkSession):
-            return exact.nearest_within(among, k)
-        return _with_index(among, k)
+        entries = materialize(postings.entries_of(among.table).where("doc_freq > 1"), "postings")
+        return nearest_among(entries, entries, k)
 
     return vectors.neighbours_by(search, k)
 
 
-def _floors(vectors: VectorSet, k: int) -> DataFrame:
-    """Per ``number``, a cosine that its ``k`` nearest and all that tie with them are above."""
-    known = approximate.neighbours_under_heavy_terms(vectors, k, *approximate.EFFORTS[0])
-    floor = F.col("cosine_similarity") - 2 * 10**-COSINE_DECIMALS
-    last = known.where((F.col("place") == k) & (floor > 0)).select("id", floor.alias("floor"))
-    return last.join(vectors.table.select("id", "number"), "id").drop("id")
-
-
-def _with_index(vectors: VectorSet, k: int) -> DataFrame:
-    entries = entries_with_tails(vectors.table).join(_floors(vectors, k), "number", "left")
-    entries = materialize(entries, "entries")
-    indexed = materialize(
-        entries.where(in_prefix(F.col("floor")))
-        .groupBy("number")
-        .agg(F.sum("doc_freq").alias("postings"))
-        .where(F.col("postings") * CELLS_PER_POSTING < vectors.size),
-        "indexed",
-    )
-    served = indexed.count()
-    LOG.info("the index is the cheaper way for %d of %d vectors", served, vectors.size)
-    # Multiplying a set with itself serves both ends of each pair, so it costs as much as half.
-    if 2 * served <= vectors.size:
-        return exact.nearest_within(vectors, k)
-
-    candidates = candidate_partners(entries.join(indexed, "number", "semi"), entries)
-    found = exact.ranked_neighbours(score_pairs(candidates, vectors.table), k)
-    others = vectors.table.join(indexed, "number", "anti")
-    return found.unionByName(exact.nearest_to(others, vectors.table, k))
+def nearest_to(
+    queries: DataFrame, offered: DataFrame, k: int = NEIGHBOURS, key: str = "id"
+) -> DataFrame:
+    """For each ``key`` of some unit vectors, the ``k`` nearest with another id in stored entries.
+
+    This is for a batch that is small beside the index, which is scanned once and not prepared.
+    """
+    asking = postings.entries_of(queries, *{key} - {"id"})
+    return ranked_neighbours(postings.shared_products(asking, offered), k, key)

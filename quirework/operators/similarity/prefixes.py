@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quirework.operators.joins import pair_join
@@ -21,8 +21,6 @@ from quirework.scratch import materialize
 # The bound as a share of the floor. Less means longer prefixes and fewer candidates.
 BOUND_SHARE = 0.85
 
-_AS_OTHER = {name: f"other_{name}" for name in ("number", "weight", "tail")}
-
 
 def entries_with_tails(vectors: DataFrame) -> DataFrame:
     """From ``VectorSet`` rows, one row per ``term`` that other documents hold too, with its tail.
@@ -37,46 +35,31 @@ def entries_with_tails(vectors: DataFrame) -> DataFrame:
         vectors.repartition("number")
         .select("number", entries.alias("word", "weight", "doc_freq"))
         .where(F.col("doc_freq") > 1)
-        .select("number", F.xxhash64("word").alias("term"), "doc_freq", "weight", tail)
+        .select("number", F.xxhash64("word").alias("term"), "weight", tail)
     )
 
 
-def in_prefix(floor: Column | float) -> Column:
-    """Whether an entry comes early enough in its vector to matter for reaching ``floor``."""
-    return F.col("tail") >= floor * BOUND_SHARE
-
-
-def _meetings(asking: DataFrame, offered: DataFrame, floor: Column | float) -> DataFrame:
-    others = offered.select("term", *_AS_OTHER).withColumnsRenamed(_AS_OTHER)
-    met = pair_join(asking, others, ["term"])
-    return met.where(F.col("tail") * F.col("other_tail") >= floor * BOUND_SHARE)
-
+def prefix_meetings(entries: DataFrame, bound: float) -> DataFrame:
+    """Two entries of a term, once, wherever the product of their tails reaches ``bound``.
 
-def _promising(meetings: DataFrame, floor: Column | float) -> DataFrame:
-    gathered = F.sum(F.col("weight") * F.col("other_weight"))
-    needed = F.min(F.lit(floor)) * (1 - BOUND_SHARE)
-    pairs = meetings.groupBy("number", "other_number").agg((gathered >= needed).alias("enough"))
-    return pairs.where("enough").drop("enough")
-
-
-def candidate_pairs(vectors: DataFrame, floor: float) -> DataFrame:
-    """``number`` and ``other_number`` of the pairs that may reach one ``floor``, each pair once."""
-    prefixes = materialize(entries_with_tails(vectors).where(in_prefix(floor)), "prefixes")
+    The columns of one of them begin with ``other_``. ``number`` is the smaller of the two.
+    """
+    prefixes = materialize(entries.where(F.col("tail") >= bound), "prefixes")
     # Of two tails whose product reaches the bound, the longer reaches its square root.
-    longer = prefixes.where(F.col("tail") >= math.sqrt(floor * BOUND_SHARE))
-    once = _meetings(longer, prefixes, floor).where(
-        "tail > other_tail OR (tail = other_tail AND number > other_number)"
+    longer = prefixes.where(F.col("tail") >= math.sqrt(bound))
+    as_other = {name: f"other_{name}" for name in prefixes.columns if name != "term"}
+    once = (
+        pair_join(longer, prefixes.withColumnsRenamed(as_other), ["term"])
+        .where(F.col("tail") * F.col("other_tail") >= bound)
+        .where("tail > other_tail OR (tail = other_tail AND number > other_number)")
     )
     ends = ("number", "other_number")
-    ordered = once.withColumns({"number": F.least(*ends), "other_number": F.greatest(*ends)})
-    return _promising(ordered, floor)
+    return once.withColumns({"number": F.least(*ends), "other_number": F.greatest(*ends)})
 
 
-def candidate_partners(asking: DataFrame, offered: DataFrame) -> DataFrame:
-    """For each asking ``number``, every ``other_number`` that may reach its own ``floor``.
-
-    Both sides are stored ``entries_with_tails``; the asking side adds the ``floor`` column.
-    """
-    floor = F.col("floor")
-    meetings = _meetings(asking.where(in_prefix(floor)), offered, floor)
-    return _promising(meetings.where(F.col("number") != F.col("other_number")), floor)
+def candidate_pairs(vectors: DataFrame, floor: float) -> DataFrame:
+    """``number`` and ``other_number`` of the pairs that may reach one ``floor``, each pair once."""
+    meetings = prefix_meetings(entries_with_tails(vectors), floor * BOUND_SHARE)
+    enough = F.sum(F.col("weight") * F.col("other_weight")) >= floor * (1 - BOUND_SHARE)
+    pairs = meetings.groupBy("number", "other_number").agg(enough.alias("enough"))
+    return pairs.where("enough").drop("enough")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quirework.functions.numbers import in_steps
 from quirework.operators.ranking import top_per_group
-from quirework.operators.similarity.exact import NEIGHBOURS
+from quirework.operators.similarity.nearest import NEIGHBOURS
 from quirework.operators.similarity.vectors import closest_first
 from quirework.operators.weighting import SCORE_DECIMALS, TERMS_PER_VECTOR
+from quirework.scratch import materialize
 
 SWEEP_CUTS = (25, 50, 100, 200, 400)
 
@@ -51,13 +52,14 @@ def leading_shared_terms(
 
     A pair's ``contribution`` over all of its shared terms sums to its cosine.
     """
-    nearest = [row["other_book"] for row in similar_books(top_terms, book, k=k).collect()]
+    kept = materialize(top_terms.where(F.col("place") <= TERMS_PER_VECTOR), "top-terms")
+    nearest = similar_books(kept, book, k=k).select(F.col("other_book").alias("file_name"))
     squares = F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy("file_name"))
-    units = top_terms.where(F.col("place") <= TERMS_PER_VECTOR).select(
-        "file_name", "word", (F.col("tfidf") / F.sqrt(squares)).alias("weight")
-    )
-    own = units.where(F.col("file_name") == book).toDF("book", "word", "own_weight")
-    others = units.where(F.col("file_name").isin(nearest)).toDF("other_book", "word", "weight")
+    unit = ["file_name", "word", F.col("tfidf") / F.sqrt(squares)]
+    own = kept.where(F.col("file_name") == book).select(unit).toDF("book", "word", "own_weight")
+    # At most k names.
+    others = kept.join(F.broadcast(nearest), "file_name", "semi").select(unit)
+    others = others.toDF("other_book", "word", "weight")
     contribution = F.col("own_weight") * F.col("weight")
     shared = others.join(own, "word").withColumn("contribution", contribution)
     largest_first = [in_steps("contribution", SCORE_DECIMALS).desc(), "word"]

@@ -1,19 +1,14 @@
-"""Exactly the pairs above a cosine threshold, and the closest pairs of all.
-
-Candidates come from prefix filtering, or from tiles while the set is too small to repay an index.
-"""
+"""Exactly the pairs above a cosine threshold, and the closest pairs of all, by prefix filtering."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quirework.operators.ranking import top
-from quirework.operators.similarity.exact import all_pairs, over_own_pairs
+from quirework.operators.similarity.nearest import lower_bounds
+from quirework.operators.similarity.postings import entries_of
 from quirework.operators.similarity.prefixes import candidate_pairs
-from quirework.operators.similarity.tile import Tile
 from quirework.operators.similarity.vectors import (
     COSINE_DECIMALS,
     PairSearch,
@@ -23,70 +18,56 @@ from quirework.operators.similarity.vectors import (
     reaches,
     score_pairs,
 )
-from quirework.scratch import materialize
-from quirework.settings import PAIRS_WITHOUT_INDEX
 
 RELATED = 0.5
 
+# The pairs that set the floor for the closest ones lean on a term that is among these first few.
+LEADING_TERMS = 8
 
-def _multiplied_candidates(vectors: DataFrame, size: int, lowest: float) -> DataFrame:
-    def listed(tile: Tile) -> Iterator[pa.Table]:
-        for rows, columns, _ in tile.pairs(lowest):
-            ends = [tile.left["number"].take(rows), tile.right["number"].take(columns)]
-            yield pa.table(ends, names=["number", "other_number"])
-
-    table = vectors.select("id", "number", "terms", "weights")
-    return over_own_pairs(table, size, listed, "number bigint, other_number bigint")
-
-
-def _worth_indexing(vectors: VectorSet) -> bool:
-    return vectors.size > PAIRS_WITHOUT_INDEX.of(vectors.table.sparkSession)
 
-
-def _search(vectors: VectorSet, threshold: float) -> PairSearch:
+def floor_for(threshold: float) -> float:
+    """A cosine below all that reach ``threshold`` once they are rounded."""
     if threshold <= 0:
-        raise ValueError("threshold must be positive; exact.all_pairs lists every pair")
-    lowest = threshold - 10**-COSINE_DECIMALS
+        raise ValueError("threshold must be positive; all_pairs lists every pair")
+    return threshold - 10**-COSINE_DECIMALS
 
-    def search(rows: DataFrame) -> DataFrame:
-        if _worth_indexing(vectors):
-            candidates = candidate_pairs(rows, lowest)
-        else:
-            candidates = _multiplied_candidates(rows, vectors.size, lowest)
-        return score_pairs(candidates, rows).where(reaches(threshold))
 
-    return search
+def _search(threshold: float) -> PairSearch:
+    floor = floor_for(threshold)
+    return lambda rows: score_pairs(candidate_pairs(rows, floor), rows).where(reaches(threshold))
 
 
 def links_above(vectors: VectorSet, threshold: float = RELATED) -> DataFrame:
     """Enough of ``pairs_above`` to connect the same vectors, without all pairs among copies."""
-    return vectors.links_by(_search(vectors, threshold))
+    return vectors.links_by(_search(threshold))
 
 
 def pairs_above(vectors: VectorSet, threshold: float = RELATED) -> DataFrame:
     """Every pair of the set whose cosine reaches ``threshold``, with its ``shared_terms``."""
-    return vectors.pairs_by(_search(vectors, threshold))
+    return vectors.pairs_by(_search(threshold))
+
+
+def _cosine_of_some(vectors: DataFrame, n: int) -> float:
+    """A cosine that ``n`` pairs reach, from those that agree most in their leading terms, or 0."""
+    arrays = ("terms", "weights", "doc_freqs")
+    leading = [F.slice(name, 1, LEADING_TERMS).alias(name) for name in arrays]
+    entries = entries_of(vectors.select(F.col("number").alias("id"), *leading))
+    bounds = in_name_order(lower_bounds(entries, entries, LEADING_TERMS))
+    promising = bounds.orderBy(*closest_first("id", "other")).limit(10 * n)
+    pairs = promising.selectExpr("id AS number", "other AS other_number").distinct()
+    cosines = sorted(row["cosine_similarity"] for row in score_pairs(pairs, vectors).collect())
+    return cosines[-n] if len(cosines) >= n else 0.0
 
 
-def closest_pairs(
-    vectors: VectorSet, n: int = 20, thresholds: Sequence[float] = (0.9, RELATED)
-) -> DataFrame:
+def closest_pairs(vectors: VectorSet, n: int = 20) -> DataFrame:
     """The ``n`` most similar pairs with their ``place``.
 
-    The first of the falling ``thresholds`` that ``n`` pairs reach settles it. Failing all of
-    them, the whole matrix is multiplied and each tile names its own best.
+    A cheap pass finds ``n`` good pairs, and one prefix join then finds all that are as good.
     """
     if vectors.has_crowds:
         # Ties go to the smaller names, so later copies cannot be among the first n pairs.
         vectors = vectors.first_copies(n + 1)
-
-    def leading(pairs: DataFrame) -> DataFrame:
-        leaders = top(pairs, n, closest_first("id", "other"))
-        return leaders.select("place", "id", "other", "cosine_similarity")
-
-    for threshold in thresholds if _worth_indexing(vectors) else ():
-        pairs = in_name_order(_search(vectors, threshold)(vectors.table))
-        found = materialize(leading(pairs), "closest-pairs")
-        if found.count() == n:
-            return found
-    return leading(all_pairs(vectors, leading=n))
+    floor = max(_cosine_of_some(vectors.table, n) - 2 * 10**-COSINE_DECIMALS, 0.0)
+    pairs = in_name_order(score_pairs(candidate_pairs(vectors.table, floor), vectors.table))
+    leaders = top(pairs.where("shared_terms > 0"), n, closest_first("id", "other"))
+    return leaders.select("place", "id", "other", "cosine_similarity")

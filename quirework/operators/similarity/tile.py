@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quirework.operators.similarity.vectors import COSINE_DECIMALS
 from quirework.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,47 +59,12 @@ class Tile:
             slab += np.bincount(cell, products, slab.size).reshape(slab.shape)
             yield top, np.minimum(slab, 1.0, out=slab)
 
-    def pairs(
-        self, floor: float = 0.0, leading: int | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Left row, right row and cosine of each pair above ``floor``, every pair once.
-
-        With ``leading``, the floor rises to just below the lowest of that many best so far.
-        """
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Left row, right row and cosine of each pair that shares a term, every pair once."""
         for top, slab in self.slabs():
-            chosen = slab > floor
-            if self.is_square:
-                chosen = np.triu(chosen, top + 1)
-            if leading and np.count_nonzero(chosen) > leading:
-                lowest = np.partition(slab[chosen], -leading)[-leading]
-                floor = max(floor, lowest - 2 * 10**-COSINE_DECIMALS)
-                chosen &= slab > floor
-            rows, columns = np.nonzero(chosen)
+            rows, columns = np.nonzero(np.triu(slab, top + 1) if self.is_square else slab)
             yield rows + top, columns, slab[rows, columns]
 
-    def nearest(self, k: int, key: str = "id", both_ways: bool = False) -> pa.Table:
-        """Each left row's ``k`` best partners with another ``id``; if asked, each right row's."""
-        itself = pc.index_in(self.left["id"], self.right["id"].combine_chunks())
-        itself = itself.fill_null(-1).to_numpy()
-        found = []
-        best_rows = np.zeros((self.right.num_rows, k), dtype=np.int64)
-        best_cosines = np.zeros((self.right.num_rows, k))
-        for top, slab in self.slabs():
-            own = itself[top : top + len(slab)]
-            slab[np.flatnonzero(own >= 0), own[own >= 0]] = 0.0
-            found.append(_listed(self.left[key][top:], self.right["id"], *_best(slab, k), key))
-            if both_ways:
-                picks, best_cosines = _best(np.hstack([best_cosines, slab.T]), k)
-                earlier = np.take_along_axis(best_rows, np.minimum(picks, k - 1), axis=1)
-                best_rows = np.where(picks < k, earlier, picks - k + top)
-        found.append(_listed(self.right[key], self.left["id"], best_rows, best_cosines, key))
-        return pa.concat_tables(found)
-
-
-def in_steps(cosines: np.ndarray) -> np.ndarray:
-    """Cosines as whole millionths, the precision at which they are compared."""
-    return (cosines * 10**COSINE_DECIMALS + 0.5).astype(np.int32, order="C")
-
 
 def _entries(vectors: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     terms, weights = (vectors[name].combine_chunks() for name in ("terms", "weights"))
@@ -114,29 +78,3 @@ def _dense(
     matrix = np.zeros((height, np.count_nonzero(is_dense)))
     matrix[row[chosen], (np.cumsum(is_dense) - 1)[code[chosen]]] = weight[chosen]
     return matrix
-
-
-def _best(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and values of each row's ``k`` highest cosines, leftmost first; 0 where too few."""
-    merit = in_steps(cosines)
-    merit += cosines > 0
-    rows = np.arange(len(cosines))
-    columns, values = np.zeros((len(rows), k), dtype=np.int64), np.zeros((len(rows), k))
-    for place in range(k):
-        columns[:, place] = picked = merit.argmax(axis=1)
-        values[:, place] = cosines[rows, picked] * (merit[rows, picked] > 0)
-        merit[rows, picked] = 0
-    return columns, values
-
-
-def _listed(
-    keys: pa.ChunkedArray, others: pa.ChunkedArray, picks: np.ndarray, cosines: np.ndarray, key: str
-) -> pa.Table:
-    real = cosines > 0
-    return pa.table(
-        {
-            key: keys.take(np.nonzero(real)[0]),
-            "other": others.take(picks[real]),
-            "cosine_similarity": cosines[real],
-        }
-    )

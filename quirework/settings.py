@@ -33,8 +33,3 @@ PAIR_ROWS_PER_KEY = Limit("spark.quirework.pairRowsPerKey", 1_000)
 
 # Sparse vectors on each side of one tile of a matrix product.
 VECTORS_PER_BLOCK = Limit("spark.quirework.vectorsPerBlock", 16_000)
-
-# Up to this many vectors, multiplying them all is quicker than an index: for finding the close
-# pairs, and for finding everyone's nearest.
-PAIRS_WITHOUT_INDEX = Limit("spark.quirework.pairsWithoutIndex", 32_000)
-NEIGHBOURS_WITHOUT_INDEX = Limit("spark.quirework.neighboursWithoutIndex", 400_000)

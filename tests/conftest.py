@@ -28,7 +28,6 @@ TIGHT_LIMITS = {
     settings.ROWS_PER_KEY.key: "8",
     settings.PAIR_ROWS_PER_KEY.key: "6",
     settings.VECTORS_PER_BLOCK.key: "24",
-    settings.PAIRS_WITHOUT_INDEX.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200",
     # No result may depend on the session's time zone either.

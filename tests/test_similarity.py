@@ -3,28 +3,44 @@
 from __future__ import annotations
 
 import math
+import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quirework.functions.text import Tokenizer
-from quirework.operators.similarity import approximate, exact, nearest, single, threshold, tile
+from quirework.operators.similarity import (
+    approximate,
+    nearest,
+    postings,
+    prefixes,
+    sieve,
+    single,
+    threshold,
+    tile,
+)
+from quirework.operators.similarity.all_pairs import all_pairs, tile_number
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.operators.weighting import TfIdf, from_book_vectors
+from quirework.queries.inputs import book_vectors_of
 from quirework.queries.similarity import (
     approx_nearest_books,
     approx_similar_pairs,
+    book_families,
     nearest_books_for_all,
     similar_pairs_above_threshold,
+    top_similar_pairs,
 )
 from quirework.queries.weighting import book_vectors
-from quirework.settings import NEIGHBOURS_WITHOUT_INDEX, PAIRS_WITHOUT_INDEX
 from quirework.sources.archive import Archive
 from tests import brute_force
-from tests.archives import frame
+from tests.archives import VOCABULARY, frame, write_archive
 from tests.comparing import assert_rows
 
+MANY_TERMS = ["".join(pair) for pair in product(VOCABULARY, repeat=2)]
 FRUIT = [
     ("1.txt", "apple apple banana"),
     ("2.txt", "Apple, cherry!"),
@@ -46,10 +62,29 @@ def odd_vectors(spark, odd_archive):
     return VectorSet.of(TfIdf(archive.books, archive.tokenizer).vectors())
 
 
-@pytest.fixture(params=["indexed", "multiplied"])
-def either_method(request, configure):
-    if request.param == "indexed":
-        configure({PAIRS_WITHOUT_INDEX.key: "0"})
+@pytest.fixture
+def compared(monkeypatch) -> set[frozenset]:
+    """Every pair of vectors that a join of postings brings together during a test."""
+    pairs, summed = set(), postings._summed
+
+    def recording(meetings, pair):
+        pairs.update(map(frozenset, meetings.select("id", "other").distinct().collect()))
+        return summed(meetings, pair)
+
+    monkeypatch.setattr(postings, "_summed", recording)
+    return pairs
+
+
+def archive_of(folder, bodies: dict[str, list[str]]) -> str:
+    return write_archive(folder, ebooks=[(name, " ".join(terms)) for name, terms in bodies.items()])
+
+
+def nearest_rows(corpus: brute_force.Corpus) -> list[tuple]:
+    return [
+        (name, place, other, corpus.cosine(name, other))
+        for name in corpus.names
+        for place, other in enumerate(corpus.nearest(name), start=1)
+    ]
 
 
 def pairs_reaching(corpus: brute_force.Corpus, least: float) -> list[tuple]:
@@ -69,7 +104,7 @@ def test_weights_count_termless_books_in_the_corpus(fruit):
 
 def test_pairs_are_in_name_order_and_use_the_cut_vectors(fruit):
     def pairs(terms_kept: int):
-        return exact.all_pairs(VectorSet.of(fruit.vectors(terms_kept))).drop("dot_product")
+        return all_pairs(VectorSet.of(fruit.vectors(terms_kept))).drop("dot_product")
 
     whole = [("1.txt", "10.txt", 0.2), ("1.txt", "2.txt", CLOSE), ("10.txt", "2.txt", CLOSE)]
     assert_rows(pairs(200), whole)
@@ -108,23 +143,13 @@ def test_a_tile_is_the_same_in_any_slabs_and_by_either_method(
     matrix = np.vstack([slab for _, slab in product.slabs()])
     assert matrix == pytest.approx(corpus.cosines[::2, 1::2])
 
-    expected = [
-        (name, other, corpus.cosine(name, other))
-        for own, opposite in ((left, right), (right, left))
-        for name in own
-        for other in [near for near in corpus.nearest(name, 999) if near in opposite][:3]
-    ]
-    assert_rows(product.nearest(3, both_ways=True), expected)
-
 
-@pytest.mark.usefixtures("either_method")
 @pytest.mark.parametrize("least", [0.05, 0.3, 0.66, 1.0])
 def test_no_pair_is_missed_at_any_threshold(odd_archive, odd_vectors, least):
     expected = pairs_reaching(brute_force.corpus(odd_archive), least)
     assert_rows(threshold.pairs_above(odd_vectors, least).drop("shared_terms"), expected)
 
 
-@pytest.mark.usefixtures("either_method")
 def test_a_pair_exactly_at_the_threshold_counts(spark):
     books = frame(spark, "ebooks", [("a", "oak elm"), ("b", "elm ash"), ("c", "ash oak")])
     vectors = VectorSet.of(TfIdf(books, Tokenizer()).vectors())
@@ -132,13 +157,11 @@ def test_a_pair_exactly_at_the_threshold_counts(spark):
     assert_rows(threshold.pairs_above(vectors, 0.5), expected)
 
 
-def test_the_index_finds_every_related_pair_of_an_ordinary_archive(spark, small_archive, configure):
-    configure({PAIRS_WITHOUT_INDEX.key: "0"})
+def test_the_index_finds_every_related_pair_of_an_ordinary_archive(spark, small_archive):
     expected = pairs_reaching(brute_force.corpus(small_archive), 0.5)
     assert_rows(similar_pairs_above_threshold(spark, small_archive).drop("shared_terms"), expected)
 
 
-@pytest.mark.usefixtures("either_method")
 @pytest.mark.parametrize("n", [1, 3])
 def test_the_closest_pairs_may_lie_below_every_threshold(fruit, n):
     ranking = [(1, "1.txt", "2.txt", CLOSE), (2, "10.txt", "2.txt", CLOSE)]
@@ -146,7 +169,6 @@ def test_the_closest_pairs_may_lie_below_every_threshold(fruit, n):
     assert_rows(threshold.closest_pairs(VectorSet.of(fruit.vectors()), n), ranking[:n])
 
 
-@pytest.mark.usefixtures("either_method")
 def test_stored_vectors_serve_a_later_search(spark, odd_archive, tmp_path):
     path = str(tmp_path / "vectors")
     book_vectors(spark, odd_archive, path)
@@ -160,29 +182,34 @@ def test_a_threshold_must_be_positive(odd_vectors):
         threshold.pairs_above(odd_vectors, 0)
 
 
-@pytest.mark.parametrize(
-    ("archive", "cells_per_posting", "index_is_used"),
-    [("small_archive", 0, True), ("odd_archive", 0.08, True), ("odd_archive", 0.15, False)],
-)
-def test_the_nearest_are_the_same_however_the_work_is_divided(
-    spark, request, configure, monkeypatch, caplog, archive, cells_per_posting, index_is_used
-):
-    folder = request.getfixturevalue(archive)
-    configure({NEIGHBOURS_WITHOUT_INDEX.key: "0"})
-    monkeypatch.setattr(nearest, "CELLS_PER_POSTING", cells_per_posting)
-    with caplog.at_level("INFO", nearest.LOG.name):
-        found = nearest_books_for_all(spark, folder)
-    served, size = caplog.records[0].args
-    assert (2 * served > size) == index_is_used
-    assert served < size or not cells_per_posting
+def test_tile_numbers_do_not_overflow(spark):
+    numbers = spark.range(1).select(tile_number(F.lit(2_000_000_000), F.lit(7)))
+    assert numbers.first()[0] == 2_000_000_000 * 2_000_000_001 // 2 + 7
+
 
+def test_an_archive_in_which_no_pair_is_related(spark, tmp_path):
+    rng = random.Random(0)
+    folder = archive_of(tmp_path, {str(n): rng.sample(MANY_TERMS[:400], 40) for n in range(50)})
     corpus = brute_force.corpus(folder)
-    expected = [
-        (name, place, other, corpus.cosine(name, other))
-        for name in corpus.names
-        for place, other in enumerate(corpus.nearest(name), start=1)
-    ]
-    assert_rows(found, expected)
+    assert similar_pairs_above_threshold(spark, folder).collect() == []
+    assert_rows(book_families(spark, folder), [(name, name, 1) for name in corpus.names])
+    ranking = sorted(pairs_reaching(corpus, 0.01), key=lambda pair: (-round(pair[2], 6), pair))
+    expected = [(place, *pair) for place, pair in enumerate(ranking[:20], start=1)]
+    assert_rows(top_similar_pairs(spark, folder), expected)
+
+
+@pytest.mark.parametrize("terms_of_all", [[], ["chapter", "said", "went"]])
+def test_shelves_with_little_in_common_are_never_compared(spark, tmp_path, compared, terms_of_all):
+    rng = random.Random(1)
+    bodies = {
+        f"{shelf}-{number}": rng.sample(MANY_TERMS[40 * shelf : 40 * shelf + 40], 30) + terms_of_all
+        for shelf, number in product(range(20), range(10))
+    }
+    folder = archive_of(tmp_path, bodies)
+    assert_rows(nearest_books_for_all(spark, folder), nearest_rows(brute_force.corpus(folder)))
+    across = [pair for pair in compared if len({name.partition("-")[0] for name in pair}) > 1]
+    # Only the few heaviest holders of a common term are tried, while the floors are found.
+    assert len(across) <= (12 * len(bodies) if terms_of_all else 0)
 
 
 def test_a_crowd_of_copies_reaches_a_search_only_a_few_times(odd_vectors):
@@ -190,7 +217,7 @@ def test_a_crowd_of_copies_reaches_a_search_only_a_few_times(odd_vectors):
 
     def search(among: VectorSet):
         searched.append(among.size)
-        return exact.nearest_within(among, 2)
+        return nearest.nearest_neighbours(among, 2)
 
     odd_vectors.neighbours_by(search, 2)
     assert searched == [odd_vectors.size - 36 + 3]
@@ -207,6 +234,20 @@ def test_hashing_finds_nearly_all_related_pairs_and_no_others(spark, request, ar
     assert all(pair in found for pair, cosine in related.items() if cosine > 1 - 1e-9)
 
 
+def test_hashing_finds_pairs_that_weight_their_shared_terms_very_differently(spark, tmp_path):
+    bodies = {}
+    for pair in range(200):
+        one, other = (MANY_TERMS[start : start + 20] for start in (40 * pair, 40 * pair + 20))
+        bodies |= {f"{pair}a": one * 7 + other * 2, f"{pair}b": one * 2 + other * 7}
+    assert approx_similar_pairs(spark, archive_of(tmp_path, bodies)).count() >= 197
+
+
+def test_hashing_scores_far_fewer_pairs_than_the_exact_search(spark, medium_archive):
+    vectors = book_vectors_of(Archive(spark, medium_archive)).table
+    sifted = sieve.sifted_pairs(vectors, 0.5, 0.998).count()
+    assert sifted < prefixes.candidate_pairs(vectors, 0.5).count() / 2
+
+
 def neighbour_quality(corpus: brute_force.Corpus, rows: list) -> float:
     """Check that the rows are true and ranked, and give their share of the best possible sum."""
     listed = {name: [] for name in corpus.names}
@@ -224,9 +265,21 @@ def test_near_neighbours_are_nearly_as_close_as_the_nearest(spark, medium_archiv
     assert neighbour_quality(brute_force.corpus(medium_archive), rows) > 0.95
 
 
+def test_near_neighbours_come_from_a_small_share_of_the_pairs(spark, tmp_path, compared):
+    rng = random.Random(2)
+    bodies = {
+        str(number): rng.sample(MANY_TERMS[number // 4 : number // 4 + 20], 8)
+        for number in range(3_000)
+    }
+    folder = archive_of(tmp_path, {name: [*terms * 3, "chapter"] for name, terms in bodies.items()})
+    rows = approx_nearest_books(spark, folder).collect()
+    assert neighbour_quality(brute_force.corpus(folder), rows) > 0.9
+    assert len(compared) < 0.1 * math.comb(len(bodies), 2)
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_a_search_that_fails_its_audit_is_repeated(spark, odd_archive, monkeypatch, caplog):
-    monkeypatch.setattr(approximate, "EFFORTS", ((1, 2), (16, 64)))
+    monkeypatch.setattr(approximate, "FIRST_PROBES", 1)
     with caplog.at_level("INFO", approximate.LOG.name):
         rows = approx_nearest_books(spark, odd_archive).collect()
     assert len(caplog.records) == 2
