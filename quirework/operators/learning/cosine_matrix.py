@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirework.operators.similarity.exact import block_count
+from quirework.operators.similarity.all_pairs import block_count
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.scratch import materialize
 from quirework.shipping import ship_with_tasks
@@ -110,10 +110,11 @@ def _sum_by_term(block: pa.Table, shards: int) -> pa.Table:
     factors = block["factor"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
     counted = factors * block["copies"].to_numpy()[:, None]
     sums = _sparse_times(column, row, weight, len(terms), counted)
-    # Hashes are spread evenly, so equal ranges of them make equal shards.
-    cuts = np.searchsorted(terms, [2**64 * shard // shards - 2**63 for shard in range(1, shards)])
-    sender = [block["block"][0].as_py()] * shards
-    return _messages(sender, range(shards), np.split(terms, cuts), np.split(sums, cuts))
+    # Hashes are spread evenly, so equal ranges of them make equal shards. Only a shard with one of
+    # the block's terms hears from it, so there are never more messages than entries.
+    receivers, starts = np.unique(((terms >> 32) + 2**31) * shards >> 32, return_index=True)
+    sender = [block["block"][0].as_py()] * len(receivers)
+    return _messages(sender, receivers, np.split(terms, starts[1:]), np.split(sums, starts[1:]))
 
 
 def _add_up(shard: pa.Table) -> pa.Table:

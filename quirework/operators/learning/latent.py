@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,8 @@ from quirework.scratch import materialize
 
 LOG = logging.getLogger(__name__)
 
-MAX_PRODUCTS = 12
+# After this many products the trial columns are replaced by the best directions among them.
+PRODUCTS_PER_RESTART = 12
 
 # Directions that the trial columns span more weakly than this are numerical noise.
 RANK_CUTOFF = 1e-10
@@ -88,15 +90,16 @@ def latent_coordinates(
     noise = F.expr(f"transform(sequence(1, {block}), i -> xxhash64(i, id) / pow(2, 63))")
     state = matrix.rows.withColumns({"trial": nothing, "image": nothing, "factor": noise})
 
-    known = np.zeros(dimensions)
-    for products in range(1, MAX_PRODUCTS + 1):
+    known, width = np.zeros(dimensions), 0
+    for products in count(1):
         widened = matrix.times(state).select(
             *matrix.rows.columns,
             F.concat("trial", "factor").alias("trial"),
             F.concat("image", "product").alias("image"),
         )
         state = materialize(widened, "latent")
-        values, mix = _best_directions(state, products * block, block)
+        width += block
+        values, mix = _best_directions(state, width, block)
         settled = np.all(known >= (1 - tolerance) * values[:dimensions] - 1e-9)
         known = values[:dimensions]
         LOG.info("after %d products the eigenvalues sum to %.3f", products, known.sum())
@@ -104,8 +107,9 @@ def latent_coordinates(
             break
         residual = _times(F.concat("trial", "image"), np.vstack([-mix * values, mix]))
         state = state.withColumn("factor", residual)
-    else:
-        raise RuntimeError(f"The eigenvalues did not settle within {MAX_PRODUCTS} products")
+        if width >= PRODUCTS_PER_RESTART * block:
+            best = {name: _times(F.col(name), mix) for name in ("trial", "image")}
+            state, width = state.withColumns(best), block
 
     # A vector that lies wholly within the directions can come out a few bits longer than 1.
     squares = F.aggregate("raw", F.lit(1e-14), lambda total, one: total + one * one)

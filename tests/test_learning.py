@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 
 from quirework.functions.text import Tokenizer
-from quirework.operators.learning import contexts, gaps, topics
+from quirework.operators.learning import contexts, gaps, latent, topics
 from quirework.plans.gap_filling import fill_gaps
 from quirework.queries import learning
 from tests import brute_force
@@ -144,8 +145,15 @@ def test_latent_dimensions_beyond_the_rank_are_zero(spark, tmp_path):
     check_latent_vectors(spark, write_archive(tmp_path, ebooks=rows))
 
 
+def test_a_latent_search_that_needs_many_products_restarts(spark, odd_archive, monkeypatch, caplog):
+    monkeypatch.setattr(latent, "PRODUCTS_PER_RESTART", 1)
+    with caplog.at_level("INFO", latent.LOG.name):
+        check_latent_vectors(spark, odd_archive)
+    assert len(caplog.records) > 2
+
+
 def test_topics_recover_planted_themes(spark):
-    rows = topics.book_topics(themed_books(spark), Tokenizer(), 8, max_book_share=0.5).collect()
+    rows = topics.book_topics(themed_books(spark), Tokenizer(), 8).collect()
     mixtures = defaultdict(list)
     for row in rows:
         mixtures[int(row.file_name)].append((row.share, row.leading_terms))
@@ -160,3 +168,27 @@ def test_related_terms_share_a_theme(spark):
     theme_of = {word: number for number, theme in enumerate(THEMES) for word in theme}
     assert Counter(row.word for row in rows) == dict.fromkeys(theme_of, 5)
     assert all(theme_of[row.word] == theme_of[row.related_word] for row in rows)
+
+
+def test_topics_cover_a_large_vocabulary_and_books_of_rare_or_common_terms_alone(spark):
+    rare = ["".join(pair) for pair in product(VOCABULARY[:110], repeat=2)]
+    halves = rare[::2], rare[1::2]
+    rows = [(f"{half}-{n}", " ".join([*halves[half], "oak"])) for half in (0, 1) for n in range(6)]
+    rows += [(f"{half}-last", " ".join(halves[half][-3:])) for half in (0, 1)]
+    rows += [("once", "unparalleled"), ("common", "oak oak")]
+    mixtures = topics.book_topics(frame(spark, "ebooks", rows), Tokenizer(), 2)
+    first_share = dict(mixtures.where("topic_no = 0").select("file_name", "share").collect())
+    assert len(rare) > 10_000 and first_share.keys() == dict(rows).keys()
+    assert abs(first_share["0-last"] - first_share["1-last"]) > 0.9
+    assert abs(first_share["once"] - 0.5) > 0.3
+
+
+def test_a_term_used_once_has_related_terms_by_all_of_its_contexts(spark):
+    common = [f"oak {word}" for word in VOCABULARY] + [f"elm {word}" for word in VOCABULARY]
+    texts = [*common, f"unparalleled {VOCABULARY[-1]}", "lonely", "left right"]
+    books = frame(spark, "ebooks", [(str(number), text) for number, text in enumerate(texts)])
+    rows = contexts.related_terms(books, Tokenizer()).collect()
+    related = {(row.word, row.related_word): row.cosine_similarity for row in rows}
+    assert {word for word, _ in related} == {"oak", "elm", "unparalleled", *VOCABULARY}
+    assert related["oak", "elm"] == pytest.approx(1)
+    assert 0 < related["unparalleled", "oak"] < len(VOCABULARY) ** -0.5
