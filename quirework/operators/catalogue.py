@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from quirework.functions import headers
 from quirework.functions.numbers import ratio_in_hundredths
-from quirework.operators.joins import Lookup
 from quirework.operators.projection import select_once
 from quirework.operators.ranking import running_totals, top
-from quirework.scratch import materialize
 
 CATALOGUE_FIELDS = ("title", "release_date", "language", "encoding")
 WORK_KEY = ("title_key", "author_key")
@@ -127,7 +125,7 @@ def works_with_several_files(books: DataFrame) -> DataFrame:
     """Titles by one author, ignoring case, that the corpus holds in more than one file.
 
     ``file_names`` lists every file of the work, so one row holds all names of its copies. Where
-    a work may have millions of them, use ``redundant_files``.
+    a work may have millions of them, use ``cleanup.redundant_files``.
     """
     return (
         _files_by_work(books)
@@ -140,22 +138,3 @@ def works_with_several_files(books: DataFrame) -> DataFrame:
         )
         .where(F.col("file_count") > 1)
     )
-
-
-def redundant_files(books: DataFrame) -> DataFrame:
-    """One row for each file that repeats a work, with the ``kept_file`` that could stand for it.
-
-    That is the work's latest release; among equals, the first by name.
-    """
-    files = materialize(_files_by_work(books), "work-files")
-    age = -F.coalesce("release_year", F.lit(-1))
-    latest = F.min(F.struct(age.alias("age"), "file_name"))["file_name"]
-    works = files.groupBy(*WORK_KEY).agg(
-        latest.alias("kept_file"), F.count("*").alias("file_count")
-    )
-    repeated = Lookup(works.where(F.col("file_count") > 1), WORK_KEY, uses="file_count")
-    return (
-        repeated.attach_to_stored(files)
-        .where(F.col("file_name") != F.col("kept_file"))
-        .select("file_name", *WORK_KEY, "kept_file", "file_count")
-    )

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirework.functions.headers import unless_placeholder
+from quirework.operators.joins import Lookup
+from quirework.scratch import materialize
 
 ANY_START_MARKER = r"(?i)\*\*\* ?START OF TH(?:E|IS) PROJECT"
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -147,3 +149,29 @@ def reader_catalogue(
         _renamed(encoding_alias, ENCODING_NAMES, F.upper("encoding")).alias("encoding"),
         _number(F.col("released"), r"#(\d+)").alias("ebook_no"),
     )
+
+
+def redundant_files(books: DataFrame) -> DataFrame:
+    """One row for each file that repeats a work, with the ``kept_file`` that could stand for it.
+
+    A work is a title and subtitle by the same authors in the same languages, ignoring case, so a
+    translation is another work. Books without a title or an author are left out. The kept file is
+    the latest release with a credible date; among equals, the first by name.
+    """
+
+    def as_set(name: str) -> Column:
+        return F.sort_array(F.transform(name, lambda item: F.lower(item)))
+
+    work = F.struct(F.lower("title"), F.lower("subtitle"), as_set("authors"), as_set("languages"))
+    entries = materialize(reader_catalogue(books).withColumn("work", work), "work-files")
+    files = entries.where(F.isnotnull("title") & (F.size("authors") > 0))
+    age = F.struct(F.isnull("release_date"), -F.unix_date("release_date"), "file_name")
+    works = files.groupBy("work").agg(
+        F.min(age)["file_name"].alias("kept_file"), F.count("*").alias("file_count")
+    )
+    repeated = Lookup(works.where(F.col("file_count") > 1), ["work"], uses="file_count")
+    return (
+        repeated.attach_to_stored(files)
+        .where(F.col("file_name") != F.col("kept_file"))
+        .select("file_name", "title", "authors", "kept_file", "file_count")
+    )

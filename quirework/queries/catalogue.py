@@ -181,17 +181,7 @@ FROM headers WHERE title IS NOT NULL AND author IS NOT NULL GROUP BY ALL HAVING
 
 def redundant_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that repeat a work, each with the latest release that could stand for it."""
-    return catalogue.redundant_files(Archive(spark, folder).table("ebooks"))
-
-
-REDUNDANT_FILES_SQL = f"""
-WITH {HEADERS}
-SELECT file_name, lower(title) AS title_key, lower(author) AS author_key,
-       first(file_name) OVER (PARTITION BY title_key, author_key
-                              ORDER BY lenient_year DESC NULLS LAST, file_name) AS kept_file,
-       count(*) OVER (PARTITION BY title_key, author_key) AS file_count
-FROM headers WHERE title IS NOT NULL AND author IS NOT NULL QUALIFY file_name <> kept_file
-"""
+    return cleanup.redundant_files(Archive(spark, folder).books)
 
 
 def header_audit(spark: SparkSession, folder: str) -> DataFrame:

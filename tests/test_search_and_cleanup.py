@@ -103,3 +103,23 @@ def test_languages_and_encodings_get_standard_names(spark):
     }
     texts = [book("", Language=language, Charset=charset) for language, charset in cases]
     assert tidied(spark, texts, "languages", "encoding") == list(cases.values())
+
+
+def test_a_file_is_redundant_only_beside_a_later_release_of_the_same_work(spark):
+    def release(title: str, date: object, author: str = "Ann Oak", language: str = "Dutch") -> str:
+        return book("Text.", Title=title, Author=author, Release_Date=date, Language=language)
+
+    files = {
+        "first": release("Elms", 1999),
+        "latest": release("ELMS", "May 9, 2004", "Oak, Ann"),
+        "earlier that year": release("Elms", "March 2004"),
+        "mistyped year": release("Elms", 2905),
+        "translation": release("Elms", 2010, language="Deutsch"),
+        "namesake": release("Elms", 2010, "Bo Ash"),
+        "blank title": release("", 2001),
+        "another blank title": release("", 2002),
+        "unreadable": None,
+    }
+    found = cleanup.redundant_files(frame(spark, "ebooks", list(files.items())))
+    hidden = ("first", "earlier that year", "mistyped year")
+    assert_rows(found, [(name, "Elms", ["Ann Oak"], "latest", 4) for name in hidden])
