@@ -34,15 +34,16 @@ def content_words(lines: DataFrame, stop_words: Collection[str], *keep: str) ->
     return lowered.where(~is_one_of(F.col("word"), stop_words))
 
 
-def word_count(lines: DataFrame) -> DataFrame:
-    """The ``count`` of every case-sensitive ``word``. A line may also be a whole text.
+def word_count(lines: DataFrame, *within: str) -> DataFrame:
+    """The ``count`` of every case-sensitive ``word``, per value of ``within``.
 
-    The raw pieces between spaces are counted first, so the patterns that clean them run once
-    per distinct piece instead of once per occurrence.
+    A line may also be a whole text. The raw pieces between spaces are counted first, so the
+    patterns that clean them run once per distinct piece instead of once per occurrence.
     """
     pieces = F.split(F.replace("line", F.lit("\n"), F.lit(" ")), " ")
-    piece_counts = lines.select(F.explode(pieces).alias("line")).groupBy("line").count()
-    return tokenize_words(piece_counts, "count").groupBy("word").agg(F.sum("count").alias("count"))
+    each_piece = lines.select(*within, F.explode(pieces).alias("line"))
+    counted = tokenize_words(each_piece.groupBy(*within, "line").count(), *within, "count")
+    return counted.groupBy(*within, "word").agg(F.sum("count").alias("count"))
 
 
 def fold_case(counts: DataFrame) -> DataFrame:

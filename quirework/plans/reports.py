@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quirework.functions.text import Tokenizer
 from quirework.operators import catalogue, network, weighting
@@ -11,12 +12,15 @@ from quirework.operators.similarity.threshold import closest_pairs
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.operators.words import word_count
 from quirework.scratch import materialize
-from quirework.sources.folders import read_lines
+from quirework.sources.folders import OPTIONAL_CODECS, read_lines
 from quirework.sources.sinks import read_word_counts, write_word_counts
 
 DEFAULT_BOOK = "10.txt"
 AS_BOOK_PAIR = {"id": "book_a", "other": "book_b"}
 
+# Name endings of compressed files, and what the formats are called.
+FORMATS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
+
 Reports = dict[str, DataFrame]
 
 
@@ -26,6 +30,20 @@ def count_words_in_folder(spark: SparkSession, source: str, target: str) -> Data
     return read_word_counts(spark, target)
 
 
+def count_words_by_format(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """``count_words_in_folder`` for files in all ``FORMATS``; gives each format's part as well."""
+    named = [F.when(F.col("file_name").endswith(end), name) for end, name in FORMATS.items()]
+    lines = read_lines(spark, source, OPTIONAL_CODECS)
+    counts = word_count(lines.withColumn("format", F.coalesce(*named, F.lit("plain"))), "format")
+    parts = [
+        F.sum(F.when(F.col("format") == name, F.col("count")).otherwise(0)).alias(f"{name}_count")
+        for name in ("plain", *FORMATS.values())
+    ]
+    totals = materialize(counts.groupBy("word").agg(F.sum("count").alias("count"), *parts), "words")
+    write_word_counts(totals, target)
+    return totals
+
+
 def catalogue_reports(books: DataFrame) -> Reports:
     """The catalogue, its gaps and its distributions, from one pass over the texts."""
     entries = materialize(catalogue.book_catalogue(books), "catalogue")

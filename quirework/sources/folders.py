@@ -2,12 +2,13 @@
 
 Subfolders, names that start with ``.`` or ``_``, empty files and damaged files give no rows and
 do not stop a load. A fault of the storage itself fails the task, which Spark then retries, so it
-never passes for the end of a file. So does a name with a colon, which Hadoop cannot open. A path
-may also name a single file.
+never passes for the end of a file. A file that vanishes during a run fails it too. A path may also
+name a single file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from itertools import batched
 
 import pyarrow as pa
@@ -20,8 +21,15 @@ from quirework.sources.decoding import accepted_files, decode_lines, is_hidden,
 
 # Spark's line reader would decompress these by itself, without checking them first.
 CODEC_EXTENSION_PATTERN = r"(?i)^(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+OPTIONAL_CODECS = ("bz2", "deflate")
 NAMES_PER_PAGE = 200_000
 
+# Hadoop's checksum wrapper around local files cannot open a name that has a colon.
+WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def _scan(spark: SparkSession, file_format: str, path: str) -> DataFrame:
     """The rows of the visible files directly in ``path``, with the file's ``quoted_name``.
@@ -30,7 +38,7 @@ def _scan(spark: SparkSession, file_format: str, path: str) -> DataFrame:
     every row, so they have to be cheap.
     """
     _, root = filesystem.resolve(spark, path)
-    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    reader = spark.read.options(recursiveFileLookup=True, **WITHOUT_LOCAL_CHECKSUMS)
     rows = reader.load(path, file_format).withColumn("quoted_name", F.col("_metadata.file_name"))
 
     location = F.substring_index("_metadata.file_path", "://", -1)
@@ -60,14 +68,18 @@ def read_books(spark: SparkSession, path: str) -> DataFrame:
     return accepted_files(_whole_files(spark, path)).select("file_name", "text")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, codecs: Collection[str] = ()) -> DataFrame:
     """``file_name`` and ``line`` for lines that end at LF, CR or CRLF.
 
     Plain files of any size are split over tasks. A compressed file is checked to its end before
     its first line is given, so a damaged one contributes nothing.
+
+    ``codecs`` lists further name endings to decompress, such as the ``OPTIONAL_CODECS``. Spark
+    decodes those itself, so a bzip2 file is split over tasks, and a damaged file fails the run.
     """
     name = F.col("quoted_name")
-    packed = F.substring_index(name, ".", -1).rlike(CODEC_EXTENSION_PATTERN)
+    ending = F.substring_index(name, ".", -1)
+    packed = ending.rlike(CODEC_EXTENSION_PATTERN) & ~ending.isin(*codecs)
     file_name = F.when(name.rlike(r"^[\w.-]*\z"), name).otherwise(uri_name(_unquoted(name)))
     plain_lines = (
         _scan(spark, "text", path)

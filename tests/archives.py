@@ -141,6 +141,7 @@ def odd_files() -> list[tuple]:
     contents = {
         "plain.txt": b"Encoding: ascii\none\n\ntwo\n",
         "a b.txt": b"one\r\ntwo\rthree",
+        "b: c.txt": b"colon\n",
         "p+q 100%.txt": b"\n",
         "marked.txt": f"{BOM}Charset: ASCII\n{BOM}again".encode(),
         "only-mark.txt": BOM.encode(),

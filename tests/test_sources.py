@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import random
 import re
+import zlib
 from pathlib import Path
 
 import pytest
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quirework import filesystem, scratch
 from quirework.plans.ingest import Intake
+from quirework.plans.reports import count_words_by_format
 from quirework.queries.maintenance import encoding_audit, ingest_book_files
 from quirework.sources import archive, decoding, folders, sinks
 from quirework.sources.keyed_table import KeyedTable
@@ -22,6 +26,7 @@ LOST = "\N{REPLACEMENT CHARACTER}"
 TEXTS = {
     "plain.txt": "Encoding: ascii\none\n\ntwo\n",
     "a%20b.txt": "one\r\ntwo\rthree",
+    "b:%20c.txt": "colon\n",
     "p+q%20100%25.txt": "\n",
     "marked.txt": f"{BOM}Charset: ASCII\n{BOM}again",
     "only-mark.txt": BOM,
@@ -83,6 +88,26 @@ def test_a_path_may_name_one_file(spark, drop_folder):
     assert_rows(lines.select("line"), [("one",), ("two",), ("three",)])
 
 
+@pytest.mark.parametrize("read", [folders.read_books, folders.read_lines])
+def test_a_file_that_vanishes_fails_the_run(spark, tmp_path, read):
+    (tmp_path / "fleeting.txt").write_text("soon gone")
+    listed = read(spark, str(tmp_path))
+    (tmp_path / "fleeting.txt").unlink()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        listed.collect()
+
+
+def test_the_word_count_decodes_further_formats_on_request(spark, tmp_path):
+    packers = {"txt": bytes, "gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress}
+    (tmp_path / "texts").mkdir()
+    for times, (ending, pack) in enumerate(packers.items(), start=1):
+        (tmp_path / "texts" / f"a.{ending}").write_bytes(pack(b"hello world hello\n" * times))
+    counts = count_words_by_format(spark, str(tmp_path / "texts"), str(tmp_path / "counts"))
+    assert_rows(counts, [("hello", 20, 2, 4, 6, 8), ("world", 10, 1, 2, 3, 4)])
+    written = sinks.read_word_counts(spark, str(tmp_path / "counts"))
+    assert_rows(written, [("hello", 20), ("world", 10)])
+
+
 def test_an_empty_folder_has_no_books_or_lines(spark, tmp_path):
     assert folders.read_books(spark, str(tmp_path)).isEmpty()
     assert folders.read_lines(spark, str(tmp_path)).isEmpty()
@@ -124,7 +149,7 @@ def test_declared_encodings_are_set_against_the_bytes(spark, odd_archive):
             ("ASCII", "utf8", 1, 26),
             ("UTF-8", "other", 1, 30),
             ("UTF-8", "utf8", 1, 39_015),
-            ("(none)", "ascii", 3, 25),
+            ("(none)", "ascii", 4, 31),
             ("(none)", "utf8", 1, 3),
             ("(none)", "other", 2, 264),
         ],
