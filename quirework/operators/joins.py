@@ -108,6 +108,11 @@ class Lookup:
         hot_keys = HotKeys.of(rows, self._on) if self._uses is None else self._hot_by_uses
         return hot_keys.join(rows, self.table, how)
 
+    def attach_to_costly(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``attach`` for rows that should be computed only once, even if their keys are counted."""
+        read_twice = not self.fits_broadcast and self._uses is None
+        return self.attach(materialize(rows, "rows") if read_twice else rows, how)
+
     def attach_to_stored(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``attach`` for rows that are cheap to read twice, which saves most of the shuffle.
 

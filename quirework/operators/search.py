@@ -98,7 +98,7 @@ def phrase_search(
     requests = select_once(lookups, "lookup_id", search=F.array_join(keyword_set, " "))
     requests = requests.where(F.col("search") != "").distinct()
 
-    held = _keywords_in(lookups, tokenizer).attach(term_counts(books, tokenizer))
+    held = _keywords_in(lookups, tokenizer).attach_to_costly(term_counts(books, tokenizer))
     postings = materialize(held.select("word", "file_name", "tf"), "postings")
     rarity = Lookup(
         postings.groupBy("word")
@@ -179,7 +179,7 @@ def concordance(
     def context(first: Column) -> Column:
         return F.concat_ws(" ", F.slice("passage", first, width))
 
-    return _keywords_in(lookups, tokenizer).attach(occurrences).select(
+    return _keywords_in(lookups, tokenizer).attach_to_costly(occurrences).select(
         "file_name",
         (F.col("start") + F.col("offset")).cast("bigint").alias("token_no"),
         "word",

@@ -32,24 +32,22 @@ def _texts_by_language(books: DataFrame) -> DataFrame:
 def term_collocations(books: DataFrame, tokenizer: Tokenizer, min_count: int = 5) -> DataFrame:
     """Pairs of consecutive terms with their ``lift``: how many times likelier than by chance."""
     terms = select_once(books, terms=tokenizer.terms(F.col("text")))
+    counted = materialize(
+        terms.select(F.inline(adjacent_pairs(F.col("terms"))))
+        .groupBy("first_word", "second_word")
+        .agg(F.count("*").alias("pair_count")),
+        "term-pairs",
+    )
     margins = (
-        terms.withColumn("last", F.size("terms") - 1)
-        .select("last", F.posexplode("terms").alias("position", "word"))
+        counted.selectExpr("stack(2, first_word, pair_count, 0L, second_word, 0L, pair_count)")
+        .toDF("word", "opens", "closes")
         .groupBy("word")
-        .agg(
-            F.count_if(F.col("position") < F.col("last")).alias("opens"),
-            F.count_if(F.col("position") > 0).alias("closes"),
-        )
+        .agg(F.sum("opens").alias("opens"), F.sum("closes").alias("closes"))
         .withColumn("pairs", F.greatest("opens", "closes"))
     )
     lookup = Lookup(margins, ["word"], uses="pairs")
     all_pairs = lookup.table.agg(F.sum("opens").cast("double")).scalar()
-    pairs = (
-        terms.select(F.inline(adjacent_pairs(F.col("terms"))))
-        .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("pair_count"))
-        .where(F.col("pair_count") >= min_count)
-    )
+    pairs = counted.where(F.col("pair_count") >= min_count)
     for side, margin in (("first", "opens"), ("second", "closes")):
         with_margins = lookup.attach(pairs.withColumn("word", F.col(f"{side}_word")))
         pairs = with_margins.select(*pairs.columns, F.col(margin).alias(f"{side}_total"))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirework.operators.joins import Lookup, pair_join
+from quirework.operators import joins
+from quirework.operators.joins import HotKeys, Lookup, pair_join
 from quirework.operators.ranking import running_totals, top, top_per_group
 from tests.archives import frame
 from tests.comparing import assert_rows, rows_of
@@ -47,6 +48,15 @@ def test_the_most_used_part_of_a_large_lookup_is_still_broadcast(spark, configur
     assert_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
+def test_every_hot_key_is_split_even_if_they_outnumber_the_slots(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_SLOTS", 4)
+    rows = spark.range(3_000).withColumn("key", F.col("id") % 30)
+    hot = HotKeys.of(rows, ["key"], limit=10)
+    pieces = hot.split(rows).groupBy("key", *hot.salts).count()
+    assert pieces.agg(F.max("count")).first()[0] < 30
+    assert hot.join(rows, spark.range(30).toDF("key")).count() == 3_000
+
+
 def test_a_lookup_is_measured_in_uncompressed_bytes(spark, configure):
     configure({"spark.quirework.broadcastBytes": "100000"})
     keys = spark.range(100)
