@@ -17,6 +17,7 @@ from quirework.plans import gap_filling, reports
 from quirework.plans.corpus_report import publish_corpus_report
 from quirework.plans.ingest import Intake
 from quirework.plans.reports import Reports
+from quirework.plans.vector_store import VectorStore
 from quirework.queries.index import QUERIES, summary_of
 from quirework.scratch import remove_scratch
 from quirework.session import build_session
@@ -50,7 +51,8 @@ def _tokenizer(spark: SparkSession, args: argparse.Namespace) -> Tokenizer:
 
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Count the words of text files into a sorted, tab-separated folder."""
-    counts = reports.count_words_in_folder(spark, args.source, args.target)
+    count = reports.count_words_by_format if args.all_formats else reports.count_words_in_folder
+    counts = count(spark, args.source, args.target)
     return {"written": counts.selectExpr("count(*) AS distinct_words", "sum(count) AS words")}
 
 
@@ -65,6 +67,22 @@ def _similarity(spark: SparkSession, args: argparse.Namespace) -> Reports:
     return reports.similarity_reports(books, _tokenizer(spark, args), args.book, args.terms)
 
 
+def _store_vectors(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Store the vectors of a folder of books once, and bring them up to date with deliveries."""
+    store, tokenizer = VectorStore(spark, args.target), _tokenizer(spark, args)
+    store.start_from(read_books(spark, args.source), tokenizer, args.terms)
+    if args.deliveries:
+        store.refresh(spark.read.parquet(args.deliveries), tokenizer)
+    return {"stored": store.newest().vectors.selectExpr("count(*) AS vectors")}
+
+
+def _ask_vectors(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Answer the similarity questions from stored vectors, without reading any book."""
+    asked_for = spark.createDataFrame([(name,) for name in args.also], "file_name string")
+    answers = VectorStore(spark, args.source).newest().answers(args.book, asked_for)
+    return {"answers": answers.orderBy("question", "file_name", "place")}
+
+
 def _network(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Link the authors of a folder of books by the years of their first releases."""
     return reports.network_reports(read_books(spark, args.source), args.window)
@@ -135,13 +153,24 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--end-marker", default=END_MARKER)
         return options
 
-    command("word-count", _word_count).add_argument("target", help="a folder that does not exist")
+    word_count = command("word-count", _word_count)
+    word_count.add_argument("target", help="a folder that does not exist")
+    word_count.add_argument("--all-formats", action="store_true", help="also decode bz2, deflate")
     command("catalogue", _catalogue)
 
     similarity = command("similarity", _similarity, terms=True)
     similarity.add_argument("--book", default=reports.DEFAULT_BOOK, help="the book to start from")
     similarity.add_argument("--terms", type=int, default=TERMS_PER_VECTOR, help="terms per vector")
 
+    store = command("store-vectors", _store_vectors, terms=True)
+    store.add_argument("target", help="the store's folder")
+    store.add_argument("--terms", type=int, default=TERMS_PER_VECTOR, help="terms per vector")
+    store.add_argument("--deliveries", help="a Parquet table of changes to the books")
+
+    ask = command("ask-vectors", _ask_vectors)
+    ask.add_argument("--book", default=reports.DEFAULT_BOOK, help="the book to start from")
+    ask.add_argument("--also", nargs="*", default=[], help="more books to find the nearest of")
+
     network = command("network", _network)
     network.add_argument("--window", type=int, default=DEFAULT_WINDOW, help="years of influence")
 

@@ -122,9 +122,22 @@ class TfIdf:
     """The bags and vocabulary of a corpus, stored once, and the weights that follow from them."""
 
     def __init__(self, books: DataFrame, tokenizer: Tokenizer) -> None:
+        self._set_up(materialize(term_bags(books, tokenizer), "bags"), tokenizer, None)
+
+    @classmethod
+    def from_bags(
+        cls, bags: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame | None = None
+    ) -> TfIdf:
+        """The model of stored ``term_bags``, whose ``vocabulary`` may have been stored too."""
+        model = cls.__new__(cls)
+        model._set_up(bags, tokenizer, vocabulary)
+        return model
+
+    def _set_up(self, bags: DataFrame, tokenizer: Tokenizer, vocabulary: DataFrame | None) -> None:
         self.tokenizer = tokenizer
-        self.bags = materialize(term_bags(books, tokenizer), "bags")
-        vocabulary = _holders(self.bags, "words").withColumn("idf", self._idf(F.col("doc_freq")))
+        self.bags = bags
+        if vocabulary is None:
+            vocabulary = _holders(bags, "words").withColumn("idf", self._idf(F.col("doc_freq")))
         self._lookup = Lookup(vocabulary, ["word"], uses="doc_freq")
 
     def _idf(self, doc_freq: Column) -> Column:
@@ -215,15 +228,15 @@ def book_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("file_name", entries.alias("tfidf_vector"), "norm")
 
 
-def from_book_vectors(stored: DataFrame) -> DataFrame:
+def from_book_vectors(stored: DataFrame, n: int | None = None) -> DataFrame:
     """A stored table of ``book_vectors`` as ``sparse_vectors`` again, without reading any text.
 
     Searches use ``doc_freqs`` only to tell rare terms from common ones, so here they count the
-    vectors that hold a term.
+    vectors that hold a term. ``n`` cuts the vectors further.
     """
     vocabulary = Lookup(_holders(stored, "tfidf_vector.word"), ["word"], uses="doc_freq")
     entries = stored.select("file_name", F.inline("tfidf_vector"))
-    return sparse_vectors(vocabulary.attach_to_stored(entries), BOOK_KEY, n=None)
+    return sparse_vectors(vocabulary.attach_to_stored(entries), BOOK_KEY, n)
 
 
 def vector_of(top_terms: DataFrame, file_name: str) -> DataFrame:

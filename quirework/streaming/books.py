@@ -11,11 +11,10 @@ from quirework.functions.dates import SECONDS_PER_DAY, utc_date
 from quirework.functions.text import Tokenizer
 from quirework.operators import network
 from quirework.operators.catalogue import CATALOGUE_FIELDS, book_catalogue, or_missing
-from quirework.operators.similarity.exact import NEIGHBOURS, nearest_to
-from quirework.operators.similarity.vectors import VectorSet, unit_vectors
-from quirework.operators.weighting import TfIdf
+from quirework.operators.similarity.nearest import NEIGHBOURS, nearest_to
+from quirework.operators.similarity.vectors import unit_vectors
 from quirework.plans.maintenance import CATALOGUE_SCHEMA, BookTable
-from quirework.scratch import materialize
+from quirework.plans.vector_store import VectorStore
 from quirework.sources.keyed_table import KeyedTable
 from quirework.sources.sinks import publish_table
 from quirework.streaming.job import StreamingJob
@@ -127,7 +126,8 @@ class SimilarArrivals(StreamingJob):
     """For each arriving book, the ``k`` nearest of the unchanging ``books`` by another name.
 
     Arrivals are weighted with the standing corpus's vocabulary, so their matches do not depend
-    on what else has arrived. Each batch appends one folder to the ``matches`` table, once.
+    on what else has arrived. The corpus is indexed once in the job's folder, so a restart reads
+    none of its texts. Each batch appends one folder to the ``matches`` table, once.
     """
 
     input_table = "book_deliveries"
@@ -142,8 +142,10 @@ class SimilarArrivals(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self._k = k
-        self._model = TfIdf(books, tokenizer)
-        self._corpus = VectorSet.of(self._model.vectors())
+        corpus = VectorStore(spark, f"{folder}/corpus")
+        corpus.start_from(books, tokenizer)
+        self._model = corpus.model(tokenizer)
+        self._postings = corpus.newest().postings
         self._matches = f"{folder}/matches"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -157,8 +159,7 @@ class SimilarArrivals(StreamingJob):
             batch.count()
             return
         vectors = self._model.vectors_of(batch, ["delivery_id", "file_name"])
-        arrived = materialize(unit_vectors(vectors), "arrived")
-        matches = nearest_to(arrived, self._corpus.table, self._k, key="delivery_id")
+        matches = nearest_to(unit_vectors(vectors), self._postings, self._k, key="delivery_id")
         publish_table(matches.withColumnRenamed("other", "other_book"), path)
 
     def result(self) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,22 @@ from quirework.sources.archive import SCHEMAS
 
 FILES_PER_BATCH = 1_000
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within the block use RocksDB, unless the session names another store."""
+    unset = spark.conf.get(STATE_STORE, None) is None
+    if unset:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(STATE_STORE)
+
 
 def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in the folder ``path``, or that one file, as a stream."""
@@ -30,8 +48,8 @@ class StreamingJob(ABC):
 
     Started again on the same folder, it goes on where it stopped. Spark then repeats the batch
     that was under way, so ``store`` must give the same tables when it sees a batch twice. Input
-    counts however late it comes, which is why no job sets a watermark; large archives should
-    use the RocksDB state store.
+    counts however late it comes, which is why no job sets a watermark, and why state is kept in
+    RocksDB rather than on the heap.
     """
 
     input_table: ClassVar[str]
@@ -66,14 +84,15 @@ class StreamingJob(ABC):
         """Work through the files that have landed, or keep looking ``every`` so often."""
         arrivals = read_arrivals(self.spark, landing, SCHEMAS[self.input_table], files_per_batch)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.transform(arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
-            .start()
         )
+        with _state_on_disk(self.spark):
+            return writer.start()
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Work through the files that have landed and return the result."""

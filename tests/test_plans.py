@@ -6,6 +6,9 @@ import pytest
 
 from quirework.functions.text import Tokenizer
 from quirework.operators import catalogue, network, weighting, words
+from quirework.operators.similarity.nearest import nearest_to
+from quirework.operators.similarity.vectors import unit_vectors
+from quirework.plans.vector_store import VectorStore
 from quirework.queries.index import QUERIES
 from quirework.settings import BROADCAST_BYTES
 from quirework.sources.archive import SCHEMAS, Archive
@@ -54,6 +57,24 @@ def test_similarity_cuts_each_text_into_terms_once(spark, odd_archive, written_p
     assert "".join([*written_plans, plan_of(result)]).count("regexp_extract_all") == 1
 
 
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("name", ["term_collocations", "concordance", "phrase_search"])
+def test_large_lookups_do_not_cut_the_texts_again(spark, odd_archive, written_plans, name):
+    result = QUERIES[name](spark, odd_archive)
+    assert sum("text:string" in plan for plan in [*written_plans, plan_of(result)]) == 1
+
+
+def test_a_small_batch_is_sent_to_the_stored_postings(spark, books, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = VectorStore(spark, str(tmp_path))
+    store.start_from(books, Tokenizer())
+    batch = unit_vectors(store.newest().vectors.where("file_name = '10.txt'"))
+    plan = plan_of(nearest_to(batch, store.newest().postings))
+    below_the_sums = plan[plan.index("partial_sum") :]
+    assert "BroadcastHashJoin" in below_the_sums and "hashpartitioning" not in below_the_sums
+    assert steps_among(PYTHON_STEPS, [plan]) == []
+
+
 def test_vectors_take_one_shuffle_of_one_row_per_book(books):
     plan = plan_of(weighting.TfIdf(books, Tokenizer()).vectors())
     assert plan.count("Exchange hashpartitioning") == 1

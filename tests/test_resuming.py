@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quirework import filesystem
 from quirework.functions.text import Tokenizer
-from quirework.plans import corpus_report
+from quirework.plans import corpus_report, vector_store
 from quirework.plans.maintenance import BookTable, CatalogueHistory, DocumentFrequencies
 from quirework.queries import maintenance
 from quirework.queries.index import QUERIES, statement_of
@@ -19,6 +19,7 @@ from quirework.scratch import scratch_path
 from quirework.settings import BROADCAST_BYTES
 from quirework.sources.archive import Archive
 from quirework.streaming import books, lines
+from quirework.streaming.job import ROCKSDB, STATE_STORE
 from tests.archives import frame, odd_tables, write_archive, write_rows
 from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
 
@@ -102,6 +103,53 @@ def test_frequencies_owed_by_a_stopped_run_are_made_up(
     assert_same_table(resumed.idf(), recount.drop_columns("previous_doc_freq"))
 
 
+def test_stored_vectors_survive_stops_and_ignore_repeated_deliveries(
+    spark, odd_archive, originals, tmp_path, monkeypatch
+):
+    store = vector_store.VectorStore(spark, str(tmp_path))
+    loads = [frame(spark, "book_deliveries", part) for part in shuffled_parts("book_deliveries", 2)]
+
+    def stopped_halfway(step, rows) -> None:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(vector_store, "entries_of", stop)
+            step(rows, Tokenizer())
+
+    stopped_halfway(store.start_from, originals)
+    with pytest.raises(FileNotFoundError):
+        store.newest()
+    store.start_from(originals, Tokenizer())
+    first_state = rows_of(store.newest().book_vectors())
+    stopped_halfway(store.refresh, loads[0])
+    assert_rows(store.newest().book_vectors(), first_state)
+
+    for load in loads:
+        store.refresh(load, Tokenizer())
+    files = set(tmp_path.rglob("*"))
+    changes = maintenance.vector_store_refresh(spark, odd_archive, str(tmp_path))
+    assert_same_table(changes, run_sql(maintenance.VECTOR_STORE_REFRESH_SQL, odd_archive))
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("name", ["stream_similar_books", "vector_store_answers"])
+def test_a_second_run_needs_none_of_the_corpus_texts(spark, odd_archive, tmp_path, name):
+    folder = write_archive(tmp_path / "first", **odd_tables())
+    target = str(tmp_path / "job")
+    if name in STREAMS:
+        archive = Archive(spark, folder)
+        STREAMS[name](spark, target, archive.books, archive.tokenizer)
+    else:
+        QUERIES[name](spark, folder, target)
+    textless = write_archive(tmp_path / "second", **odd_tables() | {"ebooks": []})
+    expected = run_sql(statement_of(name), odd_archive)
+    assert_same_table(QUERIES[name](spark, textless, target), expected)
+
+
+def test_streams_keep_their_state_in_rocksdb(spark, odd_archive, tmp_path):
+    QUERIES["stream_word_count"](spark, odd_archive, str(tmp_path))
+    assert ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_a_resumed_report_keeps_its_finished_tables(spark, odd_archive, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(corpus_report, "TfIdf", stop)
