@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quirework.operators.similarity.vectors import VectorSet, unit_vectors
-from quirework.operators.weighting import TERMS_PER_VECTOR, TfIdf, author_top_terms, sparse_vectors
+from quirework.operators.weighting import (
+    TERMS_PER_VECTOR,
+    TfIdf,
+    author_top_terms,
+    from_book_vectors,
+    sparse_vectors,
+)
 from quirework.sources.archive import Archive
 
 
@@ -13,8 +20,24 @@ def tfidf_of(archive: Archive) -> TfIdf:
     return TfIdf(archive.books, archive.tokenizer)
 
 
-def book_vectors_of(archive: Archive) -> VectorSet:
-    return VectorSet.of(tfidf_of(archive).vectors())
+def book_vectors_of(
+    archive: Archive, terms_per_vector: int = TERMS_PER_VECTOR, stored: str | None = None
+) -> VectorSet:
+    """From the texts, or from a ``stored`` table of ``book_vectors`` with as many terms or more."""
+    if stored is None:
+        return VectorSet.of(tfidf_of(archive).vectors(terms_per_vector))
+    return VectorSet.of(from_book_vectors(archive.spark.read.parquet(stored), terms_per_vector))
+
+
+def top_terms_of(
+    archive: Archive, terms_per_vector: int = TERMS_PER_VECTOR, stored: str | None = None
+) -> DataFrame:
+    """The same vectors as one row per book and term, with the term's ``place``."""
+    if stored is None:
+        return tfidf_of(archive).top_terms(terms_per_vector)
+    entries = archive.spark.read.parquet(stored).select("file_name", F.posexplode("tfidf_vector"))
+    placed = entries.selectExpr("file_name", "col.*", "pos + 1 AS place")
+    return placed.where(F.col("place") <= terms_per_vector)
 
 
 def author_vectors_of(archive: Archive) -> DataFrame:

@@ -13,6 +13,7 @@ from quirework.operators.deliveries import apply_deliveries, loads_by_arrival
 from quirework.plans.corpus_report import publish_corpus_report
 from quirework.plans.ingest import Intake
 from quirework.plans.maintenance import BookTable, CatalogueHistory, DocumentFrequencies
+from quirework.plans.vector_store import VectorStore, vector_changes
 from quirework.queries.sql_fragments import (
     MERGED,
     NETWORK,
@@ -22,6 +23,7 @@ from quirework.queries.sql_fragments import (
     headers_of,
     network_of,
     terms_of,
+    vectors_of,
 )
 from quirework.scratch import materialize, scratch_path
 from quirework.sources.archive import Archive
@@ -120,6 +122,33 @@ FROM new_counts GROUP BY word
 """
 
 
+def vector_store_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bring stored vectors up to date with the deliveries, and show how far each one moved."""
+    archive = Archive(spark, folder)
+    store = VectorStore(spark, target or scratch_path(spark, "vector-store"))
+    store.start_from(archive.books, archive.tokenizer)
+    store.refresh(archive.table("book_deliveries"), archive.tokenizer)
+    return vector_changes(store.as_of(0).vectors, store.newest().vectors)
+
+
+VECTOR_STORE_REFRESH_SQL = f"""
+WITH {VECTORS}, {MERGED}, {terms_of("merged", "new_")},
+new_weights AS (
+    SELECT file_name, word,
+           tf * (ln(((SELECT count(*) FROM merged) + 1) / (count(*) OVER (PARTITION BY word) + 1))
+                 + 1) AS tfidf
+    FROM new_counts),
+{vectors_of("new_weights", "new_vectors")}
+SELECT file_name,
+       CASE WHEN count(a.norm) = 0 THEN 'added' WHEN count(b.norm) = 0 THEN 'removed'
+            ELSE 'kept' END AS status,
+       count_if(a.norm IS NULL)::INTEGER AS terms_entered,
+       count_if(b.norm IS NULL)::INTEGER AS terms_left, max(b.norm) AS norm,
+       coalesce(sum(a.tfidf * b.tfidf), 0) / (max(a.norm) * max(b.norm)) AS cosine_to_previous
+FROM vectors a FULL JOIN new_vectors b USING (file_name, word) GROUP BY file_name
+"""
+
+
 def network_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What the deliveries do to the author network: who joins, leaves or moves, and by how much."""
     archive = Archive(spark, folder)

@@ -60,9 +60,9 @@ def author_degrees(spark: SparkSession, folder: str, window: int = DEFAULT_WINDO
 AUTHOR_DEGREES_SQL = f"WITH {NETWORK} SELECT * FROM degrees"
 
 
-def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+def out_degrees(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The authors who have outgoing edges, and how many."""
-    degrees = author_degrees(spark, folder)
+    degrees = author_degrees(spark, folder, window)
     return degrees.select("author", "out_degree").where(F.col("out_degree") > 0)
 
 
@@ -71,9 +71,9 @@ WITH {NETWORK} SELECT influencer AS author, count(*) AS out_degree FROM edges GR
 """
 
 
-def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+def in_degrees(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The authors who have incoming edges, and how many."""
-    degrees = author_degrees(spark, folder)
+    degrees = author_degrees(spark, folder, window)
     return degrees.select("author", "in_degree").where(F.col("in_degree") > 0)
 
 
@@ -90,9 +90,9 @@ def influence_edges(spark: SparkSession, folder: str, window: int = DEFAULT_WIND
 INFLUENCE_EDGES_SQL = f"WITH {NETWORK} SELECT * FROM edges"
 
 
-def earliest_edges(spark: SparkSession, folder: str) -> DataFrame:
+def earliest_edges(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The fifteen edges that start at the earliest authors."""
-    return network.earliest_edges(author_first_year(spark, folder))
+    return network.earliest_edges(author_first_year(spark, folder), window)
 
 
 EARLIEST_EDGES_SQL = f"""
@@ -101,9 +101,9 @@ SELECT {place("influencer_year, influencer, influenced")}, * FROM edges QUALIFY
 """
 
 
-def degree_summary(spark: SparkSession, folder: str) -> DataFrame:
+def degree_summary(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The network's size with its mean and greatest degrees."""
-    return network.degree_summary(author_first_year(spark, folder))
+    return network.degree_summary(author_first_year(spark, folder), window)
 
 
 DEGREE_SUMMARY_SQL = f"""
@@ -115,17 +115,17 @@ FROM degrees
 """
 
 
-def edge_count(spark: SparkSession, folder: str) -> DataFrame:
+def edge_count(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The number of edges, without listing any."""
-    return degree_summary(spark, folder).select("edges")
+    return degree_summary(spark, folder, window).select("edges")
 
 
 EDGE_COUNT_SQL = f"WITH {NETWORK} SELECT count(*) AS edges FROM edges"
 
 
-def degree_leaders(spark: SparkSession, folder: str) -> DataFrame:
+def degree_leaders(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The best-connected, the most influenced and the most influential authors."""
-    return network.degree_leaders(author_degrees(spark, folder))
+    return network.degree_leaders(author_degrees(spark, folder, window))
 
 
 DEGREE_LEADERS_SQL = f"""
@@ -138,9 +138,9 @@ QUALIFY place <= CASE board WHEN 'total' THEN 20 ELSE 5 END
 """
 
 
-def top_total_degree(spark: SparkSession, folder: str) -> DataFrame:
+def top_total_degree(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The twenty best-connected authors."""
-    leaders = network.degree_board(author_degrees(spark, folder), "total")
+    leaders = network.degree_board(author_degrees(spark, folder, window), "total")
     return leaders.select("author", "out_degree", "in_degree", "total_degree")
 
 
@@ -149,9 +149,9 @@ SELECT author, out_degree, in_degree, total_degree FROM ({DEGREE_LEADERS_SQL}) W
 """
 
 
-def top_in_degree(spark: SparkSession, folder: str) -> DataFrame:
+def top_in_degree(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The five most influenced authors."""
-    leaders = network.degree_board(author_degrees(spark, folder), "in")
+    leaders = network.degree_board(author_degrees(spark, folder, window), "in")
     return leaders.select("author", "in_degree", "out_degree")
 
 
@@ -160,9 +160,9 @@ SELECT author, in_degree, out_degree FROM ({DEGREE_LEADERS_SQL}) WHERE board = '
 """
 
 
-def top_out_degree(spark: SparkSession, folder: str) -> DataFrame:
+def top_out_degree(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The five most influential authors."""
-    leaders = network.degree_board(author_degrees(spark, folder), "out")
+    leaders = network.degree_board(author_degrees(spark, folder, window), "out")
     return leaders.select("author", "out_degree", "in_degree")
 
 
@@ -171,9 +171,9 @@ SELECT author, out_degree, in_degree FROM ({DEGREE_LEADERS_SQL}) WHERE board = '
 """
 
 
-def window_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def window_sweep(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """How the size of the network depends on the window of years."""
-    return network.window_sweep(author_first_year(spark, folder))
+    return network.window_sweep(author_first_year(spark, folder), default=window)
 
 
 WINDOW_SWEEP_SQL = f"""
@@ -191,9 +191,9 @@ FROM sizes
 """
 
 
-def year_to_year_flows(spark: SparkSession, folder: str) -> DataFrame:
+def year_to_year_flows(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The network as edge counts between first years, small enough to chart."""
-    return network.year_to_year_flows(author_first_year(spark, folder))
+    return network.year_to_year_flows(author_first_year(spark, folder), window)
 
 
 YEAR_TO_YEAR_FLOWS_SQL = f"""
@@ -205,16 +205,16 @@ FROM edges GROUP BY influencer_year, influenced_year
 """
 
 
-def author_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+def author_pagerank(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Authors ranked by influence, counting indirect successors as well as direct ones."""
-    return lineage.author_pagerank(author_first_year(spark, folder))
+    return lineage.author_pagerank(author_first_year(spark, folder), window)
 
 
-def author_generations(spark: SparkSession, folder: str) -> DataFrame:
+def author_generations(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Each author's unconnected era and depth in the longest chain of influence."""
-    return lineage.author_generations(author_first_year(spark, folder))
+    return lineage.author_generations(author_first_year(spark, folder), window)
 
 
-def influence_reach(spark: SparkSession, folder: str) -> DataFrame:
+def influence_reach(spark: SparkSession, folder: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """How many authors each one reaches through chains of influence, and in how many steps."""
-    return lineage.influence_reach(author_first_year(spark, folder))
+    return lineage.influence_reach(author_first_year(spark, folder), window)

@@ -1,4 +1,8 @@
-"""Similar books and authors in the archive's ``ebooks``, and the graphs that they form."""
+"""Similar books and authors in the archive's ``ebooks``, and the graphs that they form.
+
+Where a query takes ``vectors``, that may name a table stored by ``book_vectors``, which is then
+used instead of weighting the texts again.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quirework.operators import network, recommendations
 from quirework.operators.catalogue import header_fields
-from quirework.operators.similarity import approximate, exact, single, threshold
+from quirework.operators.similarity import approximate, sieve, single, threshold
+from quirework.operators.similarity.all_pairs import all_pairs
+from quirework.operators.similarity.histogram import cosine_histogram
 from quirework.operators.similarity.nearest import nearest_neighbours
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.operators.weighting import TERMS_PER_VECTOR, book_lengths
 from quirework.plans.reports import AS_BOOK_PAIR, DEFAULT_BOOK
-from quirework.queries.inputs import author_vectors_of, book_vectors_of, tfidf_of
+from quirework.plans.vector_store import VectorStore
+from quirework.queries.inputs import author_vectors_of, book_vectors_of, tfidf_of, top_terms_of
 from quirework.queries.sql_fragments import (
     AUTHOR_VECTORS,
     CLOSEST_FIRST,
@@ -34,12 +41,13 @@ def similar_books(
     folder: str,
     book: str = DEFAULT_BOOK,
     terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
 ) -> DataFrame:
     """The five books most like a given one.
 
     ``plans.reports.similarity_reports`` is the whole job, with its reports on weights and pairs.
     """
-    top_terms = tfidf_of(Archive(spark, folder)).top_terms(terms_per_vector)
+    top_terms = top_terms_of(Archive(spark, folder), terms_per_vector, vectors)
     return single.similar_books(top_terms, book, terms_per_vector)
 
 
@@ -50,9 +58,11 @@ FROM cosines WHERE book = '{DEFAULT_BOOK}' AND other_book <> book QUALIFY place
 """
 
 
-def similarity_reasons(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK) -> DataFrame:
+def similarity_reasons(
+    spark: SparkSession, folder: str, book: str = DEFAULT_BOOK, vectors: str | None = None
+) -> DataFrame:
     """For each of the five books most like a given one, the ten terms that most make it so."""
-    return single.leading_shared_terms(tfidf_of(Archive(spark, folder)).top_terms(), book)
+    return single.leading_shared_terms(top_terms_of(Archive(spark, folder), stored=vectors), book)
 
 
 SIMILARITY_REASONS_SQL = f"""
@@ -90,9 +100,15 @@ FROM nearest
 """
 
 
-def all_pairs_cosine(spark: SparkSession, folder: str) -> DataFrame:
+def all_pairs_cosine(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """Dot product and cosine of every pair of books that share a kept term."""
-    return exact.all_pairs(book_vectors_of(Archive(spark, folder))).withColumnsRenamed(AS_BOOK_PAIR)
+    books = book_vectors_of(Archive(spark, folder), terms_per_vector, vectors)
+    return all_pairs(books).withColumnsRenamed(AS_BOOK_PAIR)
 
 
 ALL_PAIRS_COSINE_SQL = f"""
@@ -102,18 +118,28 @@ FROM cosines WHERE book < other_book
 """
 
 
-def pair_dot_products(spark: SparkSession, folder: str) -> DataFrame:
+def pair_dot_products(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """The summed products of the weights of every pair of books that share a kept term."""
-    return all_pairs_cosine(spark, folder).drop("cosine_similarity")
+    return all_pairs_cosine(spark, folder, terms_per_vector, vectors).drop("cosine_similarity")
 
 
 PAIR_DOT_PRODUCTS_SQL = f"SELECT book_a, book_b, dot_product FROM ({ALL_PAIRS_COSINE_SQL})"
 
 
-def top_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def top_similar_pairs(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """The twenty most similar pairs of books."""
-    closest = threshold.closest_pairs(book_vectors_of(Archive(spark, folder)))
-    return closest.withColumnsRenamed(AS_BOOK_PAIR)
+    books = book_vectors_of(Archive(spark, folder), terms_per_vector, vectors)
+    return threshold.closest_pairs(books).withColumnsRenamed(AS_BOOK_PAIR)
 
 
 TOP_SIMILAR_PAIRS_SQL = f"""
@@ -122,10 +148,15 @@ FROM ({ALL_PAIRS_COSINE_SQL}) QUALIFY place <= 20
 """
 
 
-def similar_pairs_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
+def similar_pairs_above_threshold(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """Every pair of closely related books, such as editions and sequels: cosine 0.5 or more."""
-    related = threshold.pairs_above(book_vectors_of(Archive(spark, folder)))
-    return related.withColumnsRenamed(AS_BOOK_PAIR)
+    books = book_vectors_of(Archive(spark, folder), terms_per_vector, vectors)
+    return threshold.pairs_above(books).withColumnsRenamed(AS_BOOK_PAIR)
 
 
 SIMILAR_PAIRS_ABOVE_THRESHOLD_SQL = f"""
@@ -135,16 +166,27 @@ FROM cosines WHERE book < other_book AND round(cosine_similarity, 6) >= 0.5
 """
 
 
-def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def approx_similar_pairs(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """Nearly all pairs with a cosine of 0.5 or more, found by hashing."""
-    likely = approximate.likely_pairs_above(book_vectors_of(Archive(spark, folder)))
-    return likely.withColumnsRenamed(AS_BOOK_PAIR)
+    books = book_vectors_of(Archive(spark, folder), terms_per_vector, vectors)
+    return sieve.likely_pairs_above(books).withColumnsRenamed(AS_BOOK_PAIR)
 
 
-def nearest_books_for_all(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def nearest_books_for_all(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """The "more like this" table of every book's five nearest, stored at ``target``."""
-    nearest = nearest_neighbours(book_vectors_of(Archive(spark, folder)))
-    named = nearest.withColumnsRenamed(AS_NEAREST_BOOK)
+    books = book_vectors_of(Archive(spark, folder), terms_per_vector, vectors)
+    named = nearest_neighbours(books).withColumnsRenamed(AS_NEAREST_BOOK)
     return publish_table(named, target or scratch_path(spark, "nearest-books"))
 
 
@@ -156,17 +198,28 @@ FROM cosines WHERE other_book <> book QUALIFY place <= 5
 """
 
 
-def approx_nearest_books(spark: SparkSession, folder: str) -> DataFrame:
+def approx_nearest_books(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """Five near books for every book, in a corpus too large for comparing all pairs."""
-    near = approximate.near_neighbours(book_vectors_of(Archive(spark, folder)))
-    ordered = near.select("id", "other", "place", "cosine_similarity")
-    return ordered.withColumnsRenamed(AS_NEAREST_BOOK)
+    books = book_vectors_of(Archive(spark, folder), terms_per_vector, vectors)
+    near = approximate.near_neighbours(books).select("id", "other", "place", "cosine_similarity")
+    return near.withColumnsRenamed(AS_NEAREST_BOOK)
 
 
-def similar_books_for_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def similar_books_for_lookups(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """The five nearest books for each request in ``book_lookups`` that names a book."""
     archive = Archive(spark, folder)
-    return recommendations.answer_lookups(book_vectors_of(archive), archive.table("book_lookups"))
+    books = book_vectors_of(archive, terms_per_vector, vectors)
+    return recommendations.answer_lookups(books, archive.table("book_lookups"))
 
 
 SIMILAR_BOOKS_FOR_LOOKUPS_SQL = f"""
@@ -176,11 +229,41 @@ JOIN ({NEAREST_BOOKS_FOR_ALL_SQL}) USING (file_name)
 """
 
 
-def similarity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def vector_store_answers(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    book: str = DEFAULT_BOOK,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+) -> DataFrame:
+    """Store the vectors at ``target`` once, and answer the similarity questions from there."""
+    archive = Archive(spark, folder)
+    store = VectorStore(spark, target or scratch_path(spark, "vector-store"))
+    store.start_from(archive.books, archive.tokenizer, terms_per_vector)
+    return store.newest().answers(book, archive.table("book_lookups"))
+
+
+VECTOR_STORE_ANSWERS_SQL = f"""
+SELECT 'vector' AS question, file_name, place, word AS answer, tfidf AS score
+FROM (WITH {VECTORS} SELECT * FROM vectors WHERE file_name = '{DEFAULT_BOOK}')
+UNION ALL
+SELECT 'pairs', book_a, place, book_b, cosine_similarity FROM ({TOP_SIMILAR_PAIRS_SQL})
+UNION ALL
+SELECT 'nearest', * FROM ({NEAREST_BOOKS_FOR_ALL_SQL})
+WHERE file_name = '{DEFAULT_BOOK}' OR file_name IN (SELECT file_name FROM book_lookups)
+"""
+
+
+def similarity_histogram(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """The distribution of cosines over all pairs and over one author's, to choose a threshold."""
     archive = Archive(spark, folder)
-    authors = header_fields(archive.books, "author").toDF("id", "label")
-    counts = exact.cosine_histogram(book_vectors_of(archive), authors)
+    books = book_vectors_of(archive, terms_per_vector, vectors)
+    counts = cosine_histogram(books, header_fields(archive.books, "author").toDF("id", "label"))
     return counts.withColumnRenamed("same_label_pairs", "same_author_pairs")
 
 
@@ -227,10 +310,16 @@ FROM edges JOIN cosines ON book = influenced AND other_book = influencer QUALIFY
 """
 
 
-def book_families(spark: SparkSession, folder: str) -> DataFrame:
+def book_families(
+    spark: SparkSession,
+    folder: str,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """Families of editions and sequels, linked by chains of cosines of 0.5 or more."""
     archive = Archive(spark, folder)
-    return recommendations.book_families(archive.table("ebooks"), book_vectors_of(archive))
+    books = book_vectors_of(archive, terms_per_vector, vectors)
+    return recommendations.book_families(archive.table("ebooks"), books)
 
 
 BOOK_FAMILIES_SQL = f"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quirework.functions.text import END_MARKER, START_MARKER, Tokenizer
 from quirework.operators import weighting
+from quirework.operators.weighting import TERMS_PER_VECTOR
 from quirework.plans.reports import DEFAULT_BOOK
-from quirework.queries.inputs import tfidf_of
+from quirework.queries.inputs import tfidf_of, top_terms_of
 from quirework.queries.sql_fragments import (
     AUTHOR_VECTORS,
     TERMS,
@@ -153,17 +154,25 @@ def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
 TFIDF_WEIGHTS_SQL = f"WITH {WEIGHTS} SELECT file_name, word, tfidf FROM weights"
 
 
-def top_terms_per_book(spark: SparkSession, folder: str) -> DataFrame:
-    """Each book's 200 heaviest terms, the vector on which all similarity rests."""
-    return _model(spark, folder).top_terms().select("file_name", "word", "place", "tfidf")
+def top_terms_per_book(
+    spark: SparkSession, folder: str, terms_per_vector: int = TERMS_PER_VECTOR
+) -> DataFrame:
+    """Each book's heaviest terms, the vector on which all similarity rests."""
+    top_terms = _model(spark, folder).top_terms(terms_per_vector)
+    return top_terms.select("file_name", "word", "place", "tfidf")
 
 
 TOP_TERMS_PER_BOOK_SQL = f"WITH {VECTORS} SELECT file_name, word, place, tfidf FROM vectors"
 
 
-def book_vectors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def book_vectors(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+) -> DataFrame:
     """Each book as one sparse vector with its norm, stored at ``target`` for later jobs."""
-    vectors = weighting.book_vectors(_model(spark, folder).vectors())
+    vectors = weighting.book_vectors(_model(spark, folder).vectors(terms_per_vector))
     return publish_table(vectors, target or scratch_path(spark, "book-vectors"))
 
 
@@ -175,17 +184,26 @@ FROM vectors GROUP BY file_name
 """
 
 
-def vector_norms(spark: SparkSession, folder: str) -> DataFrame:
+def vector_norms(
+    spark: SparkSession, folder: str, terms_per_vector: int = TERMS_PER_VECTOR
+) -> DataFrame:
     """The Euclidean length of each book's vector."""
-    return weighting.book_vectors(_model(spark, folder).vectors()).drop("tfidf_vector")
+    return _model(spark, folder).vectors(terms_per_vector).select("file_name", "norm")
 
 
 VECTOR_NORMS_SQL = f"SELECT file_name, norm FROM ({BOOK_VECTORS_SQL})"
 
 
-def book_vector_lookup(spark: SparkSession, folder: str, book: str = DEFAULT_BOOK) -> DataFrame:
+def book_vector_lookup(
+    spark: SparkSession,
+    folder: str,
+    book: str = DEFAULT_BOOK,
+    terms_per_vector: int = TERMS_PER_VECTOR,
+    vectors: str | None = None,
+) -> DataFrame:
     """The vector of one book."""
-    return weighting.vector_of(_model(spark, folder).top_terms(), book)
+    top_terms = top_terms_of(Archive(spark, folder), terms_per_vector, vectors)
+    return weighting.vector_of(top_terms, book)
 
 
 BOOK_VECTOR_LOOKUP_SQL = f"""

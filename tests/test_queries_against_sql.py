@@ -6,6 +6,7 @@ import pytest
 
 from quirework.queries.index import QUERIES, statement_of
 from quirework.settings import BROADCAST_BYTES
+from tests.archives import odd_tables, write_archive
 from tests.comparing import assert_same_table, run_sql
 from tests.plans import JOINS_WITHOUT_A_KEY, plan_of, steps_among
 
@@ -36,6 +37,31 @@ def test_with_a_vocabulary_that_is_only_partly_broadcast(spark, small_archive, c
     assert_same_table(QUERIES[name](spark, small_archive), expected)
 
 
+@pytest.mark.parametrize("name", ["degree_summary", "degree_leaders", "earliest_edges"])
+def test_with_another_window(spark, odd_archive, name):
+    statement = statement_of(name).replace("BETWEEN 1 AND 5", "BETWEEN 1 AND 1")
+    assert_same_table(QUERIES[name](spark, odd_archive, window=1), run_sql(statement, odd_archive))
+
+
+@pytest.mark.parametrize(
+    "name", ["top_terms_per_book", "all_pairs_cosine", "top_similar_pairs", "vector_store_answers"]
+)
+def test_with_fewer_terms_per_vector(spark, odd_archive, name):
+    expected = run_sql(statement_of(name).replace("place <= 200", "place <= 7"), odd_archive)
+    assert_same_table(QUERIES[name](spark, odd_archive, terms_per_vector=7), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["book_vector_lookup", "similar_books", "similar_books_for_lookups"]
+)
+def test_from_stored_vectors_when_the_texts_are_gone(spark, odd_archive, tmp_path, name):
+    stored = str(tmp_path / "vectors")
+    QUERIES["book_vectors"](spark, odd_archive, stored)
+    textless = write_archive(tmp_path, **odd_tables() | {"ebooks": []})
+    expected = run_sql(statement_of(name), odd_archive)
+    assert_same_table(QUERIES[name](spark, textless, vectors=stored), expected)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_an_empty_archive(spark, empty_archive, name):
     result = QUERIES[name](spark, empty_archive)
