@@ -124,6 +124,12 @@ class Lookup:
         rest = rows.join(F.broadcast(self._most_used.table), self._on, "anti")
         return self._most_used.attach(rows).unionByName(self.attach(rest, how))
 
+    def prepared(self) -> Lookup:
+        """Store now what the first join would, so that it lasts as long as the table itself."""
+        if not self.fits_broadcast:
+            _ = self._most_used
+        return self
+
     @cached_property
     def _hot_by_uses(self) -> HotKeys:
         return HotKeys.from_counts(self.table, self._on, self._uses)

@@ -138,7 +138,7 @@ class TfIdf:
         self.bags = bags
         if vocabulary is None:
             vocabulary = _holders(bags, "words").withColumn("idf", self._idf(F.col("doc_freq")))
-        self._lookup = Lookup(vocabulary, ["word"], uses="doc_freq")
+        self._lookup = Lookup(vocabulary, ["word"], uses="doc_freq").prepared()
 
     def _idf(self, doc_freq: Column) -> Column:
         return smoothed_idf(corpus_size(self.bags).scalar(), doc_freq)
