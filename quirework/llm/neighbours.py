@@ -27,6 +27,8 @@ from quirework.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 QUERIES_PER_BLOCK = 16_384
+MAX_TASKS = 200_000
+VISIT = ("task", "shard", "block")
 
 # A node is a distinct vector, and ``id_bounds`` tells which of the ``vec_ids`` have it.
 SHARDS = pa.schema(
@@ -96,8 +98,10 @@ class NeighbourIndex:
         every_shard, every_block = (
             F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (shards, blocks)
         )
+        tasks = min(shards * blocks, MAX_TASKS)
+        task = ((F.col("shard").cast("long") * blocks + F.col("block")) % tasks).cast("int")
         visits = [
-            side.repartition(shards + blocks, "shard", "block").groupBy("shard", "block")
+            side.withColumn("task", task).repartitionById(tasks, "task").groupBy(*VISIT)
             for side in (
                 self.shards.withColumn("block", every_block),
                 asking.withColumns({"block": _dealt(blocks), "shard": every_shard}),
