@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ SEED_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
 }
 
+SeedWords = Mapping[str, Sequence[str]]
+
 STEM_BYTES = (5, 7)
 PENALTY = 0.1
 
@@ -63,9 +66,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, per_class: int =
     return materialize(documents.select("doc_id", whole_text()).join(chosen, "doc_id"), "examples")
 
 
-def with_categories(
-    examples: DataFrame, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS
-) -> DataFrame:
+def with_categories(examples: DataFrame, seed_words: SeedWords = SEED_WORDS) -> DataFrame:
     """Refine a single ``toxic`` label into the categories of ``seed_words``, and ``veiled``.
 
     A toxic example is in each category of which it uses a word, and veiled if it uses none.
@@ -97,13 +98,6 @@ class WordList:
     features: pd.Index
     harmless_rates: np.ndarray
 
-    @classmethod
-    def of(cls, counts: SparseRows, harmless: np.ndarray) -> WordList:
-        """The features that more than one row holds."""
-        codes, features = pd.factorize(counts.columns)
-        uses = np.bincount(codes, counts.values * harmless[counts.rows])
-        return cls(pd.Index(features), uses / max(uses.sum(), 1)).only(np.bincount(codes) > 1)
-
     def __len__(self) -> int:
         return len(self.features)
 
@@ -155,14 +149,18 @@ class ToxicityChain:
             F.xxhash64("text").alias("lot"),
             F.array(*[F.col(name).cast("double") for name in categories]).alias("labels"),
         )
-        table = map_texts(
-            sample, lambda texts: word_features(texts).to_lists(), SPARSE_COLUMNS, ["lot", "labels"]
-        ).toArrow()
-        fold = table["lot"].to_numpy() % folds
+        vocabulary = _suspects(sample, len(categories))
+
+        def example(texts: pa.Array) -> list:
+            counts = word_features(texts)
+            sizes = np.bincount(counts.rows, minlength=len(texts))
+            return [sizes, *vocabulary.excess(counts).to_lists()]
+
+        rows = map_texts(sample, example, f"size long, {SPARSE_COLUMNS}", ["lot", "labels"])
+        table = rows.toArrow().sort_by("lot")
         labels = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
-        counts = SparseRows.from_table(table)
-        vocabulary = WordList.of(counts, harmless=labels[:, -1] == 0)
-        models = _fit_chain(vocabulary.excess(counts), len(vocabulary), labels, fold)
+        sizes, fold = table["size"].to_numpy(), table["lot"].to_numpy() % folds
+        models = _fit_chain(SparseRows.from_table(table), len(vocabulary), sizes, labels, fold)
         used = np.any([model.weights != 0 for model in models], axis=0)
         used[len(vocabulary) :] = True
         models = tuple(replace(model, weights=model.weights[used]) for model in models)
@@ -175,30 +173,69 @@ class ToxicityChain:
         ``threshold``.
         """
         names = [f"`p_{category}`" for category in self.categories]
-        scored = map_texts(documents, self._predict, ", ".join(f"{name} double" for name in names))
+        predict = partial(_predict, self.cues, self.models)
+        scored = map_texts(documents, predict, ", ".join(f"{name} double" for name in names))
         return scored.withColumn("toxic", F.col(names[-1]) >= threshold)
 
     def keep_harmless(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that are not toxic, with all their columns."""
-        return filter_texts(documents, lambda texts: self._predict(texts)[-1] < threshold)
+        predict = partial(_predict, self.cues, self.models)
+        return filter_texts(documents, lambda texts: predict(texts)[-1] < threshold)
+
 
-    def _predict(self, texts: pa.Array) -> list[np.ndarray]:
-        matrix = self.cues.excess(word_features(texts))
-        probabilities = []
-        for column, model in enumerate(self.models, len(self.cues)):
-            probabilities.append(model.probabilities(matrix))
-            matrix = matrix.with_column(column, probabilities[-1])
-        return probabilities
+def _predict(
+    cues: WordList, models: Sequence[LinearModel], texts: pa.Array
+) -> list[np.ndarray]:
+    matrix = cues.excess(word_features(texts))
+    probabilities = []
+    for column, model in enumerate(models, len(cues)):
+        probabilities.append(model.probabilities(matrix))
+        matrix = matrix.with_column(column, probabilities[-1])
+    return probabilities
+
+
+def _suspects(sample: DataFrame, categories: int) -> WordList:
+    """The features that have any prospect of being cues, from rows of ``text`` and ``labels``.
+
+    Two rows of a category hold such a feature, and it is twice as common there as in harmless
+    rows. The many other features stay on the executors.
+    """
+
+    def features_of(texts: pa.Array) -> list[pa.Array]:
+        return word_features(texts).to_lists()
+
+    featured = map_texts(sample, features_of, SPARSE_COLUMNS, ["labels"])
+    cells = featured.select("labels", F.inline(F.arrays_zip("features", "amounts")))
+    members = [F.col("labels")[place] > 0 for place in range(categories)]
+    amounts = [F.when(rows, F.col("amounts")).otherwise(0) for rows in (*members, ~members[-1])]
+    counted = cells.groupBy("features").agg(
+        F.array(*map(F.sum, amounts)).alias("uses"),
+        F.array(*map(F.count_if, members)).alias("holders"),
+    )
+    counted = materialize(counted, "feature-counts")
+    groups = [F.col("uses")[place] for place in range(categories + 1)]
+    totals = counted.agg(*map(F.sum, groups)).first()
+    *rates, harmless_rate = (used / (total or 1) for used, total in zip(groups, totals))
+    prospects = [
+        (F.col("holders")[place] >= 2) & (rate >= 2 * harmless_rate)
+        for place, rate in enumerate(rates)
+    ]
+    suspects = counted.where(F.array_max(F.array(*prospects))).select("features", harmless_rate)
+    features, harmless_rates = suspects.toArrow().sort_by("features").columns
+    return WordList(pd.Index(features.to_numpy()), harmless_rates.to_numpy())
 
 
 def _fit_chain(
-    words: SparseRows, width: int, labels: np.ndarray, fold: np.ndarray
+    words: SparseRows, width: int, sizes: np.ndarray, labels: np.ndarray, fold: np.ndarray
 ) -> list[LinearModel]:
-    """Models over ``width`` word columns, followed by one column for each category."""
+    """Models over ``width`` word columns, followed by one column for each category.
+
+    ``sizes`` counts all the features of each row, whether or not they have a column.
+    """
     models, earlier = [], []
 
     def fit_on(seen: np.ndarray, targets: np.ndarray) -> tuple[LinearModel, np.ndarray]:
-        cues = _are_cues(words, width, seen & targets, seen & ~targets)
+        cues = _are_cues(words, width, sizes, seen & targets, seen & ~targets)
         matrix = words.cells(cues[words.columns])
         for column, probabilities in enumerate(earlier, width):
             matrix = matrix.with_column(column, probabilities)
@@ -217,12 +254,13 @@ def _fit_chain(
 
 
 def _are_cues(
-    words: SparseRows, width: int, positive: np.ndarray, negative: np.ndarray
+    words: SparseRows, width: int, sizes: np.ndarray, positive: np.ndarray, negative: np.ndarray
 ) -> np.ndarray:
     """Whether each word is markedly commoner in the ``positive`` rows than in the ``negative``."""
     uses = [words.columns[rows[words.rows]] for rows in (positive, negative)]
     seen = np.array([np.bincount(used, minlength=width) for used in uses])
-    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
+    chances = np.array([sizes[positive].sum(), sizes[negative].sum()])
+    expected = np.outer(chances / max(chances.sum(), 1), seen.sum(axis=0))
     surprise = np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
     evidence = 2 * (seen * surprise).sum(axis=0)
     return (surprise[0] - surprise[1] >= np.log(MIN_EXCESS)) & (evidence >= MIN_EVIDENCE)
