@@ -79,10 +79,17 @@ def with_categories(examples: DataFrame, seed_words: SeedWords = SEED_WORDS) ->
     return refined.withColumn("veiled", F.col("toxic") & ~F.array_max(F.array(*seed_words)))
 
 
-def word_features(texts: pa.Array) -> SparseRows:
-    """The counts of each text's words and of their stems."""
-    words = Words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+def word_features(texts: pa.Array, seed_words: SeedWords) -> SparseRows:
+    """The counts of each text's words, of their stems, and of each list's seed words together.
+
+    Pooling a list lets a few labels vouch for all of its words.
+    """
+    lists = pa.array([" ".join(listed) for listed in seed_words.values()], pa.string())
+    words, seeds = (Words(pc.utf8_lower(each), NOT_ALPHANUMERIC) for each in (texts, lists))
     owners, hashes = [words.texts], [words.hashes]
+    for number, listed in enumerate(np.split(seeds.hashes, seeds.bounds[1:-1])):
+        owners.append(words.texts[np.isin(words.hashes, listed)])
+        hashes.append(mix(np.full(len(owners[-1]), number)))
     for width in STEM_BYTES:
         longer = words.lengths > width
         owners.append(words.texts[longer])
@@ -127,6 +134,7 @@ class ToxicityChain:
     """
 
     categories: tuple[str, ...]
+    seed_words: SeedWords
     cues: WordList
     models: tuple[LinearModel, ...]
 
@@ -135,6 +143,7 @@ class ToxicityChain:
         cls,
         examples: DataFrame,
         categories: Sequence[str],
+        seed_words: SeedWords = SEED_WORDS,
         folds: int = 4,
         max_examples: int = 10_000,
         max_example_bytes: int = 32 << 20,
@@ -149,10 +158,10 @@ class ToxicityChain:
             F.xxhash64("text").alias("lot"),
             F.array(*[F.col(name).cast("double") for name in categories]).alias("labels"),
         )
-        vocabulary = _suspects(sample, len(categories))
+        vocabulary = _suspects(sample, len(categories), seed_words)
 
         def example(texts: pa.Array) -> list:
-            counts = word_features(texts)
+            counts = word_features(texts, seed_words)
             sizes = np.bincount(counts.rows, minlength=len(texts))
             return [sizes, *vocabulary.excess(counts).to_lists()]
 
@@ -164,7 +173,7 @@ class ToxicityChain:
         used = np.any([model.weights != 0 for model in models], axis=0)
         used[len(vocabulary) :] = True
         models = tuple(replace(model, weights=model.weights[used]) for model in models)
-        return cls(tuple(categories), vocabulary.only(used[: len(vocabulary)]), models)
+        return cls(tuple(categories), seed_words, vocabulary.only(used[: len(vocabulary)]), models)
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Each ``doc_id`` with a probability ``p_<category>`` per category.
@@ -173,20 +182,20 @@ class ToxicityChain:
         ``threshold``.
         """
         names = [f"`p_{category}`" for category in self.categories]
-        predict = partial(_predict, self.cues, self.models)
+        predict = partial(_predict, self.seed_words, self.cues, self.models)
         scored = map_texts(documents, predict, ", ".join(f"{name} double" for name in names))
         return scored.withColumn("toxic", F.col(names[-1]) >= threshold)
 
     def keep_harmless(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that are not toxic, with all their columns."""
-        predict = partial(_predict, self.cues, self.models)
+        predict = partial(_predict, self.seed_words, self.cues, self.models)
         return filter_texts(documents, lambda texts: predict(texts)[-1] < threshold)
 
 
 def _predict(
-    cues: WordList, models: Sequence[LinearModel], texts: pa.Array
+    seed_words: SeedWords, cues: WordList, models: Sequence[LinearModel], texts: pa.Array
 ) -> list[np.ndarray]:
-    matrix = cues.excess(word_features(texts))
+    matrix = cues.excess(word_features(texts, seed_words))
     probabilities = []
     for column, model in enumerate(models, len(cues)):
         probabilities.append(model.probabilities(matrix))
@@ -194,7 +203,7 @@ def _predict(
     return probabilities
 
 
-def _suspects(sample: DataFrame, categories: int) -> WordList:
+def _suspects(sample: DataFrame, categories: int, seed_words: SeedWords) -> WordList:
     """The features that have any prospect of being cues, from rows of ``text`` and ``labels``.
 
     Two rows of a category hold such a feature, and it is twice as common there as in harmless
@@ -202,7 +211,7 @@ def _suspects(sample: DataFrame, categories: int) -> WordList:
     """
 
     def features_of(texts: pa.Array) -> list[pa.Array]:
-        return word_features(texts).to_lists()
+        return word_features(texts, seed_words).to_lists()
 
     featured = map_texts(sample, features_of, SPARSE_COLUMNS, ["labels"])
     cells = featured.select("labels", F.inline(F.arrays_zip("features", "amounts")))

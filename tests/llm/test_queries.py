@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+import uuid
 import zlib
 from contextlib import nullcontext
 from itertools import accumulate
@@ -10,6 +13,8 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from quirework.llm import cli, queries
@@ -25,6 +30,30 @@ from tests.llm.test_packing import gapless_sequences
 
 TABLES = ("documents", "labels", "benchmark", "pages", "conversations", "embeddings")
 
+LOAD_WITHOUT_THE_PACKAGE = """
+import pathlib, pickle, sys
+sys.modules["quirework"] = None
+for task in pathlib.Path().iterdir():
+    pickle.loads(task.read_bytes())
+"""
+
+
+@pytest.fixture(scope="module", autouse=True)
+def tasks_need_no_installed_package(tmp_path_factory):
+    """Every task that these tests send out must load on an executor that lacks this library."""
+    folder, dumps = tmp_path_factory.mktemp("tasks"), CloudPickleSerializer.dumps
+
+    def recording(serializer, task) -> bytes:
+        pickled = dumps(serializer, task)
+        if not isinstance(task, Broadcast):
+            (folder / uuid.uuid4().hex).write_bytes(pickled)
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", recording)
+        yield
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_THE_PACKAGE], cwd=folder, check=True)
+
 
 @pytest.fixture(scope="module")
 def texts(small_archive) -> dict[int, str]:
