@@ -72,6 +72,20 @@ def test_similarity(reports_of, source, tmp_path):
     assert reports["weight_leaders"].count() == 4 + 2 + 4
 
 
+def test_stored_vectors_answer_when_the_books_are_gone(reports_of, source, tmp_path):
+    write_rows(tmp_path / "new", "book_deliveries", [(1, "3.txt", at(0), at(0), False, "apple")])
+    options = ["--terms", 1, "--deliveries", tmp_path / "new"]
+    assert_rows(reports_of("store-vectors", source, tmp_path / "store", *options)["stored"], [(4,)])
+    for file in source.iterdir():
+        file.unlink()
+    answers = reports_of("ask-vectors", tmp_path / "store", "--book", "3.txt")["answers"]
+    # The delivery makes apples so common that the one term of 2.txt becomes "cherry".
+    assert_rows(
+        answers.where("file_name = '3.txt'").select("question", "place", "answer"),
+        [("vector", 1, "apple"), ("nearest", 1, "1.txt")],
+    )
+
+
 def test_network(reports_of, source):
     reports = reports_of("network", source, "--window", 8)
     assert_rows(reports["author_coverage"], [(3, 3, 0, 0, 0)])
