@@ -19,12 +19,27 @@ ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 << 20
 
+# Spark's own limit lets a batch of texts take tens of megabytes, several times over: in Arrow's
+# buffers and the socket's outside the heap, and again in Python.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, with null read as empty."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def texts_of(documents: DataFrame, *carry: Column | str) -> DataFrame:
+    """The columns to ``carry`` and the ``whole_text``, ready to be handed to Python.
+
+    This limits the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return documents.select(*carry, whole_text())
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -33,6 +48,7 @@ def text_slices(
         sizes = pc.binary_length(batch["text"]).to_numpy() + 1
         for rows in bounded_slices(sizes, limit):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -42,7 +58,7 @@ def map_texts(
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """One row per document: those to ``carry``, and the ``columns`` computed from its text."""
-    rows = documents.select(*carry, whole_text())
+    rows = texts_of(documents, *carry)
     schema = StructType(rows.schema.fields[:-1] + StructType.fromDDL(columns).fields)
     layout = to_arrow_schema(schema)
 
@@ -56,7 +72,7 @@ def map_texts(
 def filter_texts(documents: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text is accepted, with all their columns and without a shuffle."""
     places = [f"column_{place}" for place in range(len(documents.columns))]
-    rows = documents.select("*", whole_text()).toDF(*places, "text")
+    rows = texts_of(documents, "*").toDF(*places, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -4,6 +4,9 @@ Equal sets are merged first. The chosen-path search then finds cells of sets tha
 Sets that share cells are dealt into the same blocks, and a pair of blocks, a tile, is compared
 exactly in one task. Every pair belongs to one tile, so links are counted there and never listed:
 a tile passes on one row per set, with its count and one edge of a spanning forest.
+
+A crowd that fills many blocks usually has a core of sets so close to its consensus that, by the
+triangle inequality, all of them are linked. Those are counted without being compared.
 """
 
 from __future__ import annotations
@@ -50,9 +53,12 @@ class JaccardJoin:
         texts = documents.select(F.col("doc_id").cast("long"), _version(), whole_text())
         self._sketches = materialize(_sketches(texts.dropna(), width), "sketches")
         self._sets = materialize(_distinct_sets(self._sketches), "sets")
-        seats = _seats(search.cells(self._sets), self._sets, sets_per_block)
-        compared = _compare_tiles(seats, texts, search.threshold, width)
-        self._linked = _classes_of(materialize(compared, "tiles"))
+        cells = _Cells(search.cells(self._sets))
+        members = _members(cells.homes(), self._sets, texts)
+        cores = _cores(_in_blocks(members, sets_per_block), search.threshold, width)
+        tiles = _tiles(cells, members, cores, sets_per_block)
+        links = _links_in_tiles(tiles, search.threshold, width).union(_links_in_cores(cores))
+        self._linked = _classes_of(materialize(links, "links"))
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with its ``class_id`` and its number of links, ``n_links``.
@@ -115,43 +121,95 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select("first.*", "fingerprint", "copies")
 
 
-def _over_cells(cells: DataFrame, hot: HotKeys, values: DataFrame, merged: Column) -> DataFrame:
-    """Merge the ``values`` of each cell's members, and hand the result back to all of them."""
-    return hot.join(cells, cells.join(values, "id").groupBy("cell").agg(merged))
+class _Cells:
+    """Passes values among the sets that share a cell, in time linear in the cells' sizes."""
 
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._hot = HotKeys.of(rows, ["cell"], at_most=rows.count())
 
-def _seats(cells: DataFrame, sets: DataFrame, sets_per_block: int) -> DataFrame:
-    """Each set's ``block``, and the ``others`` that hold a set of one of its cells.
+    def around(self, values: DataFrame, per_cell: Column, per_set: Column) -> DataFrame:
+        """Merge the ``values`` of each cell's sets, and then those of each set's cells."""
+        merged = self._rows.join(values, "id").groupBy("cell").agg(per_cell)
+        return self._hot.join(self._rows, merged).groupBy("id").agg(per_set)
+
+    def homes(self) -> DataFrame:
+        """Each set's ``home``: the smallest id within two steps from cell to cell.
+
+        Any homes would give the same links. These keep similar sets together, which saves tiles.
+        """
+        smallest = F.min("home").alias("home")
+        nearby = self._rows.withColumnRenamed("first", "home").groupBy("id").agg(smallest)
+        return self.around(nearby, smallest, smallest)
 
-    Any blocks would give the same links. To need few tiles, the sets of a block have the same
-    smallest id within two steps from cell to cell.
-    """
-    hot = HotKeys.of(cells, ["cell"])
-    nearby = cells.groupBy("id").agg(F.min("first").alias("home"))
-    further = _over_cells(cells, hot, nearby, F.min("home").alias("home"))
-    homes = further.groupBy("id").agg(F.min("home").alias("home"))
-    homes = materialize(homes.join(sets.select("id", "version", "size", "copies"), "id"), "homes")
 
+def _members(homes: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets that have a home, each with one ``text``."""
+    wanted = homes.join(sets.select("id", "version", "size", "copies"), "id")
+    fetched = Lookup(wanted, ["id", "version"]).attach(texts.withColumnRenamed("doc_id", "id"))
+    return materialize(fetched.drop("version").distinct(), "members")
+
+
+def _in_blocks(members: DataFrame, sets_per_block: int) -> DataFrame:
+    """Deal the sets of each home into its ``blocks``, and name each set's ``block``."""
     filled = F.greatest(F.count("*") / sets_per_block, F.sum("size") / SHINGLES_PER_BLOCK)
-    sizes = homes.groupBy("home").agg(F.ceil(filled).alias("blocks"), F.count("*").alias("sets"))
-    divided = Lookup(sizes.where("blocks > 1"), ["home"], uses="sets").attach(homes, "left")
-    blocks = divided.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")))
-    met = _over_cells(cells, hot, blocks, F.collect_set("block").alias("others"))
-    others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-    seats = met.groupBy("id").agg(others).join(blocks, "id")
-    return seats.select(F.col("id").alias("doc_id"), "version", "copies", "block", "others")
+    sizes = members.groupBy("home").agg(F.ceil(filled).alias("blocks"), F.count("*").alias("sets"))
+    divided = Lookup(sizes.where("blocks > 1"), ["home"], uses="sets").attach(members, "left")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks"))
+    return divided.fillna({"blocks": 1}).withColumn("block", block)
+
+
+def _cores(blocks: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The sets of crowded homes that lie within half the allowed distance of a consensus.
+
+    Each block finds its own consensus, which names the ``core``. Blocks are random samples of
+    their home, so those of one crowd agree on it.
+    """
+
+    def find(block: pa.Table) -> pa.Table:
+        sets = ShingleSets.of(block["text"].combine_chunks(), width)
+        consensus, likeness = sets.likeness_to_majority()
+        close = block.select(["id", "copies"]).filter(likeness > (1 + threshold) / 2)
+        return close.append_column("core", [np.full(len(close), consensus)])
+
+    crowded = blocks.where("blocks > 1").groupBy("block")
+    return materialize(crowded.applyInArrow(find, "id long, copies long, core long"), "cores")
+
+
+def _links_in_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("other"))
+    counted = Lookup(totals, ["core"], uses="total").attach(cores)
+    return counted.selectExpr("id", "other", "total - copies AS links").where("links > 0")
 
 
-def _compare_tiles(seats: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """For each set with links in a tile: its ``id``, their number, and a set that they lead to."""
+def _tiles(cells: _Cells, members: DataFrame, cores: DataFrame, sets_per_block: int) -> DataFrame:
+    """Send each set to every block of the homes in its cells, but not to those of its own core."""
+    marked = Lookup(cores.drop("copies"), ["id"]).attach(members, "left")
+    blocks = _in_blocks(marked.withColumn("home", F.coalesce("core", "home")), sets_per_block)
+    met = cells.around(
+        blocks,
+        F.collect_set(F.struct("home", "blocks")).alias("homes"),
+        F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"),
+    )
+    visits = (
+        blocks.join(met, "id")
+        .select("*", F.inline("homes").alias("other_home", "other_blocks"))
+        .where(~F.col("other_home").eqNullSafe(F.col("core")))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    )
+    ends = F.col("block"), F.xxhash64("other_home", "part")
+    tile = F.least(*ends).alias("low"), F.greatest(*ends).alias("high")
+    return visits.select(*tile, "block", "id", "copies", "text")
+
+
+def _links_in_tiles(tiles: DataFrame, threshold: float, width: int) -> DataFrame:
+    """For each set with links in a tile: its ``id``, a set that they lead to, and their number."""
 
     def compare(key: tuple[pa.Scalar, pa.Scalar], tile: pa.Table) -> pa.Table:
         low, high = (block.as_py() for block in key)
-        is_high = tile["block"].to_numpy() != low
-        _, once = np.unique(tile["doc_id"].to_numpy(), return_index=True)
-        tile = tile.take(once[np.argsort(is_high[once])])
-        ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-        left = slice(0, np.count_nonzero(~is_high[once]))
+        tile = tile.sort_by("block")
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        left = slice(0, np.count_nonzero(tile["block"].to_numpy() == low))
         right = left if low == high else slice(left.stop, len(ids))
 
         sets = ShingleSets.of(tile["text"].combine_chunks(), width)
@@ -165,15 +223,6 @@ def _compare_tiles(seats: DataFrame, texts: DataFrame, threshold: float, width:
         roots = component_roots(len(ids), down, across + right.start)
         return pa.table({"id": ids, "other": ids[roots], "links": links}).filter(links > 0)
 
-    seated = Lookup(seats, ["doc_id", "version"]).attach(texts)
-    tiles = seated.withColumn("other", F.explode("others")).select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        "doc_id",
-        "copies",
-        "text",
-    )
     return tiles.groupBy("low", "high").applyInArrow(compare, "id long, other long, links long")
 
 

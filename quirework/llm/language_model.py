@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirework.llm.arrays import bounds_of, mix, run_sums
-from quirework.llm.batches import flat_list, list_array, map_texts, text_slices, whole_text
+from quirework.llm.batches import flat_list, list_array, map_texts, text_slices, texts_of
 from quirework.llm.log_bilinear import LogBilinear
 from quirework.llm.words import Words
 from quirework.operators.joins import HotKeys
@@ -104,7 +104,7 @@ class LanguageModel:
         the same sensible vectors and their results can be averaged. The counts of at most
         ``lexicon_size`` tokens are sent to the tasks, and the other counts are joined.
         """
-        texts = documents.select(whole_text())
+        texts = texts_of(documents)
         partial_counts = texts.mapInArrow(_count_tokens, "token bigint, count bigint")
         counts = partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
         counts = materialize(counts, "token-counts")
@@ -112,7 +112,7 @@ class LanguageModel:
         network = LogBilinear.untrained(lexicon.masses / lexicon.masses.sum(), dimensions)
 
         lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(total, 1)))
-        warm_up = documents.where(lot < WARM_UP_TOKENS).select(whole_text(), lot.alias("lot"))
+        warm_up = texts_of(documents.where(lot < WARM_UP_TOKENS), lot.alias("lot"))
         warm_up = materialize(warm_up.repartition(1).sortWithinPartitions("lot"), "warm-up")
         for rate in WARM_UP_RATES:
             network = _averaged_pass(network, lexicon, warm_up.select("text"), rate)

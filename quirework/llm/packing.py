@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quirework.llm.arrays import ranges
-from quirework.llm.batches import binary_array, whole_text
+from quirework.llm.batches import binary_array, texts_of
 from quirework.llm.packing_plan import Layout, plan_sequences
 from quirework.llm.tokenizing import Encoder, Vocabulary
 from quirework.scratch import materialize
@@ -57,7 +57,7 @@ def cut_pieces(
             columns = [doc_ids.take(document), *places, binary_array(ids, cuts)]
             yield pa.record_batch(columns, schema=PIECES)
 
-    rows = documents.select(F.col("doc_id").cast("bigint"), whole_text())
+    rows = texts_of(documents, F.col("doc_id").cast("bigint"))
     return rows.mapInArrow(cut, from_arrow_schema(PIECES))
 
 

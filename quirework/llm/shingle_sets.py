@@ -65,6 +65,13 @@ class ShingleSets:
             signatures[sets] = mix(np.array(least)).T.astype(SIGNATURE_TYPE)
         return signatures
 
+    def likeness_to_majority(self) -> tuple[int, np.ndarray]:
+        """The fingerprint of the shingles that most sets hold, and each set's similarity to it."""
+        distinct, shingles = np.unique(self.members.view(np.int64), return_inverse=True)
+        usual = 2 * np.bincount(shingles) > len(self.sizes)
+        shared = run_sums(usual[shingles], self.bounds)
+        return int(distinct[usual].sum()), shared / (self.sizes + usual.sum() - shared)
+
     def similarities(self, left: slice, right: slice) -> np.ndarray:
         """The Jaccard similarity of each of the ``left`` sets with each of the ``right``."""
         distinct, shingles = np.unique(self.members, return_inverse=True)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quirework import filesystem
 from quirework.llm.arrays import bounded_slices, bounds_of
-from quirework.llm.batches import SLICE_BYTES, binary_array, whole_text
+from quirework.llm.batches import SLICE_BYTES, binary_array, texts_of
 from quirework.llm.seekable import FrameReader, FrameWriter
 from quirework.llm.tokenizing import ID_TYPE, Encoder, Vocabulary
 from quirework.operators.ranking import running_totals
@@ -68,7 +68,7 @@ class TokenStore:
         are all stored, in the order of their texts. No documents make an empty store.
         """
         spark = documents.sparkSession
-        rows = documents.select(F.col("doc_id").cast("bigint"), whole_text())
+        rows = texts_of(documents, F.col("doc_id").cast("bigint"))
         ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         with filesystem.publishing(spark, path) as folder:
             write = partial(_write_files, _uri(spark, folder), vocabulary, end_id, tokens_per_file)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -84,21 +85,31 @@ def test_classes_links_and_survivors_equal_those_of_all_pairs(spark):
     assert_rows(kept_rows(join.keep_one_per_class()), kept)
 
 
-def test_a_crowd_is_counted_in_many_tiles_without_listing_its_pairs(
-    spark, tight_limits, monkeypatch
-):
-    passed_on = []
-    classes_of = jaccard_join._classes_of
-    monkeypatch.setattr(
-        jaccard_join, "_classes_of", lambda rows: passed_on.append(rows.count()) or classes_of(rows)
-    )
+@pytest.fixture
+def passed_on(monkeypatch) -> list[int]:
+    """The ids of all rows that tiles and cores pass on during a test."""
+    ids, classes_of = [], jaccard_join._classes_of
+
+    def recording(links):
+        ids.extend(row.id for row in links.collect())
+        return classes_of(links)
+
+    monkeypatch.setattr(jaccard_join, "_classes_of", recording)
+    return ids
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_loose_crowd_is_counted_in_tiles_and_a_tight_one_is_not_compared(spark, passed_on):
     rng = random.Random(2)
-    original = prose(rng, 300)
-    rows = corpus_with_copies() + [(1_000 + n, edited(rng, original, 2)) for n in range(150)]
+    loose, tight = prose(rng, 200), prose(rng, 300)
+    rows = corpus_with_copies()
+    rows += [(1_000 + number, edited(rng, loose, rng.randint(1, 4))) for number in range(150)]
+    rows += [(2_000 + number, edited(rng, tight, 2)) for number in range(200)]
     search = PathSearch(recall=0.9999, bucket_limit=6)
     join = JaccardJoin(documents(spark, rows), search, sets_per_block=25)
     assert_rows(join.classes(), all_pairs_classes(rows))
-    assert 150 * 5 < passed_on[0] < 150 * 149 / 2 / 5
+    crowds = Counter(doc_id // 1_000 for doc_id in passed_on)
+    assert 150 < crowds[1] < 150 * 8 and crowds[2] == 200
 
 
 def test_pairs_right_at_the_threshold_are_found_even_at_the_full_depth(spark):

@@ -68,7 +68,7 @@ def test_a_category_that_can_only_be_memorised_is_not_trusted_later():
     label = (np.random.default_rng(0).random(200) < 0.3)[group].astype(float)
     labels = np.column_stack([label, label])
     leaked, held_out = (
-        toxicity._fit_chain(words, 200, labels, fold)[1].weights[200]
+        toxicity._fit_chain(words, 200, words.values, labels, fold)[1].weights[200]
         for fold in (np.arange(len(group)) % 4, group % 4)
     )
     assert leaked > 3 and abs(held_out) < 1
