@@ -3,40 +3,42 @@
 Two vectors fall on different sides of a random hyperplane with a probability of their angle over
 π, whatever their terms and weights (Charikar, "Similarity Estimation Techniques from Rounding
 Algorithms", 2002). The sides travel with the entries of the shortest prefixes that miss no pair,
-so a chance meeting is dismissed within the join, and is neither shuffled nor scored.
+so a chance meeting is dismissed within the join, and is neither shuffled nor scored. The pairs that
+remain are sifted by more sides than an entry could carry, before their whole vectors are fetched.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quirework.operators.joins import Lookup
 from quirework.operators.similarity.prefixes import entries_with_tails, prefix_meetings
 from quirework.operators.similarity.threshold import RELATED, floor_for
 from quirework.operators.similarity.vectors import VectorSet, reaches, score_pairs
 
-SKETCH_WORDS = [f"sides_{number}" for number in range(8)]
-HYPERPLANES = 64 * len(SKETCH_WORDS)
+HYPERPLANES = 2048
 TRACK_LENGTH = 1 << 22
 
+# The first words of a sketch, of 64 sides each, which travel with every entry.
+CARRIED_WORDS = [f"sides_{number}" for number in range(8)]
 
-def most_differences(threshold: float, recall: float) -> int:
+
+def most_differences(threshold: float, recall: float, hyperplanes: int) -> int:
     """With probability ``recall``, at most this many hyperplanes part a pair at ``threshold``."""
     parted = math.acos(min(threshold, 1.0)) / math.pi
-    chances = (
-        math.comb(HYPERPLANES, n) * parted**n * (1 - parted) ** (HYPERPLANES - n)
-        for n in range(HYPERPLANES)
-    )
-    return sum(within < recall for within in accumulate(chances))
+    chances = np.ones(1)
+    for _ in range(hyperplanes):
+        chances = np.convolve(chances, [1 - parted, parted])
+    return int(np.searchsorted(np.cumsum(chances), recall))
 
 
 def _sketches(vectors: DataFrame) -> DataFrame:
-    """Each ``number`` with one bit for its side of each hyperplane."""
+    """Each ``number`` with its ``sides``, one bit for each hyperplane."""
 
     @F.pandas_udf("array<bigint>")
     def sides(term_hashes: pd.Series, weights: pd.Series) -> pd.Series:
@@ -51,19 +53,37 @@ def _sketches(vectors: DataFrame) -> DataFrame:
         return pd.Series(map(packed, term_hashes, weights), dtype=object)
 
     hashes = F.transform("terms", lambda term: F.xxhash64(term))
-    sketched = vectors.select("number", sides(hashes, "weights").alias("sides"))
-    words = [F.col("sides")[place].alias(name) for place, name in enumerate(SKETCH_WORDS)]
-    return sketched.select("number", *words)
+    return vectors.select("number", sides(hashes, "weights").alias("sides"))
+
+
+def _roughly_alike(
+    vectors: DataFrame, sketches: DataFrame, floor: float, recall: float
+) -> DataFrame:
+    """The pairs that meet in their prefixes and agree well enough in the carried words."""
+    words = [F.col("sides")[place].alias(name) for place, name in enumerate(CARRIED_WORDS)]
+    entries = entries_with_tails(vectors).join(sketches.select("number", *words), "number")
+    differences = " + ".join(f"bit_count({word} ^ other_{word})" for word in CARRIED_WORDS)
+    allowed = most_differences(floor, recall, 64 * len(CARRIED_WORDS))
+    alike = prefix_meetings(entries, floor).where(F.expr(differences) <= allowed)
+    return alike.select("number", "other_number").distinct()
 
 
 def sifted_pairs(vectors: DataFrame, floor: float, recall: float) -> DataFrame:
-    """``number`` and ``other_number`` of the pairs whose sketches say that they may reach it."""
-    entries = entries_with_tails(vectors).join(_sketches(vectors), "number")
-    differences = " + ".join(f"bit_count({word} ^ other_{word})" for word in SKETCH_WORDS)
-    alike = prefix_meetings(entries, floor).where(
-        F.expr(differences) <= most_differences(floor, recall)
+    """``number`` and ``other_number`` of the pairs whose sketches say that they may reach it.
+
+    Each of the two sifts may lose half of what ``recall`` allows.
+    """
+    recall_of_each = (1 + recall) / 2
+    sketches = Lookup(_sketches(vectors), ["number"])
+    pairs = _roughly_alike(vectors, sketches.table, floor, recall_of_each)
+    turned = sketches.attach_to_costly(pairs).selectExpr(
+        "number AS first", "sides AS first_sides", "other_number AS number"
     )
-    return alike.select("number", "other_number").distinct()
+    by_word = F.zip_with("first_sides", "sides", lambda one, two: F.bit_count(one.bitwiseXOR(two)))
+    differences = F.aggregate(by_word, F.lit(0), lambda total, more: total + more)
+    allowed = most_differences(floor, recall_of_each, HYPERPLANES)
+    alike = sketches.attach_to_costly(turned).where(differences <= allowed)
+    return alike.selectExpr("first AS number", "number AS other_number")
 
 
 def likely_pairs_above(
