@@ -1,4 +1,4 @@
-"""Token ids of whole texts from the ``tokenizers`` library, which sees each word only once."""
+"""Token ids of whole texts from the ``tokenizers`` library, which sees a common word only once."""
 
 from __future__ import annotations
 
@@ -22,8 +22,8 @@ ship_with_tasks(__name__)
 # In a binary column, ids are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-ENCODED_BYTES_AT_ONCE = 6 << 20
-REMEMBERED_WORD_BYTES = 16 << 20
+REMEMBERED_WORD_BYTES = 2 << 20
+OFFSET_BYTES = 4
 WORDS_PER_STRING = 64
 STRINGS_PER_CALL = 512
 
@@ -102,6 +102,7 @@ class Encoder:
         self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._by_word = vocabulary.encodes_words_alone
         self._words, self._spelled = pa.array([], pa.binary()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
         self._end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
@@ -109,7 +110,7 @@ class Encoder:
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For a bounded number of documents at a time, their ``doc_id`` and their ``encode``."""
-        for batch in text_slices(batches, ENCODED_BYTES_AT_ONCE):
+        for batch in text_slices(batches):
             yield batch["doc_id"], *self.encode(batch["text"])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +123,7 @@ class Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes > REMEMBERED_WORD_BYTES:
-            self._words, self._spelled = self._words[:0], self._spelled[:0]
+            self._forget_rare_words()
         data, text_bounds = flat_bytes(texts)
         cuts = _word_bounds(data, text_bounds)
         known = len(self._words)
@@ -131,9 +132,20 @@ class Encoder:
         self._words = coded.dictionary
         new = self._spell(self._words[known:].cast(pa.string()))
         self._spelled = pa.concat_arrays([self._spelled, new])
-        ids, bounds = flat_bytes(self._spelled.take(coded.indices[known:]))
+        numbers = coded.indices[known:]
+        uses = np.bincount(numbers.to_numpy(), minlength=len(self._words))
+        self._uses = uses + np.pad(self._uses, (0, len(new)))
+        ids, bounds = flat_bytes(self._spelled.take(numbers))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
+    def _forget_rare_words(self) -> None:
+        """Keep the most used words that fit. Every slice hashes all remembered words anew."""
+        most_used = np.argsort(-self._uses, kind="stable")
+        sizes = pc.binary_length(self._words).to_numpy()[most_used] + OFFSET_BYTES
+        kept = most_used[: np.searchsorted(sizes.cumsum(), REMEMBERED_WORD_BYTES)]
+        self._words, self._spelled = self._words.take(kept), self._spelled.take(kept)
+        self._uses = self._uses[kept]
+
     def _spell(self, words: pa.Array) -> pa.Array:
         """The ids of each word as a binary value."""
         plain = pc.match_substring_regex(words, r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωЀ-ҁ]+$")

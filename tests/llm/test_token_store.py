@@ -36,6 +36,22 @@ def test_encoding_equals_that_of_whole_texts(monkeypatch, file):
             assert ids[start:end].tolist() == plain_ids(text, 2, file), repr(text)
 
 
+def test_common_words_outlast_a_flood_of_rare_ones(monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORD_BYTES", 1_000)
+    spelled, spell = [], Encoder._spell
+
+    def recording(encoder, words):
+        spelled.extend(words.to_pylist())
+        return spell(encoder, words)
+
+    monkeypatch.setattr(Encoder, "_spell", recording)
+    encoder = Encoder(Vocabulary(), end_id=2)
+    for start in (0, 500, 1_000, 0):
+        text = "".join(f" {number}" for number in range(start, start + 500)) + " common" * 3
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text, 2)
+    assert (spelled.count(" common"), spelled.count(" 499")) == (1, 2)
+
+
 def seekable_file(contents: list[bytes]) -> bytes:
     writer = FrameWriter(stream := pa.BufferOutputStream())
     for content in contents:
