@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirework.operators.joins import HotKeys, Lookup
@@ -144,17 +144,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every vertex merges into the first of itself and its neighbours in a pseudo-random order,
     which shrinks any graph by a constant factor, long chains included. See Bögeholz, Brand and
-    Todor, "In-database Connected Component Analysis" (2020).
+    Todor, "In-database Connected Component Analysis" (2020). The first step goes by the ids
+    themselves, which settles at once every group whose members all link to its smallest.
     """
     proper = F.col("id") != F.col("other")
     links = materialize(both_ways(edges), "links")
     labels = None
     for seed in count():
-        drawn = [
-            F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("vertex"))
-            for end in ("id", "other")
-        ]
-        first = F.min(F.least(*drawn))["vertex"]
+        first = _first_drawn(seed) if seed else F.min(F.least("id", "other"))
         merges = Lookup(links.groupBy(F.col("id").alias("old")).agg(first.alias("new")), ["old"])
         if labels is None:
             labels = merges.table.toDF("id", "label")
@@ -166,6 +163,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _first_drawn(seed: int) -> Column:
+    """Of both ends of a group's edges, the first in the pseudo-random order of ``seed``."""
+    drawn = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("vertex"))
+        for end in ("id", "other")
+    ]
+    return F.min(F.least(*drawn))["vertex"]
+
+
 def _renamed(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
     merged = merges.attach(rows.withColumnRenamed(column, "old"), "left")
     return merged.withColumn(column, F.coalesce("new", "old")).select(rows.columns)

@@ -37,6 +37,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     )
 
 
+def test_groups_linked_to_their_smallest_member_settle_in_one_step(spark, written_plans):
+    edges = [(vertex, vertex % 3) for vertex in range(3, 900)]
+    labels = graphs.connected_components(frame(spark, "id bigint, other bigint", edges))
+    assert_rows(labels, [(vertex, vertex % 3) for vertex in range(900)])
+    # The links, one table of merges, and the links that remain.
+    assert len(written_plans) == 3
+
+
 def test_pagerank_settles_on_cycles_that_defeat_extrapolation(spark):
     vertices = [*"abcd", *[f"feeder{n}" for n in range(8)], "alone"]
     edges = [*pairwise("abcda"), *[(feeder, "a") for feeder in vertices[4:-1]]]
