@@ -203,7 +203,7 @@ def _tiles(cells: _Cells, members: DataFrame, cores: DataFrame, sets_per_block:
 
 
 def _links_in_tiles(tiles: DataFrame, threshold: float, width: int) -> DataFrame:
-    """For each set with links in a tile: its ``id``, a set that they lead to, and their number."""
+    """For each set with links in a tile: its ``id``, the first that they lead to, their number."""
 
     def compare(key: tuple[pa.Scalar, pa.Scalar], tile: pa.Table) -> pa.Table:
         low, high = (block.as_py() for block in key)
@@ -221,7 +221,9 @@ def _links_in_tiles(tiles: DataFrame, threshold: float, width: int) -> DataFrame
         links[right] += copies[left] @ linked
         down, across = np.nonzero(linked)
         roots = component_roots(len(ids), down, across + right.start)
-        return pa.table({"id": ids, "other": ids[roots], "links": links}).filter(links > 0)
+        firsts = ids.copy()
+        np.minimum.at(firsts, roots, ids)
+        return pa.table({"id": ids, "other": firsts[roots], "links": links}).filter(links > 0)
 
     return tiles.groupBy("low", "high").applyInArrow(compare, "id long, other long, links long")
 
