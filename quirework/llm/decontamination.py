@@ -47,9 +47,9 @@ class Benchmark:
     def find_in(self, documents: DataFrame) -> DataFrame:
         """For each ``doc_id``, whether it is ``contaminated``, and its ``matches``.
 
-        A match is the passage of one ``item_id`` that needs the fewest ``edits``, the earliest on
-        a tie. It spans the characters from ``start`` (counted from 0) up to ``end``. Rows that
-        share an id, even a null one, are reported together.
+        A match is the passage of one ``item_id`` that needs the fewest ``edits``, the longest and
+        then the earliest on a tie. It spans the characters from ``start`` (counted from 0) up to
+        ``end``. Rows that share an id, even a null one, are reported together.
         """
         id_type = self._items.schema["item_id"].dataType.simpleString()
         column = f"matches array<struct<item_id: {id_type}, edits: long, start: long, end: long>>"

@@ -1,8 +1,9 @@
 """Approximate search for many passages at once: a q-gram filter, then banded alignment.
 
 A passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1)
-q-grams with the text, all within k + 1 neighbouring diagonals of the alignment matrix. Only bands
-of diagonals that reach this count are aligned, and no occurrence is missed. See Rasmussen, Stoye
+q-grams with the text, all within k + 1 neighbouring diagonals of the alignment matrix. Each q-gram
+of an item is indexed once, and the count slides along every band of diagonals. Only the parts of
+bands that reach it are aligned, locally, and no occurrence is missed. See Rasmussen, Stoye
 and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given Length" (2006).
 """
 
@@ -14,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from quirework.llm.arrays import bounds_of, ranges
 from quirework.shipping import ship_with_tasks
@@ -31,20 +33,21 @@ BANDS_PER_STEP = 1 << 12
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# A cell of the alignment holds its edits times this, plus the diagonal on which its path began.
-_EDIT = 1 << 16
+_ROW_BITS = 32
+_ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as an occurrence of an item, once case and punctuation are set aside.
 
-    An item is covered by half-overlapping passages of ``passage_chars``, or is one passage if it
-    is shorter. It occurs where one of them does with at most ``error_rate`` edits per character.
+    A passage is any stretch of an item, at any offset, of ``passage_chars`` or more, or the whole
+    item if that is shorter. The default is the length of thirteen short words. An item occurs
+    where one of its passages does with at most ``error_rate`` edits per character.
     Items of fewer than ``min_chars`` occur by chance, so they are never reported.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 50
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
@@ -57,12 +60,15 @@ class Tolerance:
         """The edit budget of a passage, which always leaves one of its q-grams intact."""
         return min(math.floor(self.error_rate * length + 1e-9), length // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        if length < self.min_chars:
-            return []
-        last = max(length - self.passage_chars, 0)
-        steps = math.ceil(2 * last / self.passage_chars)
-        return [last * step // max(steps, 1) for step in range(steps + 1)]
+    def grams_needed(self, item_length: int) -> int:
+        """The fewest q-grams that an occurrence of such an item leaves intact."""
+        lengths = range(min(item_length, self.passage_chars), min(item_length, self.reach) + 1)
+        return min(n + 1 - self.q * (self.edits_allowed(n) + 1) for n in lengths)
+
+    @property
+    def reach(self) -> int:
+        """A longer passage splits into two, one of which has no more edits per character."""
+        return 2 * self.passage_chars - 1
 
 
 @dataclass(frozen=True)
@@ -84,57 +90,71 @@ def _folding_table() -> np.ndarray:
     return table
 
 
+def _hashes(symbols: np.ndarray, q: int, bits: int) -> np.ndarray:
+    hashes = np.zeros(max(len(symbols) - q + 1, 0), np.uint32)
+    for step in range(q):
+        hashes += symbols[step : step + len(hashes)]
+        hashes *= _MULTIPLIER
+    return hashes >> (32 - bits)
+
+
+def _joined(parts: np.ndarray) -> np.ndarray:
+    """Join the overlapping ones among some ranges, given as a row of starts and one of ends."""
+    starts, ends = np.sort(parts, axis=1)
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return np.stack([starts[apart[:-1]], ends[apart[1:]]])
+
+
 class PassageIndex:
-    """The q-grams of the passages of some items."""
+    """The q-grams of some items, whose symbols in succession are the rows of one alignment matrix.
+
+    A place in a band of diagonals is one integer: the band in its upper half, the row in its lower.
+    """
 
     def __init__(self, items: Sequence[str], tolerance: Tolerance = Tolerance()) -> None:
-        self._q = tolerance.q
+        self._q, self._reach = tolerance.q, tolerance.reach
+        self._passage_chars = tolerance.passage_chars
         self._folding = _folding_table()
-        self._longest = tolerance.passage_chars
-        self._most_edits = tolerance.edits_allowed(self._longest)
+        self._budgets = np.array([tolerance.edits_allowed(n) for n in range(self._reach + 1)])
+        self._most_edits = tolerance.edits_allowed(self._reach)
+        self._length_for_edits = np.searchsorted(self._budgets, np.arange(self._most_edits + 1))
         self._bin_bits = max(self._most_edits - 1, 1).bit_length()
 
-        passages = list(self._passages_of(items, tolerance))
-        self._items = np.array([item for item, _ in passages], np.int64)
-        self._lengths = np.array([len(passage) for _, passage in passages], np.int64)
-        self._budgets = np.array([tolerance.edits_allowed(n) for n in self._lengths], np.int64)
-        self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
-        self._passages = np.zeros((len(passages), self._longest), np.uint32)
-        for row, (_, passage) in zip(self._passages, passages):
-            row[: len(passage)] = passage
-
-        grams = self._lengths - self._q + 1
-        passage, offset = np.repeat(np.arange(len(passages)), grams), ranges(0, grams)
-        self._slot_bits = len(offset).bit_length() + 3
-        slots = self._slots(self._passages.ravel())[passage * self._longest + offset]
+        self._rows, origins, item_starts, item_ends = self._folded(items)
+        letters = np.flatnonzero(self._rows > SPACE)
+        first, after = np.searchsorted(origins[letters], [item_starts, item_ends])
+        filled = np.flatnonzero(first < after)
+        bodies = np.stack([filled, letters[first[filled]], letters[after[filled] - 1] + 1])
+        bodies = bodies[:, bodies[2] - bodies[1] >= tolerance.min_chars]
+        self._items, self._tops, self._bottoms = bodies
+        lengths = self._bottoms - self._tops
+        self._shortest = np.minimum(lengths, tolerance.passage_chars)
+        self._needed = np.array([tolerance.grams_needed(n) for n in lengths.tolist()], np.int64)
+
+        rows = ranges(self._tops, lengths - self._q + 1)
+        self._slot_bits = len(rows).bit_length() + 3
+        slots = self._slots(self._rows)[rows]
         holders = np.bincount(slots, minlength=1 << self._slot_bits)
         self._occupied, self._bounds = holders > 0, bounds_of(holders).astype(np.int32)
-        # Adding a position of the text to an entry gives the passage and the diagonal of the hit.
-        self._entries = ((passage << 32) + self._longest - offset)[np.argsort(slots)]
+        self._entries = rows[np.argsort(slots)]
+        self._half_q = (self._q + 1) // 2
+        self._half_grams = _hashes(self._rows, self._half_q, 16).astype(np.uint16)
 
     def search(self, texts: Sequence[str]) -> Matches:
         """Find the items in the whole texts. Spans count the characters of the texts as given."""
         symbols, origins, text_starts, text_ends = self._folded(texts)
-        found = [np.empty((4, 0), np.int64)]
-        for bands in self._promising_bands(symbols):
-            found.append(self._aligned(symbols, *bands))
-        passages, edits, starts, ends = np.concatenate(found, axis=1)
+        found = [np.empty((5, 0), np.int64)]
+        for parts in self._promising_parts(symbols):
+            found.append(self._aligned(symbols, *parts))
+        items, edits, shortness, starts, ends = np.concatenate(found, axis=1)
 
         text = np.searchsorted(text_starts, origins[(starts + ends) // 2], "right") - 1
         starts = np.maximum(origins[starts] - text_starts[text], 0)
         ends = np.minimum(origins[ends - 1] + 1, text_ends[text]) - text_starts[text]
-        rows = np.unique(np.stack([text, self._items[passages], edits, starts, ends]), axis=1)
-        return Matches(*rows[:, np.diff(rows[:2], prepend=-1).any(axis=0)])
-
-    def _passages_of(
-        self, items: Sequence[str], tolerance: Tolerance
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        for number, item in enumerate(items):
-            symbols = self._folded([item])[0]
-            letters = np.flatnonzero(symbols > SPACE)
-            body = symbols[letters[0] : letters[-1] + 1] if len(letters) else symbols[:0]
-            for start in tolerance.passage_starts(len(body)):
-                yield number, body[start : start + self._longest]
+        rows = np.unique(np.stack([text, items, edits, shortness, starts, ends]), axis=1)
+        best = rows[:, np.diff(rows[:2], prepend=-1).any(axis=0)]
+        return Matches(*np.delete(best, 3, axis=0))
 
     def _folded(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
         """The texts between walls that no match can cross, and where each symbol came from."""
@@ -149,26 +169,29 @@ class PassageIndex:
         return symbols.take(origins), origins, walls[:-1] + wall, walls[1:]
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(max(len(symbols) - self._q + 1, 0), np.uint32)
-        for step in range(self._q):
-            hashes += symbols[step : step + len(hashes)]
-            hashes *= _MULTIPLIER
-        return (hashes >> (32 - self._slot_bits)).astype(np.intp)
-
-    def _promising_bands(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """Passage and first diagonal of the bands that pass the filter, in bounded lots."""
-        waiting = np.empty((2, 0), np.int64)
+        return _hashes(symbols, self._q, self._slot_bits).astype(np.intp)
+
+    def _items_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._tops, places & _ROW_MASK, "right") - 1
+
+    def _corners(self, places: np.ndarray) -> np.ndarray:
+        """The position in the text that each place faces on the first diagonal of its band."""
+        return (places >> _ROW_BITS << self._bin_bits) + (places & _ROW_MASK)
+
+    def _promising_parts(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """The places between which bands pass the filter, longest first and in bounded lots."""
+        parts = [np.empty((2, 0), np.int64)]
         for start in range(0, len(symbols), CHARACTERS_PER_STEP):
-            for bands in self._count_bands(symbols, start, CHARACTERS_PER_STEP):
-                waiting = np.concatenate([waiting, bands], axis=1)
-                while waiting.shape[1] >= BANDS_PER_STEP:
-                    yield waiting[:, :BANDS_PER_STEP]
-                    waiting = waiting[:, BANDS_PER_STEP:]
-        yield waiting
+            parts.extend(self._count_bands(symbols, start, CHARACTERS_PER_STEP))
+        parts = _joined(np.concatenate(parts, axis=1))
+        parts = parts[:, np.argsort(parts[0] - parts[1])]
+        parts = parts[:, self._pass_recount(symbols, *parts)]
+        for start in range(0, parts.shape[1], BANDS_PER_STEP):
+            yield parts[:, start : start + BANDS_PER_STEP]
 
     def _count_bands(self, symbols: np.ndarray, start: int, length: int) -> Iterator[np.ndarray]:
-        """The bands of all occurrences that begin within ``length`` symbols of ``start``."""
-        reach = self._longest + self._most_edits
+        """The parts of bands with all occurrences that begin within ``length`` of ``start``."""
+        reach = self._reach + self._most_edits
         slots = self._slots(symbols[start : start + length + reach])
         positions = np.flatnonzero(self._occupied.take(slots))
         slots = slots.take(positions)
@@ -178,40 +201,96 @@ class PassageIndex:
             yield from self._count_bands(symbols, start, length // 2)
             yield from self._count_bands(symbols, start + length // 2, length - length // 2)
             return
-        diagonals = self._entries.take(ranges(firsts, hits)) + np.repeat(positions, hits)
-        bins, counts = np.unique(diagonals >> self._bin_bits, return_counts=True)
-        # A band is two neighbouring bins, so bands overlap by more than an alignment can drift.
-        counts[:-1] += counts[1:] * (np.diff(bins) == 1)
-        passed = bins[counts >= self._needed.take(bins >> (32 - self._bin_bits))] << self._bin_bits
-        yield np.stack([passed >> 32, (passed & 0xFFFFFFFF) + start - self._longest])
-
-    def _aligned(
-        self, symbols: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        rows = self._entries.take(ranges(firsts, hits))
+        bins = (np.repeat(positions + start, hits) - rows) >> self._bin_bits
+        # A band is two neighbouring bins, so bands overlap by as much as an alignment can drift.
+        places, one_bin = bins << _ROW_BITS | rows, 1 << _ROW_BITS
+        yield self._dense_parts(np.sort(places & ~one_bin))
+        yield self._dense_parts(np.sort((places - one_bin) | one_bin))
+
+    def _dense_parts(self, hits: np.ndarray) -> np.ndarray:
+        """The ranges of places around those sorted hits that enough others follow closely."""
+        span = self._reach - self._q
+        ahead = hits[self._needed.min(initial=self._reach) - 1 :]
+        firsts = np.flatnonzero(ahead - hits[: len(ahead)] <= span)
+        items = self._items_at(hits[firsts])
+        lasts = firsts + self._needed[items] - 1
+        first, last = hits[firsts], hits.take(lasts, mode="clip")
+        band = first & ~_ROW_MASK
+        starts = np.maximum(last - span, band + self._tops[items])
+        ends = np.minimum(first + self._reach, band + self._bottoms[items])
+        return _joined(np.stack([starts, ends])[:, (lasts < len(hits)) & (last + self._q <= ends)])
+
+    def _pass_recount(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        """Passage, edits, start and end of the best alignment in each band, if within budget."""
-        width = (2 << self._bin_bits) + 2 * self._most_edits
-        lowest = diagonals - self._most_edits
-        text = symbols.take(lowest + np.arange(width + self._longest)[:, None], mode="clip")
-        lengths, budgets = self._lengths[passages], self._budgets[passages]
-        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(passages), axis=1)
-        final = np.full_like(cells, np.iinfo(np.int32).max)
-        alive, row = np.arange(len(passages)), 0
-        while len(alive):
-            facing = text[row : row + width].take(alive, axis=1)
-            cells = self._next_row(cells, facing != self._passages[passages[alive], row])
-            row += 1
-            ended = lengths[alive] == row
-            final[:, alive[ended]] = cells[:, ended]
-            hopeful = ~ended & (cells.min(axis=0) // _EDIT <= budgets[alive])
-            alive, cells = alive[hopeful], cells.compress(hopeful, axis=1)
-        edits, first = np.divmod(final.min(axis=0), _EDIT)
-        best = np.stack([passages, edits, lowest + first, lowest + final.argmin(axis=0) + lengths])
-        return best[:, edits <= budgets]
-
-    def _next_row(self, cells: np.ndarray, differs: np.ndarray) -> np.ndarray:
-        """Match or replace a character, leave it out, or pass over some of the text."""
-        below = cells + differs * np.int32(_EDIT)
-        np.minimum(below[:-1], cells[1:] + _EDIT, out=below[:-1])
-        for skipped in (1 << power for power in range(self._most_edits.bit_length())):
-            np.minimum(below[skipped:], below[:-skipped] + skipped * _EDIT, out=below[skipped:])
+        """Whether each part also reaches the count for grams of half the length.
+
+        Every occurrence does, but one shared word does not, though it may hold enough q-grams.
+        """
+        q, width, heights = self._half_q, 2 << self._bin_bits, ends - starts
+        margin = heights.max(initial=0) + width
+        text = np.pad(_hashes(symbols, q, 16).astype(np.uint16), margin)
+        rows = np.pad(self._half_grams, (0, margin))
+        shortest = self._shortest[self._items_at(starts)]
+        passed, done = np.zeros(len(starts), bool), 0
+        while done < len(starts):
+            size = heights[done] + width
+            lot = slice(done, done + CHARACTERS_PER_STEP // size + 1)
+            facing = sliding_window_view(text, size)[self._corners(starts[lot]) + margin].ravel()
+            wanted = sliding_window_view(rows, size)[starts[lot] & _ROW_MASK].ravel()[:-width]
+            shared = np.zeros(len(facing), bool)
+            for diagonal in range(width):
+                shared[1 : 1 - width] |= facing[diagonal : diagonal - width] == wanted
+            before = shared.cumsum(dtype=np.int32).reshape(-1, size)
+            passed[lot] = self._reach_count(before, shortest[lot], q)
+            done = lot.stop
+        return passed
+
+    def _reach_count(self, before: np.ndarray, shortest: np.ndarray, q: int) -> np.ndarray:
+        """``before`` has, for each part, a running count of the rows that share a gram."""
+        reached = shortest < self._passage_chars
+        for length in np.unique(np.maximum(self._length_for_edits, self._passage_chars)).tolist():
+            grams = length - q + 1
+            most = (before[:, grams:] - before[:, :-grams]).max(axis=1, initial=0)
+            reached |= most >= grams - q * self._budgets[length]
+        least = shortest + 1 - q * (self._budgets[shortest] + 1)
+        return reached & (before[:, -1] - before[:, 0] >= least)
+
+    def _aligned(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Item, edits, negated length, start and end of the best passage in each part with one.
+
+        For each number of edits and each diagonal, a cell tells where the longest alignment that
+        ends in it began: that row times the band's width, plus that diagonal.
+        """
+        width, heights = 2 << self._bin_bits, ends - starts
+        tops, items, corners = starts & _ROW_MASK, self._items_at(starts), self._corners(starts)
+        required = np.maximum(self._length_for_edits[:, None], self._shortest[items])
+        diagonals = np.arange(width, dtype=np.min_scalar_type((heights[0] + 1) * width))[:, None]
+        cells = np.tile(diagonals, (self._most_edits + 1, 1, len(starts)))
+        best = np.full((4, len(starts)), self._most_edits + 1)
+        for row in range(1, heights[0] + 1):
+            alive = np.count_nonzero(heights >= row)
+            facing = symbols.take(corners[:alive] + (row - 1) + diagonals, mode="clip")
+            differs = facing != self._rows.take(tops[:alive] + (row - 1))
+            cells = self._next_row(cells[..., :alive], differs * (diagonals + row * width))
+            began = cells.min(axis=1)
+            long_enough = row - began // width >= required[:, :alive]
+            parts = np.flatnonzero(long_enough.any(axis=0))
+            edits = long_enough[:, parts].argmax(axis=0)
+            top, first = np.divmod(began[edits, parts].astype(np.int64), width)
+            last, corner = cells[edits, :, parts].argmin(axis=1), corners[parts]
+            found = np.stack([edits, top - row, corner + top + first, corner + row + last])
+            change = found - best[:, parts]
+            better = change[(change != 0).argmax(axis=0), np.arange(len(parts))] < 0
+            best[:, parts[better]] = found[:, better]
+        return np.vstack([self._items[items], best])[:, best[0] <= self._most_edits]
+
+    def _next_row(self, cells: np.ndarray, restarts: np.ndarray) -> np.ndarray:
+        """Match a character or else restart, replace it, leave it out, or pass over some text."""
+        below = np.maximum(cells, restarts)
+        np.minimum(below[1:], cells[:-1], out=below[1:])
+        np.minimum(below[1:, :-1], cells[:-1, 1:], out=below[1:, :-1])
+        for fewer, more in zip(below, below[1:]):
+            np.minimum(more[1:], fewer[:-1], out=more[1:])
         return below

@@ -23,14 +23,23 @@ def folded(text: str) -> str:
     return re.sub(" +", " ", "".join(c.casefold()[0] if c.isalnum() else " " for c in text))
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """Of any stretch of the text, by the whole dynamic-programming table."""
-    characters, steps = np.array(list(text)), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for character in passage:
-        reached = np.minimum(row[:-1] + (characters != character), row[1:] + 1)
-        row = np.minimum.accumulate(np.append(row[0] + 1, reached) - steps) + steps
-    return row.min()
+def fewest_edits(item: str, text: str, tolerance: Tolerance) -> float:
+    """Of any passage within its budget, by a table over the whole text for every offset."""
+    wanted, characters = (np.array(list(map(ord, chars))) for chars in (item, text))
+    shortest = max(min(len(item), tolerance.passage_chars), tolerance.min_chars)
+    starts, steps = np.arange(len(item) - shortest + 1), np.arange(len(text) + 1, dtype=np.int16)
+    rows, length, fewest = np.zeros((len(starts), len(steps)), np.int16), 0, np.inf
+    while len(starts):
+        differs = characters != wanted[starts + length, None]
+        reached = np.minimum(rows[:, :-1] + differs, rows[:, 1:] + 1)
+        rows = np.minimum.accumulate(np.hstack([rows[:, :1] + 1, reached]) - steps, 1) + steps
+        edits, length = rows.min(axis=1), length + 1
+        if length >= shortest and edits.min() <= tolerance.edits_allowed(length):
+            fewest = min(fewest, edits.min())
+        hopeful = edits <= min(fewest - 1, tolerance.edits_allowed(len(item)))
+        hopeful &= starts + length < len(item)
+        starts, rows = starts[hopeful], rows[hopeful]
+    return fewest
 
 
 def misquoted(rng: random.Random, text: str, edits: int) -> str:
@@ -58,19 +67,46 @@ def test_the_filter_loses_no_occurrence(monkeypatch, tolerance, small_steps):
 
     expected = {}
     for item_number, item in enumerate(folded(item).strip() for item in items):
-        for start in tolerance.passage_starts(len(item)):
-            passage = item[start : start + tolerance.passage_chars]
-            for number, text in enumerate(texts):
-                edits = fewest_edits(passage, folded(text))
-                if edits <= tolerance.edits_allowed(len(passage)):
-                    pair = number, item_number
-                    expected[pair] = min(edits, expected.get(pair, edits))
+        for number, text in enumerate(texts):
+            if (edits := fewest_edits(item, folded(text), tolerance)) < np.inf:
+                expected[number, item_number] = edits
 
     found = PassageIndex(items, tolerance).search(texts)
     assert dict(zip(zip(found.texts, found.items), found.edits)) == expected
     assert 20 < len(expected) < 120
 
 
+@pytest.mark.parametrize("length", [50, 77, 100, 230])
+def test_a_partial_quotation_is_found_with_its_span_at_every_offset(length):
+    item = folded(prose(random.Random(3), 90)).replace(" ", "")
+    texts = [f"www {item[at : at + length]} www" for at in range(len(item) - length + 1)]
+    found = PassageIndex([item]).search(texts)
+    assert found.texts.tolist() == list(range(len(texts)))
+    assert set(zip(found.edits, found.starts, found.ends)) == {(0, 4, 4 + length)}
+
+
+@pytest.mark.parametrize("length", [50, 60, 79, 100, 150])
+def test_a_partial_quotation_may_use_its_whole_edit_budget_at_every_offset(length):
+    rng = random.Random(4)
+    item = folded(prose(rng, 90)).replace(" ", "")
+    offsets = range(len(item) - length + 1)
+    texts = [misquoted(rng, item[at : at + length], length // 10) for at in offsets]
+    assert PassageIndex([item]).search(texts).texts.tolist() == list(offsets)
+
+
+def test_every_run_of_thirteen_words_is_found():
+    words = prose(random.Random(5), 90).split()
+    texts = [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    assert PassageIndex([" ".join(words)]).search(texts).texts.tolist() == list(range(len(texts)))
+
+
+def test_a_passage_counts_even_if_its_shorter_stretches_have_too_many_edits():
+    item = folded(prose(random.Random(6), 90)).replace(" ", "")
+    texts = [item[20:52] + "q" * edits + item[52 + edits : 90] for edits in (7, 8)]
+    found = PassageIndex([item]).search(texts)
+    assert (found.texts.tolist(), found.edits.tolist()) == ([0], [7])
+
+
 def test_halves_of_an_item_in_neighbouring_texts_are_no_match():
     item = prose(random.Random(1), 16)
     halves = [item[: len(item) // 2], item[len(item) // 2 :]]
