@@ -10,6 +10,7 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
+from quirework import settings
 from quirework.functions.text import Tokenizer
 from quirework.operators.learning import contexts, gaps, latent, topics
 from quirework.plans.gap_filling import fill_gaps
@@ -170,6 +171,25 @@ def test_related_terms_share_a_theme(spark):
     assert all(theme_of[row.word] == theme_of[row.related_word] for row in rows)
 
 
+def test_every_term_gets_its_truly_closest_terms(spark, configure):
+    configure({settings.VECTORS_PER_BLOCK.key: "200"})
+    rng = random.Random(4)
+    words = ["".join(pair) for pair in product(VOCABULARY[:25], repeat=2)]
+    shares = [1 / (rank + 1) for rank in range(len(words))]
+    texts = [" ".join(rng.choices(words, shares, k=200)) for _ in range(50)]
+    texts += [f"unparalleled {word}" for word in VOCABULARY[:20]]
+    books = frame(spark, "ebooks", [(str(number), text) for number, text in enumerate(texts)])
+    entries = contexts.context_entries(books, Tokenizer(), 2).toPandas()
+    vectors = entries.pivot(index="id", columns="term", values="weight").fillna(0)
+
+    expected = []
+    for word, cosines in (vectors @ vectors.T).items():
+        others = cosines[cosines > 0].drop(word).items()
+        closest = sorted(others, key=lambda pair: (-int(pair[1] * 1e6 + 0.5), pair[0]))[:5]
+        expected += [(word, place, *pair) for place, pair in enumerate(closest, 1)]
+    assert_rows(contexts.related_terms(books, Tokenizer()), expected)
+
+
 def test_topics_cover_a_large_vocabulary_and_books_of_rare_or_common_terms_alone(spark):
     rare = ["".join(pair) for pair in product(VOCABULARY[:110], repeat=2)]
     halves = rare[::2], rare[1::2]
