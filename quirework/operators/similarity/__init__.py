@@ -3,5 +3,6 @@
 The searches are ``single`` for one book, ``nearest`` for many, ``threshold`` for close pairs,
 ``histogram`` for their distribution and ``approximate`` for corpora beyond those. They join stored
 ``vectors`` on their terms, through ``postings`` or ``prefixes``, and leave out the terms that
-cannot matter. Only ``all_pairs``, whose result is every pair, multiplies the whole matrix.
+cannot matter. Where such a join would have too many rows, they multiply stored ``blocks`` in tiles.
+``all_pairs``, whose result is every pair, always multiplies the whole matrix.
 """

@@ -59,6 +59,20 @@ def joined_rows(monkeypatch, configure) -> list[int]:
     return sizes
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "nearest_books_for_all",
+    ],
+)
+def test_books_that_all_share_terms_are_not_joined_pair_by_pair(
+    spark, dense_archive, joined_rows, name
+):
+    expected = run_sql(statement_of(name), dense_archive)
+    assert_same_table(QUERIES[name](spark, dense_archive), expected)
+    assert sum(joined_rows) <= 2 * ENTRIES
+
+
 @pytest.mark.parametrize("sparse_share", [0.0, 1000.0])
 def test_ties_are_broken_by_name_whichever_tile_comes_first(monkeypatch, sparse_share):
     monkeypatch.setattr(tile, "SPARSE_SHARE", sparse_share)
