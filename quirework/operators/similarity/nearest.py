@@ -76,7 +76,10 @@ def nearest_to(
 ) -> DataFrame:
     """For each ``key`` of some unit vectors, the ``k`` nearest with another id in stored entries.
 
-    This is for a batch that is small beside the index, which is scanned once and not prepared.
+    A small batch is sent to the index, which stays where it is. A large one meets it in tiles.
     """
-    asking = postings.entries_of(queries, *{key} - {"id"})
+    keep = {key} - {"id"}
+    asking = materialize(postings.entries_of(queries, *keep), "asking")
+    if postings.meet_too_often(asking, offered):
+        return nearest_in_tiles(Blocks(asking, ["id", *keep]), Blocks(offered), k, key)
     return ranked_neighbours(postings.shared_products(asking, offered), k, key)
