@@ -62,6 +62,7 @@ def joined_rows(monkeypatch, configure) -> list[int]:
 @pytest.mark.parametrize(
     "name",
     [
+        "closest_influencers",
         "similar_books_for_lookups",
         "nearest_books_for_all",
     ],
