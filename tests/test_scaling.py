@@ -63,6 +63,7 @@ def joined_rows(monkeypatch, configure) -> list[int]:
     "name",
     [
         "closest_influencers",
+        "vector_store_answers",
         "similar_books_for_lookups",
         "nearest_books_for_all",
     ],
