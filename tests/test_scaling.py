@@ -64,6 +64,7 @@ def joined_rows(monkeypatch, configure) -> list[int]:
     [
         "closest_influencers",
         "vector_store_answers",
+        "similar_authors",
         "similar_books_for_lookups",
         "nearest_books_for_all",
     ],
