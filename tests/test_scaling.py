@@ -92,6 +92,22 @@ def test_ties_are_broken_by_name_whichever_tile_comes_first(monkeypatch, sparse_
     assert best["other"].to_pylist() == ["b", "x"]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "book_communities",
+    ],
+)
+def test_the_graph_of_nearest_books_is_not_joined_pair_by_pair(
+    spark, dense_archive, joined_rows, tmp_path, name
+):
+    links = str(tmp_path / "links.parquet")
+    pq.write_table(run_sql(statement_of("nearest_books_for_all"), dense_archive), links)
+    expected = QUERIES[name](spark, dense_archive, neighbours=links).toArrow()
+    assert_same_table(QUERIES[name](spark, dense_archive), expected)
+    assert sum(joined_rows) <= 2 * ENTRIES
+
+
 def test_term_vectors_are_not_repeated_for_each_tile(
     spark, dense_archive, configure, written_plans
 ):
