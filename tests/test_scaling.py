@@ -97,6 +97,7 @@ def test_ties_are_broken_by_name_whichever_tile_comes_first(monkeypatch, sparse_
     [
         "book_communities",
         "reading_paths",
+        "book_centrality",
     ],
 )
 def test_the_graph_of_nearest_books_is_not_joined_pair_by_pair(
