@@ -66,6 +66,7 @@ def joined_rows(monkeypatch, configure) -> list[int]:
         "vector_store_answers",
         "similar_authors",
         "similar_books_for_lookups",
+        "similarity_histogram",
         "stream_similar_books",
         "nearest_books_for_all",
     ],
