@@ -11,12 +11,23 @@ Search" (2007), and Anastasiu and Karypis, "L2AP" (2014).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quirework.operators.joins import pair_join
+from quirework.operators.similarity.blocks import Blocks
+from quirework.operators.similarity.postings import meet_too_often
+from quirework.operators.similarity.tile import Tile
 from quirework.scratch import materialize
+from quirework.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The bound as a share of the floor. Less means longer prefixes and fewer candidates.
 BOUND_SHARE = 0.85
@@ -44,9 +55,17 @@ def prefix_meetings(entries: DataFrame, bound: float) -> DataFrame:
 
     The columns of one of them begin with ``other_``. ``number`` is the smaller of the two.
     """
+    return _joined(*_prefixes(entries, bound), bound)
+
+
+def _prefixes(entries: DataFrame, bound: float) -> tuple[DataFrame, DataFrame]:
+    """The entries that can be the longer-tailed one of a meeting, and all that can be in one."""
     prefixes = materialize(entries.where(F.col("tail") >= bound), "prefixes")
     # Of two tails whose product reaches the bound, the longer reaches its square root.
-    longer = prefixes.where(F.col("tail") >= math.sqrt(bound))
+    return prefixes.where(F.col("tail") >= math.sqrt(bound)), prefixes
+
+
+def _joined(longer: DataFrame, prefixes: DataFrame, bound: float) -> DataFrame:
     as_other = {name: f"other_{name}" for name in prefixes.columns if name != "term"}
     once = (
         pair_join(longer, prefixes.withColumnsRenamed(as_other), ["term"])
@@ -59,7 +78,28 @@ def prefix_meetings(entries: DataFrame, bound: float) -> DataFrame:
 
 def candidate_pairs(vectors: DataFrame, floor: float) -> DataFrame:
     """``number`` and ``other_number`` of the pairs that may reach one ``floor``, each pair once."""
-    meetings = prefix_meetings(entries_with_tails(vectors), floor * BOUND_SHARE)
-    enough = F.sum(F.col("weight") * F.col("other_weight")) >= floor * (1 - BOUND_SHARE)
+    bound, needed = floor * BOUND_SHARE, floor * (1 - BOUND_SHARE)
+    longer, prefixes = _prefixes(entries_with_tails(vectors), bound)
+    if meet_too_often(longer, prefixes):
+        # In tiles each pair is summed where it arises, so chance meetings are never shuffled.
+        blocks = Blocks(prefixes.withColumnRenamed("number", "id"))
+        work = partial(_candidates_of_tiles, bound=bound, needed=needed)
+        return blocks.among_themselves(work, "number bigint, other_number bigint")
+    meetings = _joined(longer, prefixes, bound)
+    enough = F.sum(F.col("weight") * F.col("other_weight")) >= needed
     pairs = meetings.groupBy("number", "other_number").agg(enough.alias("enough"))
     return pairs.where("enough").drop("enough")
+
+
+def _candidates_of_tiles(tiles: Iterator[Tile], bound: float, needed: float) -> Iterator[pa.Table]:
+    for tile in tiles:
+        left, right = tile.left["id"].to_numpy(), tile.right["id"].to_numpy()
+        for rows, columns, gathered in _gathered(tile, bound):
+            kept = (gathered >= needed) & ((rows < columns) | (not tile.is_square))
+            ends = left[rows[kept]], right[columns[kept]]
+            yield pa.table({"number": np.minimum(*ends), "other_number": np.maximum(*ends)})
+
+
+def _gathered(tile: Tile, bound: float) -> Iterator[tuple[np.ndarray, ...]]:
+    left, right = (pc.list_flatten(side["tails"]).to_numpy() for side in (tile.left, tile.right))
+    return tile.sums(lambda one, two: left[one] * right[two] >= bound)
