@@ -70,6 +70,7 @@ def joined_rows(monkeypatch, configure) -> list[int]:
         "stream_similar_books",
         "nearest_books_for_all",
         "similar_pairs_above_threshold",
+        "book_families",
     ],
 )
 def test_books_that_all_share_terms_are_not_joined_pair_by_pair(
