@@ -120,3 +120,9 @@ def test_term_vectors_are_not_repeated_for_each_tile(
     related = QUERIES["related_terms"](spark, dense_archive)
     assert not any("Generate explode" in plan for plan in [*written_plans, plan_of(related)])
     assert related.count() == 5 * 50
+
+
+def test_weight_leaders_are_found_without_sorting_every_book(spark, dense_archive, written_plans):
+    leaders = QUERIES["weight_leaders"](spark, dense_archive)
+    assert not any("Sort [file_name" in plan for plan in [*written_plans, plan_of(leaders)])
+    assert_same_table(leaders, run_sql(statement_of("weight_leaders"), dense_archive))
