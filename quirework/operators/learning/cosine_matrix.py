@@ -84,19 +84,32 @@ def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def _sparse_times(
     row: np.ndarray, column: np.ndarray, weight: np.ndarray, height: int, dense: np.ndarray
 ) -> np.ndarray:
-    sums = [np.bincount(row, weight * values[column], height) for values in dense.T.copy()]
-    return np.array(sums).T.copy()
+    sums = np.empty((height, dense.shape[1]))
+    for place, values in enumerate(dense.T):
+        sums[:, place] = np.bincount(row, weight * values.copy()[column], height)
+    return sums
 
 
 def _messages(
-    blocks: Sequence[int], shards: Sequence[int], terms: list[np.ndarray], sums: list[np.ndarray]
+    blocks: Sequence[int],
+    shards: Sequence[int],
+    starts: np.ndarray,
+    terms: np.ndarray,
+    sums: np.ndarray,
 ) -> pa.Table:
+    """One message for the rows from each of ``starts`` to the next. The arrays are not copied."""
+
+    def cut(rows: np.ndarray) -> pa.Array:
+        row_bytes = rows.nbytes // max(len(rows), 1)
+        offsets = pa.array(np.append(starts, len(rows)) * row_bytes, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(rows)])
+
     return pa.table(
         {
             "block": pa.array(blocks, pa.int32()),
             "shard": pa.array(shards, pa.int32()),
-            "terms": [part.tobytes() for part in terms],
-            "sums": [part.tobytes() for part in sums],
+            "terms": cut(terms),
+            "sums": cut(sums),
         }
     )
 
@@ -114,23 +127,30 @@ def _sum_by_term(block: pa.Table, shards: int) -> pa.Table:
     # the block's terms hears from it, so there are never more messages than entries.
     receivers, starts = np.unique(((terms >> 32) + 2**31) * shards >> 32, return_index=True)
     sender = [block["block"][0].as_py()] * len(receivers)
-    return _messages(sender, receivers, np.split(terms, starts[1:]), np.split(sums, starts[1:]))
+    return _messages(sender, receivers, starts, terms, sums)
 
 
 def _add_up(shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("block")
     terms, sums = _opened(shard, "terms", np.int64), _opened(shard, "sums", np.float64)
     distinct, places = np.unique(np.concatenate(terms), return_inverse=True)
     totals = np.zeros((len(distinct), sum(map(len, sums)) // max(len(places), 1)))
-    per_block = np.split(places, np.cumsum([len(part) for part in terms])[:-1])
-    for own, part in zip(per_block, sums):
-        totals[own] += part.reshape(len(own), totals.shape[1])
-    answers = [totals[own] for own in per_block]
-    return _messages(shard["block"].to_pylist(), shard["shard"].to_pylist(), terms, answers)
+    starts = np.cumsum([0, *map(len, terms)])[:-1]
+    per_block = np.split(places, starts[1:])
+    # Adding in the order of the blocks gives the same totals however the messages arrive.
+    for message in np.argsort(shard["block"].to_numpy()):
+        own = per_block[message]
+        totals[own] += sums[message].reshape(len(own), totals.shape[1])
+    blocks, shards = shard["block"].to_pylist(), shard["shard"].to_pylist()
+    return _messages(blocks, shards, starts, np.concatenate(terms), totals[places])
 
 
 def _sum_by_vector(block: pa.Table, totals: pa.Table) -> pa.Array:
     terms, row, column, weight = _entries(block)
-    by_term = np.concatenate(_opened(totals.sort_by("shard"), "sums", np.float64))
-    products = _sparse_times(row, column, weight, block.num_rows, by_term.reshape(len(terms), -1))
+    parts = _opened(totals, "sums", np.float64)
+    parts = [parts[message] for message in np.argsort(totals["shard"].to_numpy())]
+    width = sum(map(len, parts)) // len(terms)
+    products = np.empty((block.num_rows, width))
+    for place in range(width):
+        by_term = np.concatenate([part[place::width] for part in parts])
+        products[:, place] = np.bincount(row, weight * by_term[column], block.num_rows)
     return pa.array(list(products))

@@ -126,3 +126,23 @@ def test_weight_leaders_are_found_without_sorting_every_book(spark, dense_archiv
     leaders = QUERIES["weight_leaders"](spark, dense_archive)
     assert not any("Sort [file_name" in plan for plan in [*written_plans, plan_of(leaders)])
     assert_same_table(leaders, run_sql(statement_of("weight_leaders"), dense_archive))
+
+
+def test_the_sums_of_a_block_are_held_in_memory_once():
+    vectors, length, width = 200, 100, 40
+    block = pa.table(
+        {
+            "block": [0] * vectors,
+            "copies": [1] * vectors,
+            "terms": np.arange(vectors * length).reshape(vectors, length).tolist(),
+            "weights": [[0.1] * length] * vectors,
+            "factor": [[1.0] * width] * vectors,
+        }
+    )
+    tracemalloc.start()
+    sums = cosine_matrix._sum_by_term(block, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * sums.nbytes
+    products = cosine_matrix._sum_by_vector(block, cosine_matrix._add_up(sums))
+    assert products.flatten().to_numpy() == pytest.approx(1)
