@@ -20,6 +20,9 @@ from quirework.scratch import materialize
 SEGMENT_BITS = 16
 STRETCH_BITS = 20
 
+# Pairs take far more memory than their text, so their tasks are sized by the text's length.
+CHARACTERS_PER_TASK = 4_000_000
+
 SKETCH_MERGE_TASKS = 256
 
 
@@ -87,22 +90,30 @@ def word_pairs(lines: DataFrame) -> DataFrame:
     """How often, and in how many files, each word directly follows another, across lines too.
 
     A file of any size is put in reading order one segment of offsets at a time. The few pairs
-    that span two segments are found from each segment's first and last line.
+    that span two segments are found from each segment's first and last line. A pair is counted
+    within its segment first, so even the commonest travels as one row per segment.
     """
+    characters = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(characters / CHARACTERS_PER_TASK))
     segmented = (
         lines.where(has_words(F.col("line")))
         .withColumn("segment", F.shiftright("byte_offset", SEGMENT_BITS))
         .select("file_name", "segment", "byte_offset", "line")
+        .repartition(tasks, "file_name", "segment")
     )
     in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "line")))["line"]
     passages = segmented.groupBy("file_name", "segment").agg(
         words(F.array_join(in_order, " ")).alias("words")
     )
-    within_segments = passages.select("file_name", F.inline(adjacent_pairs(F.col("words"))))
+    pairs = passages.select("file_name", "segment", F.inline(adjacent_pairs(F.col("words"))))
+    within_segments = pairs.groupBy(pairs.columns).count().drop("segment")
+    between_segments = _pairs_between_segments(segmented).withColumn("count", F.lit(1))
     return (
-        within_segments.unionByName(_pairs_between_segments(segmented))
+        within_segments.unionByName(between_segments)
+        .repartition(tasks, "first_word", "second_word")
         .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("count"), F.count_distinct("file_name").alias("file_count"))
+        .agg(F.sum("count").alias("count"), F.count_distinct("file_name").alias("file_count"))
     )
 
 

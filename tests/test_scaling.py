@@ -128,6 +128,16 @@ def test_weight_leaders_are_found_without_sorting_every_book(spark, dense_archiv
     assert_same_table(leaders, run_sql(statement_of("weight_leaders"), dense_archive))
 
 
+def test_more_text_means_more_tasks_for_word_pairs_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(words, "CHARACTERS_PER_TASK", 500, raising=False)
+    names = [f"w{n:04}" for n in range(4_000)]
+    rows = [("long.txt", 1_000 * n, name, at(0)) for n, name in enumerate(names)]
+    pairs = words.word_pairs(frame(spark, "text_lines", rows))
+    assert_rows(pairs, [(*pair, 1, 1) for pair in zip(names, names[1:])])
+    tasks = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in tasks.collect()) < 200
+
+
 def test_the_sums_of_a_block_are_held_in_memory_once():
     vectors, length, width = 200, 100, 40
     block = pa.table(
