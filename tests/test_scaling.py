@@ -122,6 +122,14 @@ def test_term_vectors_are_not_repeated_for_each_tile(
     assert related.count() == 5 * 50
 
 
+def test_near_books_are_scored_without_a_row_for_each_shared_term(
+    spark, dense_archive, joined_rows
+):
+    rows = QUERIES["approx_nearest_books"](spark, dense_archive).collect()
+    assert neighbour_quality(brute_force.corpus(dense_archive), rows) > 0.93
+    assert sum(joined_rows) <= 2 * ENTRIES
+
+
 def test_weight_leaders_are_found_without_sorting_every_book(spark, dense_archive, written_plans):
     leaders = QUERIES["weight_leaders"](spark, dense_archive)
     assert not any("Sort [file_name" in plan for plan in [*written_plans, plan_of(leaders)])
