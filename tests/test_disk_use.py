@@ -10,9 +10,13 @@ from pathlib import Path
 
 import pytest
 
+from quirework import settings
 from quirework.functions.text import Tokenizer
 from quirework.operators.learning import topics
-from tests.archives import VOCABULARY, frame
+from quirework.operators.similarity import blocks, tile
+from quirework.queries.index import QUERIES, statement_of
+from tests.archives import VOCABULARY, book, frame, write_archive
+from tests.comparing import assert_same_table, run_sql
 
 WORDS = ["".join(pair) for pair in product(VOCABULARY[:50], repeat=2)]
 
@@ -58,3 +62,28 @@ def test_blocks_with_the_same_terms_exchange_their_topic_counts_once(spark, monk
     together, apart = (table.sort_by(order).to_pydict() for table in (together, apart))
     assert apart.pop("share") == pytest.approx(together.pop("share"), abs=1e-5)
     assert apart == together
+
+
+@pytest.mark.parametrize("sparse_share", [0.0, 1000.0])
+def test_an_author_is_not_stored_again_for_each_year_of_the_window(
+    spark, tmp_path, configure, monkeypatch, sparse_share
+):
+    configure({settings.ROWS_PER_KEY.key: "100", settings.VECTORS_PER_BLOCK.key: "25"})
+    monkeypatch.setattr(tile, "SPARSE_SHARE", sparse_share)
+    rng, authors, terms = random.Random(2), 60, 20
+    bodies = [" ".join(rng.sample(WORDS[:30], terms)) for _ in range(authors)]
+    ebooks = [
+        (f"{n}.txt", book(body, Author=f"Author {n}", Release_Date=1990 + n % 9))
+        for n, body in enumerate(bodies)
+    ]
+    archive = write_archive(tmp_path, ebooks=ebooks)
+    packed, create = [], blocks.Blocks.__init__
+
+    def counting(self, entries, *key) -> None:
+        packed.append(entries.count())
+        create(self, entries, *key)
+
+    monkeypatch.setattr(blocks.Blocks, "__init__", counting)
+    expected = run_sql(statement_of("closest_influencers"), archive)
+    assert_same_table(QUERIES["closest_influencers"](spark, archive), expected)
+    assert packed == [authors * terms]
