@@ -11,7 +11,7 @@ Search" (2007), and Anastasiu and Karypis, "L2AP" (2014).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -32,11 +32,16 @@ ship_with_tasks(__name__)
 # The bound as a share of the floor. Less means longer prefixes and fewer candidates.
 BOUND_SHARE = 0.85
 
+PAIRS_PER_SORT = 2_000
+
+# More than two sums of the same products can differ by their order.
+ROUNDING = 1e-9
+
 
 def entries_with_tails(vectors: DataFrame) -> DataFrame:
     """From ``VectorSet`` rows, one row per ``term`` that other documents hold too, with its tail.
 
-    Terms are hashed. Should two collide, that can only add candidates.
+    Terms are hashed to 64 bits, as in the postings.
     """
     entries = F.inline(F.arrays_zip("terms", "weights", "doc_freqs"))
     from_here_on = Window.partitionBy("number").orderBy(F.desc("doc_freq"), F.desc("word"))
@@ -55,12 +60,13 @@ def prefix_meetings(entries: DataFrame, bound: float) -> DataFrame:
 
     The columns of one of them begin with ``other_``. ``number`` is the smaller of the two.
     """
-    return _joined(*_prefixes(entries, bound), bound)
+    stored = materialize(entries.where(F.col("tail") >= bound), "prefixes")
+    return _joined(*_prefixes(stored, bound), bound)
 
 
 def _prefixes(entries: DataFrame, bound: float) -> tuple[DataFrame, DataFrame]:
     """The entries that can be the longer-tailed one of a meeting, and all that can be in one."""
-    prefixes = materialize(entries.where(F.col("tail") >= bound), "prefixes")
+    prefixes = entries.where(F.col("tail") >= bound)
     # Of two tails whose product reaches the bound, the longer reaches its square root.
     return prefixes.where(F.col("tail") >= math.sqrt(bound)), prefixes
 
@@ -79,11 +85,12 @@ def _joined(longer: DataFrame, prefixes: DataFrame, bound: float) -> DataFrame:
 def candidate_pairs(vectors: DataFrame, floor: float) -> DataFrame:
     """``number`` and ``other_number`` of the pairs that may reach one ``floor``, each pair once."""
     bound, needed = floor * BOUND_SHARE, floor * (1 - BOUND_SHARE)
-    longer, prefixes = _prefixes(entries_with_tails(vectors), bound)
+    entries = materialize(entries_with_tails(vectors), "entries")
+    longer, prefixes = _prefixes(entries, bound)
     if meet_too_often(longer, prefixes):
-        # In tiles each pair is summed where it arises, so chance meetings are never shuffled.
-        blocks = Blocks(prefixes.withColumnRenamed("number", "id"))
-        work = partial(_candidates_of_tiles, bound=bound, needed=needed)
+        # In tiles each pair is completed where it arises, so only those that reach the floor leave.
+        blocks = Blocks(_split_at(entries, bound))
+        work = partial(_candidates_of_tiles, floor=floor, bound=bound, needed=needed)
         return blocks.among_themselves(work, "number bigint, other_number bigint")
     meetings = _joined(longer, prefixes, bound)
     enough = F.sum(F.col("weight") * F.col("other_weight")) >= needed
@@ -91,13 +98,42 @@ def candidate_pairs(vectors: DataFrame, floor: float) -> DataFrame:
     return pairs.where("enough").drop("enough")
 
 
-def _candidates_of_tiles(tiles: Iterator[Tile], bound: float, needed: float) -> Iterator[pa.Table]:
+def _split_at(entries: DataFrame, bound: float) -> DataFrame:
+    """Entries with those behind the prefix moved to ``rest_term`` and ``rest_weight``."""
+    early = F.col("tail") >= bound
+    prefix = [F.when(early, F.col(name)).alias(name) for name in ("term", "weight", "tail")]
+    rest = [F.when(~early, F.col(name)).alias(f"rest_{name}") for name in ("term", "weight")]
+    return entries.select(F.col("number").alias("id"), *prefix, *rest)
+
+
+def _candidates_of_tiles(
+    tiles: Iterator[Tile], floor: float, bound: float, needed: float
+) -> Iterator[pa.Table]:
     for tile in tiles:
         left, right = tile.left["id"].to_numpy(), tile.right["id"].to_numpy()
         for rows, columns, gathered in _gathered(tile, bound):
-            kept = (gathered >= needed) & ((rows < columns) | (not tile.is_square))
-            ends = left[rows[kept]], right[columns[kept]]
-            yield pa.table({"number": np.minimum(*ends), "other_number": np.maximum(*ends)})
+            once = (rows < columns) | (not tile.is_square)
+            hopeful = np.flatnonzero((gathered >= needed) & once)
+            for start in range(0, len(hopeful), PAIRS_PER_SORT):
+                some = hopeful[start : start + PAIRS_PER_SORT]
+                kept = some[_whole_cosines(tile, rows[some], columns[some]) >= floor - ROUNDING]
+                ends = left[rows[kept]], right[columns[kept]]
+                yield pa.table({"number": np.minimum(*ends), "other_number": np.maximum(*ends)})
+
+
+def _whole_cosines(tile: Tile, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The cosines of some cells, from their prefixes and their rests."""
+    ends = tile.left.take(rows), tile.right.take(columns)
+
+    def lined_up(name: str, read: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+        lists = [end[part].combine_chunks() for end in ends for part in (name, f"rest_{name}")]
+        return np.concatenate([read(one).to_numpy() for one in lists])
+
+    pair, term = lined_up("terms", pc.list_parent_indices), lined_up("terms", pc.list_flatten)
+    order = np.lexsort((term, pair))
+    pair, term, weight = pair[order], term[order], lined_up("weights", pc.list_flatten)[order]
+    shared = np.flatnonzero((pair[1:] == pair[:-1]) & (term[1:] == term[:-1]))
+    return np.bincount(pair[shared], weight[shared] * weight[shared + 1], len(rows))
 
 
 def _gathered(tile: Tile, bound: float) -> Iterator[tuple[np.ndarray, ...]]:

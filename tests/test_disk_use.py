@@ -13,7 +13,9 @@ import pytest
 from quirework import settings
 from quirework.functions.text import Tokenizer
 from quirework.operators.learning import topics
-from quirework.operators.similarity import blocks, tile
+from quirework.operators.similarity import blocks, prefixes, threshold, tile
+from quirework.operators.similarity.vectors import VectorSet
+from quirework.operators.weighting import TfIdf
 from quirework.queries.index import QUERIES, statement_of
 from tests.archives import VOCABULARY, book, frame, write_archive
 from tests.comparing import assert_same_table, run_sql
@@ -87,3 +89,13 @@ def test_an_author_is_not_stored_again_for_each_year_of_the_window(
     expected = run_sql(statement_of("closest_influencers"), archive)
     assert_same_table(QUERIES["closest_influencers"](spark, archive), expected)
     assert packed == [authors * terms]
+
+
+def test_pairs_that_only_begin_alike_do_not_leave_their_tile(spark, configure):
+    configure({settings.ROWS_PER_KEY.key: "10", settings.VECTORS_PER_BLOCK.key: "25"})
+    # Books in one row, column or diagonal of a square share a third of their terms.
+    lines = [(a, 8 + b, 16 + (a + b) % 8) for a, b in product(range(8), repeat=2)]
+    texts = [[WORDS[3 * line + n] for line in own for n in range(3)] for own in lines]
+    vectors = VectorSet.of(TfIdf(books_of(spark, [*texts, texts[0]]), Tokenizer()).vectors())
+    assert prefixes.candidate_pairs(vectors.table, threshold.floor_for(0.5)).count() == 1
+    assert [set(link) for link in threshold.links_above(vectors).collect()] == [{"000", "064"}]
