@@ -14,7 +14,7 @@ from quirework import settings
 from quirework.functions.text import Tokenizer
 from quirework.operators.learning import topics
 from quirework.operators.similarity import blocks, prefixes, threshold, tile
-from quirework.operators.similarity.vectors import VectorSet
+from quirework.operators.similarity.vectors import VectorSet, score_pairs
 from quirework.operators.weighting import TfIdf
 from quirework.queries.index import QUERIES, statement_of
 from tests.archives import VOCABULARY, book, frame, write_archive
@@ -99,3 +99,14 @@ def test_pairs_that_only_begin_alike_do_not_leave_their_tile(spark, configure):
     vectors = VectorSet.of(TfIdf(books_of(spark, [*texts, texts[0]]), Tokenizer()).vectors())
     assert prefixes.candidate_pairs(vectors.table, threshold.floor_for(0.5)).count() == 1
     assert [set(link) for link in threshold.links_above(vectors).collect()] == [{"000", "064"}]
+
+
+def test_scoring_one_pair_leaves_the_other_vectors_in_place(spark, configure, shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(3)
+    books = books_of(spark, [rng.choices(WORDS, k=200) for _ in range(200)])
+    vectors = VectorSet.of(TfIdf(books, Tokenizer()).vectors()).table
+    pair = vectors.where("id = '007'").selectExpr("number", "number AS other_number")
+    (scored,), moved = shuffled(lambda: score_pairs(pair, vectors).collect())
+    assert scored.cosine_similarity == pytest.approx(1)
+    assert 0 < moved < 50_000
