@@ -113,8 +113,8 @@ class VectorStore:
         target = f"{self._published}/load={self._bags.last_load()}"
         with filesystem.publishing(self._spark, target) as staging:
             model.vocabulary.write.parquet(f"{staging}/vocabulary")
-            vectors = materialize(model.vectors(terms_per_vector), "vectors")
-            vectors.write.parquet(f"{staging}/vectors")
+            model.vectors(terms_per_vector).write.parquet(f"{staging}/vectors")
+            vectors = self._spark.read.parquet(f"{staging}/vectors")
             entries_of(unit_vectors(vectors)).drop("doc_freq").write.parquet(f"{staging}/postings")
             settings = self._spark.range(1, numPartitions=1).select(F.lit(terms_per_vector))
             settings.toDF("terms_per_vector").write.parquet(f"{staging}/settings")

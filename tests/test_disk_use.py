@@ -10,12 +10,13 @@ from pathlib import Path
 
 import pytest
 
-from quirework import settings
+from quirework import scratch, settings
 from quirework.functions.text import Tokenizer
 from quirework.operators.learning import topics
 from quirework.operators.similarity import blocks, prefixes, threshold, tile
 from quirework.operators.similarity.vectors import VectorSet, score_pairs
 from quirework.operators.weighting import TfIdf
+from quirework.plans.vector_store import VectorStore
 from quirework.queries.index import QUERIES, statement_of
 from tests.archives import VOCABULARY, book, frame, write_archive
 from tests.comparing import assert_same_table, run_sql
@@ -110,3 +111,17 @@ def test_scoring_one_pair_leaves_the_other_vectors_in_place(spark, configure, sh
     (scored,), moved = shuffled(lambda: score_pairs(pair, vectors).collect())
     assert scored.cosine_similarity == pytest.approx(1)
     assert 0 < moved < 50_000
+
+
+def test_a_store_keeps_no_second_copy_of_its_vectors(spark, tmp_path, monkeypatch):
+    labels, path_for = [], scratch.scratch_path
+
+    def recording(session, label: str) -> str:
+        labels.append(label)
+        return path_for(session, label)
+
+    monkeypatch.setattr(scratch, "scratch_path", recording)
+    store = VectorStore(spark, str(tmp_path / "store"))
+    store.start_from(books_of(spark, [WORDS[:3], WORDS[2:6]]), Tokenizer())
+    assert "vectors" not in labels
+    assert (store.newest().vectors.count(), store.newest().postings.count()) == (2, 7)
