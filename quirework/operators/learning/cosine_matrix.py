@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirework.operators.similarity.all_pairs import block_count
+from quirework.operators.similarity.blocks import block_count
 from quirework.operators.similarity.vectors import VectorSet
 from quirework.scratch import materialize
 from quirework.shipping import ship_with_tasks

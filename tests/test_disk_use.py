@@ -28,6 +28,14 @@ def books_of(spark, texts: list[list[str]]):
     return frame(spark, "ebooks", [(f"{n:03}", " ".join(words)) for n, words in enumerate(texts)])
 
 
+@pytest.fixture(scope="module")
+def wordy_archive(tmp_path_factory) -> str:
+    """Books of which nearly every two share terms, and whose terms far outweigh their names."""
+    rng = random.Random(4)
+    ebooks = [(f"{n}.txt", " ".join(rng.choices(WORDS, k=300))) for n in range(240)]
+    return write_archive(tmp_path_factory.mktemp("wordy"), ebooks=ebooks)
+
+
 @pytest.fixture
 def shuffled(spark) -> Callable[[Callable], tuple]:
     """Run something, and give its result with the bytes that it has shuffled."""
@@ -125,3 +133,14 @@ def test_a_store_keeps_no_second_copy_of_its_vectors(spark, tmp_path, monkeypatc
     store.start_from(books_of(spark, [WORDS[:3], WORDS[2:6]]), Tokenizer())
     assert "vectors" not in labels
     assert (store.newest().vectors.count(), store.newest().postings.count()) == (2, 7)
+
+
+@pytest.mark.parametrize("name", ["all_pairs_cosine", "pair_dot_products"])
+def test_listing_all_pairs_shuffles_no_vector_for_each_tile(
+    spark, wordy_archive, configure, shuffled, name
+):
+    configure({settings.VECTORS_PER_BLOCK.key: "40"})
+    pairs = QUERIES[name](spark, wordy_archive)
+    _, moved = shuffled(pairs.toArrow)
+    assert moved == 0
+    assert_same_table(pairs, run_sql(statement_of(name), wordy_archive))
