@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections.abc import Callable
 from contextlib import suppress
 from itertools import product
@@ -55,6 +56,33 @@ def shuffled(spark) -> Callable[[Callable], tuple]:
     return run
 
 
+@pytest.fixture
+def held_tables(monkeypatch, tmp_path) -> Callable[[], list[str]]:
+    """Give the labels of the tables that a test has stored and not deleted so far."""
+    folder = tmp_path / "scratch"
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(folder))
+    return lambda: sorted(path.name.rpartition("-")[0] for path in folder.glob("*/*"))
+
+
+@pytest.fixture
+def lasting_shuffles(spark) -> Callable[[], set[Path]]:
+    """Give the shuffle files of a test that outlast the moment that Spark takes to remove any."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def lasting() -> set[Path]:
+        deadline = time.monotonic() + 10
+        while (left := files() - before) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return left
+
+    before = files()
+    return lasting
+
+
 def test_blocks_with_the_same_terms_exchange_their_topic_counts_once(spark, monkeypatch, shuffled):
     rng, terms = random.Random(1), 1_000
     books = books_of(spark, [rng.choices(WORDS[:terms], k=2 * terms) for _ in range(24)])
@@ -144,3 +172,28 @@ def test_listing_all_pairs_shuffles_no_vector_for_each_tile(
     _, moved = shuffled(pairs.toArrow)
     assert moved == 0
     assert_same_table(pairs, run_sql(statement_of(name), wordy_archive))
+
+
+def test_pairs_are_listed_without_what_their_vectors_were_made_from(
+    spark, wordy_archive, held_tables
+):
+    pairs = QUERIES["pair_dot_products"](spark, wordy_archive)
+    assert held_tables() == ["blocks", "vectors"]
+    assert_same_table(pairs, run_sql(statement_of("pair_dot_products"), wordy_archive))
+
+
+def test_a_failed_step_frees_its_provisional_tables_and_no_others(
+    spark, held_tables, lasting_shuffles
+):
+    earlier = scratch.materialize(spark.range(9), "earlier")
+
+    def build():
+        return scratch.materialize(earlier.repartition(3), "lent")
+
+    with pytest.raises(KeyError), scratch.provisional(spark, build) as lent:
+        kept = scratch.materialize(lent.repartition(2), "kept")
+        raise KeyError
+    assert held_tables() == ["earlier", "kept"]
+    assert not lasting_shuffles()
+    assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
+    assert kept.count() == 9
