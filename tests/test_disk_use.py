@@ -64,6 +64,20 @@ def held_tables(monkeypatch, tmp_path) -> Callable[[], list[str]]:
     return lambda: sorted(path.name.rpartition("-")[0] for path in folder.glob("*/*"))
 
 
+@pytest.fixture
+def held_at_each_store(monkeypatch, held_tables) -> list[list[str]]:
+    """The ``held_tables`` after each table that is materialized during a test."""
+    held, store = [], scratch._store
+
+    def recording(*arguments):
+        stored = store(*arguments)
+        held.append(held_tables())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    return held
+
+
 @pytest.fixture
 def lasting_shuffles(spark) -> Callable[[], set[Path]]:
     """Give the shuffle files of a test that outlast the moment that Spark takes to remove any."""
@@ -197,3 +211,13 @@ def test_a_failed_step_frees_its_provisional_tables_and_no_others(
     assert not lasting_shuffles()
     assert spark.conf.get(scratch.SHUFFLE_CLEANUP) == "false"
     assert kept.count() == 9
+
+
+def test_the_search_for_communities_stores_no_postings_and_frees_its_blocks(
+    spark, wordy_archive, configure, held_at_each_store
+):
+    configure({settings.ROWS_PER_KEY.key: "1000", settings.VECTORS_PER_BLOCK.key: "200"})
+    assert QUERIES["book_communities"](spark, wordy_archive).count() == 240
+    assert any("blocks" in held for held in held_at_each_store)
+    assert not any("postings" in held for held in held_at_each_store)
+    assert not any({"blocks", "routes"} <= set(held) for held in held_at_each_store)
