@@ -6,13 +6,14 @@ import random
 import time
 from collections.abc import Callable
 from contextlib import suppress
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
 
 from quirework import scratch, settings
 from quirework.functions.text import Tokenizer
+from quirework.operators import graphs
 from quirework.operators.learning import topics
 from quirework.operators.similarity import blocks, prefixes, threshold, tile
 from quirework.operators.similarity.vectors import VectorSet, score_pairs
@@ -20,7 +21,7 @@ from quirework.operators.weighting import TfIdf
 from quirework.plans.vector_store import VectorStore
 from quirework.queries.index import QUERIES, statement_of
 from tests.archives import VOCABULARY, book, frame, write_archive
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_rows, assert_same_table, run_sql
 
 WORDS = ["".join(pair) for pair in product(VOCABULARY[:50], repeat=2)]
 
@@ -221,3 +222,15 @@ def test_the_search_for_communities_stores_no_postings_and_frees_its_blocks(
     assert any("blocks" in held for held in held_at_each_store)
     assert not any("postings" in held for held in held_at_each_store)
     assert not any({"blocks", "routes"} <= set(held) for held in held_at_each_store)
+
+
+def test_a_long_path_keeps_neither_its_earlier_states_nor_their_shuffles(
+    spark, held_at_each_store, lasting_shuffles
+):
+    chain = [f"{n:02}" for n in range(4 * graphs.STEPS_PER_STORE)]
+    vertices = frame(spark, "id string", [(name,) for name in chain])
+    edges = frame(spark, "id string, other string", list(pairwise(chain)))
+    paths = graphs.shortest_paths(vertices, edges, chain[0])
+    assert max(held.count("graph-state") for held in held_at_each_store) == 2
+    assert not lasting_shuffles()
+    assert_rows(paths, list(zip(chain, range(len(chain)), [None, *chain])))
