@@ -234,3 +234,13 @@ def test_a_long_path_keeps_neither_its_earlier_states_nor_their_shuffles(
     assert max(held.count("graph-state") for held in held_at_each_store) == 2
     assert not lasting_shuffles()
     assert_rows(paths, list(zip(chain, range(len(chain)), [None, *chain])))
+
+
+@pytest.mark.parametrize("name", ["book_centrality", "book_communities", "reading_paths"])
+def test_the_graph_is_walked_without_the_terms_of_its_books(
+    spark, wordy_archive, configure, held_at_each_store, name
+):
+    configure({settings.ROWS_PER_KEY.key: "1000"})
+    assert QUERIES[name](spark, wordy_archive).count() == 240
+    at_first_step = next(held for held in held_at_each_store if "graph-state" in held)
+    assert set(at_first_step) <= {"vertices", "neighbours", "links", "routes", "graph-state"}
